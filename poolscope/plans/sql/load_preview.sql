@@ -1,0 +1 @@
+SELECT * EXCLUDE (minute, hour) FROM {{history_utc}} ORDER BY ALL NULLS FIRST LIMIT 5

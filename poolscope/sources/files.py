@@ -1,0 +1,63 @@
+"""The few folder operations that sinks need, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def uri_path(spark: SparkSession, location: str) -> str:
+    """The absolute path of a location, escaped as in the file paths that Spark's readers report."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().getRawPath()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a Hadoop glob pattern, sorted."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create the folder unless it exists, and return its full URI."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
+def publish(spark: SparkSession, staged: str, target: str) -> None:
+    """Move a finished folder to its final name, so that readers see all of its files or none."""
+    file_system, staged_path = _resolve(spark, staged)
+    _, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(staged_path, target_path):
+        raise OSError(f"Could not move {staged} to {target}.")
+
+
+class OwnFolders:
+    """Hands out new, uniquely named folders, and can remove only those again."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._parent = parent
+        self._names: set[str] = set()
+
+    def create(self, name: str) -> str:
+        """Claim ``name`` inside the parent folder and return its path."""
+        file_system, path = _resolve(self._spark, f"{self._parent}/{name}")
+        if file_system.exists(path):
+            raise FileExistsError(path.toString())
+        self._names.add(name)
+        return f"{self._parent}/{name}"
+
+    def remove_except(self, kept: set[str]) -> None:
+        """Remove the folders that this object has created, other than those named in ``kept``."""
+        for name in self._names - kept:
+            file_system, path = _resolve(self._spark, f"{self._parent}/{name}")
+            file_system.delete(path, True)
+        self._names &= kept
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
