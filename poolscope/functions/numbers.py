@@ -8,8 +8,9 @@ _DECIMAL_NOTATION = r"\A *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?
 
 def read_number(text: str) -> str:
     """The finite double that ``text`` spells, or null."""
-    value = f"try_cast({text} AS double)"
-    return f"if({text} RLIKE r'{_DECIMAL_NOTATION}' AND abs({value}) < double('Infinity'), {value}, NULL)"
+    # The remainder after dividing by infinity is the number itself, or NaN if it overflowed.
+    finite = f"nanvl(try_cast({text} AS double) % double('Infinity'), NULL)"
+    return f"if({text} RLIKE r'{_DECIMAL_NOTATION}', {finite}, NULL)"
 
 
 def read_whole_number(text: str, sql_type: str) -> str:

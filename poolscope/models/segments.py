@@ -37,7 +37,8 @@ def pool_segments(history: DataFrame, segments: int = 5, min_polls: int = 5) ->
         name: f"try_divide({name} - ({mean}D), {deviation}D)" for name, (mean, deviation) in zip(TRAITS, scales)
     }
     points = pools.select("*", feature_vector(standardised))
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=1e-2).fit(points)
+    # Unlike the block solver, the row solver copes with fewer different points than segments.
+    model = KMeans(k=segments, seed=1, maxIter=50, tol=1e-2, solver="row").fit(points)
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*pools.columns, numbers[F.col("prediction")].alias("segment"))

@@ -93,5 +93,5 @@ def _number_polls(store: Store, readable_lines: DataFrame) -> DataFrame:
     stored_ids = store.read(PAIR_HISTORY).select("snapshot_id")
     taken = read().select("id").union(readable_lines.select("poll.id")).union(stored_ids)
     numbered = with_surrogate_ids(unnamed.join(read(), _POLL_OF_LINE, "left_anti"), taken, _POLL_OF_LINE)
-    numbered.write.mode("append").parquet(folder)
+    files.write_parquet(numbered, folder, append=True)
     return read()

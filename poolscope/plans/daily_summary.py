@@ -11,7 +11,7 @@ from poolscope.operators.joins import lookup
 from poolscope.plans.history import COUNTER_ENDS, counter_ends, last_known, with_day_volumes
 from poolscope.plans.load import HISTORY_RULES, POLL_KEY, history_rows, not_yet_stored
 from poolscope.schemas import PAIR_HISTORY
-from poolscope.session import stage
+from poolscope.session import checkpoint
 from poolscope.sources import files
 from poolscope.sources.versioned import VersionedTable
 
@@ -46,10 +46,10 @@ class DailySummary:
         cut short, gives the same table.
         """
         usable, _ = split_by_rules(history_rows(snapshot, pairs), HISTORY_RULES)
-        usable = stage(usable.drop("address"), "summary-input")
+        usable = checkpoint(usable.drop("address"))
         incoming = not_yet_stored(usable, history, usable)
         unmerged = incoming.join(self._merged_rows(), list(POLL_KEY), "left_anti")
-        unmerged.write.mode("append").parquet(self._merged_folder)
+        files.write_parquet(unmerged, self._merged_folder, append=True)
 
         touched = usable.select("pair_id", utc_day("created_at").alias("day")).distinct()
         rows = _with_day(history, is_new=False).union(_with_day(self._merged_rows(), is_new=True))

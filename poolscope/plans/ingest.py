@@ -13,7 +13,8 @@ from poolscope.session import checkpoint
 from poolscope.sources.records import DAILY_VOLUME, explode_records, parse_pages, typed_records
 
 # The record fields that the store keeps.
-PAIR_FIELDS = ("address", "name", "mint_x", "mint_y", "bin_step", "base_fee_percentage", "hide", "is_blacklisted")
+TOKEN_FIELDS = ("address", "name", "mint_x", "mint_y")
+PAIR_FIELDS = (*TOKEN_FIELDS, "bin_step", "base_fee_percentage", "hide", "is_blacklisted")
 MEASURE_FIELDS = ("current_price", "liquidity", "cumulative_trade_volume", "cumulative_fee_volume")
 SNAPSHOT_FIELDS = (*PAIR_FIELDS, *MEASURE_FIELDS)
 LOAD_COLUMNS = (*SNAPSHOT_FIELDS, DAILY_VOLUME)

@@ -7,6 +7,7 @@ that first sighting. So loading a backlog at once gives the same tables as loadi
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -79,7 +80,7 @@ def with_token_ids(records: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def new_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The first record of each address that ``pairs`` lacks, with its new ``id``."""
+    """The first record of each address that ``pairs`` lacks, with its new ``id`` and its two mints."""
     attributes = records.select(*RECORD_KEY, *PAIR_FIELDS).withColumnRenamed("address", "pair_address")
     unknown = new_keys(first_per_key(attributes, ["pair_address"], RECORD_KEY), pairs, "pair_address")
     return with_surrogate_ids(unknown, pairs, RECORD_KEY)
@@ -108,24 +109,24 @@ def not_yet_stored(rows: DataFrame, history: DataFrame, polls: DataFrame) -> Dat
     return rows.join(of_polls(history, polls).select(*POLL_KEY), list(POLL_KEY), "left_anti")
 
 
-def load_tokens(store: Store, records: DataFrame) -> Insertion:
+def load_tokens(store: Store, records: DataFrame) -> list[Insertion]:
     """Insert the tokens of clean records that the store does not know yet."""
-    return _insert_checked(store, TOKENS, new_tokens(records, store.read(TOKENS)))
+    return _insert_checked(store, {TOKENS: new_tokens(records, store.read(TOKENS))})
 
 
 def load_pairs(store: Store, records: DataFrame) -> list[Insertion]:
     """Insert the unknown tokens and pairs of clean records. Records that lack an attribute add no pair."""
     records = checkpoint(records)
     qualified, incomplete = split_by_rules(records, not_null_rules(PAIR_FIELDS))
-    insertions, _ = side_by_side(
+    planned, _ = side_by_side(
         store.spark,
-        partial(_load_dimensions, store, records, qualified),
+        partial(_new_dimension_rows, store, records, qualified),
         partial(store.quarantine.add, INCOMPLETE_PAIRS, incomplete),
     )
-    return insertions
+    return _insert_checked(store, planned)
 
 
-def append_history(store: Store, snapshot: DataFrame) -> Insertion:
+def append_history(store: Store, snapshot: DataFrame) -> list[Insertion]:
     """Append the measures of stored pairs, with no check for polls that were loaded before."""
     complete, incomplete = split_by_rules(checkpoint(history_rows(snapshot, store.read(PAIRS))), HISTORY_RULES)
     side_by_side(
@@ -133,7 +134,7 @@ def append_history(store: Store, snapshot: DataFrame) -> Insertion:
         partial(store.insert, PAIR_HISTORY, complete),
         partial(store.quarantine.add, INCOMPLETE_HISTORY, incomplete),
     )
-    return Insertion(PAIR_HISTORY, complete.drop("address"))
+    return [Insertion(PAIR_HISTORY, complete.drop("address"))]
 
 
 def load_snapshot(store: Store, snapshot: DataFrame, strict: bool = False) -> list[Insertion]:
@@ -144,13 +145,14 @@ def load_snapshot(store: Store, snapshot: DataFrame, strict: bool = False) -> li
     complete, incomplete = split_by_rules(checkpoint(snapshot), RECORD_RULES)
     if strict:
         refuse_violations("incoming records", incomplete.select(F.explode("reasons").alias("rule")))
-    insertions, _ = side_by_side(
+    planned, stored_polls, _ = side_by_side(
         store.spark,
-        partial(_load_dimensions, store, complete, complete),
+        partial(_new_dimension_rows, store, complete, complete),
+        partial(of_polls, store.read(PAIR_HISTORY), complete),
         partial(store.quarantine.add, INCOMPLETE_RECORDS, incomplete),
     )
-    unseen = not_yet_stored(history_rows(complete, store.read(PAIRS)), store.read(PAIR_HISTORY), complete)
-    return [*insertions, _insert_checked(store, PAIR_HISTORY, unseen)]
+    rows = history_rows(complete, store.read(PAIRS).union(planned[PAIRS]))
+    return _insert_checked(store, planned | {PAIR_HISTORY: rows.join(stored_polls, list(POLL_KEY), "left_anti")})
 
 
 def preview(rows: DataFrame, table: StoredTable) -> DataFrame:
@@ -172,22 +174,31 @@ def report_load(store: Store, insertions: list[Insertion]) -> list[LoadReport]:
     return reports
 
 
-def _load_dimensions(store: Store, token_records: DataFrame, pair_records: DataFrame) -> list[Insertion]:
-    """New pairs are found while tokens load, and are written once their tokens have ids."""
-    tokens_added, pairs = side_by_side(
+def _new_dimension_rows(store: Store, token_records: DataFrame, pair_records: DataFrame) -> dict[StoredTable, DataFrame]:
+    stored_tokens = store.read(TOKENS)
+    tokens, pairs = side_by_side(
         store.spark,
-        partial(load_tokens, store, token_records),
+        partial(new_tokens, token_records, stored_tokens),
         partial(new_pairs, pair_records, store.read(PAIRS)),
     )
-    return [tokens_added, _insert_checked(store, PAIRS, with_token_ids(pairs, store.read(TOKENS)))]
+    return {TOKENS: tokens, PAIRS: with_token_ids(pairs, stored_tokens.union(tokens)).select(*PAIRS.columns)}
 
 
-def _insert_checked(store: Store, table: StoredTable, rows: DataFrame) -> Insertion:
-    """The rows are fixed first: they were derived from the very table that is about to change."""
-    rows = checkpoint(rows.select(*table.columns))
-    if not rows.isEmpty():
-        parents = {column: store.read(parent) for column, parent in table.foreign_keys.items()}
-        violations = insert_violations(rows, store.read(table), table.required, table.unique, parents)
+def _insert_checked(store: Store, planned: Mapping[StoredTable, DataFrame]) -> list[Insertion]:
+    """Check the new rows of all tables, and only then write them, in the given order.
+
+    The rows are fixed first, since they were derived from the very tables that are about to change.
+    """
+    fixing = (partial(checkpoint, rows.select(*table.columns)) for table, rows in planned.items())
+    new_rows = dict(zip(planned, side_by_side(store.spark, *fixing)))
+
+    def check(table: StoredTable) -> None:
+        parents = {column: store.read(parent).union(new_rows[parent]) for column, parent in table.foreign_keys.items()}
+        violations = insert_violations(new_rows[table], store.read(table), table.required, table.unique, parents)
         refuse_violations(f"new rows of {table.name}", violations)
-        store.insert(table, rows)
-    return Insertion(table, rows)
+
+    changing = [table for table, rows in new_rows.items() if not rows.isEmpty()]
+    side_by_side(store.spark, *(partial(check, table) for table in changing))
+    for table in changing:
+        store.insert(table, new_rows[table])
+    return [Insertion(table, rows) for table, rows in new_rows.items()]

@@ -25,7 +25,7 @@ from poolscope.sources.archive import Archive
 from poolscope.sources.fetching import RecordedSource, RehearsalSource
 from poolscope.sources.quarantine import UNREADABLE_PAGES, Quarantine
 from poolscope.sources.store import HISTORY_VIEW, TABLES, Store, history_view, scratch_store
-from poolscope.sources.tables import read_table, read_tables
+from poolscope.sources.tables import read_json_table, read_table, read_tables
 from poolscope.sources.versioned import VersionedTable
 
 _HISTORY_FIELDS = ("address", *ingest.MEASURE_FIELDS)
@@ -70,7 +70,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stamped row per poll and actively traded pair. Unreadable pages and poll counts are written aside."""
-    parsed = ingest.parse_once(read_table(spark, data_dir, LISTING_PAGES))
+    parsed = ingest.parse_once(read_json_table(spark, data_dir, LISTING_PAGES))
     folder = scratch_folder(spark, "snapshot")
     side_by_side(
         spark,
@@ -92,9 +92,9 @@ def load_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token table after loading the listing records; ``is_new`` marks what was added."""
     store = scratch_store(spark, data_dir, [TOKENS])
     listed = read_table(spark, data_dir, LISTING_RECORDS)
-    added = load.load_tokens(store, ingest.clean_listing_records(listed, ["address", "name", "mint_x", "mint_y"]))
-    load.report_load(store, [added])
-    return with_membership(store.read(TOKENS), added.rows, ["id"], "is_new")
+    insertions = load.load_tokens(store, ingest.clean_listing_records(listed, ingest.TOKEN_FIELDS))
+    load.report_load(store, insertions)
+    return with_membership(store.read(TOKENS), insertions[-1].rows, ["id"], "is_new")
 
 
 def load_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the listing records to history unchecked, and return all that is then stored of their polls."""
     store = scratch_store(spark, data_dir, [PAIRS, PAIR_HISTORY])
     listed = read_table(spark, data_dir, LISTING_RECORDS)
-    load.report_load(store, [load.append_history(store, ingest.snapshot_of_records(listed, _HISTORY_FIELDS))])
+    load.report_load(store, load.append_history(store, ingest.snapshot_of_records(listed, _HISTORY_FIELDS)))
     stored = load.of_polls(store.read(PAIR_HISTORY), listed)
     return stored.select("snapshot_id", "created_at", "pair_id", *history.MEASURES)
 
@@ -118,10 +118,9 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed pages, and return their polls' history with pairs and symbols; ``is_new`` marks additions."""
     store = scratch_store(spark, data_dir)
-    pages = read_table(spark, data_dir, LISTING_PAGES)
-    insertions = refresh.load_pages(store, pages)
+    insertions = refresh.load_pages(store, read_json_table(spark, data_dir, LISTING_PAGES))
     load.report_load(store, insertions)
-    polled = load.of_polls(store.read(PAIR_HISTORY), pages).distinct()
+    polled = load.of_polls(store.read(PAIR_HISTORY), read_table(spark, data_dir, LISTING_PAGES)).distinct()
     return (
         with_membership(polled, insertions[-1].rows, load.POLL_KEY, "is_new")
         .join(_described_pairs(store), "pair_id", "left")
@@ -144,7 +143,7 @@ def refresh_and_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job in one call: load and archive the landed pages, then rebuild the analysis."""
     store = scratch_store(spark, data_dir)
     archive = Archive(spark, f"{store.folder}/archive")
-    analysed = refresh.refresh(store, read_table(spark, data_dir, LISTING_PAGES), archive)
+    analysed = refresh.refresh(store, read_json_table(spark, data_dir, LISTING_PAGES), archive)
     addresses = store.read(PAIRS).selectExpr("id AS pair_id", "pair_address")
     return analysed.join(addresses, "pair_id", "left").selectExpr("pair_address", "* EXCEPT (pair_address)")
 
@@ -181,13 +180,13 @@ def archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive line with its time and a summary of its page, or marked as damaged."""
-    return archiving.describe_lines(read_table(spark, data_dir, ARCHIVE_LINES))
+    return archiving.describe_lines(read_json_table(spark, data_dir, ARCHIVE_LINES))
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a store from the archive alone, and return its history with pairs, tokens and source files."""
     store = Store(spark, scratch_folder(spark, "store"))
-    polls = archiving.replay(store, read_table(spark, data_dir, ARCHIVE_LINES))
+    polls = archiving.replay(store, read_json_table(spark, data_dir, ARCHIVE_LINES))
     return (
         store.read(PAIR_HISTORY)
         .join(polls.selectExpr("id AS snapshot_id", "file_name"), "snapshot_id", "left")

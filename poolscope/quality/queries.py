@@ -22,22 +22,22 @@ from poolscope.session import scratch_folder
 from poolscope.sources.archive import parse_lines
 from poolscope.sources.quarantine import Quarantine
 from poolscope.sources.records import DAILY_VOLUME, parse_pages
-from poolscope.sources.tables import read_table, read_tables
+from poolscope.sources.tables import read_json_table, read_table, read_tables
 
 
 def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the zero-volume stop rule ends each landed poll, and how many active records it would lose."""
-    return polls.page_cutoff(read_table(spark, data_dir, LISTING_PAGES))
+    return polls.page_cutoff(read_json_table(spark, data_dir, LISTING_PAGES))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll, the pages and records read and the pairs with volume that remain."""
-    return poll_counts(parse_pages(read_table(spark, data_dir, LISTING_PAGES), ["address", DAILY_VOLUME]))
+    return poll_counts(parse_pages(read_json_table(spark, data_dir, LISTING_PAGES), ["address", DAILY_VOLUME]))
 
 
 def listing_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each poll saw a complete listing in order of volume, as the stop rule assumes."""
-    return polls.listing_order(read_table(spark, data_dir, LISTING_PAGES))
+    return polls.listing_order(read_json_table(spark, data_dir, LISTING_PAGES))
 
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,8 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_report(spark: SparkSession, data_dir: str, as_of: datetime.datetime | None = None) -> DataFrame:
     """How far each timestamped dataset lags behind ``as_of``, or behind the newest of them."""
-    tables = (LISTING_PAGES, LISTING_RECORDS, ARCHIVE_LINES, PAIR_HISTORY)
-    pages, listed, lines, history = read_tables(spark, data_dir, *tables)
+    pages, listed, history = read_tables(spark, data_dir, LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY)
+    lines = read_json_table(spark, data_dir, ARCHIVE_LINES)
     times = {
         LISTING_PAGES.name: pages.select(F.timestamp_seconds("fetched_at")),
         LISTING_RECORDS.name: listed.select(F.timestamp_seconds("fetched_at")),
@@ -97,4 +97,4 @@ def counter_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records' keys and JSON types by day."""
-    return drift.schema_drift(read_table(spark, data_dir, ARCHIVE_LINES))
+    return drift.schema_drift(read_json_table(spark, data_dir, ARCHIVE_LINES))

@@ -14,7 +14,7 @@ from poolscope.operators.joins import lookup
 from poolscope.operators.keys import look_up_id, new_keys, with_membership
 from poolscope.operators.series import Series, total
 from poolscope.plans.history import FEE_COUNTER, SERIES_ORDER, TRADE_COUNTER
-from poolscope.plans.ingest import LOAD_COLUMNS, SNAPSHOT_FIELDS, active_records, clean_listing_records
+from poolscope.plans.ingest import LOAD_COLUMNS, SNAPSHOT_FIELDS, TOKEN_FIELDS, active_records, clean_listing_records
 from poolscope.plans.load import RECORD_RULES, not_yet_stored, token_sightings
 from poolscope.session import checkpoint
 from poolscope.sources.quarantine import RULE_BREAKING_RECORDS, Quarantine
@@ -97,7 +97,7 @@ def load_log(listing_records: DataFrame, tokens: DataFrame, pairs: DataFrame, hi
 
 def symbol_conflicts(listing_records: DataFrame, tokens: DataFrame) -> DataFrame:
     """Every spelling of the mints that are named in several ways, or otherwise than in ``tokens``."""
-    records = clean_listing_records(listing_records, ["address", "name", "mint_x", "mint_y"])
+    records = clean_listing_records(listing_records, TOKEN_FIELDS)
     spellings = checkpoint(
         token_sightings(records)
         .dropna(subset=["mint", "symbol"])

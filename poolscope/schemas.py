@@ -63,7 +63,7 @@ RECORD_COLUMNS = {
 RECORD_FIELDS = tuple(RECORD_COLUMNS)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and its columns' SQL types, in order."""
 
@@ -75,7 +75,7 @@ class Table:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StoredTable(Table):
     """A table of the store, with the rules that loads check because Parquet does not."""
 

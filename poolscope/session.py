@@ -4,29 +4,45 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from poolscope.sources.files import OwnFolders, write_parquet
+
+# These can only be given to a session as it starts.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Streams checkpoint in every batch; Spark removes the files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # Applied to any session that has no value of its own for them.
 PREFERRED_SETTINGS = {
     # Series and JSON compress so well that even a small shuffle partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a hot join key even when an aggregation on the same key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, and the 35 metrics of the analysis would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_temporary_folders: ContextVar[OwnFolders | None] = ContextVar("temporary_folders", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a UTC session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("poolscope").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("poolscope").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -45,7 +61,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nobody has used yet, inside the folder that all executors share."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    name = f"{label}-{uuid.uuid4().hex}"
+    temporary = _temporary_folders.get()
+    return temporary.create(name) if temporary else f"{_shared_folder(spark)}/{name}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that endless jobs leave none behind."""
+    folders = OwnFolders(spark, _shared_folder(spark))
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        folders.remove_except(set())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -64,13 +94,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can prune columns, and joins know the true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as threads:
+    with ThreadPoolExecutor(len(actions) or 1) as threads:
         futures = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -1,9 +1,21 @@
-"""The few folder operations that sinks need, on any file system that Spark can write to."""
+"""The few file operations that sinks need, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Measures hardly ever repeat. Trying a dictionary on them doubles the time to write, for larger files.
+DICTIONARY_OPTION = "parquet.enable.dictionary"
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
+    """Write to a new folder, or add files to an existing one. Nothing is ever overwritten."""
+    text_columns = {f"{DICTIONARY_OPTION}#{name}": True for name, sql_type in rows.dtypes if sql_type == "string"}
+    writer = rows.write.options(**{DICTIONARY_OPTION: False}, **text_columns).partitionBy(*partition_by)
+    writer.parquet(folder, mode="append" if append else "errorifexists")
 
 
 def uri_path(spark: SparkSession, location: str) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.operators.ranking import first_per_key
+from poolscope.schemas import LISTING_PAGES
 from poolscope.session import checkpoint, side_by_side, stage
 from poolscope.sources import files
 from poolscope.sources.fetching import FETCHED_PAGES, PageSource, PagingPolicy
@@ -93,7 +94,7 @@ def _first_ending(asked: DataFrame, waves: DataFrame, policy: PagingPolicy) -> D
 
 @dataclass(frozen=True)
 class Landing:
-    """The folder in which raw pages wait for the load and the archive.
+    """The data folder in which raw pages wait for the load and the archive.
 
     Pages are published by renaming a finished folder, so a poll appears whole or not at all on any file
     system whose renames are atomic.
@@ -108,12 +109,12 @@ class Landing:
         _, _, failed = side_by_side(
             self.spark,
             lambda: listing.pages.write.parquet(f"{self.folder}/staging/{name}"),
-            lambda: listing.outcomes.write.parquet(f"{self.folder}/outcomes/{name}"),
+            lambda: listing.outcomes.write.parquet(f"{self.folder}/poll_outcomes/{name}"),
             listing.outcomes.where("failed_pages > 0").count,
         )
-        files.publish(self.spark, f"{self.folder}/staging/{name}", f"{self._pages_folder()}/{name}")
+        files.publish(self.spark, f"{self.folder}/staging/{name}", f"{self._pages_folder()}/landing={name}")
         if failed:
-            logger.warning("%d polls failed and were not landed; see %s/outcomes/%s", failed, self.folder, name)
+            logger.warning("%d polls failed and were not landed; see %s/poll_outcomes/%s", failed, self.folder, name)
 
     def pages(self) -> DataFrame:
         """All landed pages."""
@@ -125,7 +126,7 @@ class Landing:
 
     def outcomes(self) -> DataFrame:
         """Every poll's number of ``waves`` and ``failed_pages``. Polls with failed pages were not landed."""
-        return self.spark.read.parquet(f"{self.folder}/outcomes", recursiveFileLookup=True)
+        return self.spark.read.parquet(f"{self.folder}/poll_outcomes", recursiveFileLookup=True)
 
     def _pages_folder(self) -> str:
-        return files.make_folder(self.spark, f"{self.folder}/pages")
+        return files.make_folder(self.spark, f"{self.folder}/{LISTING_PAGES.name}.parquet")

@@ -13,7 +13,7 @@ from poolscope.schemas import PAIR_HISTORY, PAIRS, TOKENS, StoredTable
 from poolscope.session import configure, scratch_folder, side_by_side
 from poolscope.sources import files
 from poolscope.sources.quarantine import Quarantine
-from poolscope.sources.tables import read_table
+from poolscope.sources.tables import read_table, rewrites_folder, table_location
 from poolscope.sources.versioned import VersionedTable
 
 TABLES = (TOKENS, PAIRS, PAIR_HISTORY)
@@ -52,7 +52,7 @@ class Store:
         self.database = database or f"pools_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
         self.analysis = VersionedTable(spark, f"{self.folder}/pair_history_analysis")
-        self._history_versions = VersionedTable(spark, f"{self.folder}/pair_history", partition_by=["day"])
+        self._history_versions = VersionedTable(spark, rewrites_folder(self.folder, PAIR_HISTORY), partition_by=["day"])
 
     def create(self) -> Store:
         """Create whichever of the tables and the view are absent. Existing data is left as it is."""
@@ -102,15 +102,13 @@ class Store:
             f"{name} {sql_type}" + (f" DEFAULT {table.defaults[name]}" if name in table.defaults else "")
             for name, sql_type in table.columns.items()
         ]
-        location, partitioning = f"{self.folder}/{table.name}", ""
-        if table is PAIR_HISTORY:
-            location = self._history_versions.full_version_folder() or f"{location}/initial"
-            partitioning = "PARTITIONED BY (day date)"
+        location = files.make_folder(self.spark, table_location(self.spark, self.folder, table))
+        layout = f"OPTIONS ('{files.DICTIONARY_OPTION}' = 'false') PARTITIONED BY (day date)"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table.name)} ({', '.join(columns)}) USING parquet "
-            f"{partitioning} LOCATION {_quoted(files.make_folder(self.spark, location))}"
+            f"{layout if table is PAIR_HISTORY else ''} LOCATION {_quoted(location)}"
         )
-        if partitioning:
+        if table is PAIR_HISTORY:
             self.spark.catalog.recoverPartitions(self.qualified(table.name))
 
 

@@ -1,4 +1,4 @@
-"""Input tables: one Parquet file or folder per table, side by side in a data folder."""
+"""Data folders: one Parquet file or folder per table, side by side. A store's folder is one too."""
 
 from __future__ import annotations
 
@@ -6,13 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolscope.schemas import Table
 from poolscope.session import configure
+from poolscope.sources.versioned import VersionedTable
+
+
+def rewrites_folder(data_dir: str, table: Table) -> str:
+    """Where maintenance puts the rewritten versions of a table."""
+    return f"{data_dir}/{table.name}.rewrites"
+
+
+def table_location(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """``DATA_DIR/NAME.parquet``, or the newest complete rewrite of the table if it has one."""
+    rewritten = VersionedTable(spark, rewrites_folder(data_dir, table)).full_version_folder()
+    return rewritten or f"{data_dir}/{table.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan ``DATA_DIR/NAME.parquet`` with the table's declared schema."""
-    return configure(spark).read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+    """Scan a table with its declared schema, leaving out any column that only its folders are split by."""
+    reader = configure(spark).read.schema(table.ddl)
+    return reader.parquet(table_location(spark, data_dir, table)).selectExpr(*table.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Scan several tables of one data folder."""
     return [read_table(spark, data_dir, table) for table in tables]
+
+
+def read_json_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Scan a table of JSON texts that are about to be parsed, in at least one partition per core.
+
+    JSON compresses so well that files too small to be split can hold enough work for all cores.
+    """
+    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)

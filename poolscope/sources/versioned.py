@@ -119,7 +119,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, number: int, kind: str) -> str:
         """Names sort by number, and a number's full version after the change that it absorbs."""
         name = f"version-{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._partition_by).parquet(self._own_folders.create(name))
+        files.write_parquet(rows, self._own_folders.create(name), self._partition_by)
         return name
 
     def _scan(self, version: _Version) -> DataFrame:

@@ -35,7 +35,7 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis table, replaced after every batch of history."""
-    return _follow_history(spark, data_dir, ingestion.Analyser)
+    return _follow_history(spark, data_dir, ingestion.Analyser, deliveries=3)
 
 
 def stream_latest_pair_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def _follow_history(spark: SparkSession, data_dir: str, job_type: type[TableJob]) -> DataFrame:
+def _follow_history(spark: SparkSession, data_dir: str, job_type: type[TableJob], deliveries: int = 2) -> DataFrame:
     job = job_type(spark, scratch_folder(spark, job_type.__name__))
-    replay(read_table(spark, data_dir, PAIR_HISTORY), job)
+    replay(read_table(spark, data_dir, PAIR_HISTORY), job, deliveries)
     return job.read()

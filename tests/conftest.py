@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from poolscope.operators.series import MIN_HOT_ROWS_SETTING
+from poolscope.plans.refresh import load_pages
+from poolscope.schemas import LISTING_PAGES
 from poolscope.session import build_session
-from tests.support import settings
+from poolscope.sources.store import Store
+from tests.support import THREE_POLLS, frame, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +42,11 @@ def any_slicing(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     """Runs a test twice: as it is, and with even a handful of rows counting as a hot key."""
     with settings(spark, {MIN_HOT_ROWS_SETTING: "3"} if request.param == "sliced keys" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def loaded_store(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Store:
+    """A store into which ``THREE_POLLS`` were loaded at once. Tests only read it."""
+    store = Store(spark, str(tmp_path_factory.mktemp("loaded"))).create()
+    load_pages(store, frame(spark, LISTING_PAGES, THREE_POLLS))
+    return store

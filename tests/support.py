@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from poolscope import schemas
+from poolscope.sources.store import TABLES, Store
 
 INPUT_TABLES = (
     schemas.SOURCE_RESPONSES,
@@ -85,11 +86,33 @@ def record(address: str | None = "pool1", daily_volume: float | None = 5.0, **ch
     }
 
 
+def listed(snapshot_id: int, fetched_at: int, pos: int = 0, **changes: Any) -> dict[str, Any]:
+    """A row of the listing records."""
+    return {"snapshot_id": snapshot_id, "page": 0, "pos": pos, "fetched_at": fetched_at, **record(**changes)}
+
+
 def body(*records: Any) -> str:
     """A page of the listing."""
     return json.dumps({"pairs": records, "total": len(records)})
 
 
+# Landed pages of three polls around midnight: mint "b" has two symbols, and pool "ab" is renamed and blacklisted.
+THREE_POLLS = [
+    (1, 0, START - 31, body(record("ab", name="A-B1", mint_x="a", mint_y="b"))),
+    (1, 1, START - 30, body(record("bc", name="B2-C", mint_x="b", mint_y="c"), record("idle", 0.0))),
+    (2, 0, START - 2, body(record("ab", name="Z-Z", mint_x="a", mint_y="b", is_blacklisted=True))),
+    (2, 1, START - 1, body(record("broken", bin_step=None, liquidity="n/a")).replace(", ", ",\r\n")),
+    (2, 2, START - 1, body(record("da", name="DA", mint_x="d", mint_y="a", cumulative_fee_volume=None))),
+    (2, 3, START + 5, "<html>"),
+    (3, 0, START + 40, body(record("ab", mint_x="a", mint_y="b", cumulative_trade_volume="9"))),
+]
+
+
+def contents(store: Store) -> list[list[tuple]]:
+    """The rows of a store's three tables."""
+    return [tuples(store.read(table)) for table in TABLES]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
