@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,8 @@ def format_utc(timestamp: str, pattern: str) -> Column:
 def at_epoch(seconds: int | None) -> Column:
     """A constant timestamp, which a filter can push down to the scan."""
     return F.timestamp_seconds(F.lit(seconds).cast("bigint"))
+
+
+def epoch_date(seconds: int) -> datetime.date:
+    """The UTC date of an epoch second, for choosing day partitions."""
+    return datetime.date(1970, 1, 1) + datetime.timedelta(days=seconds // DAY)

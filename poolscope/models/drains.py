@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poolscope.functions.times import HOUR
 from poolscope.models.fitting import feature_vector, log_ratio, log_size, with_risk
-from poolscope.plans.history import newest_minute
+from poolscope.plans.horizon import newest_minute
 from poolscope.reports.bars import BY_HOUR, pair_hours
 from poolscope.session import checkpoint
 

@@ -26,6 +26,6 @@ def latest_reading(
     merged = readings.select(*place, reading, F.lit(False).alias("_is_probe")).unionByName(
         probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
     )
-    series = Series.of(merged, [key], [time, "_is_probe", *tiebreak], has_copies=True).distinct()
-    matched = series.scan(reading=previous("_reading")).where("_is_probe")
+    series = Series.of(merged, [key], [time, "_is_probe", *tiebreak], has_copies=True)
+    matched = series.distinct(reading=previous("_reading")).where("_is_probe")
     return matched.rows().select(*probes.columns, "reading")

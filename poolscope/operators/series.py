@@ -8,11 +8,14 @@ number of overlapping rows (``rolling``). Where the cuts fall never changes a re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from poolscope.session import shuffle_partitions
 
@@ -20,43 +23,55 @@ from poolscope.session import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.poolscope.series.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 8192
+_SLICES_PER_TASK = 8
+_MAX_SLICES = 2**14
 _SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate of a key's earlier rows that can be put together from aggregates of its slices."""
+    """An aggregate of a key's earlier rows that can be put together from aggregates of its slices.
 
-    value: Column
-    over_frame: Callable[[Column], Column]
-    over_slice: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
+    ``value`` is a SQL expression; the other texts are SQL templates.
+    """
+
+    value: str
+    over_frame: str
+    over_slice: str
+    merge: str
+    ignores_copies: bool
 
 
 def previous(value: str) -> Scan:
-    """The last non-null value of a SQL expression among the earlier rows."""
+    """The last non-null value among the earlier rows."""
     return Scan(
-        F.expr(value),
-        over_frame=lambda values: F.last(values, ignorenulls=True),
-        over_slice=lambda values, order: F.max_by(values, F.when(values.isNotNull(), order)),
-        merge=lambda carried, own: F.coalesce(own, carried),
+        value,
+        over_frame="last({value}, true) {over}",
+        over_slice="max_by({value}, nvl2({value}, {order}, NULL))",
+        merge="coalesce({own}, {carried})",
+        ignores_copies=True,
     )
 
 
 def highest(value: str) -> Scan:
-    """The greatest value of a SQL expression among the earlier rows."""
-    return Scan(F.expr(value), over_frame=F.max, over_slice=lambda values, _: F.max(values), merge=F.greatest)
+    """The greatest value among the earlier rows."""
+    return Scan(
+        value,
+        over_frame="max({value}) {over}",
+        over_slice="max({value})",
+        merge="greatest({own}, {carried})",
+        ignores_copies=True,
+    )
 
 
 def total(value: str) -> Scan:
-    """The sum of a SQL expression over the earlier rows; 0 on a key's first row."""
+    """The sum over the earlier rows; 0 on a key's first row."""
     return Scan(
-        F.expr(value),
-        over_frame=F.sum,
-        over_slice=lambda values, _: F.sum(values),
-        merge=lambda carried, own: F.coalesce(carried + own, carried, own, F.lit(0)),
+        value,
+        over_frame="coalesce(sum({value}) {over}, 0)",
+        over_slice="sum({value})",
+        merge="{own} + coalesce({carried}, 0)",
+        ignores_copies=False,
     )
 
 
@@ -67,19 +82,17 @@ class Ordering:
     key: tuple[str, ...]
     order: tuple[str, ...]
 
-    @property
-    def over(self) -> str:
+    def over(self, frame: str = "") -> str:
         """The SQL clause that runs a window function along these rows."""
-        return f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY {', '.join(self.order)})"
+        return f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY {', '.join(self.order)} {frame})"
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows in ascending ``order`` within each ``key``. Build one with ``Series.of``.
 
-    ``hot`` holds the rows of hot keys, if there are any, with their ``_slice``. While the series
-    ``has_copies``, each hot row stands for ``_copies`` equal rows, so that even a single row repeated
-    without end cannot overload a task.
+    ``hot`` holds the rows of hot keys, if there are any, each with its ``_slice`` and the number of
+    ``_copies`` it stands for. That is 1, except for a row repeated so often that it would overload a task.
     """
 
     key: tuple[str, ...]
@@ -106,15 +119,13 @@ class Series:
         """
         series = cls(tuple(key), tuple(order), rows, None, has_copies)
         shape = rows if shaped_like is None else shaped_like
-        hot_hashes = _hot_key_hashes(shape, key)
-        if not hot_hashes:
+        hot_keys = _hot_keys(shape, key)
+        if not hot_keys:
             return series
-        is_hot = F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-        slice_number = _slice_number(shape.where(is_hot), F.struct(*key, *order), sum(hot_hashes.values()))
-        hot = rows.where(is_hot)
-        if has_copies:
-            hot = hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        return replace(series, ordinary=rows.where(~is_hot), hot=hot.withColumn("_slice", slice_number))
+        is_hot, place = _hash_is_in(key, hot_keys), [*key, *order]
+        cuts = _estimate_cuts(shape.where(is_hot), place, sum(hot_keys.values()))
+        hot = _with_slice(_fold_heavy_copies(rows.where(is_hot), place, cuts), place, cuts)
+        return replace(series, ordinary=rows.where(~is_hot), hot=hot)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
@@ -122,7 +133,7 @@ class Series:
             return self.ordinary
         if self.has_copies:
             return self.rolling(0, lambda rows, _: rows).drop("position")
-        return self.ordinary.unionByName(self.hot.drop("_slice"))
+        return self.ordinary.unionByName(self.hot.drop("_slice", "_copies"))
 
     def where(self, condition: Column | str) -> Series:
         return self._row_by_row(lambda rows: rows.where(condition))
@@ -132,16 +143,23 @@ class Series:
         columns = {name: F.expr(expression) for name, expression in expressions.items()}
         return self._row_by_row(lambda rows: rows.withColumns(columns))
 
-    def distinct(self) -> Series:
-        """One row of each group of copies, without a shuffle of its own."""
-        window = Window.partitionBy(*self.key).orderBy(*self.order)
-        marked = self.ordinary.withColumn("_first_copy", F.rank().over(window) == F.row_number().over(window))
-        return replace(
-            self,
-            ordinary=marked.where("_first_copy").drop("_first_copy"),
-            hot=None if self.hot is None else self.hot.drop("_copies"),
-            has_copies=False,
-        )
+    def scan(self, **scans: Scan) -> Series:
+        """Add a column per scan, each over all of the key's rows before the current one."""
+        if self.has_copies:
+            raise ValueError("Copies have no order among themselves; call distinct() before scan().")
+        return self._scan(scans)
+
+    def distinct(self, **scans: Scan) -> Series:
+        """One row of each group of copies, with an ``ordinal`` that rises along the series, though with gaps.
+
+        This needs no shuffle of its own. Scans that copies cannot change may be done in the same pass.
+        """
+        if not all(scan.ignores_copies for scan in scans.values()):
+            raise ValueError("A scan that would count copies has to follow distinct().")
+        ranked = self._scan(scans, _rank="rank()", ordinal="row_number()")
+        firsts = ranked._row_by_row(lambda rows: rows.where("_rank = ordinal").drop("_rank"))
+        hot = firsts.hot and firsts.hot.withColumn("ordinal", F.expr("shiftleft(bigint(_slice), 32) + ordinal"))
+        return replace(firsts, hot=hot, has_copies=False)
 
     def forward_fill(self, column: str) -> Series:
         """Replace nulls with the key's last earlier value. Leading nulls stay."""
@@ -149,12 +167,6 @@ class Series:
         filled = scanned.with_columns(**{column: f"coalesce({column}, _earlier)"})
         return filled._row_by_row(lambda rows: rows.drop("_earlier"))
 
-    def scan(self, **scans: Scan) -> Series:
-        """Add a column per scan, each over all of the key's rows before the current one."""
-        if self.has_copies:
-            raise ValueError("Copies have no order among themselves; call distinct() before scan().")
-        return self._scan(scans)
-
     def rolling(self, lookback: int, compute: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
         """Run a computation whose result for a row depends on at most ``lookback`` earlier rows.
 
@@ -162,7 +174,7 @@ class Series:
         ordering. It adds its columns and keeps the others. Copies all count.
         """
         by_key = Ordering(self.key, self.order)
-        result = compute(self.ordinary.selectExpr("*", f"row_number() {by_key.over} - 1L AS position"), by_key)
+        result = compute(self.ordinary.selectExpr("*", f"row_number() {by_key.over()} - 1L AS position"), by_key)
         if self.hot is None:
             return result
         size = max(lookback, _min_hot_rows(self.hot.sparkSession) // 4, 1)
@@ -170,62 +182,65 @@ class Series:
         return result.unionByName(blocks.where(f"position >= _block * {size}").drop("_block"))
 
     def _row_by_row(self, transform: Callable[[DataFrame], DataFrame]) -> Series:
-        hot = None if self.hot is None else transform(self.hot)
-        return replace(self, ordinary=transform(self.ordinary), hot=hot)
-
-    def _scan(self, scans: dict[str, Scan]) -> Series:
-        in_key = _earlier_rows(self.key, self.order)
-        nothing = F.lit(None)
-        ordinary = self.ordinary.withColumns(
-            {name: s.merge(nothing, s.over_frame(s.value).over(in_key)) for name, s in scans.items()}
-        )
-        return replace(self, ordinary=ordinary, hot=None if self.hot is None else self._scan_slices(scans))
-
-    def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        slice_key = [*self.key, "_slice"]
-        in_slice = _earlier_rows(slice_key, self.order)
-        across_slices = _earlier_rows(self.key, ["_slice"])
+        return replace(self, ordinary=transform(self.ordinary), hot=self.hot and transform(self.hot))
+
+    def _scan(self, scans: dict[str, Scan], **ranks: str) -> Series:
+        ordinary = _with_windows(self.ordinary, Ordering(self.key, self.order), scans, ranks)
+        return replace(self, ordinary=ordinary, hot=self.hot and self._scan_slices(scans, **ranks))
+
+    def _scan_slices(self, scans: dict[str, Scan], **ranks: str) -> DataFrame:
+        """Scan each slice by itself, then merge in the result of scanning the summaries of earlier slices."""
+        slice_key = (*self.key, "_slice")
+        scanned = _with_windows(self.hot, Ordering(slice_key, self.order), scans, ranks)
+        if not scans:
+            return scanned
+        order = f"struct({', '.join(self.order)})"
         summaries = self.hot.groupBy(*slice_key).agg(
-            *(s.over_slice(s.value, F.struct(*self.order)).alias(name) for name, s in scans.items())
+            *(F.expr(scan.over_slice.format(value=scan.value, order=order)).alias(name) for name, scan in scans.items())
         )
-        carried = [s.over_frame(F.col(name)).over(across_slices).alias(name) for name, s in scans.items()]
+        carried = {f"_carried_{name}": replace(scan, value=name) for name, scan in scans.items()}
+        carry = _with_windows(summaries, Ordering(self.key, ("_slice",)), carried, {}).drop(*scans)
+        merged = {name: F.expr(scan.merge.format(own=name, carried=f"_carried_{name}")) for name, scan in scans.items()}
         # One row per slice and hot key: at most _MAX_SLICES plus two per task, whatever the input's size.
-        carry = F.broadcast(summaries.select(*slice_key, F.struct(*carried).alias("_carry")))
-        return (
-            self.hot.withColumns({name: s.over_frame(s.value).over(in_slice) for name, s in scans.items()})
-            .join(carry, slice_key, "left")
-            .withColumns({name: s.merge(F.col("_carry")[name], F.col(name)) for name, s in scans.items()})
-            .drop("_carry")
-        )
+        return scanned.join(F.broadcast(carry), list(slice_key), "left").withColumns(merged).drop(*carried)
 
     def _blocks(self, size: int, lookback: int) -> DataFrame:
         """The hot rows in blocks of ``size`` positions, each led by the ``lookback`` rows before it.
 
         Copies are unfolded only after the shuffle, so each block unfolds its own share of them.
         """
-        folded = self.hot if self.has_copies else self.hot.withColumn("_copies", F.lit(1))
-        numbered = replace(self, hot=folded)._scan_slices({"_start": total("_copies")})
+        numbered = self._scan_slices({"_start": total("_copies")})
         blocks = f"sequence(_start div {size}, (_start + _copies - 1 + {lookback}) div {size})"
         first = f"greatest(_start, _block * {size} - {lookback})"
         last = f"least(_start + _copies, (_block + 1) * {size}) - 1"
         return (
             numbered.selectExpr("*", f"explode({blocks}) AS _block")
-            .repartition(shuffle_partitions(folded.sparkSession), *self.key, "_block")
+            .repartition(shuffle_partitions(numbered.sparkSession), *self.key, "_block")
             .selectExpr("*", f"explode(sequence({first}, {last})) AS position")
             .drop("_slice", "_start", "_copies")
         )
 
 
-def _earlier_rows(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _with_windows(rows: DataFrame, ordering: Ordering, scans: dict[str, Scan], ranks: dict[str, str]) -> DataFrame:
+    """Add the scans and ranking functions, all in one pass."""
+    earlier = ordering.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return rows.selectExpr(
+        "*",
+        *(f"{scan.over_frame.format(value=scan.value, over=earlier)} AS {name}" for name, scan in scans.items()),
+        *(f"{function} {ordering.over()} AS {name}" for name, function in ranks.items()),
+    )
 
 
 def _min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """Hashes and sizes of the keys that would fill more than half of an average task.
+def _hash_is_in(columns: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"xxhash64({', '.join(columns)}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The sizes, by hash, of the keys that would fill more than half of an average task.
 
     There cannot be more than two such keys per task, which bounds what is collected.
     """
@@ -242,22 +257,36 @@ def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     return {key_hash: size for key_hash, size in largest if size > half_a_task}
 
 
-def _slice_number(rows: DataFrame, place: Column, row_count: int) -> Column:
-    """An expression that rises with ``place`` and divides ``rows`` into slices of about equal size.
+def _estimate_cuts(rows: DataFrame, place: Sequence[str], row_count: int) -> list[dict | None]:
+    """The values and the ``_hash`` of the places that divide ``rows`` evenly into a power of two of slices.
 
-    The cuts are estimated once and become constants of the plan, so a task that is run again after its
-    executor was lost puts every row in the same slice as before.
+    The cuts become constants of the plan, so a task that is run again after its executor was lost puts
+    every row in the same slice as before.
     """
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    places = rows.select(place.alias("place"))
-    sample = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
+    wanted = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    slices = 1 << (wanted - 1).bit_length()
+    sample = rows.select(*place).sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
+    places = F.sort_array(F.collect_list(F.struct(*place, F.xxhash64(*place).alias("_hash"))))
     quantiles = f"transform(sequence(1L, {slices - 1}L), n -> get(places, int(n * size(places) div {slices})))"
-    ordered = sample.selectExpr("sort_array(collect_list(place)) AS places")
-    cuts_json = ordered.selectExpr(f"to_json({quantiles})").first()[0]
-    cuts = F.from_json(F.lit(cuts_json), ordered.schema["places"].dataType)
-    halving_steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(slices.bit_length()))))
-
-    def binary_search_step(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
-
-    return F.aggregate(halving_steps, F.lit(0), binary_search_step)
+    return json.loads(sample.agg(places.alias("places")).selectExpr(f"to_json({quantiles})").first()[0])
+
+
+def _fold_heavy_copies(rows: DataFrame, place: Sequence[str], cuts: list[dict | None]) -> DataFrame:
+    """Add ``_copies``. A row on which two cuts fall would fill a slice, so its copies are only counted."""
+    heavy = {cut["_hash"] for cut, following in pairwise(cuts) if cut and cut == following}
+    single = rows.selectExpr("*", "1L AS _copies")
+    if not heavy:
+        return single
+    is_heavy = _hash_is_in(place, heavy)
+    return single.where(~is_heavy).union(rows.where(is_heavy).groupBy(*rows.columns).count())
+
+
+def _with_slice(rows: DataFrame, place: Sequence[str], cuts: list[dict | None]) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row. Each projection is a step of a binary search."""
+    rows = rows.selectExpr("*", f"struct({', '.join(place)}) AS _place", "0 AS _slice")
+    places = ArrayType(rows.schema["_place"].dataType)
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), places)
+        is_after = F.coalesce(pivots[F.col("_slice")] <= F.col("_place"), F.lit(False))
+        rows = rows.withColumn("_slice", F.col("_slice") * 2 + is_after.cast("int"))
+    return rows.drop("_place")

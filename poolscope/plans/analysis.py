@@ -17,7 +17,8 @@ from poolscope.functions.times import DAY, MINUTE, floor_time, utc_day
 from poolscope.functions.yields import adjusted_daily_yield, daily_yield, window_label
 from poolscope.operators.rolling import with_row_windows
 from poolscope.operators.series import Ordering
-from poolscope.plans.history import FEE_COUNTER, newest_minute, pair_series, recent_series, since, with_volumes
+from poolscope.plans.history import FEE_COUNTER, pair_series, with_volumes
+from poolscope.plans.horizon import Horizon, since
 from poolscope.sources.versioned import VersionedTable
 
 # Window lengths in rows, from five minutes to a day.
@@ -55,9 +56,8 @@ def analyse(history: DataFrame, windows: Sequence[int] = WINDOWS, horizon: int |
     The horizon ends at the newest minute of any pair; ``None`` analyses all history. Older rows only fill
     missing fee counters. Rows without both volumes, such as a pair's first, feed windows but are not listed.
     """
-    start = None if horizon is None else newest_minute(history) - horizon
     return (
-        rolling_metrics(history, windows, start)
+        rolling_metrics(history if horizon is None else Horizon.of(history, horizon), windows)
         .where("trade_volume IS NOT NULL AND fee_volume IS NOT NULL")
         .withColumn("time", floor_time("created_at", MINUTE))
         .selectExpr(
@@ -72,14 +72,14 @@ def analyse(history: DataFrame, windows: Sequence[int] = WINDOWS, horizon: int |
     )
 
 
-def rolling_metrics(history: DataFrame, windows: Sequence[int], start: int | None = None) -> DataFrame:
-    """The history rows from the epoch second ``start`` on, with their ``position``, volumes and metrics."""
+def rolling_metrics(history: DataFrame | Horizon, windows: Sequence[int]) -> DataFrame:
+    """The rows of all history, or of a horizon of it, with their ``position``, volumes and metrics."""
     if not windows or len(set(windows)) != len(windows):
         raise ValueError(f"Expected one or more different window lengths, got {list(windows)}.")
-    if start is None:
-        series = pair_series(history).forward_fill(FEE_COUNTER)
+    if isinstance(history, Horizon):
+        series = history.series([FEE_COUNTER]).forward_fill(FEE_COUNTER).where(since(history.start))
     else:
-        series = recent_series(history, start, [FEE_COUNTER]).forward_fill(FEE_COUNTER).where(since(start))
+        series = pair_series(history).forward_fill(FEE_COUNTER)
     return series.rolling(max(windows), partial(with_metrics, windows=windows))
 
 

@@ -76,7 +76,7 @@ def replay(store: Store, lines: DataFrame) -> DataFrame:
     )
     pages = readable.join(polls, _POLL_OF_LINE, "left").selectExpr(
         "coalesce(poll.id, id) AS snapshot_id",
-        "coalesce(poll.page, int(line_no)) AS page",
+        "coalesce(poll.page, line_no) AS page",
         "coalesce(timestamp_seconds(poll.ended_at), archived_at) AS created_at",
         "records",
     )

@@ -2,82 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import utc_day
 from poolscope.operators.constraints import split_by_rules
-from poolscope.operators.joins import lookup
-from poolscope.plans.history import COUNTER_ENDS, counter_ends, last_known, with_day_volumes
+from poolscope.plans.history import poll_ends, span_ends, with_day_volumes
 from poolscope.plans.load import HISTORY_RULES, POLL_KEY, history_rows, not_yet_stored
 from poolscope.schemas import PAIR_HISTORY
 from poolscope.session import checkpoint
 from poolscope.sources import files
 from poolscope.sources.versioned import VersionedTable
 
-DAY_KEY = ["pair_id", "day"]
+DAY_KEY = ("pair_id", "day")
 _VOLUMES = ("trade_volume", "fee_volume")
 
 
 class DailySummary:
-    """The summary kept in ``folder``, together with the rows that were merged into it.
+    """The summary kept in ``folder``, together with a log of the rows that were merged into it.
 
-    Each day also stores its first and last known counters. A late row can change the volumes of a later
-    day, and these let them be corrected without reading that day's history.
+    Each day also stores its first and last poll and fee counter. So a merge needs only the new rows and the
+    days of their pairs, even where a late row changes the volumes of a later day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._days = VersionedTable(spark, f"{folder}/days", key=DAY_KEY)
-        self._merged_folder = files.make_folder(spark, f"{folder}/merged_rows")
+        self._log_folder = files.make_folder(spark, f"{folder}/merged_rows")
 
     def read(self) -> DataFrame:
-        return self._days.read().drop(*COUNTER_ENDS)
+        return self._days.read().selectExpr(
+            *DAY_KEY,
+            "polls",
+            "new_polls",
+            "last_poll.price AS close_price",
+            "last_poll.liquidity AS close_liquidity",
+            "liquidity_sum / polls AS mean_liquidity",
+            *_VOLUMES,
+        )
 
     def build(self, history: DataFrame) -> DailySummary:
-        """Summarise all of ``history``."""
-        self._days.replace(with_day_volumes(_summarise(_with_day(history, is_new=False))))
+        """Summarise all of ``history``, unless the summary exists already."""
+        self._days.replace(with_day_volumes(_combine(_single_polls(history, is_new=False))), version=0)
         return self
 
     def merge(self, snapshot: DataFrame, pairs: DataFrame, history: DataFrame) -> DailySummary:
-        """Merge in the usable rows of ``snapshot`` that ``history`` does not hold.
+        """Merge in the usable rows of ``snapshot`` that neither ``history`` nor an earlier merge has brought.
 
-        The pair-days they fall on are summarised afresh, so repeating a merge, or finishing one that was
-        cut short, gives the same table.
+        Rows are first logged under the number of the summary's next version, which then takes in all rows
+        of that number. So a merge that was cut short is completed by the next, and none counts twice.
         """
-        usable, _ = split_by_rules(history_rows(snapshot, pairs), HISTORY_RULES)
-        usable = checkpoint(usable.drop("address"))
-        incoming = not_yet_stored(usable, history, usable)
-        unmerged = incoming.join(self._merged_rows(), list(POLL_KEY), "left_anti")
-        files.write_parquet(unmerged, self._merged_folder, append=True)
-
-        touched = usable.select("pair_id", utc_day("created_at").alias("day")).distinct()
-        rows = _with_day(history, is_new=False).union(_with_day(self._merged_rows(), is_new=True))
-        fresh = _summarise(lookup(rows, touched, DAY_KEY, "left_semi"))
-        other_days = self._days.read().join(touched, "pair_id", "left_semi").join(touched, DAY_KEY, "left_anti")
-        other_days = other_days.withColumn("stored_volumes", F.array(*_VOLUMES)).drop(*_VOLUMES)
-        updated = with_day_volumes(fresh.unionByName(other_days, allowMissingColumns=True))
-        changed = updated.where(~F.array(*_VOLUMES).eqNullSafe(F.col("stored_volumes")))
-        self._days.upsert(changed.drop("stored_volumes"))
+        usable = checkpoint(split_by_rules(history_rows(snapshot, pairs), HISTORY_RULES)[0].drop("address"))
+        known = history.select(*POLL_KEY).union(self._log().select(*POLL_KEY))
+        version = self._days.next_version()
+        unmerged = not_yet_stored(usable, known, usable).withColumn("version", F.lit(version))
+        files.write_parquet(unmerged, self._log_folder, ["version"], append=True)
+
+        added = _single_polls(self._log().where(f"version = {version}"), is_new=True)
+        stored = self._days.read().join(added.select("pair_id").distinct(), "pair_id", "left_semi")
+        figures = F.struct("polls", *_VOLUMES)
+        parts = stored.withColumn("before", figures).unionByName(added, allowMissingColumns=True)
+        days = with_day_volumes(_combine(parts, F.max("before").alias("before")))
+        self._days.upsert(days.where(~figures.eqNullSafe(F.col("before"))).drop("before"), version)
         return self
 
-    def _merged_rows(self) -> DataFrame:
-        return self._spark.read.schema(PAIR_HISTORY.ddl).parquet(self._merged_folder)
+    def _log(self) -> DataFrame:
+        return self._spark.read.schema(f"{PAIR_HISTORY.ddl}, version int").parquet(self._log_folder)
 
 
-def _with_day(history: DataFrame, is_new: bool) -> DataFrame:
-    """A stored ``day`` is used where there is one, so that joins on it can skip partitions."""
-    day = F.col("day") if "day" in history.columns else utc_day("created_at")
-    return history.select(*PAIR_HISTORY.columns, day.alias("day"), F.lit(is_new).alias("is_new"))
+def _single_polls(history: DataFrame, is_new: bool) -> DataFrame:
+    """Each distinct row as a summary of its own."""
+    polls = history.select(*PAIR_HISTORY.columns).distinct().withColumn("day", utc_day("created_at"))
+    counts = ("1L AS polls", f"{int(is_new)}L AS new_polls", "liquidity AS liquidity_sum")
+    return polls.selectExpr(*DAY_KEY, *counts, *poll_ends())
 
 
-def _summarise(rows: DataFrame) -> DataFrame:
-    polls = rows.groupBy(*PAIR_HISTORY.columns, "day").agg(F.bool_or("is_new").alias("is_new"))
-    return polls.groupBy(*DAY_KEY).agg(
-        F.expr("count(*) AS polls"),
-        F.expr("count_if(is_new) AS new_polls"),
-        last_known("price").alias("close_price"),
-        last_known("liquidity").alias("close_liquidity"),
-        F.expr("avg(liquidity) AS mean_liquidity"),
-        *counter_ends(),
-    )
+def _combine(parts: DataFrame, *extra: Column) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("polls", "new_polls", "liquidity_sum"))
+    return parts.groupBy(*DAY_KEY).agg(*sums, *span_ends(), *extra)

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.functions.times import DAY, MINUTE, at_epoch, floor_time, span_number
+from poolscope.functions.times import MINUTE, floor_time, span_number
 from poolscope.operators.ranking import last_per_key
-from poolscope.operators.series import Ordering, Series, previous, total
+from poolscope.operators.series import Ordering, Scan, Series, previous
 
 TRADE_COUNTER = "cumulative_trade_volume"
 FEE_COUNTER = "cumulative_fee_volume"
 MEASURES = ("price", "liquidity", TRADE_COUNTER, FEE_COUNTER)
-COUNTER_ENDS = ("open_trade", "close_trade", "open_fee", "close_fee")
 # The order of a pair's rows. Only copies of one row tie on it.
 SERIES_ORDER = ("created_at", "snapshot_id")
 
@@ -25,19 +24,16 @@ def pair_series(history: DataFrame, measures: Sequence[str] = MEASURES) -> Serie
     return Series.of(rows, ["pair_id"], SERIES_ORDER, has_copies=True)
 
 
-def with_deltas(series: Series) -> Series:
-    """Each pair's distinct polls, with their ``position`` from 0, ``trade_delta`` and ``fee_delta``.
+def with_deltas(series: Series, **scans: Scan) -> Series:
+    """Each pair's distinct polls, with their ``ordinal``, ``trade_delta``, ``fee_delta`` and any ``scans``.
 
     A delta is the counter minus the pair's previous known one, or 0 if either is missing. So deltas add
     up over any span, and fees earned while the counter was missing count when it comes back.
     """
-    return (
-        series.distinct()
-        .scan(position=total("1"), previous_trade=previous(TRADE_COUNTER), previous_fee=previous(FEE_COUNTER))
-        .with_columns(
-            trade_delta=f"coalesce({TRADE_COUNTER} - previous_trade, 0D)",
-            fee_delta=f"coalesce({FEE_COUNTER} - previous_fee, 0D)",
-        )
+    polls = series.distinct(previous_trade=previous(TRADE_COUNTER), previous_fee=previous(FEE_COUNTER), **scans)
+    return polls.with_columns(
+        trade_delta=f"coalesce({TRADE_COUNTER} - previous_trade, 0D)",
+        fee_delta=f"coalesce({FEE_COUNTER} - previous_fee, 0D)",
     )
 
 
@@ -50,8 +46,8 @@ def with_volumes(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Add ``trade_volume`` and ``fee_volume``: each counter minus the previous row's, null without one."""
     return rows.selectExpr(
         "*",
-        f"{TRADE_COUNTER} - lag({TRADE_COUNTER}) {ordering.over} AS trade_volume",
-        f"{FEE_COUNTER} - lag({FEE_COUNTER}) {ordering.over} AS fee_volume",
+        f"{TRADE_COUNTER} - lag({TRADE_COUNTER}) {ordering.over()} AS trade_volume",
+        f"{FEE_COUNTER} - lag({FEE_COUNTER}) {ordering.over()} AS fee_volume",
     )
 
 
@@ -70,30 +66,43 @@ def counter_deltas(history: DataFrame) -> DataFrame:
 
 def last_known(measure: str) -> Column:
     """An aggregate: the last non-null value of a measure in series order."""
-    return F.expr(f"max_by({measure}, {_order_if_known(measure)})")
+    return F.expr(f"max_by({measure}, nvl2({measure}, struct({', '.join(SERIES_ORDER)}), NULL))")
 
 
-def counter_ends() -> list[Column]:
-    """Aggregates for ``COUNTER_ENDS``: the first and the last known value of both counters."""
-    ends = []
-    for counter in (TRADE_COUNTER, FEE_COUNTER):
-        ends += [F.expr(f"min_by({counter}, {_order_if_known(counter)})"), last_known(counter)]
-    return [end.alias(name) for end, name in zip(ends, COUNTER_ENDS)]
+def poll_ends() -> list[str]:
+    """SQL that makes a poll a span of its own: its ``first_poll``, ``last_poll``, ``first_fee`` and ``last_fee``.
+
+    Each starts with the series order, so ``span_ends`` can join polls into spans and spans into longer ones.
+    """
+    order = ", ".join(SERIES_ORDER)
+    fee = f"nvl2({FEE_COUNTER}, struct({order}, {FEE_COUNTER} AS counter), NULL)"
+    return [
+        f"struct({order}, {TRADE_COUNTER} AS counter) AS first_poll",
+        f"struct({order}, {TRADE_COUNTER} AS counter, price, liquidity) AS last_poll",
+        f"{fee} AS first_fee",
+        f"{fee} AS last_fee",
+    ]
+
+
+def span_ends() -> list[Column]:
+    """Aggregates that keep the outermost of a group's ``poll_ends``."""
+    firsts = [F.min(name).alias(name) for name in ("first_poll", "first_fee")]
+    return firsts + [F.max(name).alias(name) for name in ("last_poll", "last_fee")]
 
 
 def with_day_volumes(days: DataFrame) -> DataFrame:
-    """Add ``trade_volume`` and ``fee_volume`` to one row per ``pair_id`` and ``day`` with ``COUNTER_ENDS``.
+    """Add ``trade_volume`` and ``fee_volume`` to one row per ``pair_id`` and ``day`` with its ``span_ends``.
 
     A day's deltas add up to its last known counter minus the last one before the day, or else minus its
     first. So daily volumes need neither the single polls nor the removal of their copies.
     """
     earlier = "OVER (PARTITION BY pair_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    def volume(counter: str) -> str:
-        before = f"coalesce(last(close_{counter}) IGNORE NULLS {earlier}, open_{counter})"
-        return f"coalesce(close_{counter} - {before}, 0D) AS {counter}_volume"
+    def rise(end: str) -> str:
+        before = f"coalesce(last(last_{end}.counter) IGNORE NULLS {earlier}, first_{end}.counter)"
+        return f"coalesce(last_{end}.counter - {before}, 0D)"
 
-    return days.selectExpr("*", volume("trade"), volume("fee"))
+    return days.selectExpr("*", f"{rise('poll')} AS trade_volume", f"{rise('fee')} AS fee_volume")
 
 
 def closing_rows(history: DataFrame, seconds: int, name: str, measures: Sequence[str]) -> DataFrame:
@@ -108,44 +117,6 @@ def latest_rows(history: DataFrame, measures: Sequence[str]) -> DataFrame:
     return last_per_key(rows, ["pair_id"], SERIES_ORDER).drop(*SERIES_ORDER)
 
 
-def newest_minute(history: DataFrame) -> int:
-    """The start of the newest row's minute, in epoch seconds; 0 for an empty table.
-
-    Jobs measure "now" by this instead of the clock, so that a replay gives the same result.
-    """
-    newest = history.selectExpr("unix_seconds(max(created_at))").first()[0] or 0
-    return newest - newest % MINUTE
-
-
-def since(epoch_seconds: int) -> Column:
-    """A filter for the rows from a given time on, which Parquet's statistics can answer."""
-    return F.col("created_at") >= at_epoch(epoch_seconds)
-
-
-def trailing_horizon(history: DataFrame, seconds: int = DAY) -> DataFrame:
-    """The rows whose minute is at most ``seconds`` before the newest minute of any pair."""
-    return history.where(since(newest_minute(history) - seconds))
-
-
-def recent_series(history: DataFrame, start: int, carried: Sequence[str]) -> Series:
-    """Each pair's rows from ``start`` on, led by one earlier row with its last known ``carried`` measures.
-
-    That row stands in for all older history, which is reduced where it is read and never shuffled.
-    """
-    recent = history.where(since(start)).select("pair_id", *SERIES_ORDER, *MEASURES)
-    opening = (
-        history.where(~since(start))
-        .groupBy("pair_id")
-        .agg(F.max("created_at").alias("created_at"), *(last_known(name).alias(name) for name in carried))
-    )
-    rows = recent.unionByName(opening, allowMissingColumns=True)
-    return Series.of(rows, ["pair_id"], SERIES_ORDER, has_copies=True, shaped_like=recent)
-
-
 def in_single_precision(history: DataFrame) -> DataFrame:
     """History as a store of 32-bit floats would hold it, for comparing results with such a store."""
     return history.withColumns({name: F.col(name).cast("float").cast("double") for name in MEASURES})
-
-
-def _order_if_known(measure: str) -> str:
-    return f"if({measure} IS NULL, NULL, struct({', '.join(SERIES_ORDER)}))"

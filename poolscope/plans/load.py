@@ -149,7 +149,7 @@ def load_snapshot(store: Store, snapshot: DataFrame, strict: bool = False) -> li
         store.spark,
         partial(_new_dimension_rows, store, complete, complete),
         partial(of_polls, store.read(PAIR_HISTORY), complete),
-        partial(store.quarantine.add, INCOMPLETE_RECORDS, incomplete),
+        partial(store.quarantine.add, INCOMPLETE_RECORDS, incomplete.withColumn("page", F.expr("bigint(page)"))),
     )
     rows = history_rows(complete, store.read(PAIRS).union(planned[PAIRS]))
     return _insert_checked(store, planned | {PAIR_HISTORY: rows.join(stored_polls, list(POLL_KEY), "left_anti")})

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import DAY, HOUR, span_number, utc_day
-from poolscope.plans.history import FEE_COUNTER, SERIES_ORDER, TRADE_COUNTER, last_known, newest_minute, since
+from poolscope.plans.history import FEE_COUNTER, SERIES_ORDER, TRADE_COUNTER, last_known
+from poolscope.plans.horizon import newest_minute, since
 from poolscope.schemas import PAIR_HISTORY
 
 

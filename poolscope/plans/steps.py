@@ -9,7 +9,8 @@ from poolscope.functions import names
 from poolscope.functions.times import MINUTE, floor_time
 from poolscope.operators import keys
 from poolscope.operators.ranking import first_per_key
-from poolscope.plans import analysis, history, ingest, load
+from poolscope.plans import history, ingest, load
+from poolscope.plans.horizon import Horizon
 from poolscope.schemas import LISTING_RECORDS, NUMBER_TEXT_FIELDS, PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.sources.records import typed_records
 from poolscope.sources.store import scratch_store
@@ -92,5 +93,5 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that the analysis covers, each with its minute as ``time``."""
-    recent = history.trailing_horizon(read_table(spark, data_dir, PAIR_HISTORY))
+    recent = Horizon.of(read_table(spark, data_dir, PAIR_HISTORY)).rows()
     return recent.withColumn("time", floor_time("created_at", MINUTE))

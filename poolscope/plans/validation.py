@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from poolscope import schemas
-from poolscope.functions.json_values import json_boolean, json_string
-from poolscope.functions.numbers import read_number, read_whole_number
+from poolscope.functions.json_values import json_string
 from poolscope.operators.json_documents import with_document
 from poolscope.plans.ingest import PAGE_KEY, RECORD_KEY, distinct_pages
-from poolscope.sources.records import page_total
+from poolscope.sources.files import write_parquet
+from poolscope.sources.records import ALL_COLUMNS, page_total, raw_record_type, typed_record
 
 # The only field that the source may send as null.
 NULLABLE_FIELDS = ("launchpad",)
@@ -24,16 +24,16 @@ class Verdicts:
     rows: DataFrame
 
     def valid(self) -> DataFrame:
-        """The records that match the schema, as JSON ``text``."""
-        return self.rows.where("verdict = 'valid'").select(*RECORD_KEY, "text")
+        """The records that match the schema, typed."""
+        return self.rows.where("verdict = 'valid'").select(*RECORD_KEY, "record.*")
 
     def quarantined(self) -> DataFrame:
-        """The rejected records and pages, with their ``text`` and ``reasons``."""
+        """The rejected records and pages, with their JSON ``text`` and ``reasons``."""
         return self.rows.where("verdict = 'quarantined'").select(*RECORD_KEY, "text", "reasons")
 
 
 def validate(pages: DataFrame) -> DataFrame:
-    """One row per record, with its JSON ``text`` and the sorted ``reasons`` against it, if any.
+    """One row per record: its sorted ``reasons`` and JSON ``text`` if rejected, else the typed ``record``.
 
     A field is ``missing:FIELD``, ``null:FIELD`` or ``type:FIELD``; an element that is no object is a
     ``bad_record``. A page that is unreadable or has no whole ``total`` adds a ``bad_page`` row at pos -1.
@@ -44,57 +44,52 @@ def validate(pages: DataFrame) -> DataFrame:
         "try_variant_get(document, '$.pairs', 'array<variant>') AS elements",
         f"{page_total('document', '$')} AS total",
     )
-    # A placeholder in front of the records stands for the page itself.
-    rows = parsed.selectExpr(
-        *PAGE_KEY, "elements", "if(elements IS NULL OR total IS NULL, body, NULL) AS bad_body"
-    ).selectExpr("*", "posexplode(array_prepend(coalesce(elements, array()), NULL)) AS (index, element)")
-    fields = schemas.struct_of(dict.fromkeys(schemas.RECORD_FIELDS, "variant"))
-    records = rows.where("index > 0 OR bad_body IS NOT NULL").selectExpr(
-        *PAGE_KEY,
-        "index - 1 AS pos",
-        "if(index = 0, bad_body, to_json(element)) AS text",
-        f"try_variant_get(element, '$', '{fields}') AS record",
-    )
     field_reasons = ", ".join(_reason(field) for field in schemas.RECORD_FIELDS)
-    return records.selectExpr(
-        *RECORD_KEY,
-        "text",
-        f"""CASE
-            WHEN pos < 0 THEN array('bad_page')
-            WHEN record IS NULL THEN array('bad_record')
-            ELSE sort_array(array_compact(array({field_reasons})))
-        END AS reasons""",
+    reasons = f"""CASE
+        WHEN index = 0 THEN array('bad_page')
+        WHEN raw IS NULL THEN array('bad_record')
+        ELSE sort_array(array_compact(array({field_reasons})))
+    END"""
+    return (
+        parsed.selectExpr(*PAGE_KEY, "elements", "if(elements IS NULL OR total IS NULL, body, NULL) AS bad_body")
+        # A placeholder in front of the records stands for the page itself.
+        .selectExpr("*", "posexplode(array_prepend(coalesce(elements, array()), NULL)) AS (index, element)")
+        .where("index > 0 OR bad_body IS NOT NULL")
+        .selectExpr("*", f"try_variant_get(element, '$', '{raw_record_type(ALL_COLUMNS)}') AS raw")
+        .selectExpr("*", f"{typed_record('raw', ALL_COLUMNS)} AS record")
+        .selectExpr("*", f"{reasons} AS reasons")
+        .selectExpr(
+            *PAGE_KEY,
+            "index - 1 AS pos",
+            "reasons",
+            "CASE WHEN index = 0 THEN bad_body WHEN size(reasons) > 0 THEN to_json(element) END AS text",
+            "if(size(reasons) = 0, record, NULL) AS record",
+        )
     )
 
 
 def store_verdicts(validated: DataFrame, folder: str) -> Verdicts:
     """Write valid records and the quarantine, in one pass, to a folder that does not exist yet."""
     rows = validated.selectExpr("*", "if(size(reasons) = 0, 'valid', 'quarantined') AS verdict")
-    rows.write.partitionBy("verdict").parquet(folder)
+    write_parquet(rows, folder, ["verdict"])
     return Verdicts(rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
 def _reason(field: str) -> str:
-    value = f"record.{field}"
+    """A value that could be read has passed most of the check, so the JSON is consulted only about the rest."""
+    value = f"variant_get(element, '$.{field}')"
+    if field in schemas.NUMBER_TEXT_FIELDS:
+        passes = f"{json_string(value)} IS NOT NULL"
+    elif field in schemas.LIST_FIELDS:
+        passes = f"forall(record.{field}, item -> item IS NOT NULL)"
+    elif field in schemas.STATISTICS_FIELDS:
+        passes = " AND ".join(f"record.{field}_{span} IS NOT NULL" for span in schemas.STATISTICS_SPANS)
+    else:
+        passes = f"record.{field} IS NOT NULL"
     on_null = "NULL" if field in NULLABLE_FIELDS else f"'null:{field}'"
     return f"""CASE
+        WHEN {passes} THEN NULL
         WHEN {value} IS NULL THEN 'missing:{field}'
         WHEN is_variant_null({value}) THEN {on_null}
-        WHEN ({_has_declared_type(field, value)}) IS NOT TRUE THEN 'type:{field}'
+        ELSE 'type:{field}'
     END"""
-
-
-def _has_declared_type(field: str, value: str) -> str:
-    if field in schemas.TEXT_FIELDS + schemas.NUMBER_TEXT_FIELDS:
-        return f"{json_string(value)} IS NOT NULL"
-    if field in schemas.FLAG_FIELDS:
-        return f"{json_boolean(value)} IS NOT NULL"
-    if field in schemas.LIST_FIELDS:
-        return f"forall(try_cast({value} AS array<variant>), item -> {json_string('item')} IS NOT NULL)"
-    if field in schemas.STATISTICS_FIELDS:
-        spans = ", ".join(f"try_variant_get({value}, '$.{span}', 'string')" for span in schemas.STATISTICS_SPANS)
-        return f"forall(array({spans}), item -> {read_number('item')} IS NOT NULL)"
-    text = f"CAST({value} AS string)"
-    if field in schemas.WHOLE_NUMBER_FIELDS:
-        return f"{read_whole_number(text, schemas.WHOLE_NUMBER_FIELDS[field])} IS NOT NULL"
-    return f"{read_number(text)} IS NOT NULL"

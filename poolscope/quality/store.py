@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from poolscope.functions.times import MINUTE, span_number, span_start
 from poolscope.operators.keys import with_membership
 from poolscope.operators.series import previous
-from poolscope.plans.history import FEE_COUNTER, TRADE_COUNTER, pair_series, poll_deltas
+from poolscope.plans.history import FEE_COUNTER, TRADE_COUNTER, pair_series, with_deltas
 
 # The freshness target: no dataset lags by more than one polling interval.
 MAX_LAG_SECONDS = MINUTE
@@ -80,8 +80,7 @@ def history_gaps(history: DataFrame) -> DataFrame:
     minutes = history.withColumn("minute", span_number("created_at", MINUTE))
     return (
         pair_series(minutes, ["minute", TRADE_COUNTER])
-        .distinct()
-        .scan(previous_minute=previous("minute"), previous_trade=previous(TRADE_COUNTER))
+        .distinct(previous_minute=previous("minute"), previous_trade=previous(TRADE_COUNTER))
         .where("minute - previous_minute > 1")
         .rows()
         .select(
@@ -96,18 +95,28 @@ def history_gaps(history: DataFrame) -> DataFrame:
 
 def counter_health(history: DataFrame) -> DataFrame:
     """Per pair, how often its counters fall, go missing, or rise by less than a 32-bit float can show."""
-    polls = poll_deltas(history).scan(last_with_fee=previous(f"nvl2({FEE_COUNTER}, position, NULL)"))
-    return polls.rows().groupBy("pair_id").agg(
-        F.expr("count(*) AS polls"),
-        F.expr("count_if(trade_delta > 0) AS trade_rises"),
-        F.expr("count_if(trade_delta < 0) AS trade_falls"),
-        F.expr("max(-trade_delta) FILTER (WHERE trade_delta < 0) AS largest_trade_fall"),
-        F.expr(f"count_if(trade_delta > 0 AND float({TRADE_COUNTER}) = float(previous_trade))").alias(
-            "rises_lost_in_32_bits"
-        ),
-        F.expr("count_if(fee_delta < 0) AS fee_falls"),
-        F.expr(f"count_if({FEE_COUNTER} IS NULL) AS null_fees"),
-        F.expr(f"max(nvl2({FEE_COUNTER}, 0, position - coalesce(last_with_fee, -1))) AS longest_null_run"),
+    # Polls without a fee counter belong to the same run if the same poll was the last to have one.
+    last_known_poll = previous(f"nvl2({FEE_COUNTER}, snapshot_id, NULL)")
+    polls = with_deltas(pair_series(history, [TRADE_COUNTER, FEE_COUNTER]), last_known_poll=last_known_poll)
+    counts = {
+        "polls": "true",
+        "trade_rises": "trade_delta > 0",
+        "trade_falls": "trade_delta < 0",
+        "rises_lost_in_32_bits": f"trade_delta > 0 AND float({TRADE_COUNTER}) = float(previous_trade)",
+        "fee_falls": "fee_delta < 0",
+        "null_fees": f"{FEE_COUNTER} IS NULL",
+    }
+    runs = (
+        polls.rows()
+        .groupBy("pair_id", F.expr(f"nvl2({FEE_COUNTER}, NULL, last_known_poll)"))
+        .agg(
+            F.expr("max(-trade_delta) FILTER (WHERE trade_delta < 0) AS fall"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+        )
+    )
+    sums = [F.sum(name).alias(name) for name in counts]
+    return runs.groupBy("pair_id").agg(
+        *sums[:3], F.max("fall").alias("largest_trade_fall"), *sums[3:], F.max("null_fees").alias("longest_null_run")
     )
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from poolscope.functions.times import DAY, HOUR, MINUTE, span_number, span_start
 from poolscope.functions.yields import funded_daily_yield, window_label
 from poolscope.operators.rolling import with_range_sums
-from poolscope.operators.series import total
-from poolscope.plans.history import FEE_COUNTER, MEASURES, newest_minute, poll_deltas, recent_series
+from poolscope.operators.series import previous
+from poolscope.plans.history import FEE_COUNTER, MEASURES, poll_deltas
+from poolscope.plans.horizon import Horizon
 
 CLOCK_WINDOWS = (5, 60, 1440)
 BY_HOUR = "OVER (PARTITION BY pair_id ORDER BY hour)"
@@ -28,13 +29,13 @@ def pair_hours(history: DataFrame) -> DataFrame:
     hours = polls.groupBy("pair_id", span_number("created_at", HOUR).alias("hour")).agg(
         F.expr("count(*) AS polls"),
         F.expr("count_if(trade_delta > 0) AS trading_polls"),
-        F.expr("min_by(price, position) AS open_price"),
+        F.expr("min_by(price, ordinal) AS open_price"),
         F.expr("max(price) AS high_price"),
         F.expr("min(price) AS low_price"),
-        F.expr("max_by(price, position) AS close_price"),
+        F.expr("max_by(price, ordinal) AS close_price"),
         F.expr("avg(liquidity) AS mean_liquidity"),
         F.expr("stddev_samp(liquidity) AS stddev_liquidity"),
-        F.expr("max_by(liquidity, position) AS close_liquidity"),
+        F.expr("max_by(liquidity, ordinal) AS close_liquidity"),
         F.expr("sum(trade_delta) AS trade_volume"),
         F.expr("sum(fee_delta) AS fee_volume"),
     )
@@ -50,14 +51,15 @@ def hourly_bars(history: DataFrame) -> DataFrame:
 
 def minute_grid(history: DataFrame, horizon: int = DAY) -> DataFrame:
     """One row per pair and minute of the last ``horizon`` seconds, with values carried over missed polls."""
-    start = newest_minute(history) - horizon
-    polls = recent_series(history, start, MEASURES).distinct().forward_fill(FEE_COUNTER).scan(position=total("1"))
+    recent = Horizon.of(history, horizon)
+    polls = recent.series(MEASURES).distinct(previous_fee=previous(FEE_COUNTER))
     minutes = (
-        polls.rows()
+        polls.with_columns(**{FEE_COUNTER: f"coalesce({FEE_COUNTER}, previous_fee)"})
+        .rows()
         .groupBy("pair_id", span_number("created_at", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("polls"), *(F.max_by(name, "position").alias(name) for name in MEASURES))
+        .agg(F.count("*").alias("polls"), *(F.max_by(name, "ordinal").alias(name) for name in MEASURES))
     )
-    first = start // MINUTE
+    first = recent.start // MINUTE
     return (
         minutes.selectExpr("*", f"coalesce(lead(minute) {BY_MINUTE} - 1, minute) AS last_minute")
         .where(f"last_minute >= {first}")
@@ -81,7 +83,7 @@ def clock_window_metrics(history: DataFrame, windows: Sequence[int] = CLOCK_WIND
         .agg(
             F.expr("1 AS polled"),
             F.expr("max(int(trade_delta > 0)) AS traded"),
-            F.expr("max_by(liquidity, position) AS liquidity"),
+            F.expr("max_by(liquidity, ordinal) AS liquidity"),
             F.expr("sum(fee_delta) AS fees"),
         )
     )

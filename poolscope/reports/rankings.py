@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.functions.times import DAY, HOUR, MINUTE, span_start
+from poolscope.functions.times import HOUR, MINUTE, span_start
 from poolscope.functions.yields import adjusted_daily_yield
-from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import exact_medians, number_rows, top_per_key, with_group_size
 from poolscope.plans.analysis import WINDOWS, latest_metrics, rolling_metrics
-from poolscope.plans.history import FEE_COUNTER, newest_minute, recent_series, since, with_deltas
+from poolscope.plans.history import FEE_COUNTER, with_deltas
+from poolscope.plans.horizon import Horizon, since
 from poolscope.reports.bars import BY_HOUR, pair_hours
 from poolscope.reports.markets import MARKET, with_market
 from poolscope.session import checkpoint
@@ -20,8 +20,8 @@ from poolscope.session import checkpoint
 
 def pool_ranking(history: DataFrame, pairs: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Per window, the visible pools of the last two minutes, ranked by their positive adjusted yield."""
-    now = newest_minute(history)
-    live = rolling_metrics(history, windows, start=now - DAY).where(since(now - MINUTE))
+    horizon = Horizon.of(history)
+    live = rolling_metrics(horizon, windows).where(since(horizon.end - MINUTE))
     described = ["pair_address", "name", "bin_step", "base_fee_percentage"]
     visible = pairs.where("NOT hide AND NOT is_blacklisted").selectExpr("id AS pair_id", *described)
     earning = latest_metrics(live, windows).where("adjusted_yield > 0 AND adjusted_yield < double('Infinity')")
@@ -41,8 +41,8 @@ def pool_ranking(history: DataFrame, pairs: DataFrame, windows: Sequence[int] =
 
 def best_pools_per_market(history: DataFrame, pairs: DataFrame, places: int = 3) -> DataFrame:
     """For each two tokens, the pools that paid most fees per unit of liquidity in the last day."""
-    start = newest_minute(history) - DAY
-    last_day = with_deltas(recent_series(history, start, [FEE_COUNTER])).where(since(start)).rows()
+    horizon = Horizon.of(history)
+    last_day = with_deltas(horizon.series([FEE_COUNTER])).where(since(horizon.start)).rows()
     competing = checkpoint(
         last_day.groupBy("pair_id")
         .agg(F.sum("fee_delta").alias("fees"), F.avg("liquidity").alias("mean_liquidity"))

@@ -37,15 +37,14 @@ def risk_profile(history: DataFrame) -> DataFrame:
     """Per pair, the daily volatility of its price, and the deepest falls of price and liquidity from a peak."""
     polls = (
         pair_series(history, ["price", "liquidity"])
-        .distinct()
-        .scan(position=total("1"), earlier_price=highest("price"), earlier_liquidity=highest("liquidity"))
+        .distinct(earlier_price=highest("price"), earlier_liquidity=highest("liquidity"))
         .with_columns(price_drawdown=_drawdown("price"), liquidity_drawdown=_drawdown("liquidity"))
     )
     deepest = [F.max(name).alias(name) for name in ("price_drawdown", "liquidity_drawdown")]
     minutes = (
         polls.rows()
         .groupBy("pair_id", span_number("created_at", MINUTE).alias("minute"))
-        .agg(F.max_by("price", "position").alias("price"), *deepest)
+        .agg(F.max_by("price", "ordinal").alias("price"), *deepest)
     )
     return _with_returns(minutes).groupBy("pair_id").agg(
         F.expr("count(log_return) AS return_count"),
@@ -59,7 +58,7 @@ def trading_streaks(history: DataFrame, min_polls: int = 5) -> DataFrame:
     # A poll without trades is grouped with the streak that it ends, so a streak without one is open.
     polls = poll_deltas(history).with_columns(traded="trade_delta > 0").scan(streak=total("int(NOT traded)"))
     streaks = polls.rows().groupBy("pair_id", "streak").agg(
-        F.expr("min_by(snapshot_id, position) AS first_snapshot_id"),
+        F.expr("min_by(snapshot_id, ordinal) AS first_snapshot_id"),
         F.expr("min(created_at) AS started_at"),
         F.expr("max(created_at) FILTER (WHERE traded) AS ended_at"),
         F.expr("count_if(traded) AS polls"),

@@ -30,6 +30,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The number of bytes in all files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create the folder unless it exists, and return its full URI."""
     file_system, path = _resolve(spark, folder)

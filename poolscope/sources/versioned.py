@@ -10,17 +10,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from poolscope.operators.joins import lookup
 from poolscope.sources import files
 
-# After this many changes the table is written out in full, which bounds the work of reading it.
-MAX_CHANGES = 16
+# Whenever this many changes have been added, they are merged into a full version if together they outweigh
+# the last one. So a table that keeps growing is rewritten ever more rarely, until it reaches the upper limit.
+CHANGES_PER_CHECK = 16
+MAX_CHANGES = 1024
+_VERSION = "table_version"
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,11 @@ class _Version:
 
     @property
     def number(self) -> int:
-        return int(self.name.split("-")[1])
+        return int(self.name.partition("=")[2].split("-")[0])
 
     @property
     def is_full(self) -> bool:
-        return self.name.split("-")[2] == "full"
+        return self.name.split("-")[1] == "full"
 
 
 class VersionedTable:
@@ -50,31 +52,35 @@ class VersionedTable:
     running readers time to finish. It never removes what earlier runs wrote; see ``superseded``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        schema: StructType | str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
         self._spark = spark
         self._folder = folder
         self._key = list(key)
         self._partition_by = list(partition_by)
-        self._schema = schema
+        self._schema: StructType | None = None
         self._own_folders = files.OwnFolders(spark, folder)
 
-    def has_reached(self, version: int = 0) -> bool:
-        """Whether this version, or a later one, is complete. By default: whether the table exists."""
-        return any(committed.number >= version for committed in self._committed())
+    def next_version(self) -> int:
+        """One more than the last complete version; 0 while the table does not exist."""
+        return max((version.number for version in self._committed()), default=-1) + 1
+
+    def exists(self) -> bool:
+        return self.next_version() > 0
 
     def read(self) -> DataFrame:
-        """The table's current rows."""
+        """The table's current rows. As long as the changes are small, the full version is not shuffled."""
         live = _live(self._committed())
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self._folder} yet.")
-        return self._merge([self._scan(version) for version in live])
+        full, changes = self._scan(live[:1]).drop(_VERSION), live[1:]
+        if not changes:
+            return full
+        changed = self._scan(changes).withColumn("_number", F.expr(f"bigint(substring_index({_VERSION}, '-', 1))"))
+        newest = changed.groupBy(*self._key).agg(F.max("_number").alias("_number"))
+        if len(changes) > 1:
+            changed = lookup(changed, newest, [*self._key, "_number"], "left_semi")
+        untouched = lookup(full, newest, self._key, "left_anti")
+        return untouched.unionByName(changed.drop(_VERSION, "_number")).select(*full.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> VersionedTable:
         """Make ``rows`` the table's whole content."""
@@ -96,7 +102,7 @@ class VersionedTable:
         return [version.path for version in committed[: len(committed) - len(_live(committed))]]
 
     def _committed(self) -> list[_Version]:
-        markers = files.glob(self._spark, f"{self._folder}/version-*/_SUCCESS")
+        markers = files.glob(self._spark, f"{self._folder}/{_VERSION}=*/_SUCCESS")
         return [_Version(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _write(self, rows: DataFrame, number: int | None, is_full: bool) -> VersionedTable:
@@ -106,40 +112,34 @@ class VersionedTable:
         number = reached + 1 if number is None else number
         if number <= reached:
             return self
-        if is_full or not live:
-            name = self._commit(rows, number, "full")
-            self._own_folders.remove_except({name, *(version.name for version in live)})
-        else:
-            change = self._commit(rows, number, "change")
-            if len(live) >= MAX_CHANGES:
-                name = self._commit(self.read(), number, "full")
-                self._own_folders.remove_except({name, change, *(version.name for version in live)})
+        if live and not is_full:
+            live.append(self._commit(rows, number, "change"))
+            if not self._needs_merging(live):
+                return self
+            rows = self.read()
+        live.append(self._commit(rows, number, "full"))
+        self._own_folders.remove_except({version.name for version in live})
         return self
 
-    def _commit(self, rows: DataFrame, number: int, kind: str) -> str:
+    def _commit(self, rows: DataFrame, number: int, kind: str) -> _Version:
         """Names sort by number, and a number's full version after the change that it absorbs."""
-        name = f"version-{number:010d}-{kind}-{uuid.uuid4().hex}"
-        files.write_parquet(rows, self._own_folders.create(name), self._partition_by)
-        return name
-
-    def _scan(self, version: _Version) -> DataFrame:
-        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
-        return reader.parquet(version.path)
-
-    def _merge(self, versions: list[DataFrame]) -> DataFrame:
-        """Apply changes, oldest first, to a full version. Small changes leave that one unshuffled."""
-        base, *changes = versions
-        if not changes:
-            return base
-        changed = reduce(
-            DataFrame.unionByName,
-            (change.withColumn("_change", F.lit(index)) for index, change in enumerate(changes)),
-        )
-        newest = changed.groupBy(*self._key).agg(F.max("_change").alias("_change"))
-        if len(changes) > 1:
-            changed = lookup(changed, newest, [*self._key, "_change"], "left_semi")
-        untouched = lookup(base, newest, self._key, "left_anti")
-        return untouched.unionByName(changed.drop("_change")).select(*base.columns)
+        version = _Version(self._own_folders.create(f"{_VERSION}={number:010d}-{kind}-{uuid.uuid4().hex}"))
+        files.write_parquet(rows, version.path, self._partition_by)
+        return version
+
+    def _needs_merging(self, live: list[_Version]) -> bool:
+        full, *changes = live
+        if len(changes) % CHANGES_PER_CHECK:
+            return False
+        changed_bytes = sum(files.size(self._spark, change.path) for change in changes)
+        return len(changes) >= MAX_CHANGES or changed_bytes >= files.size(self._spark, full.path)
+
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        """The rows of some versions, in one scan, with the name of each row's version as a partition column."""
+        if self._schema is None:
+            self._schema = self._spark.read.parquet(versions[0].path).schema
+        reader = self._spark.read.schema(StructType([*self._schema, StructField(_VERSION, StringType())]))
+        return reader.option("basePath", self._folder).parquet(*(version.path for version in versions))
 
 
 def _live(committed: list[_Version]) -> list[_Version]:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import MINUTE, floor_time
-from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import top_per_key
 from poolscope.plans.analysis import latest_metrics, rolling_metrics
 from poolscope.plans.history import FEE_COUNTER, SERIES_ORDER, TRADE_COUNTER, last_known
@@ -52,7 +51,7 @@ class CurrentYield(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, windows: Sequence[int] = SHORT_WINDOWS):
         super().__init__(spark, folder)
-        self._tails = VersionedTable(spark, f"{folder}/tails", self.key, schema=PAIR_HISTORY.ddl)
+        self._tails = VersionedTable(spark, f"{folder}/tails", self.key)
         self._windows = windows
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ class CurrentYield(TableJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         rows = batch
-        if self._tails.has_reached():
+        if self._tails.exists():
             rows = rows.unionByName(self._tails.read().join(batch.select("pair_id").distinct(), "pair_id"))
         # The newest rows with a fee counter and the newest without one. Together they hold the longest
         # window, the row before it, and the last counter before that, however long ago it was seen.
@@ -98,17 +97,17 @@ class PriceBars(TableJob):
     def process(self, batch: DataFrame, number: int) -> None:
         batch = self._log.append(batch, number)
         bar_start = floor_time("created_at", self._seconds).alias("bar_start")
-        touched = batch.select("pair_id", bar_start).distinct()
-        nearby = self._log.around(batch, self._seconds).select(*batch.columns, bar_start)
-        bars = lookup(nearby, touched, self.key, "left_semi").distinct().groupBy(*self.key).agg(
+        nearby = self._log.around(batch, self._seconds).groupBy(*batch.columns).agg(F.max("batch").alias("batch"))
+        bars = nearby.groupBy("pair_id", bar_start).agg(
             F.count("*").alias("polls"),
             F.min_by("price", F.struct(*SERIES_ORDER)).alias("open_price"),
             F.max("price").alias("high_price"),
             F.min("price").alias("low_price"),
             F.max_by("price", F.struct(*SERIES_ORDER)).alias("close_price"),
             F.avg("liquidity").alias("mean_liquidity"),
+            F.max("batch").alias("batch"),
         )
-        self.table.upsert(bars, number)
+        self.table.upsert(bars.where(f"batch = {number}").drop("batch"), number)
 
 
 class ListingSessions(TableJob):
@@ -137,7 +136,7 @@ class ListingSessions(TableJob):
             F.max("liquidity").alias("max_liquidity"),
         )
         spells = spells.drop("span")
-        if self.table.has_reached():
+        if self.table.exists():
             spells = spells.unionByName(self.read().join(batch.select("pair_id").distinct(), "pair_id"))
         self.table.upsert(self._join_close_spells(spells), number)
 

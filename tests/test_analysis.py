@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from poolscope.functions.times import DAY
+from poolscope.functions.times import DAY, HOUR, utc_day
 from poolscope.plans.analysis import analyse, backfill, metric_columns
 from poolscope.plans.history import in_single_precision
 from poolscope.schemas import PAIR_HISTORY
@@ -55,9 +55,13 @@ def test_the_horizon_follows_the_newest_pair_and_includes_its_first_minute(spark
     assert tuples(analyse(frame(spark, PAIR_HISTORY, rows), [5]), "pair_id", "trade_volume") == [(1, 4)]
 
 
-def test_rows_before_the_horizon_only_fill_the_fee_counter(spark):
-    rows = [poll(-9 * DAY, fees=3), poll(-DAY, liquidity=9, fees=None), poll(0, fees=None), poll(DAY, fees=5)]
-    analysis = analyse(frame(spark, PAIR_HISTORY, rows), [2, 3])
+@pytest.mark.parametrize("by_day", [False, True])
+@pytest.mark.parametrize("known_at", [[-9 * DAY], [-9 * DAY, -60], [-HOUR - 1]], ids=["far", "near", "short past"])
+def test_rows_before_the_horizon_only_fill_the_fee_counter(spark, known_at, by_day):
+    rows = [poll(second, fees=3 if second == max(known_at) else 1) for second in known_at]
+    rows += [poll(-1, liquidity=9, fees=None), poll(0, fees=None), poll(DAY, fees=5)]
+    history = frame(spark, PAIR_HISTORY, rows)
+    analysis = analyse(history.withColumn("day", utc_day("created_at")) if by_day else history, [2, 3])
     assert tuples(analysis, "fee_volume", "liquidity_2m_avg", "liquidity_3m_avg") == [(2, 100, None)]
 
 

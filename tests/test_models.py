@@ -16,7 +16,7 @@ from poolscope.models.drains import drain_risk
 from poolscope.models.fee_forecast import forecast_fees
 from poolscope.models.fitting import ranking_quality
 from poolscope.models.segments import TRAITS, pool_segments
-from poolscope.plans.history import newest_minute, since
+from poolscope.plans.horizon import newest_minute, since
 from poolscope.schemas import PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.sources.tables import read_table, read_tables
 from poolscope.sql_text import load_sql

@@ -40,12 +40,15 @@ def with_earlier_values(rows):
 
 
 def test_scans_see_all_earlier_rows_of_the_key(spark):
-    scanned = series(spark).distinct().scan(last=previous("value"), top=highest("value"), sum=total("value"))
+    scanned = series(spark).distinct(last=previous("value"), top=highest("value")).scan(sum=total("value"))
     expected = []
     for row, earlier in with_earlier_values(DISTINCT):
         known = [value for value in earlier if value is not None]
         expected.append((*row, known[-1] if known else None, max(known, default=None), sum(known)))
-    assert tuples(scanned.rows(), "key", "step", "value", "last", "top", "sum") == expected
+    rows = scanned.rows().toArrow()
+    assert tuples(rows, "key", "step", "value", "last", "top", "sum") == expected
+    assert [(key, step) for key, _, step in tuples(rows, "key", "ordinal", "step")] == [row[:2] for row in DISTINCT]
+    assert len(set(tuples(rows, "key", "ordinal"))) == len(DISTINCT)
 
 
 def test_forward_fill_keeps_every_copy_and_leading_nulls(spark):
@@ -57,7 +60,7 @@ def test_forward_fill_keeps_every_copy_and_leading_nulls(spark):
 
 
 def test_rolling_counts_copies_and_looks_back_across_blocks(spark):
-    rolled = series(spark).rolling(7, lambda rows, ordering: rows.selectExpr("*", f"lag(value, 7) {ordering.over} AS old"))
+    rolled = series(spark).rolling(7, lambda rows, ordering: rows.selectExpr("*", f"lag(value, 7) {ordering.over()} AS old"))
     expected = [
         (key, step, len(earlier), earlier[-7] if len(earlier) >= 7 else None)
         for (key, step, _), earlier in with_earlier_values(WITH_COPIES)
@@ -68,6 +71,8 @@ def test_rolling_counts_copies_and_looks_back_across_blocks(spark):
 def test_scanning_copies_is_refused(spark):
     with pytest.raises(ValueError, match="distinct"):
         series(spark).scan(position=total("1"))
+    with pytest.raises(ValueError, match="distinct"):
+        series(spark).distinct(position=total("1"))
 
 
 def test_rows_are_numbered_through_long_ties(spark):

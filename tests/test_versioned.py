@@ -19,7 +19,7 @@ def rows(spark, *values):
 
 
 def test_the_newest_rows_of_each_key_win_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGES", 3)
+    monkeypatch.setattr(versioned, "CHANGES_PER_CHECK", 3)
     table, expected = VersionedTable(spark, str(tmp_path), ["key"]), {}
     for step in range(7):
         changes = {key: [(key, f"{step}.{n}") for n in range(1 + step % 2)] for key in (step % 3, step + 10)}
