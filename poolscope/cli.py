@@ -111,9 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(
-            name, help=command.__doc__, description=command.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
-        )
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.add_argument("folder", help="the data folder")
         subparser.set_defaults(command=command)
         return subparser
@@ -145,5 +143,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     return parser

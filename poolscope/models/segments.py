@@ -29,7 +29,8 @@ def pool_segments(history: DataFrame, segments: int = 5, min_polls: int = 5) ->
         .drop("polls")
     )
     # K-means draws its starting points by position, so reruns agree only if the rows lie the same way.
-    pools = checkpoint(traits.repartition(shuffle_partitions(history.sparkSession), "pair_id").sortWithinPartitions("pair_id"))
+    arranged = traits.repartition(shuffle_partitions(history.sparkSession), "pair_id").sortWithinPartitions("pair_id")
+    pools = checkpoint(arranged)
     scales = pools.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in TRAITS)).first()
     if not any(deviation for _, deviation in scales):
         return pools.withColumn("segment", F.lit(0))

@@ -8,25 +8,15 @@ number of overlapping rows (``rolling``). Where the cuts fall never changes a re
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from poolscope.operators.slicing import Slicing, min_hot_rows
 from poolscope.session import shuffle_partitions
 
-# A key with at most this many rows is never worth slicing.
-MIN_HOT_ROWS_SETTING = "spark.poolscope.series.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 100_000
-
-_SLICES_PER_TASK = 8
-_MAX_SLICES = 2**14
-_SAMPLES_PER_SLICE = 32
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -89,10 +79,9 @@ class Ordering:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in ascending ``order`` within each ``key``. Build one with ``Series.of``.
+    """Rows in ascending ``order`` within each ``key``, as ``Slicing.split`` divides them.
 
-    ``hot`` holds the rows of hot keys, if there are any, each with its ``_slice`` and the number of
-    ``_copies`` it stands for. That is 1, except for a row repeated so often that it would overload a task.
+    Keys are never null, and rows that tie in key and order must be exact copies.
     """
 
     key: tuple[str, ...]
@@ -102,30 +91,14 @@ class Series:
     has_copies: bool
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        key: Sequence[str],
-        order: Sequence[str],
-        *,
-        has_copies: bool,
-        shaped_like: DataFrame | None = None,
-    ) -> Series:
-        """Look for hot keys in ``rows`` and slice them.
-
-        Keys are never null, and rows that tie in key and order must be exact copies. The search reads the
-        key columns right away. If ``rows`` is costly to compute, checkpoint it first, or pass a cheaper
-        table with about the same key and order values as ``shaped_like``.
-        """
-        series = cls(tuple(key), tuple(order), rows, None, has_copies)
-        shape = rows if shaped_like is None else shaped_like
-        hot_keys = _hot_keys(shape, key)
-        if not hot_keys:
-            return series
-        is_hot, place = _hash_is_in(key, hot_keys), [*key, *order]
-        cuts = _estimate_cuts(shape.where(is_hot), place, sum(hot_keys.values()))
-        hot = _with_slice(_fold_heavy_copies(rows.where(is_hot), place, cuts), place, cuts)
-        return replace(series, ordinary=rows.where(~is_hot), hot=hot)
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], *, has_copies: bool) -> Series:
+        """Look for hot keys right away and slice them. If ``rows`` is costly to compute, checkpoint it first."""
+        return cls.sliced(rows, Slicing.of(rows, key, order), has_copies=has_copies)
+
+    @classmethod
+    def sliced(cls, rows: DataFrame, slicing: Slicing, *, has_copies: bool) -> Series:
+        """Use a slicing that was made from these rows, or from cheaper ones that are distributed alike."""
+        return cls(slicing.key, slicing.order, *slicing.split(rows), has_copies)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
@@ -177,7 +150,7 @@ class Series:
         result = compute(self.ordinary.selectExpr("*", f"row_number() {by_key.over()} - 1L AS position"), by_key)
         if self.hot is None:
             return result
-        size = max(lookback, _min_hot_rows(self.hot.sparkSession) // 4, 1)
+        size = max(lookback, min_hot_rows(self.hot.sparkSession) // 4, 1)
         blocks = compute(self._blocks(size, lookback), Ordering((*self.key, "_block"), ("position",)))
         return result.unionByName(blocks.where(f"position >= _block * {size}").drop("_block"))
 
@@ -201,7 +174,7 @@ class Series:
         carried = {f"_carried_{name}": replace(scan, value=name) for name, scan in scans.items()}
         carry = _with_windows(summaries, Ordering(self.key, ("_slice",)), carried, {}).drop(*scans)
         merged = {name: F.expr(scan.merge.format(own=name, carried=f"_carried_{name}")) for name, scan in scans.items()}
-        # One row per slice and hot key: at most _MAX_SLICES plus two per task, whatever the input's size.
+        # One row per slice and hot key: at most slicing.MAX_SLICES plus two per task, whatever the input's size.
         return scanned.join(F.broadcast(carry), list(slice_key), "left").withColumns(merged).drop(*carried)
 
     def _blocks(self, size: int, lookback: int) -> DataFrame:
@@ -229,64 +202,3 @@ def _with_windows(rows: DataFrame, ordering: Ordering, scans: dict[str, Scan], r
         *(f"{scan.over_frame.format(value=scan.value, over=earlier)} AS {name}" for name, scan in scans.items()),
         *(f"{function} {ordering.over()} AS {name}" for name, function in ranks.items()),
     )
-
-
-def _min_hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-
-
-def _hash_is_in(columns: Sequence[str], hashes: Iterable[int]) -> Column:
-    return F.expr(f"xxhash64({', '.join(columns)}) IN ({', '.join(f'{value}L' for value in hashes)})")
-
-
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The sizes, by hash, of the keys that would fill more than half of an average task.
-
-    There cannot be more than two such keys per task, which bounds what is collected.
-    """
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    largest = (
-        rows.groupBy(*key)
-        .count()
-        .where(f"count > {_min_hot_rows(rows.sparkSession)}")
-        .select(F.xxhash64(*key), "count")
-        .orderBy(F.desc("count"))
-        .take(most)
-    )
-    half_a_task = rows.count() / most if largest else 0
-    return {key_hash: size for key_hash, size in largest if size > half_a_task}
-
-
-def _estimate_cuts(rows: DataFrame, place: Sequence[str], row_count: int) -> list[dict | None]:
-    """The values and the ``_hash`` of the places that divide ``rows`` evenly into a power of two of slices.
-
-    The cuts become constants of the plan, so a task that is run again after its executor was lost puts
-    every row in the same slice as before.
-    """
-    wanted = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    slices = 1 << (wanted - 1).bit_length()
-    sample = rows.select(*place).sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
-    places = F.sort_array(F.collect_list(F.struct(*place, F.xxhash64(*place).alias("_hash"))))
-    quantiles = f"transform(sequence(1L, {slices - 1}L), n -> get(places, int(n * size(places) div {slices})))"
-    return json.loads(sample.agg(places.alias("places")).selectExpr(f"to_json({quantiles})").first()[0])
-
-
-def _fold_heavy_copies(rows: DataFrame, place: Sequence[str], cuts: list[dict | None]) -> DataFrame:
-    """Add ``_copies``. A row on which two cuts fall would fill a slice, so its copies are only counted."""
-    heavy = {cut["_hash"] for cut, following in pairwise(cuts) if cut and cut == following}
-    single = rows.selectExpr("*", "1L AS _copies")
-    if not heavy:
-        return single
-    is_heavy = _hash_is_in(place, heavy)
-    return single.where(~is_heavy).union(rows.where(is_heavy).groupBy(*rows.columns).count())
-
-
-def _with_slice(rows: DataFrame, place: Sequence[str], cuts: list[dict | None]) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row. Each projection is a step of a binary search."""
-    rows = rows.selectExpr("*", f"struct({', '.join(place)}) AS _place", "0 AS _slice")
-    places = ArrayType(rows.schema["_place"].dataType)
-    for level in reversed(range(len(cuts).bit_length())):
-        pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), places)
-        is_after = F.coalesce(pivots[F.col("_slice")] <= F.col("_place"), F.lit(False))
-        rows = rows.withColumn("_slice", F.col("_slice") * 2 + is_after.cast("int"))
-    return rows.drop("_place")

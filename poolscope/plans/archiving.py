@@ -33,12 +33,12 @@ _REPLAYED_POLLS = "id bigint, archived_at timestamp, file_name string"
 _POLL_OF_LINE = ["archived_at", "file_name"]
 
 
-def archive_pages(archive: Archive, pages: DataFrame, batch: str | None = None) -> None:
+def archive_pages(archive: Archive, pages: DataFrame) -> None:
     """Archive each readable page once, unfiltered, under its poll's time; set aside the unreadable ones."""
     parsed = checkpoint(parse_pages(distinct_pages(pages), [DAILY_VOLUME]))
     side_by_side(
         archive.spark,
-        partial(archive.append, stamp(parsed.where("records IS NOT NULL"), parsed), batch),
+        partial(archive.append, stamp(parsed.where("records IS NOT NULL"), parsed)),
         partial(archive.quarantine.add, UNREADABLE_PAGES, unreadable_pages(parsed)),
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from poolscope.functions.times import DAY, HOUR, MINUTE, at_epoch, epoch_date
 from poolscope.operators.joins import broadcast_if_small
 from poolscope.operators.series import Series
+from poolscope.operators.slicing import Slicing
 from poolscope.plans.history import MEASURES, SERIES_ORDER, last_known
-from poolscope.session import checkpoint_and_count
+from poolscope.session import checkpoint, checkpoint_and_count, side_by_side
 
 # A past of up to this length is simply read in full; finding out what is needed of it would cost more.
 _SHORT_PAST = 2 * DAY
@@ -60,12 +62,18 @@ class Horizon:
 
         That row stands in for all older history, which is reduced where it is read and never shuffled.
         """
-        opening = self._past(carried).groupBy("pair_id").agg(
-            F.max("created_at").alias("created_at"), *(last_known(name).alias(name) for name in carried)
-        )
         recent = self.rows()
-        rows = recent.unionByName(opening, allowMissingColumns=True)
-        return Series.of(rows, ["pair_id"], SERIES_ORDER, has_copies=True, shaped_like=recent)
+        opening, slicing = side_by_side(
+            recent.sparkSession,
+            partial(self._opening_rows, carried),
+            partial(Slicing.of, recent, ["pair_id"], SERIES_ORDER),
+        )
+        return Series.sliced(recent.unionByName(opening, allowMissingColumns=True), slicing, has_copies=True)
+
+    def _opening_rows(self, carried: Sequence[str]) -> DataFrame:
+        last_values = [last_known(name).alias(name) for name in carried]
+        pairs = self._past(carried).groupBy("pair_id")
+        return checkpoint(pairs.agg(F.max("created_at").alias("created_at"), *last_values))
 
     def _past(self, carried: Sequence[str]) -> DataFrame:
         """Rows before the horizon, among them the last known ``carried`` measures of each pair inside it.

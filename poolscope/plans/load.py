@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -38,16 +38,14 @@ SAMPLE_ROWS = 5
 MAX_LISTED_POLLS = 2_000
 
 
-@dataclass(frozen=True)
-class Insertion:
+class Insertion(NamedTuple):
     """The rows that a load added to one table."""
 
     table: StoredTable
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class LoadReport:
+class LoadReport(NamedTuple):
     """How many rows a load added to a table, how many it holds afterwards, and a few for a person to see."""
 
     table_name: str
@@ -170,11 +168,14 @@ def report_load(store: Store, insertions: list[Insertion]) -> list[LoadReport]:
 
     reports = side_by_side(store.spark, *(partial(report, insertion) for insertion in insertions))
     for entry in reports:
-        logger.info("%s: %d new rows, %d in all; sample: %s", entry.table_name, entry.new_rows, entry.total_rows, entry.sample)
+        logger.info("%s: %d new rows, %d in all; sample: %s", *entry)
     return reports
 
 
-def _new_dimension_rows(store: Store, token_records: DataFrame, pair_records: DataFrame) -> dict[StoredTable, DataFrame]:
+def _new_dimension_rows(
+    store: Store, token_records: DataFrame, pair_records: DataFrame
+) -> dict[StoredTable, DataFrame]:
+    """The tokens and the pairs to insert, in that order."""
     stored_tokens = store.read(TOKENS)
     tokens, pairs = side_by_side(
         store.spark,

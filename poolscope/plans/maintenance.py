@@ -12,8 +12,12 @@ from poolscope.schemas import PAIR_HISTORY
 
 
 def compacted(history: DataFrame) -> DataFrame:
-    """Each distinct row once, arranged so that writing it gives a few large files per ``day``."""
-    return _in_day_files(history.select(*PAIR_HISTORY.columns).distinct())
+    """Each distinct row once, with its ``day``.
+
+    Each task gets a stretch of time, so that a day becomes a few large files which time filters can skip.
+    """
+    rows = history.select(*PAIR_HISTORY.columns).distinct().repartitionByRange(*SERIES_ORDER, "pair_id")
+    return rows.withColumn("day", utc_day("created_at")).sortWithinPartitions("day", *SERIES_ORDER)
 
 
 def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -51,10 +55,6 @@ def thinned(history: DataFrame, horizon: int = DAY) -> DataFrame:
         "source_rows",
     )
     recent = history.where(is_recent).selectExpr(*PAIR_HISTORY.columns, "1L AS source_rows")
-    return _in_day_files(recent.unionByName(old))
-
-
-def _in_day_files(history: DataFrame) -> DataFrame:
-    """Rebalancing merges small days and splits large ones, where plain repartitioning gives each one task."""
-    by_day = history.withColumn("day", utc_day("created_at")).hint("rebalance", "day")
-    return by_day.sortWithinPartitions("day", *SERIES_ORDER)
+    # Recent rows need no shuffle: the scan already packs their small files into tasks of a good size.
+    day = utc_day("created_at")
+    return recent.withColumn("day", day).unionByName(old.withColumn("day", day).hint("rebalance", "day"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from poolscope.functions import names
 from poolscope.functions.times import MINUTE, floor_time

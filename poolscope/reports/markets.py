@@ -1,4 +1,4 @@
-"""Markets: all the pools that hold the same two tokens, either way round."""
+"""Markets: all the pools that hold the same two tokens, in either order."""
 
 from __future__ import annotations
 

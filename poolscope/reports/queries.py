@@ -35,6 +35,11 @@ def best_pools_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.best_pools_per_market(*read_tables(spark, data_dir, PAIR_HISTORY, PAIRS))
 
 
+def pool_net_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pool's fees of the last day made up for what its price move cost the providers."""
+    return rankings.net_returns(read_table(spark, data_dir, PAIR_HISTORY))
+
+
 def hourly_yield_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ten best-yielding pools, where they stood before, and how long they have led."""
     return rankings.hourly_leaders(read_table(spark, data_dir, PAIR_HISTORY))

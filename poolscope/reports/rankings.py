@@ -39,17 +39,34 @@ def pool_ranking(history: DataFrame, pairs: DataFrame, windows: Sequence[int] =
     )
 
 
-def best_pools_per_market(history: DataFrame, pairs: DataFrame, places: int = 3) -> DataFrame:
-    """For each two tokens, the pools that paid most fees per unit of liquidity in the last day."""
+def last_day_earnings(history: DataFrame) -> DataFrame:
+    """Per pair with liquidity, the last day's fees, also as a percentage of it, and its first and last price."""
     horizon = Horizon.of(history)
-    last_day = with_deltas(horizon.series([FEE_COUNTER])).where(since(horizon.start)).rows()
-    competing = checkpoint(
-        last_day.groupBy("pair_id")
-        .agg(F.sum("fee_delta").alias("fees"), F.avg("liquidity").alias("mean_liquidity"))
-        .where("mean_liquidity > 0")
-        .selectExpr("*", "100 * fees / mean_liquidity AS fee_to_tvl")
-        .join(with_market(pairs).select("pair_id", *MARKET, "bin_step"), "pair_id")
+    polls = with_deltas(horizon.series([FEE_COUNTER])).where(since(horizon.start)).rows()
+    earnings = polls.groupBy("pair_id").agg(
+        F.expr("sum(fee_delta) AS fees"),
+        F.expr("avg(liquidity) AS mean_liquidity"),
+        F.expr("min_by(price, ordinal) AS open_price"),
+        F.expr("max_by(price, ordinal) AS close_price"),
     )
+    return earnings.where("mean_liquidity > 0").selectExpr("*", "100 * fees / mean_liquidity AS fee_to_tvl")
+
+
+def net_returns(history: DataFrame) -> DataFrame:
+    """The last day's fees against what the price move cost a provider compared with holding, both in percent.
+
+    The loss is that of liquidity spread over all prices. A narrower position earns more, and loses more.
+    """
+    priced = last_day_earnings(history).where("open_price > 0 AND close_price > 0")
+    moves = priced.selectExpr("pair_id", "mean_liquidity", "fee_to_tvl", "close_price / open_price AS price_ratio")
+    losses = moves.selectExpr("*", "100 * pow(sqrt(price_ratio) - 1, 2) / (1 + price_ratio) AS divergence_loss")
+    return losses.selectExpr("*", "fee_to_tvl - divergence_loss AS net_return")
+
+
+def best_pools_per_market(history: DataFrame, pairs: DataFrame, places: int = 3) -> DataFrame:
+    """For each two tokens, the pools that paid most fees per unit of liquidity in the last day."""
+    earnings = last_day_earnings(history).drop("open_price", "close_price")
+    competing = checkpoint(earnings.join(with_market(pairs).select("pair_id", *MARKET, "bin_step"), "pair_id"))
     best = top_per_key(competing, MARKET, [F.desc("fee_to_tvl"), "pair_id"], places, "place")
     sizes = competing.groupBy(*MARKET).agg(F.count("*").alias("pools"))
     return best.join(sizes, list(MARKET)).select(

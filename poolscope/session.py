@@ -31,8 +31,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a hot join key even when an aggregation on the same key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM only interprets longer methods, and the 35 metrics of the analysis would make one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # For rows as wide as the analysis, whole-stage code is one method so long that the JVM compiles it late
+    # or never. Without it, they are computed and read back several times as fast.
+    "spark.sql.codegen.maxFields": "40",
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -8,7 +8,6 @@ named ``archive_YYYY_MM_DD.jsonl.gz``, whose lines lack ``poll``, are read as we
 from __future__ import annotations
 
 import datetime
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,13 +26,15 @@ STAMP_PATTERN = "yyyy_MM_dd'T'HH_mm':00'"
 _STAMP_SHAPE = r"\A\d{4}_\d\d_\d\dT\d\d_\d\d:00\z"
 # Where a file's path states its day: in the name of a day file, or in a folder that ``Archive`` wrote.
 _DAY_FILE = r"archive_(\d{4}_\d\d_\d\d)\.jsonl\.gz\z"
-_DAY_FOLDER = r"(?:\A|/)day=(\d{4}-\d\d-\d\d)/batch=[^/]+/[^/]+\z"
+_DAY_FOLDER = r"(?:\A|/)day=(\d{4}-\d\d-\d\d)/[^/]+\z"
 _DATA_KEY = ', "data": '
+_POLL_TYPE = "struct<id: bigint, ended_at: bigint, page: int>"
+_INDEX_COLUMNS = "file string, snapshot_id bigint, page int, day date"
 
 
 @dataclass(frozen=True)
 class Archive:
-    """The archive in ``folder``. Files are only ever added to it."""
+    """The archive in ``folder``. One job writes to it at a time, and only ever adds files."""
 
     spark: SparkSession
     folder: str
@@ -43,18 +44,16 @@ class Archive:
         """Where pages go that would not make a valid line. The underscore hides it from readers of lines."""
         return Quarantine(self.spark, f"{self.folder}/_quarantine")
 
-    def append(self, pages: DataFrame, batch: str | None = None) -> None:
-        """Add a line for each readable page, which comes with its poll's time as ``created_at``.
+    def append(self, pages: DataFrame) -> None:
+        """Add a line for each distinct, readable page that has none yet. Its poll's time is ``created_at``.
 
-        Appending under the same ``batch`` name again writes only the pages that are still missing from it.
+        So a write that was cut short can be repeated, and a poll that lands twice is archived once.
         """
-        batch = batch or uuid.uuid4().hex
-        if written := files.glob(self.spark, f"{self.folder}/day=*/batch={batch}/*.gz"):
-            done = self.spark.read.schema("poll struct<id: bigint, page: int>").json(written)
-            keys = done.selectExpr("poll.id AS snapshot_id", "poll.page")
-            pages = pages.join(keys, ["snapshot_id", "page"], "left_anti")
-        lines = pages.select(utc_day("created_at").alias("day"), F.lit(batch).alias("batch"), _line())
-        lines.write.mode("append").partitionBy("day", "batch").text(self.folder, compression="gzip")
+        pages = pages.withColumn("day", utc_day("created_at"))
+        if files.glob(self.spark, f"{self.folder}/day=*"):
+            days = [row.day for row in pages.select("day").distinct().collect()]
+            pages = pages.join(self._archived_pages(days), ["snapshot_id", "page"], "left_anti")
+        pages.select("day", _line()).write.mode("append").partitionBy("day").text(self.folder, compression="gzip")
 
     def lines(self, days: Sequence[datetime.date] | None = None) -> DataFrame:
         """The ``file_name``, ``line_no`` and ``line`` of the given days, or of all.
@@ -75,6 +74,25 @@ class Archive:
             F.expr(f"substring(left(line, length(line) - 1), {data_start}) AS data"),
         )
 
+    def _archived_pages(self, days: Sequence[datetime.date]) -> DataFrame:
+        """The keys of the pages filed under ``days``, from an index that spares unpacking a file twice."""
+        folder = files.make_folder(self.spark, f"{self.folder}/_index")
+
+        def index() -> DataFrame:
+            return self.spark.read.schema(_INDEX_COLUMNS).parquet(folder).where(F.col("day").isin(list(days)))
+
+        indexed = {row.file for row in index().select("file").distinct().collect()}
+        written = [path for day in days for path in files.glob(self.spark, f"{self.folder}/day={day}/*.gz")]
+        if unindexed := [path for path in written if "/".join(path.split("/")[-2:]) not in indexed]:
+            # One task reads a whole file, so all of its keys reach the index together or not at all.
+            lines = self.spark.read.text(unindexed).selectExpr(
+                "substring_index(_metadata.file_path, '/', -2) AS file",
+                f"from_json(substring_index(value, '{_DATA_KEY}', 1) || '}}', 'poll {_POLL_TYPE}').poll AS poll",
+            )
+            keys = lines.selectExpr("file", "poll.id AS snapshot_id", "poll.page").withColumn("day", file_day("file"))
+            files.write_parquet(keys, folder, ["day"], append=True)
+        return index()
+
     def _scan(self, days: Sequence[datetime.date] | None) -> DataFrame:
         """A filter on the path lets Spark skip the files of other days without opening them."""
         text = self.spark.read.text(self.folder, recursiveFileLookup=True, pathGlobFilter="*.gz")
@@ -109,7 +127,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``is_readable``, and a readable line's ``archived_at``, ``poll``, typed ``records`` and ``total``."""
     parsed = with_envelope(lines).selectExpr(
         "* EXCEPT (document)",
-        "try_variant_get(document, '$.poll', 'struct<id: bigint, ended_at: bigint, page: int>') AS poll",
+        f"try_variant_get(document, '$.poll', '{_POLL_TYPE}') AS poll",
         f"{page_records('document', '$.data', columns)} AS records",
         f"{page_total('document', '$.data')} AS total",
     )

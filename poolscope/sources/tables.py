@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolscope.schemas import Table
 from poolscope.session import configure
+from poolscope.sources import files
 from poolscope.sources.versioned import VersionedTable
 
+# By default, Spark gives no task of a scan less than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
+
 
 def rewrites_folder(data_dir: str, table: Table) -> str:
     """Where maintenance puts the rewritten versions of a table."""
@@ -37,4 +41,5 @@ def read_json_table(spark: SparkSession, data_dir: str, table: Table) -> DataFra
     JSON compresses so well that files too small to be split can hold enough work for all cores.
     """
     rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    is_small = files.size(spark, table_location(spark, data_dir, table)) < cores * _MIN_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows

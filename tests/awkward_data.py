@@ -167,5 +167,6 @@ def _responses(chance: random.Random) -> list[tuple]:
             for attempt in range(1, success + 2 if answer else 0):
                 status = chance.choice([200, 204] if attempt >= success else [429, 500, 302, None])
                 text = answer if attempt == success and answer is not failing else body(record("other"))
-                rows.append((snapshot_id, page, attempt, START + 9 * page + attempt, chance.randint(1, 900), status, text))
+                fetched_at = START + 9 * page + attempt
+                rows.append((snapshot_id, page, attempt, fetched_at, chance.randint(1, 900), status, text))
     return _with_copies(chance, rows)

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from poolscope.operators.series import MIN_HOT_ROWS_SETTING
+from poolscope.operators.slicing import MIN_HOT_ROWS_SETTING
 from poolscope.plans.refresh import load_pages
 from poolscope.schemas import LISTING_PAGES
 from poolscope.session import build_session

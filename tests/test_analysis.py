@@ -25,8 +25,9 @@ def test_a_series_with_a_missing_counter_a_gap_and_a_fall(spark):
         (9, 150, 1050, 15),
     ]
     rows = [poll(60 * minute + 7, 1, 2.0, *measures) for minute, *measures in series]
+    analysis = analyse(frame(spark, PAIR_HISTORY, rows), [5])
     assert_close(
-        tuples(analyse(frame(spark, PAIR_HISTORY, rows), [5]), "time", "trade_volume", "fee_volume", *metric_columns(5)),
+        tuples(analysis, "time", "trade_volume", "fee_volume", *metric_columns(5)),
         [
             (at(60), 10, 1, None, None, None, None, None),
             (at(120), 0, 0, None, None, None, None, None),

@@ -32,19 +32,19 @@ def day_files(archive) -> Archive:
         return f'{{"timestamp": "{stamp}", "data": {body(record(address))}}}\n'
 
     files = {
-        "archive_2023_12_31.jsonl.gz": line("2023_12_31T23_59:00", "old"),
-        "archive_2024_01_01.jsonl.gz": line("2024_01_01T00_01:00", "b") + '\n{"times\n' + line("2024_01_01T00_00:00", "a"),
+        "2023_12_31": line("2023_12_31T23_59:00", "old"),
+        "2024_01_01": line("2024_01_01T00_01:00", "b") + '\n{"times\n' + line("2024_01_01T00_00:00", "a"),
     }
     Path(archive.folder, "poller").mkdir(parents=True)
-    for name, text in files.items():
-        Path(archive.folder, "poller", name).write_bytes(gzip.compress(text.encode()))
+    for day, text in files.items():
+        Path(archive.folder, "poller", f"archive_{day}.jsonl.gz").write_bytes(gzip.compress(text.encode()))
     return archive
 
 
 def written_lines(archive: Archive) -> list[tuple[str, dict]]:
     lines = [
-        (path.parts[-3], json.loads(line))
-        for path in Path(archive.folder).glob("day=*/*/*.gz")
+        (path.parts[-2], json.loads(line))
+        for path in Path(archive.folder).glob("day=*/*.gz")
         for line in gzip.decompress(path.read_bytes()).splitlines()
     ]
     return sorted(lines, key=lambda entry: (entry[1]["poll"]["id"], entry[1]["poll"]["page"]))
@@ -61,10 +61,10 @@ def test_each_readable_page_becomes_one_json_line_under_its_polls_day(spark, arc
     assert archive.entries([NEW_YEAR]).count() == 4
 
 
-def test_a_repeated_batch_is_completed_and_a_new_one_added(spark, archive):
-    archive_pages(archive, frame(spark, LISTING_PAGES, THREE_POLLS[:2]), batch="first")
-    archive_pages(archive, frame(spark, LISTING_PAGES, THREE_POLLS[:6]), batch="first")
-    archive_pages(archive, frame(spark, LISTING_PAGES, THREE_POLLS[6:]))
+def test_later_writes_add_only_the_pages_that_are_missing(spark, archive):
+    for pages in (THREE_POLLS[1:2], THREE_POLLS[:6], THREE_POLLS, THREE_POLLS):
+        archive_pages(archive, frame(spark, LISTING_PAGES, pages))
+    assert spark.read.parquet(f"{archive.folder}/_index/day=*").count() == 6
     assert [line["poll"]["id"] for _, line in written_lines(archive)] == [1, 1, 2, 2, 2, 3]
 
 

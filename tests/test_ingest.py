@@ -44,7 +44,8 @@ def test_only_one_whole_json_object_with_an_array_of_pairs_is_readable(spark):
 
 
 def test_a_mistyped_field_reads_as_null_and_leaves_the_others(spark):
-    mistakes = {"address": 7, "name": {}, "hide": "true", "is_blacklisted": 0, "apr": True, "bin_step": 2.5, "tags": "a"}
+    mistakes = {"address": 7, "name": {}, "hide": "true", "is_blacklisted": 0}
+    mistakes |= {"apr": True, "bin_step": 2.5, "tags": "a"}
     good, bad = read(spark, body(record(), record(**mistakes, fees=[1])))
     lost = {*mistakes, *(name for name in ALL_COLUMNS if name.startswith(("fees_min", "fees_hour")))}
     assert None not in good.values()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from poolscope.catalogue import QUERIES
-from poolscope.operators.series import MIN_HOT_ROWS_SETTING
+from poolscope.operators.slicing import MIN_HOT_ROWS_SETTING
 from poolscope.sql_text import load_sql, statement_paths
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 from tests.support import assert_same_rows, run_sql

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import number_rows, top_per_key
-from poolscope.operators.series import MIN_HOT_ROWS_SETTING
+from poolscope.operators.slicing import MIN_HOT_ROWS_SETTING
 from poolscope.plans.analysis import analyse
 from poolscope.plans.history import poll_deltas
 from poolscope.plans.ingest import LOAD_COLUMNS, PAGE_KEY, active_records

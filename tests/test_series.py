@@ -60,7 +60,10 @@ def test_forward_fill_keeps_every_copy_and_leading_nulls(spark):
 
 
 def test_rolling_counts_copies_and_looks_back_across_blocks(spark):
-    rolled = series(spark).rolling(7, lambda rows, ordering: rows.selectExpr("*", f"lag(value, 7) {ordering.over()} AS old"))
+    def with_old_value(rows, ordering):
+        return rows.selectExpr("*", f"lag(value, 7) {ordering.over()} AS old")
+
+    rolled = series(spark).rolling(7, with_old_value)
     expected = [
         (key, step, len(earlier), earlier[-7] if len(earlier) >= 7 else None)
         for (key, step, _), earlier in with_earlier_values(WITH_COPIES)

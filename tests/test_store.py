@@ -36,7 +36,8 @@ def test_creating_again_changes_nothing_and_flags_default_to_false(spark, store)
 
 def test_first_sightings_decide_ids_and_values(loaded_store):
     assert tuples(loaded_store.read(TOKENS)) == [(1, "a", "A"), (2, "b", "B2"), (3, "c", "C"), (4, "d", None)]
-    assert tuples(loaded_store.read(PAIRS), "id", "pair_address", "name", "mint_x_id", "mint_y_id", "is_blacklisted") == [
+    pairs = loaded_store.read(PAIRS)
+    assert tuples(pairs, "id", "pair_address", "name", "mint_x_id", "mint_y_id", "is_blacklisted") == [
         (1, "ab", "A-B1", 1, 2, False),
         (2, "bc", "B2-C", 2, 3, False),
         (3, "da", "DA", 4, 1, False),
@@ -118,7 +119,8 @@ def test_history_is_selected_by_few_polls_or_many(spark, poll_count):
 
 
 def test_compaction_and_thinning_swap_history_in_place(spark, store):
-    rows = [poll(second, trades=second, fees=1.0 if second in (0, 2 * DAY) else None) for second in range(0, 2 * DAY + 1, 1200)]
+    known_fees = {0: 1.0, 2 * DAY: 3.0}
+    rows = [poll(second, trades=second, fees=known_fees.get(second)) for second in range(0, 2 * DAY + 1, 1200)]
     store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, rows + rows[:9]))
     store.replace_history(maintenance.compacted(store.read(PAIR_HISTORY)))
     assert tuples(read_table(spark, store.folder, PAIR_HISTORY)) == rows

@@ -67,6 +67,7 @@ def test_a_late_poll_moves_volume_out_of_a_later_day(spark, tmp_path):
 
 def test_a_late_poll_never_undoes_a_blacklisting(spark, tmp_path):
     current = CurrentAttributes(spark, str(tmp_path)).begin(frame(spark, PAIRS, [pair(1, 1, 2)]))
-    for row in (listed(2, START + 60, is_blacklisted=True), listed(9, START), listed(2, START + 60, is_blacklisted=True)):
+    blacklisting = listed(2, START + 60, is_blacklisted=True)
+    for row in (blacklisting, listed(9, START), blacklisting):
         current.merge(frame(spark, LISTING_RECORDS, [row]))
         assert tuples(current.read(), "pair_id", "is_blacklisted", "action") == [(1, True, "updated")]
