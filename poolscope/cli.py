@@ -121,8 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--once", action="store_true", help="land one poll and stop")
     poll.add_argument("--poller-id", type=int, default=0, help="tells apart pollers that share the folder")
     for field in dataclasses.fields(PagingPolicy):
-        option = f"--{field.name.replace('_', '-')}"
-        poll.add_argument(option, type=type(field.default), default=field.default, help="default: %(default)s")
+        option, number = f"--{field.name.replace('_', '-')}", float if isinstance(field.default, float) else int
+        poll.add_argument(option, type=number, default=field.default, help="default: %(default)s")
 
     follow = add("follow", _follow)
     follow.add_argument("--archive", action="store_true", help="also archive the raw pages")

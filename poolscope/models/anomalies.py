@@ -46,7 +46,7 @@ def anomaly_scores(history: DataFrame, pairs: DataFrame, min_peers: int = 30) ->
             *(f"{sql} AS {name}" for name, sql in SIGNALS.items()),
         )
     )
-    quartiles = ", ".join(f"percentile_approx({name}, array(0.25, 0.5, 0.75)) AS {name}" for name in SIGNALS)
+    quartiles = ", ".join(f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000) AS {name}" for name in SIGNALS)
     yardstick = F.expr(f"struct(count(*) AS hours, {quartiles}) AS peers")
     by_group = hours.groupBy(*PEERS).agg(yardstick).where(f"peers.hours >= {min_peers}")
     compared = lookup(hours, by_group, PEERS, "left").withColumn(

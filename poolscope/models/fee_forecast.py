@@ -9,31 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import HOUR
-from poolscope.models.fitting import feature_vector, fit_linear_score, log_ratio, log_size
+from poolscope.models.fitting import feature_vector, fit_linear_score, log_size
 from poolscope.plans.horizon import newest_minute
 from poolscope.reports.bars import BY_HOUR, pair_hours
 from poolscope.session import checkpoint
 
 _LOG_FEES = log_size("fee_volume")
-
-
-def _last_hours(hours: int) -> str:
-    return f"OVER (PARTITION BY pair_id ORDER BY hour RANGE {hours - 1} PRECEDING)"
-
-
-# What is known of a pool at the end of an hour. Rates are per 60 polls, to make up for partial hours.
+# A poll counts 1/e as much for every quarter of an hour that it lies before the hour's end.
+_RECENCY = f"exp(pmod(unix_seconds(created_at), {HOUR}) / {HOUR // 4})"
+# Fees per 60 polls, which makes up for partly covered hours. A counter that restarts earned nothing.
+_FEE_RATES = {
+    "fee_rate": log_size("60 * avg(greatest(fee_delta, 0))"),
+    "closing_fee_rate": log_size(f"60 * sum(greatest(fee_delta, 0) * {_RECENCY}) / sum({_RECENCY})"),
+}
+# What is known of a pool at the end of an hour. Few and bounded features keep one drained pool from
+# throwing a forecast far off.
 FEATURES = {
     "fees": _LOG_FEES,
-    "fee_rate": log_size("60 * fee_volume / polls"),
-    "fee_rate_3h": log_size(f"60 * sum(greatest(fee_volume, 0)) {_last_hours(3)} / sum(polls) {_last_hours(3)}"),
-    "fee_rate_1d": log_size(f"60 * sum(greatest(fee_volume, 0)) {_last_hours(24)} / sum(polls) {_last_hours(24)}"),
-    "typical_fees_6h": f"avg({_LOG_FEES}) {_last_hours(6)}",
-    "fee_rate_from_trades": log_size("60 * trade_volume * base_fee_percentage / 100 / polls"),
-    "activity": "trading_polls / polls",
-    "earned_nothing": "fee_volume <= 0",
-    "liquidity": log_size("close_liquidity"),
-    "liquidity_trend": f"{log_size('close_liquidity')} - {log_size('mean_liquidity')}",
-    "price_range": f"least({log_ratio('high_price', 'low_price')}, 1D)",
+    "fee_rate": "fee_rate",
+    "closing_fee_rate": "closing_fee_rate",
+    "usual_fee_rate": "avg(fee_rate) OVER (PARTITION BY pair_id ORDER BY hour RANGE 23 PRECEDING)",
+    "liquidity_trend": f"tanh({log_size('close_liquidity')} - {log_size('mean_liquidity')})",
 }
 
 
@@ -45,13 +41,13 @@ class Forecast(NamedTuple):
     naive_error: float | None
 
 
-def forecast_fees(history: DataFrame, pairs: DataFrame, test_hours: int = 6) -> Forecast:
+def forecast_fees(history: DataFrame, test_hours: int = 6) -> Forecast:
     """Predict ln(1 + fees) for the last ``test_hours``, each from the hours before it.
 
     A ridge regression, trained on all earlier hours, learns how the next hour differs from the last. So the
     less it finds to learn, the nearer it stays to repeating the last hour.
     """
-    hours = pair_hours(history).join(pairs.selectExpr("id AS pair_id", "base_fee_percentage"), "pair_id", "left")
+    hours = pair_hours(history, *(F.expr(sql).alias(name) for name, sql in _FEE_RATES.items()))
     examples = hours.select(
         "pair_id",
         "hour",
@@ -63,7 +59,7 @@ def forecast_fees(history: DataFrame, pairs: DataFrame, test_hours: int = 6) ->
     is_test = F.col("hour") > newest_minute(history) // HOUR - test_hours
     training, predicted = examples.where(~is_test), F.lit(0.0)
     if not training.isEmpty():
-        change = fit_linear_score(LinearRegression(solver="normal", regParam=0.003), training, "actual - naive")
+        change = fit_linear_score(LinearRegression(solver="normal", regParam=0.01), training, "actual - naive")
         predicted = F.greatest(F.col("naive") + change, predicted)
     scored = examples.where(is_test).withColumn("predicted", predicted)
     errors = scored.selectExpr("avg(pow(actual - predicted, 2))", "avg(pow(actual - naive, 2))").first()

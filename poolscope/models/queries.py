@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 def fee_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's predicted and actual fees, as ln(1 + fees), in the last six hours."""
-    forecast = forecast_fees(*read_tables(spark, data_dir, PAIR_HISTORY, PAIRS))
+    forecast = forecast_fees(read_table(spark, data_dir, PAIR_HISTORY))
     logger.info("Fee forecast: squared error %s; repeating the last hour: %s", forecast.error, forecast.naive_error)
     return forecast.predictions
 

@@ -12,8 +12,8 @@ from poolscope.operators.joins import broadcast_if_small
 from poolscope.operators.ranking import first_per_key
 from poolscope.session import checkpoint, checkpoint_and_count
 
-# Finished levels are merged when there are this many, so that a long chain does not grow the plan.
-_MAX_OPEN_LEVELS = 32
+# After this many levels they are merged and the links into them dropped, so a long chain stays cheap to follow.
+_MAX_OPEN_LEVELS = 12
 
 
 def hub_prices(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def hub_prices(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataF
         levels.append(level)
         if len(levels) == _MAX_OPEN_LEVELS:
             levels = [checkpoint(reduce(DataFrame.union, levels).hint("rebalance"))]
+            links = checkpoint(links.join(levels[0].selectExpr("token_id AS target"), "target", "left_anti"))
     return tokens.selectExpr("id AS token_id").join(reduce(DataFrame.union, levels), "token_id", "left")
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import number_rows
+from poolscope.session import side_by_side
 
 
 def new_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -18,8 +20,12 @@ def new_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def with_surrogate_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add an ``id`` that counts up by one, in ``order``, after the greatest ``id`` of ``stored``."""
-    greatest = stored.selectExpr("coalesce(max(id), 0)").scalar()
-    return number_rows(rows, [], order, "id").withColumn("id", F.col("id") + greatest)
+    numbered, [greatest] = side_by_side(
+        rows.sparkSession,
+        partial(number_rows, rows, [], order, "id"),
+        stored.selectExpr("coalesce(max(id), 0)").first,
+    )
+    return numbered.withColumn("id", F.col("id") + greatest)
 
 
 def look_up_id(rows: DataFrame, column: str, table: DataFrame, key: str, name: str) -> DataFrame:

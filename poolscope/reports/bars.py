@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import DAY, HOUR, MINUTE, span_number, span_start
@@ -23,8 +23,8 @@ BY_HOUR = "OVER (PARTITION BY pair_id ORDER BY hour)"
 BY_MINUTE = "OVER (PARTITION BY pair_id ORDER BY minute)"
 
 
-def pair_hours(history: DataFrame) -> DataFrame:
-    """Everything that reports and models know of a pair in each ``hour`` since 1970 in which it was polled."""
+def pair_hours(history: DataFrame, *extra: Column) -> DataFrame:
+    """A pair's figures for each ``hour`` since 1970 in which it was polled, with any ``extra`` aggregates."""
     polls = poll_deltas(history, ["price", "liquidity"]).rows()
     hours = polls.groupBy("pair_id", span_number("created_at", HOUR).alias("hour")).agg(
         F.expr("count(*) AS polls"),
@@ -38,6 +38,7 @@ def pair_hours(history: DataFrame) -> DataFrame:
         F.expr("max_by(liquidity, ordinal) AS close_liquidity"),
         F.expr("sum(trade_delta) AS trade_volume"),
         F.expr("sum(fee_delta) AS fee_volume"),
+        *extra,
     )
     fee_yield = F.expr(funded_daily_yield("fee_volume", "mean_liquidity", HOUR // MINUTE))
     return hours.withColumns({"hour_start": span_start("hour", HOUR), "fee_yield": fee_yield})

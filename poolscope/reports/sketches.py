@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import HOUR, floor_time, format_utc, utc_day
+from poolscope.session import shuffle_partitions
 
 # 2**14 buckets give a standard error below 1%, in 8 KB per sketch.
 HLL_LOG_BUCKETS = 14
@@ -61,7 +62,9 @@ def frequent_tokens(listing_records: DataFrame, min_share: float = 0.01) -> Data
     tracked = max(TRACKED_TOKENS, 16 * candidates)
     mentions = listing_records.where("volume.hour_24 > 0").selectExpr("explode(array(mint_x, mint_y)) AS mint")
     return (
+        # Every task makes one sketch and one task merges them all, so their number must not grow with the data.
         mentions.dropna()
+        .coalesce(shuffle_partitions(mentions.sparkSession))
         .selectExpr(f"approx_top_k(mint, {candidates}, {tracked}) AS top", "count(*) AS total_mentions")
         .selectExpr("inline(top) AS (mint, mentions)", "total_mentions")
         .where(F.col("mentions") >= bar * F.col("total_mentions"))

@@ -46,6 +46,8 @@ class PagingPolicy:
     max_attempts: int = 10
     timeout_seconds: float = 30.0
     first_wait_seconds: float = 0.5
+    # A guard against a faulty source that never runs out.
+    max_waves: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.page_size, self.wave_size, self.max_attempts) < 1:

@@ -83,11 +83,12 @@ def read_listing(polls: DataFrame, source: PageSource, policy: PagingPolicy = Pa
 
 def _first_ending(asked: DataFrame, waves: DataFrame, policy: PagingPolicy) -> DataFrame:
     """Per poll, the first of the asked waves that ``ends`` it, or else one that does not."""
+    is_last = "false" if policy.max_waves is None else f"wave + 1 >= {policy.max_waves}"
     judged = asked.join(waves, ["snapshot_id", "wave"], "left").selectExpr(
         "snapshot_id",
         "wave",
         "coalesce(unreadable_pages, 0) AS failed_pages",
-        f"coalesce(runs_out OR unreadable_pages > 0 OR pages < {policy.wave_size}, true) AS ends",
+        f"coalesce(runs_out OR unreadable_pages > 0 OR pages < {policy.wave_size} OR {is_last}, true) AS ends",
     )
     return first_per_key(judged, ["snapshot_id"], [~F.col("ends"), "wave"])
 

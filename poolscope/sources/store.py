@@ -64,9 +64,13 @@ class Store:
         return self
 
     def import_tables(self, data_dir: str, tables: Sequence[StoredTable] = TABLES) -> Store:
-        """Fill empty tables with the rows that a data folder holds for them, as they are, ids included."""
-        inserts = [partial(self.insert, table, read_table(self.spark, data_dir, table)) for table in tables]
-        side_by_side(self.spark, *inserts)
+        """Fill those ``tables`` that are still empty with a data folder's rows, as they are, ids included."""
+
+        def fill(table: StoredTable) -> None:
+            if self.read(table).isEmpty():
+                self.insert(table, read_table(self.spark, data_dir, table))
+
+        side_by_side(self.spark, *(partial(fill, table) for table in tables))
         return self
 
     def qualified(self, name: str) -> str:

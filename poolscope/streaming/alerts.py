@@ -85,25 +85,25 @@ class NewPairAlerts(TableJob):
 
 
 class FetchHealth(TableJob):
-    """Throttling, failures and response times of the source, over five-minute windows starting every minute.
-
-    By default no attempt is too late, and Spark keeps a small key for each to recognise repeats. A
-    ``max_delay`` such as ``"2 hours"`` lets it forget older attempts, and ignore any that still arrive.
-    """
+    """Throttling, failures and response times of the source, over windows of ``minutes`` that start every minute."""
 
     key = ("window_start",)
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, minutes: int = 5):
         super().__init__(spark, folder)
-        self._max_delay = max_delay
+        columns = "snapshot_id bigint, page int, attempt int, status int, elapsed_ms int, created_at timestamp"
+        self._log = RowLog(spark, f"{folder}/attempts", columns)
+        self._minutes = minutes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        attempts = stream.drop("body").withColumn("time", F.timestamp_seconds("fetched_at"))
-        if self._max_delay is not None:
-            attempts = attempts.withWatermark("time", self._max_delay)
+        time = F.timestamp_seconds("fetched_at").alias("created_at")
+        return stream.select("snapshot_id", "page", "attempt", "status", "elapsed_ms", time)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        batch = self._log.append(batch, number)
         windows = (
-            attempts.dropDuplicates(["snapshot_id", "page", "attempt", "time"])
-            .groupBy(F.window("time", "5 minutes", "1 minute"))
+            self._log.distinct_around(batch, self._minutes * MINUTE)
+            .groupBy(F.window("created_at", f"{self._minutes} minutes", "1 minute"))
             .agg(
                 F.expr("count(*) AS attempts"),
                 F.expr("count_if(status BETWEEN 200 AND 299) AS successes"),
@@ -111,6 +111,8 @@ class FetchHealth(TableJob):
                 F.expr("count_if(status IS NULL) AS unanswered"),
                 F.expr("avg(elapsed_ms) AS mean_elapsed_ms"),
                 F.expr("max(elapsed_ms) AS max_elapsed_ms"),
+                F.expr("max(batch) AS batch"),
             )
         )
-        return windows.selectExpr("window.start AS window_start", "* EXCEPT (window)")
+        changed = windows.where(f"batch = {number}")
+        self.table.upsert(changed.selectExpr("window.start AS window_start", "* EXCEPT (window, batch)"), number)

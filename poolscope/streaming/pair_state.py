@@ -97,8 +97,7 @@ class PriceBars(TableJob):
     def process(self, batch: DataFrame, number: int) -> None:
         batch = self._log.append(batch, number)
         bar_start = floor_time("created_at", self._seconds).alias("bar_start")
-        nearby = self._log.around(batch, self._seconds).groupBy(*batch.columns).agg(F.max("batch").alias("batch"))
-        bars = nearby.groupBy("pair_id", bar_start).agg(
+        bars = self._log.distinct_around(batch, self._seconds).groupBy("pair_id", bar_start).agg(
             F.count("*").alias("polls"),
             F.min_by("price", F.struct(*SERIES_ORDER)).alias("open_price"),
             F.max("price").alias("high_price"),
@@ -125,8 +124,7 @@ class ListingSessions(TableJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         batch = self._log.append(batch, number)
-        earlier = self._log.around(batch).where(f"batch < {number}")
-        unseen = batch.distinct().join(earlier.select(*batch.columns).distinct(), batch.columns, "left_anti")
+        unseen = self._log.distinct_around(batch).where(f"batch = {number}")
         # Polls within one span of ``max_gap`` always share a session, so even a hot pair has few spells.
         spells = unseen.groupBy("pair_id", floor_time("created_at", self._max_gap).alias("span")).agg(
             F.min("created_at").alias("started_at"),

@@ -81,6 +81,11 @@ def test_paging_keeps_the_whole_wave_in_which_it_stops(spark, volumes, page_coun
     assert tuples(listing.pages, "page", "attempt") == [(page, 2) for page in range(page_count)]
 
 
+def test_an_endless_listing_can_be_cut_short(spark):
+    policy = PagingPolicy(wave_size=3, max_waves=1)
+    assert read_listing(frame(spark, "snapshot_id bigint", [(1,)]), listing_of([1] * 99), policy).pages.count() == 3
+
+
 @pytest.mark.parametrize("source", [RecordedSource, RehearsalSource])
 def test_a_poll_lands_whole_or_is_reported_as_failed(spark, tmp_path, caplog, source):
     active, inactive = body(record()), body(record(daily_volume=0.0))

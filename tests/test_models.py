@@ -30,7 +30,7 @@ def area_under_curve(scored: list[tuple[bool, float]]) -> float:
 
 def test_the_fee_forecast_beats_simple_guesses(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    forecast = forecast_fees(*read_tables(spark, data_dir, PAIR_HISTORY, PAIRS))
+    forecast = forecast_fees(read_table(spark, data_dir, PAIR_HISTORY))
     examples = f"""
         SELECT pair_id, hour_start, ln(1 + greatest(fee_volume, 0)) AS actual,
             hour_start > max(hour_start) OVER () - INTERVAL 6 HOURS AS is_test
@@ -47,14 +47,14 @@ def test_the_fee_forecast_beats_simple_guesses(spark, data_root):
 
 
 def test_a_forecast_does_not_depend_on_its_own_hour(spark, data_root):
-    history, pairs = read_tables(spark, f"{data_root}/sf0.01", PAIR_HISTORY, PAIRS)
+    history = read_table(spark, f"{data_root}/sf0.01", PAIR_HISTORY)
     scale = F.when(since(newest_minute(history) // HOUR * HOUR), 3).otherwise(1)
     altered = history.withColumns({name: F.col(name) * scale for name in ("liquidity", "cumulative_fee_volume")})
-    assert_same_rows(*(forecast_fees(rows, pairs).predictions.drop("actual") for rows in (history, altered)))
+    assert_same_rows(*(forecast_fees(rows).predictions.drop("actual") for rows in (history, altered)))
 
 
 def test_a_forecast_without_training_data_is_zero(spark):
-    forecast = forecast_fees(frame(spark, PAIR_HISTORY, [poll(0), poll(HOUR, fees=4)]), frame(spark, PAIRS, []))
+    forecast = forecast_fees(frame(spark, PAIR_HISTORY, [poll(0), poll(HOUR, fees=4)]))
     assert tuples(forecast.predictions) == [(1, at(HOUR), pytest.approx(math.log(5)), 0)]
 
 

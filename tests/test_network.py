@@ -34,8 +34,8 @@ def test_long_chains_are_one_component_each(spark):
 
 def test_prices_follow_the_deepest_pool_of_the_shortest_chain(spark, monkeypatch):
     monkeypatch.setattr(hub_prices, "_MAX_OPEN_LEVELS", 3)
-    quotes = {(1, 0): (2, 5), (0, 1): (4, 9), (0, 6): (1, 1), (0, 7): (1, 1), (5, 0): (1, 0)}
-    quotes |= {(2, 1): (8, 1), (2, 3): (4, 1), (4, 3): (3, 1)}
+    quotes = {(1, 0): (2, 5), (0, 1): (4, 9), (0, 6): (1, 1), (0, 7): (1, 1)}
+    quotes |= {(2, 1): (8, 1), (2, 3): (4, 1), (4, 3): (3, 1), (5, 0): (1, 0)}
     history = [poll(0, n, price, liquidity) for n, (price, liquidity) in enumerate(quotes.values())]
     prices = hub_prices.hub_prices(*network(spark, 8, list(quotes)), frame(spark, PAIR_HISTORY, history))
     assert tuples(prices)[:6] == [
