@@ -15,6 +15,8 @@ from poolscope.session import checkpoint, checkpoint_and_count
 
 DAMPING = 0.85
 _STEPS_PER_CHECKPOINT = 5
+# The error nearly halves with every step, so only weights that overflow can use these up.
+_MAX_STEPS = 500
 
 
 def token_centrality(pairs: DataFrame, history: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -44,13 +46,14 @@ def _solve(links: DataFrame, scores: DataFrame, count: int, tolerance: float) ->
     base = (1 - DAMPING) / count
     walk_length = math.log(base, DAMPING) + 1 / (1 - DAMPING)
     weights = _chebyshev_weights()
-    while True:
+    for _ in range(_MAX_STEPS // _STEPS_PER_CHECKPOINT):
         for weight in islice(weights, _STEPS_PER_CHECKPOINT):
             scores = _step(links, broadcast_if_small(scores, count), base, weight)
         scores = checkpoint(scores)
         allowed = F.col("earlier_score") * (tolerance / (1 + tolerance) / walk_length)
         if scores.where(F.abs("residual") > allowed).isEmpty():
             return scores.selectExpr("source", "earlier_score + residual AS score")
+    raise ArithmeticError(f"Centrality scores did not settle within {_MAX_STEPS} steps.")
 
 
 def _step(links: DataFrame, scores: DataFrame, base: float, weight: float) -> DataFrame:

@@ -131,7 +131,8 @@ class Series:
             raise ValueError("A scan that would count copies has to follow distinct().")
         ranked = self._scan(scans, _rank="rank()", ordinal="row_number()")
         firsts = ranked._row_by_row(lambda rows: rows.where("_rank = ordinal").drop("_rank"))
-        hot = firsts.hot and firsts.hot.withColumn("ordinal", F.expr("shiftleft(bigint(_slice), 32) + ordinal"))
+        across_slices = F.expr("shiftleft(bigint(_slice), 32) + ordinal")
+        hot = None if firsts.hot is None else firsts.hot.withColumn("ordinal", across_slices)
         return replace(firsts, hot=hot, has_copies=False)
 
     def forward_fill(self, column: str) -> Series:
@@ -155,11 +156,12 @@ class Series:
         return result.unionByName(blocks.where(f"position >= _block * {size}").drop("_block"))
 
     def _row_by_row(self, transform: Callable[[DataFrame], DataFrame]) -> Series:
-        return replace(self, ordinary=transform(self.ordinary), hot=self.hot and transform(self.hot))
+        hot = None if self.hot is None else transform(self.hot)
+        return replace(self, ordinary=transform(self.ordinary), hot=hot)
 
     def _scan(self, scans: dict[str, Scan], **ranks: str) -> Series:
         ordinary = _with_windows(self.ordinary, Ordering(self.key, self.order), scans, ranks)
-        return replace(self, ordinary=ordinary, hot=self.hot and self._scan_slices(scans, **ranks))
+        return replace(self, ordinary=ordinary, hot=None if self.hot is None else self._scan_slices(scans, **ranks))
 
     def _scan_slices(self, scans: dict[str, Scan], **ranks: str) -> DataFrame:
         """Scan each slice by itself, then merge in the result of scanning the summaries of earlier slices."""

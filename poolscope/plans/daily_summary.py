@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poolscope.functions.times import utc_day
 from poolscope.operators.constraints import split_by_rules
 from poolscope.plans.history import poll_ends, span_ends, with_day_volumes
-from poolscope.plans.load import HISTORY_RULES, POLL_KEY, history_rows, not_yet_stored
+from poolscope.plans.load import HISTORY_RULES, POLL_KEY, history_rows, not_yet_stored, of_polls
 from poolscope.schemas import PAIR_HISTORY
 from poolscope.session import checkpoint
 from poolscope.sources import files
@@ -55,7 +55,7 @@ class DailySummary:
         usable = checkpoint(split_by_rules(history_rows(snapshot, pairs), HISTORY_RULES)[0].drop("address"))
         known = history.select(*POLL_KEY).union(self._log().select(*POLL_KEY))
         version = self._days.next_version()
-        unmerged = not_yet_stored(usable, known, usable).withColumn("version", F.lit(version))
+        unmerged = not_yet_stored(usable, of_polls(known, usable)).withColumn("version", F.lit(version))
         files.write_parquet(unmerged, self._log_folder, ["version"], append=True)
 
         added = _single_polls(self._log().where(f"version = {version}"), is_new=True)

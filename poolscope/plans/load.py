@@ -102,9 +102,9 @@ def of_polls(history: DataFrame, polls: DataFrame) -> DataFrame:
     return history.where(f"snapshot_id IN ({', '.join(listed)})" if listed else "false")
 
 
-def not_yet_stored(rows: DataFrame, history: DataFrame, polls: DataFrame) -> DataFrame:
-    """The ``rows``, all of which belong to ``polls``, whose poll and pair ``history`` does not hold."""
-    return rows.join(of_polls(history, polls).select(*POLL_KEY), list(POLL_KEY), "left_anti")
+def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The history ``rows`` whose poll and pair ``stored`` does not hold; narrow it down with ``of_polls`` first."""
+    return rows.join(stored.select(*POLL_KEY).distinct(), list(POLL_KEY), "left_anti")
 
 
 def load_tokens(store: Store, records: DataFrame) -> list[Insertion]:
@@ -143,14 +143,16 @@ def load_snapshot(store: Store, snapshot: DataFrame, strict: bool = False) -> li
     complete, incomplete = split_by_rules(checkpoint(snapshot), RECORD_RULES)
     if strict:
         refuse_violations("incoming records", incomplete.select(F.explode("reasons").alias("rule")))
+    # A replay numbers pages by archive line, so the quarantine keeps them in the wider type.
+    incomplete = incomplete.withColumn("page", F.col("page").cast("bigint"))
     planned, stored_polls, _ = side_by_side(
         store.spark,
         partial(_new_dimension_rows, store, complete, complete),
         partial(of_polls, store.read(PAIR_HISTORY), complete),
-        partial(store.quarantine.add, INCOMPLETE_RECORDS, incomplete.withColumn("page", F.expr("bigint(page)"))),
+        partial(store.quarantine.add, INCOMPLETE_RECORDS, incomplete),
     )
     rows = history_rows(complete, store.read(PAIRS).union(planned[PAIRS]))
-    return _insert_checked(store, planned | {PAIR_HISTORY: rows.join(stored_polls, list(POLL_KEY), "left_anti")})
+    return _insert_checked(store, planned | {PAIR_HISTORY: not_yet_stored(rows, stored_polls)})
 
 
 def preview(rows: DataFrame, table: StoredTable) -> DataFrame:

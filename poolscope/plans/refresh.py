@@ -34,7 +34,7 @@ def load_pages(store: Store, pages: DataFrame, strict: bool = False) -> list[Ins
 
 def rebuild_analysis(store: Store, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Replace the store's analysis table with the analysis of its current history, and return it."""
-    return store.analysis.replace(analyse(store.read(PAIR_HISTORY), windows)).read()
+    return store.replace_analysis(analyse(store.read(PAIR_HISTORY), windows))
 
 
 def refresh(store: Store, pages: DataFrame, archive: Archive | None = None, strict: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from poolscope.operators.keys import look_up_id, new_keys, with_membership
 from poolscope.operators.series import Series, total
 from poolscope.plans.history import FEE_COUNTER, SERIES_ORDER, TRADE_COUNTER
 from poolscope.plans.ingest import LOAD_COLUMNS, SNAPSHOT_FIELDS, TOKEN_FIELDS, active_records, clean_listing_records
-from poolscope.plans.load import RECORD_RULES, not_yet_stored, token_sightings
+from poolscope.plans.load import RECORD_RULES, not_yet_stored, of_polls, token_sightings
 from poolscope.session import checkpoint
 from poolscope.sources.quarantine import RULE_BREAKING_RECORDS, Quarantine
 from poolscope.sources.records import typed_records
@@ -79,7 +79,7 @@ def load_log(listing_records: DataFrame, tokens: DataFrame, pairs: DataFrame, hi
     tables = {
         "tokens": (tokens, first_polls(mints, tokens, "mint")),
         "pairs": (pairs, first_polls(loaded, pairs, "pair_address")),
-        "pair_history": (history, not_yet_stored(with_ids, history, loaded)),
+        "pair_history": (history, not_yet_stored(with_ids, of_polls(history, loaded))),
     }
     polls = listing_records.select("snapshot_id").distinct()
     entries = [polls.select("snapshot_id", F.explode(F.lit(list(tables))).alias("table_name"), F.lit(0).alias("added"))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,8 +17,11 @@ from poolscope.sources.quarantine import Quarantine
 from poolscope.sources.tables import read_table, rewrites_folder, table_location
 from poolscope.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 TABLES = (TOKENS, PAIRS, PAIR_HISTORY)
 HISTORY_VIEW = "v_pair_history"
+ANALYSIS = "pair_history_analysis"
 
 # Pairs meet their tokens first, so that history, by far the largest table, is joined only once.
 _HISTORY_VIEW_QUERY = """
@@ -51,7 +55,7 @@ class Store:
         self.folder = files.make_folder(spark, folder)
         self.database = database or f"pools_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
-        self.analysis = VersionedTable(spark, f"{self.folder}/pair_history_analysis")
+        self.analysis = VersionedTable(spark, f"{self.folder}/{ANALYSIS}")
         self._history_versions = VersionedTable(spark, rewrites_folder(self.folder, PAIR_HISTORY), partition_by=["day"])
 
     def create(self) -> Store:
@@ -61,6 +65,7 @@ class Store:
             self._create_table(table)
         query = _HISTORY_VIEW_QUERY.format(**{table.name: self.qualified(table.name) for table in TABLES})
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(HISTORY_VIEW)} AS {query}")
+        self._publish_analysis()
         return self
 
     def import_tables(self, data_dir: str, tables: Sequence[StoredTable] = TABLES) -> Store:
@@ -96,10 +101,23 @@ class Store:
 
     def replace_history(self, rows: DataFrame) -> None:
         """Swap in a rewritten history, given with its ``day``. Until it is complete, the old one stands."""
+        superseded = table_location(self.spark, self.folder, PAIR_HISTORY)
         self._history_versions.replace(rows)
         # The table is external, so this forgets its old location and touches no file.
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(PAIR_HISTORY.name)}")
         self._create_table(PAIR_HISTORY)
+        logger.info("History has been rewritten; new readers no longer need %s", superseded)
+
+    def replace_analysis(self, rows: DataFrame) -> DataFrame:
+        """Swap in a new analysis in the same way, and return it as stored."""
+        self.analysis.replace(rows)
+        self._publish_analysis()
+        return self.analysis.read()
+
+    def _publish_analysis(self) -> None:
+        """Let SQL find the current analysis, if there is one, under a name that stays the same."""
+        if folder := self.analysis.full_version_folder():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(ANALYSIS)} AS SELECT * FROM parquet.`{folder}`")
 
     def _create_table(self, table: StoredTable) -> None:
         columns = [

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime
 import json
-import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -148,34 +149,38 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Both have the same columns and, in any order, the same rows, up to rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert sorted(actual.column_names) == sorted(expected.column_names)
-    names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    assert_close(tuples(actual, *names), tuples(expected, *names), names)
-
-
-def assert_close(actual: Sequence[Sequence], expected: Sequence[Sequence], names: Sequence[str] = ()) -> None:
+    assert actual.num_rows == expected.num_rows
+    if not actual.num_rows:
+        return
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in actual.column_names if name not in floats]
+    actual, expected = (_in_order(table, exact, floats) for table in (actual, expected))
+    for name in exact:
+        assert actual[name].equals(expected[name]) or actual[name].to_pylist() == expected[name].to_pylist(), name
+    for name in floats:
+        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-7, atol=1e-12, err_msg=name)
+        assert actual[name].null_count == expected[name].null_count, name
+
+
+def assert_close(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Two lists of rows are equal, with floats compared to seven digits."""
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        for index, (a, b) in enumerate(zip(got, wanted, strict=True)):
-            is_close = a == b or (isinstance(a, float) and b is not None and _floats_agree(a, b))
-            assert is_close, f"{names[index] if names else index}: {a} instead of {b} in {got[:8]}"
+        assert tuple(pytest.approx(x, rel=1e-7, abs=1e-12) if isinstance(x, float) else x for x in got) == wanted
 
 
-def _floats_agree(a: float, b: float) -> bool:
-    return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-12)
+def _in_order(table: pa.Table, exact: list[str], floats: list[str]) -> pa.Table:
+    """The last digits of floats only break ties, so that rounding hardly ever changes the order."""
+    order = [f'"{name}"' for name in exact] + [f'"{name}"::{kind}' for kind in ("FLOAT", "DOUBLE") for name in floats]
+    with duckdb.connect() as connection:
+        ordered = connection.from_arrow(table).order(", ".join(order)).to_arrow_table()
+    return pa.table({name: _in_utc(ordered[name]) for name in ordered.column_names})
 
 
 def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us", "+00:00")) if pa.types.is_timestamp(column.type) else column
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Nulls first. The last digits of floats only break ties, so that rounding hardly ever changes the order."""
-
-    def comparable(value: Any) -> Any:
-        if isinstance(value, float):
-            return float(f"{value:.6g}")
-        return repr(value) if isinstance(value, list | dict) else value
-
-    rough = [(value is not None, comparable(value)) for value in row]
-    return rough, [value for value in row if isinstance(value, float)]
+def _sort_key(row: tuple) -> list[tuple]:
+    """Nulls come first."""
+    return [(value is not None, repr(value) if isinstance(value, list) else value) for value in row]

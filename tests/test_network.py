@@ -13,10 +13,18 @@ from poolscope.network.centrality import token_centrality
 from poolscope.network.components import token_components
 from poolscope.network.lookalikes import lookalike_symbols
 from poolscope.network.triangles import triangles
+from poolscope.operators import joins
 from poolscope.schemas import PAIR_HISTORY, PAIRS, TOKENS
 from tests.support import frame, pair, poll, tuples
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_join(request, monkeypatch):
+    """Runs a test twice: as it is, and with every table counting as too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+
+
 def network(spark, token_count: int, sides: list[tuple[int, int]]):
     tokens = frame(spark, TOKENS, [(n, f"mint{n}", None) for n in range(token_count)])
     return tokens, frame(spark, PAIRS, [pair(n, x, y) for n, (x, y) in enumerate(sides)])
@@ -32,6 +40,7 @@ def test_long_chains_are_one_component_each(spark):
     ]
 
 
+@pytest.mark.usefixtures("any_join")
 def test_prices_follow_the_deepest_pool_of_the_shortest_chain(spark, monkeypatch):
     monkeypatch.setattr(hub_prices, "_MAX_OPEN_LEVELS", 3)
     quotes = {(1, 0): (2, 5), (0, 1): (4, 9), (0, 6): (1, 1), (0, 7): (1, 1)}
@@ -48,6 +57,7 @@ def test_prices_follow_the_deepest_pool_of_the_shortest_chain(spark, monkeypatch
     ]
 
 
+@pytest.mark.usefixtures("any_join")
 def test_centrality_is_within_one_percent_of_the_exact_solution(spark):
     chance = random.Random(4)
     sides = [(0, n) for n in range(1, 200)] + [*pairwise(range(199, 230)), (230, 231), (231, 230), (3, 3)]

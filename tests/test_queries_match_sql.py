@@ -48,7 +48,7 @@ def results(
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(params["data_set"], params["name"]) for params in selected]
-    threads = ThreadPoolExecutor(4)
+    threads = ThreadPoolExecutor(6)
     yield {case: threads.submit(run, *case) for case in cases}
     threads.shutdown(cancel_futures=True)
 

@@ -14,7 +14,7 @@ from poolscope.plans.ingest import parse_once, snapshot_of_pages
 from poolscope.plans.refresh import load_pages, refresh
 from poolscope.schemas import LISTING_PAGES, PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.sources.quarantine import INCOMPLETE_HISTORY, INCOMPLETE_RECORDS, UNREADABLE_PAGES
-from poolscope.sources.store import Store
+from poolscope.sources.store import ANALYSIS, Store
 from poolscope.sources.tables import read_table
 from tests.support import THREE_POLLS, contents, frame, pair, poll, tuples
 
@@ -83,6 +83,7 @@ def test_a_second_refresh_leaves_tables_and_analysis_as_they_are(spark, tmp_path
     first = tuples(refresh(store, pages)), contents(store)
     assert len(first[0]) == 2
     assert (tuples(refresh(store, pages)), contents(store)) == first
+    assert tuples(spark.table(store.qualified(ANALYSIS))) == first[0]
 
 
 def test_a_strict_load_writes_nothing_if_a_record_is_incomplete(spark, store):
