@@ -176,7 +176,7 @@ class Series:
         carried = {f"_carried_{name}": replace(scan, value=name) for name, scan in scans.items()}
         carry = _with_windows(summaries, Ordering(self.key, ("_slice",)), carried, {}).drop(*scans)
         merged = {name: F.expr(scan.merge.format(own=name, carried=f"_carried_{name}")) for name, scan in scans.items()}
-        # One row per slice and hot key: at most slicing.MAX_SLICES plus two per task, whatever the input's size.
+        # One row per slice and hot key: at most slicing.MAX_SLICES plus one per task, whatever the input's size.
         return scanned.join(F.broadcast(carry), list(slice_key), "left").withColumns(merged).drop(*carried)
 
     def _blocks(self, size: int, lookback: int) -> DataFrame:

@@ -66,21 +66,19 @@ def _hash_is_in(columns: Sequence[str], hashes: Iterable[int]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The sizes, by hash, of the keys that would fill more than half of an average task.
+    """The sizes, by hash, of the keys that are larger than an average task and worth slicing.
 
-    There cannot be more than two such keys per task, which bounds what is collected.
+    There are fewer such keys than tasks, which bounds what is collected. Slicing takes a few more passes over
+    the table, which pays once a key holds an eighth of it, or ten times the minimum number of rows.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    largest = (
-        rows.groupBy(*key)
-        .count()
-        .where(f"count > {min_hot_rows(rows.sparkSession)}")
-        .select(F.xxhash64(*key), "count")
-        .orderBy(F.desc("count"))
-        .take(most)
-    )
-    half_a_task = rows.count() / most if largest else 0
-    return {key_hash: size for key_hash, size in largest if size > half_a_task}
+    tasks, minimum = shuffle_partitions(rows.sparkSession), min_hot_rows(rows.sparkSession)
+    sizes = rows.groupBy(*key).count().where(f"count > {minimum}")
+    largest = sizes.select(F.xxhash64(*key), "count").orderBy(F.desc("count")).take(tasks)
+    if not largest:
+        return {}
+    row_count = rows.count()
+    threshold = max(row_count / tasks, min(row_count / 8, 10 * minimum))
+    return {key_hash: size for key_hash, size in largest if size > threshold}
 
 
 def _estimate_cuts(rows: DataFrame, place: Sequence[str], row_count: int) -> list[dict | None]:

@@ -140,7 +140,7 @@ class ListingSessions(TableJob):
 
     def _join_close_spells(self, spells: DataFrame) -> DataFrame:
         in_order = "PARTITION BY pair_id ORDER BY started_at, ended_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        gap = f"unix_seconds(started_at) - unix_seconds(max(ended_at) OVER ({in_order} 1 PRECEDING))"
+        gap = f"(unix_micros(started_at) - max(unix_micros(ended_at)) OVER ({in_order} 1 PRECEDING)) / 1e6"
         sessions = (
             spells.selectExpr("*", f"{gap} > {self._max_gap} AS follows_gap")
             .selectExpr("*", f"count_if(follows_gap) OVER ({in_order} CURRENT ROW) AS session")
