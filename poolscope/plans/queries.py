@@ -160,6 +160,11 @@ def pair_history_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.replace(analysis.analyse(read_table(spark, data_dir, PAIR_HISTORY))).read()
 
 
+def single_precision_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis over measures cut to 32 bits, for comparing with a store that keeps them that way."""
+    return analysis.analyse(history.in_single_precision(read_table(spark, data_dir, PAIR_HISTORY)))
+
+
 def analysis_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics for all history, stored by day."""
     stored = analysis.backfill(read_table(spark, data_dir, PAIR_HISTORY), scratch_folder(spark, "backfill"))

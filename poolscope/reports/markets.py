@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from poolscope.functions.times import MINUTE, span_start
 from poolscope.operators.ranking import with_group_size
 from poolscope.plans.history import closing_rows
+from poolscope.session import stage
 
 MARKET = ("token_a", "token_b")
 
@@ -35,7 +36,8 @@ def quotes(history: DataFrame, pools: DataFrame, seconds: int, name: str) -> Dat
 
 def price_spread(history: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per market and minute with several quotes, how far its pools' rates lie apart."""
-    rivals = with_group_size(with_market(pairs), MARKET, "market_pools").where("market_pools > 1")
+    pools = with_group_size(with_market(pairs).select("pair_id", *MARKET, "mint_x_id"), MARKET, "market_pools")
+    rivals = stage(pools.where("market_pools > 1"), "rival-pools")
     markets = quotes(history, rivals, MINUTE, "minute").groupBy(*MARKET, "minute").agg(
         F.expr("count(*) AS pools"),
         F.expr("min(rate) AS low_rate"),

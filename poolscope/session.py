@@ -34,6 +34,8 @@ PREFERRED_SETTINGS = {
     # For rows as wide as the analysis, whole-stage code is one method so long that the JVM compiles it late
     # or never. Without it, they are computed and read back several times as fast.
     "spark.sql.codegen.maxFields": "40",
+    # A raw page can take 200 KB, so the default batch of 4,096 rows could cost a task nearly a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

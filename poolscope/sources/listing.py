@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from poolscope.operators.joins import broadcast_if_small
 from poolscope.operators.ranking import first_per_key
 from poolscope.schemas import LISTING_PAGES
-from poolscope.session import checkpoint, checkpoint_and_count, side_by_side, stage
+from poolscope.session import checkpoint, side_by_side, stage
 from poolscope.sources import files
 from poolscope.sources.fetching import FETCHED_PAGES, PageSource, PagingPolicy
 from poolscope.sources.records import DAILY_VOLUME, parse_pages
@@ -63,12 +63,11 @@ def read_listing(polls: DataFrame, source: PageSource, policy: PagingPolicy = Pa
     A poll keeps all of its last wave. It fails, and gives no pages, if a page of a wave that it reaches
     cannot be fetched or read.
     """
-    open_polls, poll_count = checkpoint_and_count(polls.select("snapshot_id").distinct())
-    fetched, endings = [], []
+    polls = stage(polls.select("snapshot_id").distinct(), "polls")
+    open_polls, fetched, endings = polls, [], []
     for wave in itertools.count():
-        answers = source.fetch(broadcast_if_small(open_polls, poll_count), wave, policy)
         # Written out before anything looks at them: a live source would answer differently a second time.
-        pages = stage(with_paging_facts(answers, policy.wave_size), "wave")
+        pages = stage(with_paging_facts(source.fetch(open_polls, wave, policy), policy.wave_size), "wave")
         asked = open_polls.withColumn("wave", F.lit(wave))
         if source.reads_ahead:
             asked = asked.union(pages.selectExpr("snapshot_id", "wave + 1").distinct())
@@ -79,7 +78,7 @@ def read_listing(polls: DataFrame, source: PageSource, policy: PagingPolicy = Pa
         if source.reads_ahead or open_polls.isEmpty():
             break
     outcomes = reduce(DataFrame.union, endings).selectExpr("snapshot_id", "wave + 1 AS waves", "failed_pages")
-    pages = reduce(DataFrame.union, fetched).join(broadcast_if_small(outcomes, poll_count), "snapshot_id")
+    pages = reduce(DataFrame.union, fetched).join(broadcast_if_small(outcomes, polls.count()), "snapshot_id")
     return Listing(pages.where("wave < waves AND failed_pages = 0").select(*FETCHED_PAGES.names), outcomes)
 
 

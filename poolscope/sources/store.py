@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolscope.functions.times import utc_day
 from poolscope.schemas import PAIR_HISTORY, PAIRS, TOKENS, StoredTable
-from poolscope.session import configure, scratch_folder, side_by_side
+from poolscope.session import configure, scratch_folder, side_by_side, stage
 from poolscope.sources import files
 from poolscope.sources.quarantine import Quarantine
 from poolscope.sources.tables import read_table, rewrites_folder, table_location
@@ -24,24 +24,29 @@ HISTORY_VIEW = "v_pair_history"
 ANALYSIS = "pair_history_analysis"
 
 # Pairs meet their tokens first, so that history, by far the largest table, is joined only once.
-_HISTORY_VIEW_QUERY = """
-    WITH described AS (
-        SELECT pair.*, x.mint AS mint_x, x.symbol AS symbol_x, y.mint AS mint_y, y.symbol AS symbol_y
-        FROM {pairs} AS pair
-        JOIN {tokens} AS x ON x.id = pair.mint_x_id
-        JOIN {tokens} AS y ON y.id = pair.mint_y_id
-    )
+_DESCRIBED_PAIRS = """
+    SELECT pair.*, x.mint AS mint_x, x.symbol AS symbol_x, y.mint AS mint_y, y.symbol AS symbol_y
+    FROM {pairs} AS pair
+    JOIN {tokens} AS x ON x.id = pair.mint_x_id
+    JOIN {tokens} AS y ON y.id = pair.mint_y_id
+"""
+_DESCRIBED_HISTORY = """
     SELECT created_at, pair_address, name, bin_step, base_fee_percentage, hide, is_blacklisted,
            mint_x, symbol_x, mint_y, symbol_y,
            price, liquidity, cumulative_trade_volume, cumulative_fee_volume
-    FROM {pair_history} AS history
-    JOIN described ON described.id = history.pair_id
+    FROM {history} AS history
+    JOIN {described} AS pair ON pair.id = history.pair_id
 """
 
 
 def history_view(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataFrame:
-    """History with each pair's attributes, and both tokens' mints and symbols in place of ids."""
-    return history.sparkSession.sql(_HISTORY_VIEW_QUERY, tokens=tokens, pairs=pairs, pair_history=history)
+    """History with each pair's attributes, and both tokens' mints and symbols in place of ids.
+
+    The described pairs are staged, so that Spark knows their size and can leave history unshuffled.
+    """
+    spark = history.sparkSession
+    described = stage(spark.sql(_DESCRIBED_PAIRS, tokens=tokens, pairs=pairs), "described-pairs")
+    return spark.sql(_DESCRIBED_HISTORY, history=history, described=described)
 
 
 class Store:
@@ -63,7 +68,8 @@ class Store:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder)}")
         for table in TABLES:
             self._create_table(table)
-        query = _HISTORY_VIEW_QUERY.format(**{table.name: self.qualified(table.name) for table in TABLES})
+        described = _DESCRIBED_PAIRS.format(tokens=self.qualified(TOKENS.name), pairs=self.qualified(PAIRS.name))
+        query = _DESCRIBED_HISTORY.format(history=self.qualified(PAIR_HISTORY.name), described=f"({described})")
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(HISTORY_VIEW)} AS {query}")
         self._publish_analysis()
         return self

@@ -21,6 +21,11 @@ SHORT_WINDOWS = (5, 15, 30, 60)
 _POLL_COLUMNS = "pair_id bigint, created_at timestamp, snapshot_id bigint"
 
 
+def _of_pairs(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the pairs that occur in ``batch``."""
+    return stored.join(batch.select("pair_id").distinct(), "pair_id", "left_semi")
+
+
 class LatestPairState(TableJob):
     """One row per pair with its newest values. Spark's state holds the same one row, so it stays small."""
 
@@ -60,7 +65,7 @@ class CurrentYield(TableJob):
     def process(self, batch: DataFrame, number: int) -> None:
         rows = batch
         if self._tails.exists():
-            rows = rows.unionByName(self._tails.read().join(batch.select("pair_id").distinct(), "pair_id"))
+            rows = rows.unionByName(_of_pairs(self._tails.read(), batch))
         # The newest rows with a fee counter and the newest without one. Together they hold the longest
         # window, the row before it, and the last counter before that, however long ago it was seen.
         newest_first = [F.desc(name) for name in SERIES_ORDER]
@@ -135,7 +140,7 @@ class ListingSessions(TableJob):
         )
         spells = spells.drop("span")
         if self.table.exists():
-            spells = spells.unionByName(self.read().join(batch.select("pair_id").distinct(), "pair_id"))
+            spells = spells.unionByName(_of_pairs(self.read(), batch))
         self.table.upsert(self._join_close_spells(spells), number)
 
     def _join_close_spells(self, spells: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolscope.functions.times import DAY, utc_day
 from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import number_rows, top_per_key
 from poolscope.operators.slicing import MIN_HOT_ROWS_SETTING
@@ -20,7 +21,7 @@ from poolscope.session import scratch_folder, stage, temporary_scratch
 from poolscope.sources import files
 from poolscope.sources.records import explode_records, parse_pages
 from poolscope.sources.tables import read_table
-from tests.support import START, settings
+from tests.support import START, frame, poll, settings, tuples
 
 ROWS = 60_000
 
@@ -89,6 +90,15 @@ def test_the_analysis_shuffles_its_rows_once_and_pushes_the_horizon_down(spark,
     assert "GreaterThanOrEqual(created_at" in plan(analyse(history))
 
 
+def test_old_days_are_not_read_if_the_hour_before_the_horizon_has_every_counter(spark, tmp_path):
+    rows = [poll(-9 * DAY, fees=1), poll(-60, fees=3), poll(0, fees=None), poll(DAY, fees=5)]
+    history = frame(spark, PAIR_HISTORY, rows).withColumn("day", utc_day("created_at"))
+    files.write_parquet(history, str(tmp_path / "history"), ["day"])
+    guarded = F.expr("if(day < '2023-12-31', raise_error('read an old day'), cumulative_fee_volume)")
+    stored = spark.read.parquet(str(tmp_path / "history")).withColumn("cumulative_fee_volume", guarded)
+    assert tuples(analyse(stored, [2]), "fee_volume") == [(2,)]
+
+
 def test_reports_read_only_the_measures_they_need(spark, data_root, plan):
     assert "liquidity" not in plan(history_gaps(spark, f"{data_root}/sf0.001"))
 
