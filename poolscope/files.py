@@ -1,4 +1,4 @@
-"""The few file operations that sinks need, on any file system that Spark can write to."""
+"""The few file operations that jobs need, on any file system that Spark can write to."""
 
 from __future__ import annotations
 

@@ -166,7 +166,7 @@ class Series:
     def _scan_slices(self, scans: dict[str, Scan], **ranks: str) -> DataFrame:
         """Scan each slice by itself, then merge in the result of scanning the summaries of earlier slices."""
         slice_key = (*self.key, "_slice")
-        scanned = _with_windows(self.hot, Ordering(slice_key, self.order), scans, ranks)
+        scanned = _with_windows(_spread(self.hot, slice_key), Ordering(slice_key, self.order), scans, ranks)
         if not scans:
             return scanned
         order = f"struct({', '.join(self.order)})"
@@ -189,13 +189,17 @@ class Series:
         first = f"greatest(_start, _block * {size} - {lookback})"
         last = f"least(_start + _copies, (_block + 1) * {size}) - 1"
         return (
-            numbered.selectExpr("*", f"explode({blocks}) AS _block")
-            .repartition(shuffle_partitions(numbered.sparkSession), *self.key, "_block")
+            _spread(numbered.selectExpr("*", f"explode({blocks}) AS _block"), (*self.key, "_block"))
             .selectExpr("*", f"explode(sequence({first}, {last})) AS position")
             .drop("_slice", "_start", "_copies")
         )
 
 
+def _spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Partition over all tasks. One key's rows can compress so well that Spark would merge them again."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
 def _with_windows(rows: DataFrame, ordering: Ordering, scans: dict[str, Scan], ranks: dict[str, str]) -> DataFrame:
     """Add the scans and ranking functions, all in one pass."""
     earlier = ordering.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolscope import files
 from poolscope.operators.keys import with_surrogate_ids
 from poolscope.plans.ingest import (
     LOAD_COLUMNS,
@@ -23,7 +24,6 @@ from poolscope.plans.ingest import (
 from poolscope.plans.load import load_snapshot
 from poolscope.schemas import PAIR_HISTORY
 from poolscope.session import checkpoint, side_by_side
-from poolscope.sources import files
 from poolscope.sources.archive import Archive, file_day, of_days, parse_lines
 from poolscope.sources.quarantine import UNREADABLE_LINES, UNREADABLE_PAGES
 from poolscope.sources.records import DAILY_VOLUME, explode_records, parse_pages

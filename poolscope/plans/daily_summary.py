@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope import files
 from poolscope.functions.times import utc_day
 from poolscope.operators.constraints import split_by_rules
 from poolscope.plans.history import poll_ends, span_ends, with_day_volumes
 from poolscope.plans.load import HISTORY_RULES, POLL_KEY, history_rows, not_yet_stored, of_polls
 from poolscope.schemas import PAIR_HISTORY
 from poolscope.session import checkpoint
-from poolscope.sources import files
 from poolscope.sources.versioned import VersionedTable
 
 DAY_KEY = ("pair_id", "day")

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from poolscope import schemas
+from poolscope.files import write_parquet
 from poolscope.functions.json_values import json_string
 from poolscope.operators.json_documents import with_document
 from poolscope.plans.ingest import PAGE_KEY, RECORD_KEY, distinct_pages
-from poolscope.sources.files import write_parquet
 from poolscope.sources.records import ALL_COLUMNS, page_total, raw_record_type, typed_record
 
 # The only field that the source may send as null.

@@ -76,20 +76,19 @@ def load_log(listing_records: DataFrame, tokens: DataFrame, pairs: DataFrame, hi
     def first_polls(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         return new_keys(rows.groupBy(key).agg(F.min("snapshot_id").alias("snapshot_id")), stored, key)
 
-    tables = {
-        "tokens": (tokens, first_polls(mints, tokens, "mint")),
-        "pairs": (pairs, first_polls(loaded, pairs, "pair_address")),
-        "pair_history": (history, not_yet_stored(with_ids, of_polls(history, loaded))),
+    additions = {
+        "tokens": first_polls(mints, tokens, "mint"),
+        "pairs": first_polls(loaded, pairs, "pair_address"),
+        "pair_history": not_yet_stored(with_ids, of_polls(history, loaded)),
     }
-    polls = listing_records.select("snapshot_id").distinct()
-    entries = [polls.select("snapshot_id", F.explode(F.lit(list(tables))).alias("table_name"), F.lit(0).alias("added"))]
-    entries += [added.select("snapshot_id", F.lit(name), F.lit(1)) for name, (_, added) in tables.items()]
-    counts = reduce(DataFrame.union, entries).groupBy("snapshot_id", "table_name").agg(F.expr("sum(added) AS new_rows"))
-    log = Series.of(checkpoint(counts), ["table_name"], ["snapshot_id"], has_copies=False)
-    sizes = [stored.selectExpr(f"'{name}' AS table_name", "count(*) AS stored") for name, (stored, _) in tables.items()]
+    counts = checkpoint(_count_per_poll(additions, listing_records.select("snapshot_id").distinct()))
+    log = Series.of(counts, ["table_name"], ["snapshot_id"], has_copies=False).scan(earlier=total("new_rows"))
+    sizes = [
+        stored.selectExpr(f"'{name}' AS table_name", "count(*) AS stored")
+        for name, stored in zip(additions, (tokens, pairs, history))
+    ]
     return (
-        log.scan(earlier=total("new_rows"))
-        .rows()
+        log.rows()
         .join(reduce(DataFrame.union, sizes), "table_name")
         .selectExpr("snapshot_id", "table_name", "new_rows", "stored + earlier + new_rows AS total_rows")
     )
@@ -143,6 +142,14 @@ def reconcile_fees(listing_records: DataFrame, pairs: DataFrame, history: DataFr
     )
 
 
+def _count_per_poll(additions: dict[str, DataFrame], polls: DataFrame) -> DataFrame:
+    """The number of each table's added rows for every one of ``polls``, zeros included."""
+    zeros = polls.select("snapshot_id", F.explode(F.lit(list(additions))), F.lit(0))
+    ones = (rows.select("snapshot_id", F.lit(name), F.lit(1)) for name, rows in additions.items())
+    entries = reduce(DataFrame.union, ones, zeros).toDF("snapshot_id", "table_name", "added")
+    return entries.groupBy("snapshot_id", "table_name").agg(F.sum("added").alias("new_rows"))
+
+
 def _count_violations(offending: DataFrame) -> DataFrame:
     """One row per rule, zeros included."""
     by_record = offending.select(F.explode("reasons").alias("rule")).where("rule NOT LIKE 'unique:%'")

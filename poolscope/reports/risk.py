@@ -11,7 +11,7 @@ from poolscope.functions.times import MINUTE, MINUTES_PER_DAY, span_number
 from poolscope.functions.yields import window_label
 from poolscope.operators.joins import lookup
 from poolscope.operators.rolling import with_row_windows
-from poolscope.operators.series import Ordering, highest, total
+from poolscope.operators.series import Ordering, highest, previous, total
 from poolscope.plans.history import closing_rows, pair_series, poll_deltas
 from poolscope.reports.bars import BY_MINUTE
 
@@ -55,8 +55,13 @@ def risk_profile(history: DataFrame) -> DataFrame:
 
 def trading_streaks(history: DataFrame, min_polls: int = 5) -> DataFrame:
     """Each unbroken run of at least ``min_polls`` polls with trades; ``is_open`` if it is still going."""
-    # A poll without trades is grouped with the streak that it ends, so a streak without one is open.
-    polls = poll_deltas(history).with_columns(traded="trade_delta > 0").scan(streak=total("int(NOT traded)"))
+    # The poll that ends a streak is grouped with it, so a streak without such a poll is open.
+    polls = (
+        poll_deltas(history)
+        .with_columns(traded="trade_delta > 0")
+        .scan(streak=total("int(NOT traded)"), was_trading=previous("traded"))
+        .where("traded OR was_trading")
+    )
     streaks = polls.rows().groupBy("pair_id", "streak").agg(
         F.expr("min_by(snapshot_id, ordinal) AS first_snapshot_id"),
         F.expr("min(created_at) AS started_at"),

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from poolscope.sources.files import OwnFolders, write_parquet
+from poolscope.files import OwnFolders, write_parquet
 
 # These can only be given to a session as it starts.
 STARTUP_SETTINGS = {

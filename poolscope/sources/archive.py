@@ -14,16 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope import files
 from poolscope.functions.times import format_utc, utc_day
 from poolscope.operators.json_documents import with_document
 from poolscope.session import stage
-from poolscope.sources import files
 from poolscope.sources.quarantine import Quarantine
 from poolscope.sources.records import page_records, page_total
 
 # A line's timestamp, as a Spark datetime pattern and as the exact shape of its text.
 STAMP_PATTERN = "yyyy_MM_dd'T'HH_mm':00'"
-_STAMP_SHAPE = r"\A\d{4}_\d\d_\d\dT\d\d_\d\d:00\z"
+_STAMP_SHAPE = r"\A(?!0000)\d{4}_\d\d_\d\dT\d\d_\d\d:00\z"
 # Where a file's path states its day: in the name of a day file, or in a folder that ``Archive`` wrote.
 _DAY_FILE = r"archive_(\d{4}_\d\d_\d\d)\.jsonl\.gz\z"
 _DAY_FOLDER = r"(?:\A|/)day=(\d{4}-\d\d-\d\d)/[^/]+\z"

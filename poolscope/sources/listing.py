@@ -16,11 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope import files
 from poolscope.operators.joins import broadcast_if_small
 from poolscope.operators.ranking import first_per_key
 from poolscope.schemas import LISTING_PAGES
 from poolscope.session import checkpoint, side_by_side, stage
-from poolscope.sources import files
 from poolscope.sources.fetching import FETCHED_PAGES, PageSource, PagingPolicy
 from poolscope.sources.records import DAILY_VOLUME, parse_pages
 

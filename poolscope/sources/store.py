@@ -9,10 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from poolscope import files
 from poolscope.functions.times import utc_day
 from poolscope.schemas import PAIR_HISTORY, PAIRS, TOKENS, StoredTable
 from poolscope.session import configure, scratch_folder, side_by_side, stage
-from poolscope.sources import files
 from poolscope.sources.quarantine import Quarantine
 from poolscope.sources.tables import read_table, rewrites_folder, table_location
 from poolscope.sources.versioned import VersionedTable

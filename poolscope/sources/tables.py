@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from poolscope import files
 from poolscope.schemas import Table
 from poolscope.session import configure
-from poolscope.sources import files
 from poolscope.sources.versioned import VersionedTable
 
 # By default, Spark gives no task of a scan less than this.

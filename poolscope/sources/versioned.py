@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from poolscope import files
 from poolscope.operators.joins import lookup
-from poolscope.sources import files
 
 # Whenever this many changes have been added, they are merged into a full version if together they outweigh
 # the last one. So a table that keeps growing is rewritten ever more rarely, until it reaches the upper limit.

@@ -33,20 +33,20 @@ class DrainAlerts(TableJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         batch = self._log.append(batch, number)
-        minute = span_number("created_at", MINUTE)
-        touched = batch.groupBy("pair_id").agg(
-            F.min(minute).alias("first"), (F.max(minute) + self._minutes).alias("last")
-        )
-        extremes = (
+        minutes = (
             self._log.around(batch, (self._minutes + 1) * MINUTE)
-            .groupBy("pair_id", minute.alias("minute"))
-            .agg(F.min("liquidity").alias("low_liquidity"), F.max("liquidity").alias("high"))
+            .groupBy("pair_id", span_number("created_at", MINUTE).alias("minute"))
+            .agg(
+                F.min("liquidity").alias("low_liquidity"),
+                F.max("liquidity").alias("high_liquidity"),
+                F.max("batch").alias("batch"),
+            )
         )
-        before = f"PARTITION BY pair_id ORDER BY minute RANGE BETWEEN {self._minutes} PRECEDING AND 1 PRECEDING"
+        before = f"OVER (PARTITION BY pair_id ORDER BY minute RANGE BETWEEN {self._minutes} PRECEDING AND 1 PRECEDING)"
         alerts = (
-            extremes.join(touched, "pair_id")
-            .selectExpr("*", f"max(high) OVER ({before}) AS peak_liquidity")
-            .where("minute BETWEEN first AND last AND peak_liquidity > 0")
+            minutes.selectExpr("*", f"max(high_liquidity) {before} AS peak_liquidity", f"max(batch) {before} AS prior")
+            # Only for the minutes that this batch can change is it certain that all their rows were read.
+            .where(f"{number} IN (batch, prior) AND peak_liquidity > 0")
             .where(f"low_liquidity <= peak_liquidity * {1 - self._min_loss}D")
             .select("pair_id", span_start("minute", MINUTE).alias("time"), "peak_liquidity", "low_liquidity")
         )

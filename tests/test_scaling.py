@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolscope import files
 from poolscope.functions.times import DAY, utc_day
 from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import number_rows, top_per_key
@@ -18,7 +19,6 @@ from poolscope.plans.ingest import LOAD_COLUMNS, PAGE_KEY, active_records
 from poolscope.quality.queries import history_gaps
 from poolscope.schemas import LISTING_PAGES, PAIR_HISTORY
 from poolscope.session import scratch_folder, stage, temporary_scratch
-from poolscope.sources import files
 from poolscope.sources.records import explode_records, parse_pages
 from poolscope.sources.tables import read_table
 from tests.support import START, frame, poll, settings, tuples
@@ -55,13 +55,13 @@ def test_a_pair_with_all_the_rows_is_spread_over_all_tasks(spark, second, snapsh
         f"bigint({snapshot_id}) AS snapshot_id",
     )
     history = stage(history, "skewed")
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "2000"}):
         assert largest_task_share(analyse(history, [60])) < 0.3
         assert largest_task_share(poll_deltas(history).rows()) < 0.3
 
 
 def test_ids_are_numbered_in_all_tasks(spark):
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "2000"}):
         assert largest_task_share(number_rows(spark.range(ROWS), [], ["-id"], "number")) < 0.3
 
 
