@@ -33,7 +33,7 @@ class CurrentAttributes:
         return self._table.read().select("pair_address", "pair_id", "attributes.*", "action")
 
     def begin(self, pairs: DataFrame) -> CurrentAttributes:
-        """Start from the first-seen values of ``pairs``."""
+        """Start from the first-seen values of ``pairs``, unless the table exists already."""
         self._table.replace(
             pairs.selectExpr(
                 "pair_address",
@@ -41,7 +41,8 @@ class CurrentAttributes:
                 f"struct({', '.join(ATTRIBUTES)}) AS attributes",
                 "'unchanged' AS action",
                 "CAST(NULL AS struct<created_at: timestamp, snapshot_id: bigint>) AS seen",
-            )
+            ),
+            version=0,
         )
         return self
 

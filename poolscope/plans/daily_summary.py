@@ -47,19 +47,20 @@ class DailySummary:
         return self
 
     def merge(self, snapshot: DataFrame, pairs: DataFrame, history: DataFrame) -> DailySummary:
-        """Merge in the usable rows of ``snapshot`` that neither ``history`` nor an earlier merge has brought.
+        """Merge in the usable rows of ``snapshot`` that neither an earlier merge nor ``history`` has brought.
 
-        Rows are first logged under the number of the summary's next version, which then takes in all rows
-        of that number. So a merge that was cut short is completed by the next, and none counts twice.
+        ``history`` is what the summary was built from. Rows are first logged under the number of the summary's
+        next version, which then takes in all rows of that number. So a merge that was cut short is completed
+        by the next, and no row counts twice.
         """
+        summary, version = self._days.read(), self._days.next_version()
         usable = checkpoint(split_by_rules(history_rows(snapshot, pairs), HISTORY_RULES)[0].drop("address"))
         known = history.select(*POLL_KEY).union(self._log().select(*POLL_KEY))
-        version = self._days.next_version()
         unmerged = not_yet_stored(usable, of_polls(known, usable)).withColumn("version", F.lit(version))
         files.write_parquet(unmerged, self._log_folder, ["version"], append=True)
 
         added = _single_polls(self._log().where(f"version = {version}"), is_new=True)
-        stored = self._days.read().join(added.select("pair_id").distinct(), "pair_id", "left_semi")
+        stored = summary.join(added.select("pair_id").distinct(), "pair_id", "left_semi")
         figures = F.struct("polls", *_VOLUMES)
         parts = stored.withColumn("before", figures).unionByName(added, allowMissingColumns=True)
         days = with_day_volumes(_combine(parts, F.max("before").alias("before")))

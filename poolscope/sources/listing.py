@@ -10,7 +10,7 @@ import itertools
 import logging
 import uuid
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,15 +108,17 @@ class Landing:
     def land(self, listing: Listing) -> None:
         """Publish the pages, log every poll's outcome and warn of failed ones."""
         name = uuid.uuid4().hex
+        staged, outcomes = f"{self.folder}/staging/{name}", f"{self.folder}/poll_outcomes/{name}"
         _, _, failed = side_by_side(
             self.spark,
-            lambda: listing.pages.write.parquet(f"{self.folder}/staging/{name}"),
-            lambda: listing.outcomes.write.parquet(f"{self.folder}/poll_outcomes/{name}"),
+            partial(files.write_parquet, listing.pages, f"{staged}-pages"),
+            partial(files.write_parquet, listing.outcomes, f"{staged}-outcomes"),
             listing.outcomes.where("failed_pages > 0").count,
         )
-        files.publish(self.spark, f"{self.folder}/staging/{name}", f"{self._pages_folder()}/landing={name}")
+        files.publish(self.spark, f"{staged}-pages", f"{self._pages_folder()}/landing={name}")
+        files.publish(self.spark, f"{staged}-outcomes", outcomes)
         if failed:
-            logger.warning("%d polls failed and were not landed; see %s/poll_outcomes/%s", failed, self.folder, name)
+            logger.warning("%d polls failed and were not landed; see %s", failed, outcomes)
 
     def pages(self) -> DataFrame:
         """All landed pages."""

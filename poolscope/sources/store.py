@@ -22,6 +22,7 @@ logger = logging.getLogger(__name__)
 TABLES = (TOKENS, PAIRS, PAIR_HISTORY)
 HISTORY_VIEW = "v_pair_history"
 ANALYSIS = "pair_history_analysis"
+_HISTORY_LAYOUT = f"OPTIONS ('{files.DICTIONARY_OPTION}' = 'false') PARTITIONED BY (day date)"
 
 # Pairs meet their tokens first, so that history, by far the largest table, is joined only once.
 _DESCRIBED_PAIRS = """
@@ -109,8 +110,6 @@ class Store:
         """Swap in a rewritten history, given with its ``day``. Until it is complete, the old one stands."""
         superseded = table_location(self.spark, self.folder, PAIR_HISTORY)
         self._history_versions.replace(rows)
-        # The table is external, so this forgets its old location and touches no file.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(PAIR_HISTORY.name)}")
         self._create_table(PAIR_HISTORY)
         logger.info("History has been rewritten; new readers no longer need %s", superseded)
 
@@ -126,18 +125,25 @@ class Store:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(ANALYSIS)} AS SELECT * FROM parquet.`{folder}`")
 
     def _create_table(self, table: StoredTable) -> None:
-        columns = [
-            f"{name} {sql_type}" + (f" DEFAULT {table.defaults[name]}" if name in table.defaults else "")
-            for name, sql_type in table.columns.items()
-        ]
+        """Register a table at its current location, also if the catalog still holds the one before a rewrite."""
+        catalog, name = self.spark.catalog, self.qualified(table.name)
         location = files.make_folder(self.spark, table_location(self.spark, self.folder, table))
-        layout = f"OPTIONS ('{files.DICTIONARY_OPTION}' = 'false') PARTITIONED BY (day date)"
+        comment = f"Stored in {location}"
+        is_rewritten = location.startswith(rewrites_folder(self.folder, table))
+        if is_rewritten and catalog.tableExists(name) and catalog.getTable(name).description != comment:
+            # The table is external, so this forgets its old location and touches no file.
+            self.spark.sql(f"DROP TABLE {name}")
+        columns = ", ".join(
+            f"{column} {sql_type}" + (f" DEFAULT {table.defaults[column]}" if column in table.defaults else "")
+            for column, sql_type in table.columns.items()
+        )
+        layout = _HISTORY_LAYOUT if table is PAIR_HISTORY else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table.name)} ({', '.join(columns)}) USING parquet "
-            f"{layout if table is PAIR_HISTORY else ''} LOCATION {_quoted(location)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
+            f"LOCATION {_quoted(location)} COMMENT {_quoted(comment)}"
         )
         if table is PAIR_HISTORY:
-            self.spark.catalog.recoverPartitions(self.qualified(table.name))
+            catalog.recoverPartitions(name)
 
 
 def scratch_store(spark: SparkSession, data_dir: str, tables: Sequence[StoredTable] = TABLES) -> Store:

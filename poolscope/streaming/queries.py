@@ -13,14 +13,14 @@ from poolscope.sources.archive import Archive
 from poolscope.sources.store import scratch_store
 from poolscope.sources.tables import read_json_table, read_table, read_tables
 from poolscope.streaming import alerts, ingestion, pair_state
-from poolscope.streaming.base import TableJob, replay
+from poolscope.streaming.base import TableJob, feed
 
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed pages into a copy of the store, and return the history of their polls."""
     store = scratch_store(spark, data_dir)
     pages = read_table(spark, data_dir, LISTING_PAGES)
-    replay(read_json_table(spark, data_dir, LISTING_PAGES), ingestion.StoreRefresh(store))
+    feed(read_json_table(spark, data_dir, LISTING_PAGES), ingestion.StoreRefresh(store))
     addresses = store.read(PAIRS).selectExpr("id AS pair_id", "pair_address")
     polled = of_polls(store.read(PAIR_HISTORY), pages).distinct().join(addresses, "pair_id")
     return polled.select("snapshot_id", "pair_address", "pair_id", "created_at", *MEASURES)
@@ -30,7 +30,7 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed pages into an archive, and return each written line's day, stamp and page."""
     archive = Archive(spark, scratch_folder(spark, "archive"))
     job = ingestion.Archiver(archive, scratch_folder(spark, "archiver"))
-    replay(read_table(spark, data_dir, LISTING_PAGES), job)
+    feed(read_table(spark, data_dir, LISTING_PAGES), job)
     return archive.entries()
 
 
@@ -68,18 +68,18 @@ def stream_new_pair_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool that starts trading and is not stored yet, and whether its tokens are new too."""
     listed, pairs, tokens = read_tables(spark, data_dir, LISTING_RECORDS, PAIRS, TOKENS)
     job = alerts.NewPairAlerts(spark, scratch_folder(spark, "new-pairs"), pairs, tokens)
-    replay(listed.select(*RECORD_KEY, "fetched_at", *TOKEN_FIELDS, "liquidity", "volume"), job)
+    feed(listed.select(*RECORD_KEY, "fetched_at", *TOKEN_FIELDS, "liquidity", "volume"), job)
     return job.read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's throttling, failures and response times over sliding five-minute windows."""
     job = alerts.FetchHealth(spark, scratch_folder(spark, "fetch-health"))
-    replay(read_table(spark, data_dir, SOURCE_RESPONSES).drop("body"), job)
+    feed(read_table(spark, data_dir, SOURCE_RESPONSES).drop("body"), job)
     return job.read()
 
 
 def _follow_history(spark: SparkSession, data_dir: str, job_type: type[TableJob], deliveries: int = 2) -> DataFrame:
     job = job_type(spark, scratch_folder(spark, job_type.__name__))
-    replay(read_table(spark, data_dir, PAIR_HISTORY), job, deliveries)
+    feed(read_table(spark, data_dir, PAIR_HISTORY), job, deliveries)
     return job.read()

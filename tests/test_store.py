@@ -131,3 +131,11 @@ def test_compaction_and_thinning_swap_history_in_place(spark, store):
     assert tuples(analyse(store.read(PAIR_HISTORY), [5])) == before
     store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [poll(3 * DAY)]))
     assert Store(spark, store.folder, database="after_thinning").create().read(PAIR_HISTORY).count() == 24 + 73 + 1
+
+
+def test_the_catalog_catches_up_with_a_rewrite_that_it_missed(spark, store):
+    store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [poll(0), poll(0)]))
+    elsewhere = Store(spark, store.folder, database="another_catalog").create()
+    elsewhere.replace_history(maintenance.compacted(elsewhere.read(PAIR_HISTORY)))
+    assert store.create().read(PAIR_HISTORY).count() == 1
+    assert spark.read.parquet(f"{store.folder}/pair_history.parquet").count() == 2

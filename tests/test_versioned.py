@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from poolscope.functions.times import DAY
@@ -54,11 +56,13 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_late_poll_moves_volume_out_of_a_later_day(spark, tmp_path):
+def test_a_late_poll_moves_volume_out_of_a_later_day_once_even_after_a_crash(spark, tmp_path):
     history = frame(spark, PAIR_HISTORY, [poll(0, trades=10, fees=1), poll(2 * DAY, trades=40, fees=7)])
     late = listed(5, START + DAY, cumulative_trade_volume="15", cumulative_fee_volume=None)
     snapshot, pairs = snapshot_of_records(frame(spark, LISTING_RECORDS, [late])), frame(spark, PAIRS, [pair(1, 1, 2)])
-    DailySummary(spark, str(tmp_path)).build(history)
+    summary = DailySummary(spark, str(tmp_path)).build(history)
+    with mock.patch.object(VersionedTable, "upsert", side_effect=OSError), pytest.raises(OSError):
+        summary.merge(snapshot, pairs, history)
     for _ in range(2):
         days = DailySummary(spark, str(tmp_path)).merge(snapshot, pairs, history).read()
         figures = [row[1:] for row in tuples(days, "day", "polls", "new_polls", "trade_volume", "fee_volume")]
