@@ -5,6 +5,6 @@ all_history AS (
     SELECT created_at, pair_id, price, liquidity, cumulative_trade_volume, cumulative_fee_volume, snapshot_id
     FROM added
 ), addresses AS (SELECT pair_id, pair_address FROM added UNION SELECT id, pair_address FROM pairs)
-SELECT *
+SELECT pair_address, * EXCLUDE (pair_address)
 FROM (WITH pair_history AS (FROM all_history) SELECT * FROM {{pair_history_analysis}})
 LEFT JOIN addresses USING (pair_id)

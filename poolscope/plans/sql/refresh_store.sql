@@ -12,7 +12,9 @@ polled AS (
     JOIN loaded_pairs ON pair_address = address
     ANTI JOIN pair_history AS old ON old.snapshot_id = records.snapshot_id AND old.pair_id = id
 )
-SELECT polled.*, pair_address, name, mint_x_id, x.symbol AS symbol_x, mint_y_id, y.symbol AS symbol_y
+SELECT snapshot_id, pair_id, created_at, pair_address, name,
+    mint_x_id, x.symbol AS symbol_x, mint_y_id, y.symbol AS symbol_y,
+    price, liquidity, cumulative_trade_volume, cumulative_fee_volume, polled.is_new
 FROM polled
 LEFT JOIN loaded_pairs AS pair ON pair.id = pair_id
 LEFT JOIN loaded_tokens AS x ON x.id = mint_x_id

@@ -20,4 +20,5 @@ WITH counts AS (
         count(*) - count(DISTINCT (pair_id, minute)) AS "unique:minute"
     FROM {{history_utc}}
 )
-SELECT * FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, checked_rows)) INTO NAME rule VALUE violations)
+SELECT table_name, rule, checked_rows, violations
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, checked_rows)) INTO NAME rule VALUE violations)

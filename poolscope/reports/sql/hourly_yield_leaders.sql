@@ -6,7 +6,7 @@ WITH ranked AS (
     SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY pair_id ORDER BY hour_start)) AS run
     FROM ranked WHERE place <= 10
 )
-SELECT leaders.* EXCLUDE (run), before.place AS previous_place,
+SELECT leaders.hour_start, leaders.place, leaders.pair_id, leaders.fee_yield, before.place AS previous_place,
     (row_number() OVER (PARTITION BY leaders.pair_id, run ORDER BY leaders.hour_start))::INT AS hours_in_top
 FROM leaders
 LEFT JOIN ranked AS before

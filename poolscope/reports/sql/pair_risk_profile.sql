@@ -8,6 +8,7 @@ WITH peaks AS (
         max(if(top_liquidity > 0, (top_liquidity - liquidity) / top_liquidity, NULL)) AS liquidity_drawdown
     FROM peaks GROUP BY ALL
 )
-SELECT falls.*, count(change) AS return_count, sqrt(1440 * avg(change * change)) AS daily_volatility
+SELECT pair_id, count(change) AS return_count, sqrt(1440 * avg(change * change)) AS daily_volatility,
+    price_drawdown, liquidity_drawdown
 FROM falls LEFT JOIN {{minute_returns}} USING (pair_id)
 GROUP BY ALL

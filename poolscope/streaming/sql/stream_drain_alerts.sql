@@ -1,4 +1,4 @@
-SELECT *, 1 - low_liquidity / peak_liquidity AS lost_share
+SELECT pair_id, time, peak_liquidity, low_liquidity, 1 - low_liquidity / peak_liquidity AS lost_share
 FROM (
     SELECT pair_id, minute AS time, min(liquidity) AS low_liquidity,
         max(max(liquidity)) OVER (

@@ -57,7 +57,9 @@ def results(
 @pytest.mark.parametrize("data_set", ["sample", "awkward", "empty"])
 def test_query_matches_its_statement(results, data_dirs, data_set, name):
     actual = results.pop((data_set, name)).result()
-    assert_same_rows(actual, run_sql(data_dirs[data_set], load_sql(name)))
+    expected = run_sql(data_dirs[data_set], load_sql(name))
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
     assert actual.num_rows > 0 or data_set == "empty"
 
 
