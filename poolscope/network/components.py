@@ -1,17 +1,12 @@
-"""Groups of tokens that can be swapped into each other through any chain of pools.
-
-Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014). They halve long chains in every pass, never add to the number of links, and need only a
-minimum per token, so that a token held by most pools is never gathered in one place.
-"""
+"""Groups of tokens that can be swapped into each other through any chain of pools."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolscope.operators.components import contract_to_stars
 from poolscope.operators.joins import lookup
-from poolscope.session import stage
 
 
 def token_components(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -19,7 +14,7 @@ def token_components(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
     pools = pairs.selectExpr("greatest(mint_x_id, mint_y_id) AS high", "least(mint_x_id, mint_y_id) AS low")
     for end in ("high", "low"):
         pools = pools.join(tokens.selectExpr(f"id AS {end}"), end, "left_semi")
-    roots = _contract_to_stars(pools.where("high != low")).selectExpr("high AS token_id", "low AS root")
+    roots = contract_to_stars(pools.where("high != low")).selectExpr("high AS token_id", "low AS root")
     own_pools = pools.groupBy(F.col("high").alias("token_id")).count()
     members = (
         tokens.selectExpr("id AS token_id")
@@ -30,33 +25,3 @@ def token_components(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
         F.expr("count(*) AS component_tokens"), F.expr("coalesce(sum(count), 0) AS component_pools")
     )
     return lookup(members, sizes, ["component_id"]).select("token_id", *sizes.columns)
-
-
-def _contract_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links between a ``high`` and a ``low`` id until each leads to its component's lowest id."""
-    links = stage(links.distinct(), "links")
-    while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)), "links")
-    return links
-
-
-def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every token hands its higher neighbours to its lowest one."""
-    joined = lookup(links, _lowest_neighbours(links, "low"), ["low"], "left")
-    return joined.selectExpr("high", "coalesce(lowest, low) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every token hands its other lower neighbours to its lowest one."""
-    joined = lookup(links, _lowest_neighbours(links, "high"), ["high"])
-    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """True once every token that has a lower neighbour has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (token, is_high)")
-    return ends.groupBy("token").agg(F.expr("any(is_high) AND count(*) > 1 AS open")).where("open").isEmpty()
