@@ -1,54 +1,87 @@
-"""Prices of all tokens in units of the most connected one."""
+"""Prices of all tokens in units of the most connected one.
 
-from __future__ import annotations
+A plain breadth-first search would take a Spark job per hop. Here a chain of pools is crossed in one step, and both
+finding the chains' ends and multiplying the prices along a path double their reach in every pass.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.network.links import funded_links
-from poolscope.operators.joins import broadcast_if_small
+from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import first_per_key
-from poolscope.session import checkpoint, checkpoint_and_count
-
-# After this many levels they are merged and the links into them dropped, so a long chain stays cheap to follow.
-_MAX_OPEN_LEVELS = 12
+from poolscope.session import stage
 
 
 def hub_prices(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Each token's ``hops`` from the hub, the deepest pool that leads one hop nearer, and its ``hub_price``.
 
-    A breadth-first search with one Spark job per hop. Tokens that it cannot reach have nulls.
+    Tokens that no chain of pools connects to the hub have nulls.
     """
     for side in ("mint_x_id", "mint_y_id"):
         pairs = pairs.join(tokens.selectExpr(f"id AS {side}"), side, "left_semi")
-    links = checkpoint(funded_links(pairs, history).where("price > 0"))
-    hub = links.groupBy("source").count().orderBy(F.desc("count"), "source").limit(1)
-    level, size = checkpoint_and_count(
-        hub.selectExpr("source AS token_id", "0 AS hops", "bigint(NULL) AS via_pair_id", "1D AS hub_price")
+    links = stage(funded_links(pairs, history).where("price > 0"), "links")
+    busiest = links.groupBy("source").count().orderBy(F.desc("count"), "source").limit(1)
+    hub = stage(busiest.selectExpr("source AS token_id", "0 AS hops"), "hub")
+    hops = _hops(_walks_to_junctions(links.select("source", "target").distinct(), hub), hub)
+    steps = (
+        links.join(hops.toDF("source", "nearer"), "source")
+        .join(hops.toDF("target", "hops"), "target")
+        .where("hops = nearer + 1")
     )
-    levels, behind, behind_size = [level], level, size
-    while size:
-        # Links run both ways, so a neighbour that was reached before lies in one of the last two levels.
-        reached = broadcast_if_small(level.union(behind), size + behind_size)
-        following = _next_level(links, broadcast_if_small(level, size), reached)
-        behind, behind_size = level, size
-        level, size = checkpoint_and_count(following)
-        levels.append(level)
-        if len(levels) == _MAX_OPEN_LEVELS:
-            levels = [checkpoint(reduce(DataFrame.union, levels).hint("rebalance"))]
-            links = checkpoint(links.join(levels[0].selectExpr("token_id AS target"), "target", "left_anti"))
-    return tokens.selectExpr("id AS token_id").join(reduce(DataFrame.union, levels), "token_id", "left")
-
-
-def _next_level(links: DataFrame, level: DataFrame, reached: DataFrame) -> DataFrame:
-    offers = links.join(level.withColumnRenamed("token_id", "source"), "source").selectExpr(
+    deepest = first_per_key(steps, ["target"], [-F.col("liquidity"), "pair_id"]).selectExpr(
         "target AS token_id",
-        "hops + 1 AS hops",
+        "hops",
         "pair_id AS via_pair_id",
-        "if(target_is_x, price * hub_price, hub_price / price) AS hub_price",
-        "liquidity",
+        "if(target_is_x, price, 1 / price) AS hub_price",
+        "if(hops > 1, source, NULL) AS unit",
+    )
+    prices = _in_hub_units(stage(deepest, "prices")).union(hub.selectExpr("*", "NULL", "1D"))
+    return tokens.selectExpr("id AS token_id").join(prices, "token_id", "left")
+
+
+def _walks_to_junctions(links: DataFrame, hub: DataFrame) -> DataFrame:
+    """For each link, the junction that it leads to as its ``end``, and the ``length`` of the way.
+
+    A junction is the hub, or a token without exactly two neighbours. A ring has none, and its links are dropped.
+    """
+    neighbours = links.groupBy("source").agg(F.count("*").alias("count"), F.min("target"), F.max("target"))
+    relays = neighbours.where("count = 2").drop("count").toDF("target", "one", "other")
+    relays = relays.join(hub.selectExpr("token_id AS target"), "target", "left_anti")
+    walks = lookup(links, relays, ["target"], "left").selectExpr(
+        "source", "target", "target AS end", "if(source = one, other, one) AS onward", "1 AS length"
     )
-    unreached = offers.join(reached, "token_id", "left_anti")
-    return first_per_key(unreached, ["token_id"], [-F.col("liquidity"), "via_pair_id"]).drop("liquidity")
+    unfinished_before = None
+    while True:
+        walks = stage(walks, "walks")
+        finished, unfinished = walks.where("onward IS NULL"), walks.where("onward IS NOT NULL")
+        if (count := unfinished.count()) in (0, unfinished_before):
+            return finished
+        rest = walks.toDF("end", "onward", "next_end", "next_onward", "more")
+        longer = unfinished.join(rest, ["end", "onward"])
+        walks = finished.union(longer.selectExpr("source", "target", "next_end", "next_onward", "length + more"))
+        unfinished_before = count
+
+
+def _hops(walks: DataFrame, hub: DataFrame) -> DataFrame:
+    """The least ``hops`` of every token that can be reached. Each pass goes on from the junctions that came nearer."""
+    reached = hub.withColumn("improved", F.lit(True))
+    while not (frontier := reached.where("improved")).isEmpty():
+        offers = walks.join(frontier.withColumnRenamed("token_id", "end"), "end")
+        both = reached.selectExpr("token_id", "hops", "false AS improved").union(
+            offers.selectExpr("source", "hops + length", "true")
+        )
+        best = both.groupBy("token_id").agg(F.min(F.struct("hops", "improved")).alias("best"))
+        reached = stage(best.select("token_id", "best.*"), "hops")
+    return reached.drop("improved")
+
+
+def _in_hub_units(prices: DataFrame) -> DataFrame:
+    """Turn prices in the token ``unit`` into prices in the hub, which a null ``unit`` stands for."""
+    while not (indirect := prices.where("unit IS NOT NULL")).isEmpty():
+        rates = prices.selectExpr("token_id AS unit", "hub_price AS rate", "unit AS next_unit")
+        converted = lookup(indirect, rates, ["unit"]).selectExpr(*prices.columns[:3], "hub_price * rate", "next_unit")
+        prices = stage(prices.where("unit IS NULL").union(converted), "prices")
+    return prices.drop("unit")

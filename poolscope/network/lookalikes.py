@@ -1,11 +1,10 @@
 """Different mints whose symbols look alike. Symbols come from pool names, which nobody verifies."""
 
 import sys
-import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.operators.joins import lookup
@@ -15,14 +14,13 @@ from poolscope.session import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def fold_symbols(symbols: pd.Series) -> pd.Series:
-    """Only the letters and numbers of each symbol, in lower case and Unicode form NFKC, which Spark lacks."""
+def fold_symbol(symbol: str) -> Column:
+    """Only the letters and numbers of a symbol, in lower case and Unicode form NFKC, which Spark lacks."""
 
-    def fold(symbol: str) -> str:
-        plain = unicodedata.normalize("NFKC", symbol).lower()
-        return "".join(character for character in plain if unicodedata.category(character)[0] in "LN")
+    def normalise(symbols: pd.Series) -> pd.Series:
+        return symbols.str.normalize("NFKC")
 
-    return symbols.map(fold, na_action="ignore")
+    return F.regexp_replace(F.lower(F.pandas_udf(normalise, "string")(symbol)), r"[^\p{L}\p{N}]+", "")
 
 
 def lookalike_symbols(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -30,7 +28,7 @@ def lookalike_symbols(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
     holdings = pairs.selectExpr("explode(array_distinct(array(mint_x_id, mint_y_id))) AS token_id")
     folded = checkpoint(
         tokens.withColumnRenamed("id", "token_id")
-        .withColumn("folded", F.pandas_udf(fold_symbols, "string")("symbol"))
+        .withColumn("folded", fold_symbol("symbol"))
         .join(holdings.groupBy("token_id").agg(F.count("*").alias("pools")), "token_id", "left")
         .fillna(0, ["pools"])
     ).where("folded != ''")

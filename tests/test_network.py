@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations, pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -41,8 +42,7 @@ def test_long_chains_are_one_component_each(spark):
 
 
 @pytest.mark.usefixtures("any_join")
-def test_prices_follow_the_deepest_pool_of_the_shortest_chain(spark, monkeypatch):
-    monkeypatch.setattr(hub_prices, "_MAX_OPEN_LEVELS", 3)
+def test_prices_follow_the_deepest_pool_of_the_shortest_chain(spark):
     quotes = {(1, 0): (2, 5), (0, 1): (4, 9), (0, 6): (1, 1), (0, 7): (1, 1)}
     quotes |= {(2, 1): (8, 1), (2, 3): (4, 1), (4, 3): (3, 1), (5, 0): (1, 0)}
     history = [poll(0, n, price, liquidity) for n, (price, liquidity) in enumerate(quotes.values())]
@@ -93,3 +93,17 @@ def test_case_width_and_punctuation_do_not_tell_symbols_apart_but_accents_and_sc
         (3, "cóin1", 2, 0, 3),
         (4, "cóin1", 2, 0, 3),
     ]
+
+
+def test_chains_and_rings_are_priced_in_far_fewer_passes_than_hops(spark):
+    loop, tail, island = pairwise([*range(41), 0]), pairwise([0, *range(41, 160)]), pairwise([*range(160, 170), 160])
+    sides = [*loop, *tail, *island]
+    tokens = frame(spark, TOKENS, [(n, str(n), None) for n in range(170)])
+    pairs = frame(spark, PAIRS, [pair(n, x, y) for n, (x, y) in enumerate(sides)])
+    history = frame(spark, PAIR_HISTORY, [poll(0, n, price=0.5) for n in range(len(sides))])
+    with mock.patch.object(hub_prices, "stage", wraps=hub_prices.stage) as passes:
+        prices = tuples(hub_prices.hub_prices(tokens, pairs, history), "token_id", "hops", "hub_price")
+    steps = [*range(21), *range(-20, 0), *range(1, 120)]
+    assert prices[:160] == [(n, abs(step), 2.0**step) for n, step in enumerate(steps)]
+    assert prices[160:] == [(n, None, None) for n in range(160, 170)]
+    assert passes.call_count < 25
