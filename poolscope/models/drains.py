@@ -11,10 +11,10 @@ from poolscope.plans.horizon import newest_minute
 from poolscope.reports.bars import BY_HOUR, pair_hours
 from poolscope.session import checkpoint
 
+TIER_FEATURES = {"bin_step": log_size("bin_step"), "base_fee": log_size("base_fee_percentage")}
 # What is known of a pool at the end of an hour.
 FEATURES = {
-    "bin_step": log_size("bin_step"),
-    "base_fee": log_size("base_fee_percentage"),
+    **TIER_FEATURES,
     "hours_listed": log_size(f"hour - min(hour) {BY_HOUR}"),
     "liquidity": log_size("close_liquidity"),
     "liquidity_trend": f"tanh({log_ratio('close_liquidity', 'mean_liquidity')})",
@@ -31,6 +31,7 @@ def drain_risk(history: DataFrame, pairs: DataFrame, scored_hours: int = 6, min_
 
     The model learns only from outcomes that were known by the end of the first scored hour. ``drained`` tells
     what then happened, and is null where the next hour was not seen; the newest hour's rows are the warnings.
+    ``tier_risk`` is the baseline to judge the model by: what the pool's bin step and base fee alone predict.
     """
     tiers = pairs.selectExpr("id AS pair_id", "bin_step", "base_fee_percentage")
     next_close = f"if(lead(hour) {BY_HOUR} = hour + 1, lead(close_liquidity) {BY_HOUR}, NULL)"
@@ -45,5 +46,8 @@ def drain_risk(history: DataFrame, pairs: DataFrame, scored_hours: int = 6, min_
     examples = checkpoint(hours.where("liquidity > 0"))
     is_scored = F.col("hour") > newest_minute(history) // HOUR - scored_hours
     training = examples.where(~is_scored).where("drained IS NOT NULL")
-    scored = with_risk(training, examples.where(is_scored), "drained")
-    return scored.select("pair_id", "hour_start", "liquidity", "risk", "drained")
+    scored = with_risk(training, examples.where(is_scored), "drained").withColumnRenamed("risk", "full_risk")
+    by_tier = (rows.withColumn("features", F.slice("features", 1, len(TIER_FEATURES))) for rows in (training, scored))
+    return with_risk(*by_tier, "drained").selectExpr(
+        "pair_id", "hour_start", "liquidity", "full_risk AS risk", "risk AS tier_risk", "drained"
+    )

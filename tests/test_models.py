@@ -104,6 +104,7 @@ def test_drains_are_foreseen_where_a_pump_precedes_them(spark):
     scored = drain_risk(frame(spark, PAIR_HISTORY, history), frame(spark, PAIRS, [])).toArrow()
     assert {hour for hour, drained in tuples(scored, "hour_start", "drained") if drained is None} == {at(11 * HOUR)}
     assert area_under_curve(tuples(scored, "drained", "risk")) > 0.9
+    assert len(set(tuples(scored, "tier_risk"))) == 1
 
 
 def test_self_trading_gets_the_highest_anomaly_score(spark):
