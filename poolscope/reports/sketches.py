@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import HOUR, floor_time, format_utc, utc_day
-from poolscope.session import shuffle_partitions
+from poolscope.session import stage
 
 # 2**14 buckets give a standard error below 1%, in 8 KB per sketch.
 HLL_LOG_BUCKETS = 14
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 2_000
 PERCENTILES = (10, 50, 90, 99)
-# With this many counters, a token's count is off by less than 0.1% of all mentions.
-TRACKED_TOKENS = 4_096
 
 
 def hourly_summaries(history: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -53,19 +51,12 @@ def liquidity_quantiles(history: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def frequent_tokens(listing_records: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Every mint with at least ``min_share`` of the mentions in active records, with an estimated count.
+    """Every mint with at least ``min_share`` of the mentions in active records, with its count.
 
-    The bar is lowered by a quarter, so that the sketch's error cannot hide such a mint.
+    There are far fewer mints than mentions, and each task sends one count per mint. So exact counts cost no more
+    than sketches would, and need no task that merges them all.
     """
-    bar = 0.75 * min_share
-    candidates = int(1 / bar) + 1
-    tracked = max(TRACKED_TOKENS, 16 * candidates)
     mentions = listing_records.where("volume.hour_24 > 0").selectExpr("explode(array(mint_x, mint_y)) AS mint")
-    return (
-        # Every task makes one sketch and one task merges them all, so their number must not grow with the data.
-        mentions.dropna()
-        .coalesce(shuffle_partitions(mentions.sparkSession))
-        .selectExpr(f"approx_top_k(mint, {candidates}, {tracked}) AS top", "count(*) AS total_mentions")
-        .selectExpr("inline(top) AS (mint, mentions)", "total_mentions")
-        .where(F.col("mentions") >= bar * F.col("total_mentions"))
-    )
+    counts = stage(mentions.dropna().groupBy("mint").agg(F.count("*").alias("mentions")), "mentions")
+    total = F.lit(counts.agg(F.sum("mentions")).first()[0]).cast("bigint")
+    return counts.withColumn("total_mentions", total).where(F.col("mentions") / total >= min_share)

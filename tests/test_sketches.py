@@ -57,7 +57,7 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
     assert not groups
 
 
-def test_frequent_tokens_stand_out_from_more_mints_than_the_sketch_can_track(spark):
+def test_frequent_tokens_stand_out_from_very_many_rare_ones(spark):
     records = spark.range(110_000).selectExpr(
         "struct(double(id < 100000) AS hour_24) AS volume",
         "CASE WHEN id % 200 < 3 THEN 'just enough' WHEN id % 200 = 3 THEN 'too few' ELSE string(id) END AS mint_x",
@@ -65,4 +65,4 @@ def test_frequent_tokens_stand_out_from_more_mints_than_the_sketch_can_track(spa
     )
     mints, mentions, totals = zip(*tuples(frequent_tokens(records)))
     assert (mints, totals) == (("hub", "just enough"), (150_000, 150_000))
-    assert mentions == pytest.approx((50_000, 1_500), abs=750)
+    assert mentions == (50_000, 1_500)
