@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poolscope.operators.joins import broadcast_if_small
+
 
 class ConstraintError(ValueError):
     """Rows break rules that must hold. ``violations`` counts them by rule."""
@@ -44,13 +46,16 @@ def insert_violations(
 ) -> DataFrame:
     """One ``rule`` row for each violation that inserting ``rows`` into ``stored`` would cause.
 
-    ``parents`` maps each foreign key column to the table whose ``id`` it points at.
+    ``parents`` maps each foreign key column to the table whose ``id`` it points at. Unless the new rows are
+    very many, the stored keys are only scanned, not shuffled.
     """
+    row_count = rows.count() if unique else 0
     found = [rows.select(F.explode(broken_rules(not_null_rules(required))).alias("rule"))]
     for column in unique:
-        keys = rows.select(column, F.lit(True).alias("is_new")).union(stored.select(column, F.lit(False)))
-        clashes = keys.groupBy(column).agg(F.expr("count(*) > 1 AND bool_or(is_new) AS clashes"))
-        found.append(clashes.where("clashes").select(F.lit(f"unique:{column}")))
+        keys = rows.select(column)
+        taken = stored.select(column).join(broadcast_if_small(keys, row_count), column, "left_semi")
+        clashes = keys.union(taken).groupBy(column).count().where("count > 1")
+        found.append(clashes.select(F.lit(f"unique:{column}")))
     for column, parent in parents.items():
         orphans = rows.select(F.col(column).alias("id")).dropna().join(parent, "id", "left_anti")
         found.append(orphans.select(F.lit(f"foreign_key:{column}")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from poolscope.session import shuffle_partitions
+from poolscope.session import shuffle_partitions, stage
 
 # A key with at most this many rows is never worth slicing.
 MIN_HOT_ROWS_SETTING = "spark.poolscope.series.minHotRows"
@@ -48,13 +48,14 @@ class Slicing:
         """The rows of ordinary keys, and those of hot keys if there are any.
 
         Each hot row has its ``_slice`` and the number of ``_copies`` that it stands for. That is 1, except
-        for a row repeated so often that it would overload a task by itself.
+        for a row repeated so often that it would overload a task by itself. The hot rows are used many times,
+        so they are staged: whatever follows scans the whole table only once more, for the ordinary keys.
         """
         if not self.hot_hashes:
             return rows, None
         is_hot, place = _hash_is_in(self.key, self.hot_hashes), [*self.key, *self.order]
-        hot = _fold_heavy_copies(rows.where(is_hot), place, self.cuts)
-        return rows.where(~is_hot), _with_slice(hot, place, self.cuts)
+        hot = stage(_with_slice(rows.where(is_hot), place, self.cuts), "hot-rows")
+        return rows.where(~is_hot), _fold_heavy_copies(hot, place, self.cuts)
 
 
 def min_hot_rows(spark: SparkSession) -> int:
