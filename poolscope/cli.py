@@ -19,8 +19,9 @@ from poolscope.sources.archive import Archive
 from poolscope.sources.fetching import HttpTransport, LiveSource, PagingPolicy
 from poolscope.sources.listing import Landing
 from poolscope.sources.store import Store
+from poolscope.sources.tables import archive_of
 from poolscope.streaming.base import EVERY_MINUTE, UNTIL_CAUGHT_UP
-from poolscope.streaming.ingestion import Archiver, Poller, StoreRefresh
+from poolscope.streaming.ingestion import Archiver, LandingRefresh, Poller
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -44,42 +45,47 @@ def _poll(spark: SparkSession, options: Namespace) -> None:
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Every minute, load the newly landed pages and rebuild the analysis."""
-    jobs = [StoreRefresh(Store(spark, options.folder, options.database), analyse=True)]
+    landing, trigger = Landing(spark, options.folder), UNTIL_CAUGHT_UP if options.once else EVERY_MINUTE
+    loader = LandingRefresh(Store(spark, options.folder, options.database), landing)
+    streams = [loader.start(loader.ticks(), trigger)]
     if options.archive:
-        jobs.append(Archiver(_archive(spark, options), f"{options.folder}/archive_stream"))
-    trigger = UNTIL_CAUGHT_UP if options.once else EVERY_MINUTE
-    streams = [job.start(Landing(spark, options.folder).stream(), trigger) for job in jobs]
+        archiver = Archiver(archive_of(spark, options.folder), f"{options.folder}/archive_stream")
+        streams.append(archiver.start(landing.stream(), trigger))
     # Waiting in turns lets a failure of either stream surface at once.
     while streams:
         streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Load all landed pages in one batch and rebuild the analysis."""
-    store, pages = Store(spark, options.folder, options.database), Landing(spark, options.folder).pages()
-    refresh.refresh(store, pages, _archive(spark, options) if options.archive else None, options.strict)
+    """Load the landed pages that are not loaded yet, in one batch, and rebuild the analysis."""
+    archive = archive_of(spark, options.folder) if options.archive else None
+    refresh.refresh_landed(_store(spark, options), Landing(spark, options.folder), archive, options.strict)
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:
-    """Fill a new store with the tokens, pairs and history of another data folder."""
-    _store(spark, options).import_tables(options.source)
+    """Fill a new store with the tokens, pairs and history of another data folder, and analyse them."""
+    refresh.rebuild_analysis(_store(spark, options).import_tables(options.source))
 
 
 def _replay(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the store from an archive."""
-    archiving.replay(_store(spark, options), Archive(spark, options.source).lines(options.day))
+    archiving.replay(_store(spark, options), Archive(spark, options.source).lines(options.day), options.exact)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Add the minutes that the store lacks from an archive, and count where the two agree."""
+    compared = archiving.repair(_store(spark, options), Archive(spark, options.source).lines(options.day))
+    compared.groupBy("action").count().show()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite history into a few files per day, without the rows that were loaded twice."""
-    store = _store(spark, options)
-    store.replace_history(maintenance.compacted(store.read(PAIR_HISTORY)))
+    """Rewrite the fragmented days of history into a few files each, without the rows that were loaded twice."""
+    maintenance.compact_store(_store(spark, options))
 
 
 def _thin(spark: SparkSession, options: Namespace) -> None:
     """Reduce history before the last day to one row per pair and hour."""
-    store = _store(spark, options)
-    store.replace_history(maintenance.thinned(store.read(PAIR_HISTORY)))
+    maintenance.thin_store(_store(spark, options))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -100,10 +106,6 @@ def _store(spark: SparkSession, options: Namespace) -> Store:
     return Store(spark, options.folder, options.database).create()
 
 
-def _archive(spark: SparkSession, options: Namespace) -> Archive:
-    return Archive(spark, f"{options.folder}/archive")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="poolscope", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not name one")
@@ -130,12 +132,14 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = add("refresh", _refresh)
     batch.add_argument("--archive", action="store_true", help="also archive the raw pages")
-    batch.add_argument("--strict", action="store_true", help="fail on incomplete records instead of skipping them")
+    batch.add_argument("--strict", action="store_true", help="fail on a missing value, a bad name or a disputed symbol")
 
     add("import", _import).add_argument("source", help="the data folder to copy from")
     replay = add("replay", _replay)
-    replay.add_argument("source", help="the archive's folder")
-    replay.add_argument("--day", type=datetime.date.fromisoformat, action="append", help="replay only these days")
+    replay.add_argument("--exact", action="store_true", help="keep the poll ids and seconds that the lines record")
+    for command in (replay, add("repair", _repair)):
+        command.add_argument("source", help="the archive's folder")
+        command.add_argument("--day", type=datetime.date.fromisoformat, action="append", help="read only these days")
     add("compact", _compact)
     add("thin", _thin)
     add("backfill", _backfill)

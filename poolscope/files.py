@@ -32,6 +32,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file, whose name is all that it says, unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The number of bytes in all files below a folder."""
     file_system, path = _resolve(spark, folder)

@@ -15,11 +15,14 @@ def read_number(text: str) -> str:
 
 def read_whole_number(text: str, sql_type: str) -> str:
     """The exact whole number that ``text`` spells, or null if it has a fraction or overflows the type."""
-    rough = f"try_cast({text} AS double)"
-    exact = f"try_cast({text} AS decimal(38,18))"
-    # The double is consulted first, as a decimal cast of an extreme exponent takes very long.
-    return f"""CASE
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)') AS double), 0)"
+    decimals = f"nullif(length(regexp_extract({text}, '[.]([0-9]*[1-9])')), 0)"
+    closing_zeros = f"length(regexp_extract({text}, '^[^.eE]*[1-9](0*)'))"
+    # The size is judged by a double first, as a decimal cast of an extreme exponent takes very long.
+    return rf"""CASE
+        WHEN {text} RLIKE r'\A-?[0-9]{{1,20}}\z' THEN try_cast({text} AS {sql_type})
         WHEN NOT {text} RLIKE r'{_DECIMAL_NOTATION}' THEN NULL
-        WHEN {rough} = 0 THEN CAST(0 AS {sql_type})
-        WHEN {rough} = rint({rough}) AND {exact} = floor({exact}) THEN try_cast({exact} AS {sql_type})
+        WHEN NOT {text} RLIKE '^[^eE]*[1-9]' THEN CAST(0 AS {sql_type})
+        WHEN {exponent} >= coalesce({decimals}, -{closing_zeros}) AND abs(try_cast({text} AS double)) < 1e38
+            THEN try_cast(try_cast({text} AS decimal(38,0)) AS {sql_type})
     END"""

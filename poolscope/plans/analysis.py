@@ -18,8 +18,8 @@ from poolscope.functions.yields import adjusted_daily_yield, daily_yield, window
 from poolscope.operators.rolling import with_row_windows
 from poolscope.operators.series import Ordering
 from poolscope.plans.history import FEE_COUNTER, pair_series, with_volumes
-from poolscope.plans.horizon import Horizon, since
-from poolscope.sources.versioned import VersionedTable
+from poolscope.plans.horizon import History, Horizon, all_rows
+from poolscope.sources.day_folders import DayFolders
 
 # Window lengths in rows, from five minutes to a day.
 WINDOWS = (5, 15, 30, 60, 360, 720, 1440)
@@ -50,14 +50,14 @@ def metric_columns(window: int) -> MetricColumns:
     return MetricColumns(*(name.format(window_label(window)) for name in _METRIC_NAMES))
 
 
-def analyse(history: DataFrame, windows: Sequence[int] = WINDOWS, horizon: int | None = DAY) -> DataFrame:
+def analyse(history: History, windows: Sequence[int] = WINDOWS, horizon: int | None = DAY) -> DataFrame:
     """Price, liquidity, volumes and five metrics per window, for each row of the last ``horizon`` seconds.
 
     The horizon ends at the newest minute of any pair; ``None`` analyses all history. Older rows only fill
     missing fee counters. Rows without both volumes, such as a pair's first, feed windows but are not listed.
     """
     return (
-        rolling_metrics(history if horizon is None else Horizon.of(history, horizon), windows)
+        rolling_metrics(all_rows(history) if horizon is None else Horizon.of(history, horizon), windows)
         .where("trade_volume IS NOT NULL AND fee_volume IS NOT NULL")
         .withColumn("time", floor_time("created_at", MINUTE))
         .selectExpr(
@@ -77,7 +77,7 @@ def rolling_metrics(history: DataFrame | Horizon, windows: Sequence[int]) -> Dat
     if not windows or len(set(windows)) != len(windows):
         raise ValueError(f"Expected one or more different window lengths, got {list(windows)}.")
     if isinstance(history, Horizon):
-        series = history.series([FEE_COUNTER]).forward_fill(FEE_COUNTER).where(since(history.start))
+        series = history.filled(FEE_COUNTER)
     else:
         series = pair_series(history).forward_fill(FEE_COUNTER)
     return series.rolling(max(windows), partial(with_metrics, windows=windows))
@@ -121,7 +121,9 @@ def latest_metrics(metrics: DataFrame, windows: Sequence[int]) -> DataFrame:
 def backfill(history: DataFrame, folder: str, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Store the metrics of all of ``history`` by day, and return the stored table.
 
-    A rerun replaces the days that it covers and leaves the others in place.
+    A rerun replaces the days that it covers and leaves the others in place, so any reader finds each row once.
     """
-    table = VersionedTable(history.sparkSession, folder, key=["day"], partition_by=["day"])
-    return table.upsert(analyse(history, windows, horizon=None).withColumn("day", utc_day("time"))).read()
+    metrics = analyse(history, windows, horizon=None)
+    table = DayFolders(history.sparkSession, folder, metrics.schema.toDDL())
+    table.replace_days(metrics.withColumn("day", utc_day("time")))
+    return table.read()

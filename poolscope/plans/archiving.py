@@ -1,4 +1,4 @@
-"""Archiving raw pages, looking into the archive, and rebuilding a store from it."""
+"""Archiving raw pages, looking into the archive, and rebuilding or mending a store from it."""
 
 from __future__ import annotations
 
@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope import files
-from poolscope.operators.keys import with_surrogate_ids
+from poolscope.functions.times import MINUTE, floor_time, utc_day
+from poolscope.operators.constraints import split_by_rules
+from poolscope.operators.keys import look_up_id, with_surrogate_ids
+from poolscope.operators.ranking import first_per_key
+from poolscope.plans.history import MEASURES
 from poolscope.plans.ingest import (
     LOAD_COLUMNS,
     PAGE_KEY,
@@ -21,11 +25,11 @@ from poolscope.plans.ingest import (
     stamp,
     unreadable_pages,
 )
-from poolscope.plans.load import load_snapshot
-from poolscope.schemas import PAIR_HISTORY
-from poolscope.session import checkpoint, side_by_side
+from poolscope.plans.load import POLL_KEY, RECORD_RULES, load_snapshot, stored_rows_of
+from poolscope.schemas import PAIR_HISTORY, PAIRS
+from poolscope.session import checkpoint, side_by_side, stage
 from poolscope.sources.archive import Archive, file_day, of_days, parse_lines
-from poolscope.sources.quarantine import UNREADABLE_LINES, UNREADABLE_PAGES
+from poolscope.sources.quarantine import INCOMPLETE_RECORDS, UNREADABLE_LINES, UNREADABLE_PAGES
 from poolscope.sources.records import DAILY_VOLUME, explode_records, parse_pages
 from poolscope.sources.store import Store
 
@@ -59,19 +63,67 @@ def describe_lines(lines: DataFrame, days: Sequence[datetime.date] | None = None
     )
 
 
-def replay(store: Store, lines: DataFrame) -> DataFrame:
+def replay(store: Store, lines: DataFrame, exact_polls: bool = False) -> DataFrame:
     """Load archive lines into ``store``. Replaying the same lines again adds nothing.
 
-    A line that names its poll keeps that id and time. Of the others, all with one file and timestamp form a
-    poll; these polls are numbered in time order, and returned as ``id``, ``archived_at`` and ``file_name``.
+    All lines with one file and timestamp form a poll of that time. The polls are numbered in time order, and
+    returned as ``id``, ``archived_at`` and ``file_name``. With ``exact_polls``, a line that names its poll keeps
+    that id and its time to the second instead, which rebuilds the very store that the pages were loaded into.
     """
-    parsed = parse_lines(lines, LOAD_COLUMNS).withColumn("line", F.expr("if(is_readable, NULL, line)"))
+    snapshot, polls = _archived_snapshot(store.create(), lines, exact_polls)
+    load_snapshot(store, snapshot)
+    return polls
+
+
+def repair(store: Store, lines: DataFrame) -> DataFrame:
+    """Add the archived records of the minutes in which a created store has no row for their pair.
+
+    Returns each archived pair and minute with its ``action``: ``added``, ``confirmed`` by a stored row with the
+    same measures, or ``differs``. Stored rows never change, and repairing again adds nothing.
+    """
+    snapshot, polls = _archived_snapshot(store, lines, exact_polls=False)
+    complete, incomplete = split_by_rules(checkpoint(snapshot), RECORD_RULES)
+    store.quarantine.add(INCOMPLETE_RECORDS, incomplete)
+    filed = complete.join(polls.selectExpr("id AS snapshot_id", "file_name"), "snapshot_id")
+    records = first_per_key(filed, ["address", "created_at"], ["file_name"]).withColumn("price", F.col("current_price"))
+    compared = stage(_with_stored_polls(store, stage(records, "archived")), "compared")
+
+    missing = compared.where("stored_polls = 0").select(*snapshot.columns)
+    load_snapshot(store, missing)
+    keys = look_up_id(missing.select("snapshot_id", "address"), "address", store.read(PAIRS), "pair_address", "pair_id")
+    added = stored_rows_of(store, missing).join(keys, list(POLL_KEY))
+    shown = ["address AS pair_address", "created_at AS time", "action", "stored_polls", *MEASURES]
+    return compared.where("stored_polls > 0").selectExpr(*shown).union(
+        added.selectExpr("*", "'added' AS action", "0L AS stored_polls").selectExpr(*shown)
+    )
+
+
+def _with_stored_polls(store: Store, records: DataFrame) -> DataFrame:
+    """Add the ``stored_polls`` of each record's pair and minute, and the ``action`` that follows if there are any."""
+    days = {day for day, in records.select(utc_day("created_at")).distinct().collect()}
+    history = store.history.read(days.intersection(store.history.days())).distinct()
+    key, measures = ["address", "created_at"], F.struct(*MEASURES)
+    stored = history.join(store.read(PAIRS).selectExpr("id AS pair_id", "pair_address AS address"), "pair_id").select(
+        "address", floor_time("created_at", MINUTE).alias("created_at"), measures.alias("stored")
+    )
+    verdicts = stored.join(records, key).groupBy(*key).agg(
+        F.count("*").alias("stored_polls"),
+        F.when(F.bool_or(F.col("stored") == measures), "confirmed").otherwise("differs").alias("action"),
+    )
+    return records.join(verdicts, key, "left").fillna(0, ["stored_polls"])
+
+
+def _archived_snapshot(store: Store, lines: DataFrame, exact_polls: bool) -> tuple[DataFrame, DataFrame]:
+    """The clean records of the readable lines, and the polls that were given ids. Other lines are set aside."""
+    parsed = parse_lines(lines, LOAD_COLUMNS).withColumns(
+        {"line": F.expr("if(is_readable, NULL, line)"), "poll": F.when(F.lit(exact_polls), F.col("poll"))}
+    )
     parsed = checkpoint(parsed)
     readable = parsed.where("is_readable")
     damaged = parsed.where("NOT is_readable").select(*lines.columns)
     polls, _ = side_by_side(
         store.spark,
-        partial(_number_polls, store.create(), readable),
+        partial(_number_polls, store, readable),
         partial(store.quarantine.add, UNREADABLE_LINES, damaged),
     )
     pages = readable.join(polls, _POLL_OF_LINE, "left").selectExpr(
@@ -81,8 +133,7 @@ def replay(store: Store, lines: DataFrame) -> DataFrame:
         "records",
     )
     records = clean_records(explode_records(pages, [*PAGE_KEY, "created_at"]))
-    load_snapshot(store, records.select(*RECORD_KEY, "created_at", *SNAPSHOT_FIELDS))
-    return polls
+    return records.select(*RECORD_KEY, "created_at", *SNAPSHOT_FIELDS), polls
 
 
 def _number_polls(store: Store, readable_lines: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,10 @@ from poolscope.operators.series import Series
 from poolscope.operators.slicing import Slicing
 from poolscope.plans.history import MEASURES, SERIES_ORDER, last_known
 from poolscope.session import checkpoint, checkpoint_and_count, side_by_side
+from poolscope.sources.day_folders import DayFolders
+
+# All of history at once, or its day folders, of which only those that are needed are listed and opened.
+History = DataFrame | DayFolders
 
 # A past of up to this length is simply read in full; finding out what is needed of it would cost more.
 _SHORT_PAST = 2 * DAY
@@ -25,11 +30,15 @@ def since(epoch_seconds: int) -> Column:
     return F.col("created_at") >= at_epoch(epoch_seconds)
 
 
-def newest_minute(history: DataFrame) -> int:
+def newest_minute(history: History) -> int:
     """The start of the newest row's minute, in epoch seconds; 0 for an empty table."""
     return Horizon.of(history).end
 
 
+def all_rows(history: History) -> DataFrame:
+    return history.read() if isinstance(history, DayFolders) else history
+
+
 @dataclass(frozen=True)
 class Horizon:
     """The minutes of ``history`` from ``start`` to ``end``, both included, in epoch seconds.
@@ -37,21 +46,21 @@ class Horizon:
     It ends with the newest row of any pair rather than with the clock, so a replay gives the same result.
     """
 
-    history: DataFrame
+    history: History
     start: int
     end: int
     has_long_past: bool
 
     @classmethod
-    def of(cls, history: DataFrame, seconds: int = DAY) -> Horizon:
-        """Find the last ``seconds`` of history. If it is partitioned by ``day``, only the newest is read."""
-        if "day" in history.columns:
-            oldest, last_day = history.selectExpr(f"unix_date(min(day)) * {DAY}L", "max(day)").first()
-            [newest] = history.where(F.col("day") == last_day).selectExpr("unix_seconds(max(created_at))").first()
-        else:
-            oldest, newest = history.selectExpr(*(f"unix_seconds({f}(created_at))" for f in ("min", "max"))).first()
-        end = (newest or 0) // MINUTE * MINUTE
-        return cls(history, end - seconds, end, has_long_past=(oldest or 0) < end - seconds - _SHORT_PAST)
+    def of(cls, history: History, seconds: int = DAY) -> Horizon:
+        """Find the last ``seconds`` of history. Of day folders, only the newest one with rows is read."""
+        first_day, newest = _extent(history)
+        end = newest // MINUTE * MINUTE
+        return cls(history, end - seconds, end, has_long_past=first_day < epoch_date(end - seconds - _SHORT_PAST))
+
+    def of_pairs(self, pairs: DataFrame) -> Horizon:
+        """The same minutes, with only the rows whose ``pair_id`` occurs in ``pairs``."""
+        return replace(self, history=self.history.transform(lambda rows: rows.join(pairs, "pair_id", "left_semi")))
 
     def rows(self) -> DataFrame:
         """The rows inside the horizon."""
@@ -62,21 +71,30 @@ class Horizon:
 
         That row stands in for all older history, which is reduced where it is read and never shuffled.
         """
+        return self._series(carried, needs_past=F.bool_or(since(self.start)))
+
+    def filled(self, measure: str) -> Series:
+        """Each pair's rows inside the horizon, with nulls in ``measure`` replaced by the last value, however old."""
+        place = F.when(since(self.start), F.struct(*SERIES_ORDER))
+        series = self._series([measure], needs_past=F.min_by(F.isnull(measure), place))
+        return series.forward_fill(measure).where(since(self.start))
+
+    def _series(self, carried: Sequence[str], needs_past: Column) -> Series:
         recent = self.rows()
         opening, slicing = side_by_side(
             recent.sparkSession,
-            partial(self._opening_rows, carried),
+            partial(self._opening_rows, carried, needs_past),
             partial(Slicing.of, recent, ["pair_id"], SERIES_ORDER),
         )
         return Series.sliced(recent.unionByName(opening, allowMissingColumns=True), slicing, has_copies=True)
 
-    def _opening_rows(self, carried: Sequence[str]) -> DataFrame:
+    def _opening_rows(self, carried: Sequence[str], needs_past: Column) -> DataFrame:
         last_values = [last_known(name).alias(name) for name in carried]
-        pairs = self._past(carried).groupBy("pair_id")
+        pairs = self._past(carried, needs_past).groupBy("pair_id")
         return checkpoint(pairs.agg(F.max("created_at").alias("created_at"), *last_values))
 
-    def _past(self, carried: Sequence[str]) -> DataFrame:
-        """Rows before the horizon, among them the last known ``carried`` measures of each pair inside it.
+    def _past(self, carried: Sequence[str], needs_past: Column) -> DataFrame:
+        """Rows before the horizon, with the last known ``carried`` measures of each pair that ``needs_past``.
 
         For most pairs these lie in the hour before. Older days are searched only for the others, if any.
         """
@@ -85,7 +103,7 @@ class Horizon:
         near = self.start - HOUR
         known = [F.count(F.when(~since(self.start), F.col(name))) for name in carried]
         pairs = self._between(near, None).groupBy("pair_id")
-        lacking = pairs.agg((F.bool_or(since(self.start)) & F.array_contains(F.array(*known), 0)).alias("lacks"))
+        lacking = pairs.agg((needs_past & F.array_contains(F.array(*known), 0)).alias("lacks"))
         lacking, count = checkpoint_and_count(lacking.where("lacks").select("pair_id"))
         past = self._between(near, self.start)
         if count:
@@ -94,9 +112,27 @@ class Horizon:
         return past
 
     def _between(self, first: int | None, stop: int | None) -> DataFrame:
-        rows, by_day = self.history, "day" in self.history.columns
+        rows = self.history
+        if isinstance(rows, DayFolders):
+            first_day = datetime.date.min if first is None else epoch_date(first)
+            last_day = datetime.date.max if stop is None else epoch_date(stop)
+            rows = rows.read(day for day in rows.days() if first_day <= day <= last_day)
+        by_day = "day" in rows.columns
         if first is not None:
             rows = rows.where(since(first) & (F.col("day") >= epoch_date(first)) if by_day else since(first))
         if stop is not None:
             rows = rows.where(~since(stop) & (F.col("day") <= epoch_date(stop)) if by_day else ~since(stop))
         return rows.selectExpr("pair_id", *SERIES_ORDER, *MEASURES)
+
+
+def _extent(history: History) -> tuple[datetime.date, int]:
+    """History's first day and its newest epoch second; both are the start of the epoch if it is empty."""
+    if not isinstance(history, DayFolders):
+        oldest, newest = history.selectExpr(*(f"unix_seconds({end}(created_at))" for end in ("min", "max"))).first()
+        return epoch_date(oldest or 0), newest or 0
+    days = history.days()
+    for day in reversed(days):
+        [newest] = history.read([day]).selectExpr("unix_seconds(max(created_at))").first()
+        if newest is not None:
+            return days[0], newest
+    return epoch_date(0), 0

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -33,6 +33,7 @@ POLL_KEY = ("snapshot_id", "pair_id")
 SIGHTING_ORDER = ("snapshot_id", "side", "page", "pos")
 RECORD_RULES = not_null_rules(field for field in SNAPSHOT_FIELDS if field != FEE_COUNTER)
 HISTORY_RULES = {"unknown_address": "pair_id IS NULL", **not_null_rules(["price", "liquidity", TRADE_COUNTER])}
+ADDITIONS = ("new_tokens", "new_pairs", "new_history")
 SAMPLE_ROWS = 5
 # Up to this many polls are looked for in history by a filter, and more by a join.
 MAX_LISTED_POLLS = 2_000
@@ -102,6 +103,11 @@ def of_polls(history: DataFrame, polls: DataFrame) -> DataFrame:
     return history.where(f"snapshot_id IN ({', '.join(listed)})" if listed else "false")
 
 
+def stored_rows_of(store: Store, polls: DataFrame) -> DataFrame:
+    """Like ``of_polls``, from just the days of a store that may hold them."""
+    return of_polls(store.history_near(polls), polls)
+
+
 def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The history ``rows`` whose poll and pair ``stored`` does not hold; narrow it down with ``of_polls`` first."""
     return rows.join(stored.select(*POLL_KEY).distinct(), list(POLL_KEY), "left_anti")
@@ -135,38 +141,51 @@ def append_history(store: Store, snapshot: DataFrame) -> list[Insertion]:
     return [Insertion(PAIR_HISTORY, complete.drop("address"))]
 
 
-def load_snapshot(store: Store, snapshot: DataFrame, strict: bool = False) -> list[Insertion]:
+def load_snapshot(store: Store, snapshot: DataFrame) -> list[Insertion]:
     """Load tokens, then pairs, then history. Each step adds only what is missing, so a rerun is safe.
 
-    A record that lacks any value but its fee counter is set aside whole, or fails the load if ``strict``.
+    A record that lacks any value but its fee counter is set aside whole.
     """
     complete, incomplete = split_by_rules(checkpoint(snapshot), RECORD_RULES)
-    if strict:
-        refuse_violations("incoming records", incomplete.select(F.explode("reasons").alias("rule")))
     # A replay numbers pages by archive line, so the quarantine keeps them in the wider type.
     incomplete = incomplete.withColumn("page", F.col("page").cast("bigint"))
     planned, stored_polls, _ = side_by_side(
         store.spark,
         partial(_new_dimension_rows, store, complete, complete),
-        partial(of_polls, store.read(PAIR_HISTORY), complete),
+        partial(stored_rows_of, store, complete),
         partial(store.quarantine.add, INCOMPLETE_RECORDS, incomplete),
     )
     rows = history_rows(complete, store.read(PAIRS).union(planned[PAIRS]))
     return _insert_checked(store, planned | {PAIR_HISTORY: not_yet_stored(rows, stored_polls)})
 
 
-def preview(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """The first few rows in the order of the table's columns, which makes the choice repeatable."""
+def additions_per_poll(records: DataFrame, insertions: list[Insertion]) -> DataFrame:
+    """The ``ADDITIONS`` of the polls whose complete ``records`` were loaded together, had each been loaded alone."""
+
+    def first_polls(added: DataFrame, key: str, sighted: str) -> DataFrame:
+        sightings = records.selectExpr("snapshot_id", f"{sighted} AS {key}")
+        return sightings.groupBy(key).agg(F.min("snapshot_id").alias("snapshot_id")).join(added, key, "left_semi")
+
+    tokens, pairs, history = (insertion.rows for insertion in insertions)
+    added = first_polls(tokens, "mint", "explode(array(mint_x, mint_y))"), first_polls(pairs, "pair_address", "address")
+    marks = (rows.select("snapshot_id", F.lit(name).alias("kind")) for name, rows in zip(ADDITIONS, (*added, history)))
+    counts = (F.count_if(F.col("kind") == name).alias(name) for name in ADDITIONS)
+    return reduce(DataFrame.union, marks).groupBy("snapshot_id").agg(*counts)
+
+
+def preview(store: Store, insertion: Insertion) -> DataFrame:
+    """A few rows of a whole dimension, or of the new history. Taking the first by all columns makes it repeatable."""
+    table = insertion.table
+    rows = insertion.rows if table is PAIR_HISTORY else store.read(table)
     return rows.select(*table.columns).orderBy(*table.columns).limit(SAMPLE_ROWS)
 
 
 def report_load(store: Store, insertions: list[Insertion]) -> list[LoadReport]:
-    """Count and log what a load did. Samples come from a whole dimension, but only from new history."""
+    """Count and log what a load did, with a ``preview`` of each table."""
 
     def report(insertion: Insertion) -> LoadReport:
-        table, stored = insertion.table, store.read(insertion.table)
-        sample = preview(insertion.rows if table is PAIR_HISTORY else stored, table)
-        return LoadReport(table.name, *side_by_side(store.spark, insertion.rows.count, stored.count, sample.collect))
+        actions = insertion.rows.count, partial(store.count, insertion.table), preview(store, insertion).collect
+        return LoadReport(insertion.table.name, *side_by_side(store.spark, *actions))
 
     reports = side_by_side(store.spark, *(partial(report, insertion) for insertion in insertions))
     for entry in reports:

@@ -1,22 +1,49 @@
-"""Keeping history compact and bounded. Hand either result to ``Store.replace_history``."""
+"""Keeping history compact and bounded."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.functions.times import DAY, HOUR, span_number, utc_day
+from poolscope import files
+from poolscope.functions.times import DAY, HOUR, epoch_date, span_number, utc_day
 from poolscope.plans.history import FEE_COUNTER, SERIES_ORDER, TRADE_COUNTER, last_known
 from poolscope.plans.horizon import newest_minute, since
 from poolscope.schemas import PAIR_HISTORY
+from poolscope.sources.store import Store
+
+
+def compact_store(store: Store) -> list[datetime.date]:
+    """Compact the days that have gained files since they were last compacted, and return them."""
+
+    def marker(day: datetime.date) -> str:
+        folder = store.history.location(day)
+        return f"{folder}/_compacted_to_{len(files.glob(store.spark, f'{folder}/*.parquet'))}_files"
+
+    fragmented = [day for day in store.history.days() if not files.exists(store.spark, marker(day))]
+    if fragmented:
+        store.replace_history(compacted(store.history.read(fragmented)), fragmented)
+    for day in fragmented:
+        files.mark(store.spark, marker(day))
+    return fragmented
+
+
+def thin_store(store: Store, horizon: int = DAY) -> None:
+    """Replace the days that reach back before the last ``horizon`` seconds with their ``thinned`` rows."""
+    last_old_day = epoch_date(newest_minute(store.history) - horizon)
+    old_days = [day for day in store.history.days() if day <= last_old_day]
+    store.replace_history(thinned(store.history.read(), horizon), old_days)
 
 
 def compacted(history: DataFrame) -> DataFrame:
     """Each distinct row once, with its ``day``.
 
     Each task gets a stretch of time, so that a day becomes a few large files which time filters can skip.
+    Copies fall in the same stretch, so one shuffle serves both purposes.
     """
-    rows = history.select(*PAIR_HISTORY.columns).distinct().repartitionByRange(*SERIES_ORDER, "pair_id")
+    rows = history.select(*PAIR_HISTORY.columns).repartitionByRange(*SERIES_ORDER, "pair_id").distinct()
     return rows.withColumn("day", utc_day("created_at")).sortWithinPartitions("day", *SERIES_ORDER)
 
 

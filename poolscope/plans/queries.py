@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.operators.keys import with_membership
-from poolscope.plans import analysis, archiving, attributes, history, ingest, load, maintenance, refresh, validation
+from poolscope.plans import (
+    analysis,
+    archiving,
+    attributes,
+    history,
+    ingest,
+    load,
+    maintenance,
+    refresh,
+    strict,
+    validation,
+)
 from poolscope.plans.daily_summary import DailySummary
 from poolscope.schemas import (
     ARCHIVE_LINES,
@@ -22,10 +34,11 @@ from poolscope.schemas import (
 from poolscope.session import scratch_folder, side_by_side
 from poolscope.sources import listing, records
 from poolscope.sources.archive import Archive
-from poolscope.sources.fetching import RecordedSource, RehearsalSource
+from poolscope.sources.day_folders import DayFolders
+from poolscope.sources.fetching import PageSource, RecordedSource, RehearsalSource
 from poolscope.sources.quarantine import UNREADABLE_PAGES, Quarantine
 from poolscope.sources.store import HISTORY_VIEW, TABLES, Store, history_view, scratch_store
-from poolscope.sources.tables import read_json_table, read_table, read_tables
+from poolscope.sources.tables import archive_of, open_history, read_table, read_tables
 from poolscope.sources.versioned import VersionedTable
 
 _HISTORY_FIELDS = ("address", *ingest.MEASURE_FIELDS)
@@ -33,17 +46,17 @@ _HISTORY_FIELDS = ("address", *ingest.MEASURE_FIELDS)
 
 def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every recorded poll in waves until volume runs out, and return the pages that were landed."""
-    responses = read_table(spark, data_dir, SOURCE_RESPONSES)
-    landing = listing.Landing(spark, scratch_folder(spark, "landing"))
-    landing.land(listing.read_listing(responses, RecordedSource(responses)))
-    return landing.pages()
+    return _poll_recording(spark, data_dir, RecordedSource).pages()
+
+
+def fetch_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request that the poller makes, with why it failed and the wait that follows, for failed polls too."""
+    return _poll_recording(spark, data_dir, RecordedSource).attempts()
 
 
 def live_listing_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live poller, with its timeout and retries, against recorded answers; one row per poll."""
-    responses = read_table(spark, data_dir, SOURCE_RESPONSES)
-    landing = listing.Landing(spark, scratch_folder(spark, "landing"))
-    landing.land(listing.read_listing(responses, RehearsalSource(responses)))
+    landing = _poll_recording(spark, data_dir, RehearsalSource)
     landed = landing.pages().groupBy("snapshot_id").agg(
         F.expr("count(*) AS landed_pages"),
         F.expr("count_if(attempt > 1) AS retried_pages"),
@@ -70,7 +83,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stamped row per poll and actively traded pair. Unreadable pages and poll counts are written aside."""
-    parsed = ingest.parse_once(read_json_table(spark, data_dir, LISTING_PAGES))
+    parsed = ingest.parse_once(read_table(spark, data_dir, LISTING_PAGES))
     folder = scratch_folder(spark, "snapshot")
     side_by_side(
         spark,
@@ -111,16 +124,16 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, [PAIRS, PAIR_HISTORY])
     listed = read_table(spark, data_dir, LISTING_RECORDS)
     load.report_load(store, load.append_history(store, ingest.snapshot_of_records(listed, _HISTORY_FIELDS)))
-    stored = load.of_polls(store.read(PAIR_HISTORY), listed)
+    stored = load.stored_rows_of(store, listed)
     return stored.select("snapshot_id", "created_at", "pair_id", *history.MEASURES)
 
 
 def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed pages, and return their polls' history with pairs and symbols; ``is_new`` marks additions."""
     store = scratch_store(spark, data_dir)
-    insertions = refresh.load_pages(store, read_json_table(spark, data_dir, LISTING_PAGES))
+    insertions = refresh.load_pages(store, read_table(spark, data_dir, LISTING_PAGES))
     load.report_load(store, insertions)
-    polled = load.of_polls(store.read(PAIR_HISTORY), read_table(spark, data_dir, LISTING_PAGES)).distinct()
+    polled = load.stored_rows_of(store, read_table(spark, data_dir, LISTING_PAGES)).distinct()
     return (
         with_membership(polled, insertions[-1].rows, load.POLL_KEY, "is_new")
         .join(_described_pairs(store), "pair_id", "left")
@@ -142,12 +155,24 @@ def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_and_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job in one call: load and archive the landed pages, then rebuild the analysis."""
     store = scratch_store(spark, data_dir)
-    archive = Archive(spark, f"{store.folder}/archive")
-    analysed = refresh.refresh(store, read_json_table(spark, data_dir, LISTING_PAGES), archive)
+    analysed = refresh.refresh(store, read_table(spark, data_dir, LISTING_PAGES), archive_of(spark, store.folder))
     addresses = store.read(PAIRS).selectExpr("id AS pair_id", "pair_address")
     return analysed.join(addresses, "pair_id", "left").selectExpr("pair_address", "* EXCEPT (pair_address)")
 
 
+def poll_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live job on a recording: poll, land, load, archive and analyse; returns the log of every poll."""
+    store, responses = scratch_store(spark, data_dir), read_table(spark, data_dir, SOURCE_RESPONSES)
+    archive = archive_of(spark, store.folder)
+    return refresh.poll_and_refresh(store, responses, RecordedSource(responses), archive=archive)
+
+
+def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each poll of the listing records whole or not at all, and count its faults and what it added."""
+    listed = read_table(spark, data_dir, LISTING_RECORDS)
+    return strict.load_sound_polls(scratch_store(spark, data_dir), ingest.snapshot_of_records(listed), listed)
+
+
 def pair_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """History with names in place of ids, also registered as the temporary view ``v_pair_history``."""
     history_view(*read_tables(spark, data_dir, *TABLES)).createOrReplaceTempView(HISTORY_VIEW)
@@ -157,12 +182,12 @@ def pair_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_history_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity, liquidity, fees and fee yield over seven rolling windows, for the last 24 hours."""
     table = VersionedTable(spark, scratch_folder(spark, "analysis"))
-    return table.replace(analysis.analyse(read_table(spark, data_dir, PAIR_HISTORY))).read()
+    return table.replace(analysis.analyse(open_history(spark, data_dir))).read()
 
 
 def single_precision_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis over measures cut to 32 bits, for comparing with a store that keeps them that way."""
-    return analysis.analyse(history.in_single_precision(read_table(spark, data_dir, PAIR_HISTORY)))
+    return analysis.analyse(open_history(spark, data_dir).transform(history.in_single_precision))
 
 
 def analysis_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,32 +210,35 @@ def archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive line with its time and a summary of its page, or marked as damaged."""
-    return archiving.describe_lines(read_json_table(spark, data_dir, ARCHIVE_LINES))
+    return archiving.describe_lines(read_table(spark, data_dir, ARCHIVE_LINES))
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a store from the archive alone, and return its history with pairs, tokens and source files."""
     store = Store(spark, scratch_folder(spark, "store"))
-    polls = archiving.replay(store, read_json_table(spark, data_dir, ARCHIVE_LINES))
+    polls = archiving.replay(store, read_table(spark, data_dir, ARCHIVE_LINES))
     return (
         store.read(PAIR_HISTORY)
-        .join(polls.selectExpr("id AS snapshot_id", "file_name"), "snapshot_id", "left")
+        .join(polls.selectExpr("id AS snapshot_id", "file_name"), "snapshot_id")
         .join(_described_pairs(store), "pair_id")
         .selectExpr("file_name", *store.view().columns)
     )
 
 
+def archive_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the archived minutes that the store lacks, and show where archive and history agree or differ."""
+    return archiving.repair(scratch_store(spark, data_dir), read_table(spark, data_dir, ARCHIVE_LINES))
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite history into compact day folders without its copies, and count rows before and after."""
     given = read_table(spark, data_dir, PAIR_HISTORY)
-    table = VersionedTable(spark, scratch_folder(spark, "history"), partition_by=["day"])
-    return maintenance.compaction_report(given, table.replace(maintenance.compacted(given)).read())
+    return maintenance.compaction_report(given, _stored_by_day(maintenance.compacted(given)))
 
 
 def thin_old_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History with the last day in full and one row per pair and hour before it."""
-    table = VersionedTable(spark, scratch_folder(spark, "history"), partition_by=["day"])
-    return table.replace(maintenance.thinned(read_table(spark, data_dir, PAIR_HISTORY))).read().drop("day")
+    return _stored_by_day(maintenance.thinned(read_table(spark, data_dir, PAIR_HISTORY))).drop("day")
 
 
 def daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +260,19 @@ def pair_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.attribute_versions(read_table(spark, data_dir, LISTING_RECORDS))
 
 
+def _poll_recording(spark: SparkSession, data_dir: str, source: Callable[[DataFrame], PageSource]) -> listing.Landing:
+    responses = read_table(spark, data_dir, SOURCE_RESPONSES)
+    landing = listing.Landing(spark, scratch_folder(spark, "landing"))
+    landing.land(listing.read_listing(responses, source(responses)))
+    return landing
+
+
+def _stored_by_day(rows: DataFrame) -> DataFrame:
+    table = DayFolders(rows.sparkSession, scratch_folder(rows.sparkSession, "history"), rows.drop("day").schema.toDDL())
+    table.replace_days(rows)
+    return table.read()
+
+
 def _described_pairs(store: Store) -> DataFrame:
     """Every stored pair by ``pair_id``, with the mints and symbols of those of its tokens that are stored."""
     described = store.read(PAIRS).withColumnRenamed("id", "pair_id")

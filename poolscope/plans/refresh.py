@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,39 +10,98 @@ from pyspark.sql import DataFrame
 
 from poolscope.plans.analysis import WINDOWS, analyse
 from poolscope.plans.archiving import archive_pages
-from poolscope.plans.ingest import parse_once, snapshot_of_pages, unreadable_pages
+from poolscope.plans.ingest import parse_once, poll_counts, snapshot_of_pages, unreadable_pages
 from poolscope.plans.load import Insertion, load_snapshot, report_load
-from poolscope.schemas import PAIR_HISTORY
+from poolscope.plans.run_log import RunLog
+from poolscope.plans.strict import refuse_faults
 from poolscope.session import side_by_side
 from poolscope.sources.archive import Archive
+from poolscope.sources.fetching import PageSource, PagingPolicy
+from poolscope.sources.listing import Landing, read_listing
 from poolscope.sources.quarantine import UNREADABLE_PAGES
 from poolscope.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 def load_pages(store: Store, pages: DataFrame, strict: bool = False) -> list[Insertion]:
     """Load whole polls of raw pages into a store that has been created.
 
-    Polls that are stored already add nothing, and a rerun completes a load that stopped between two tables.
+    Polls that are stored already add nothing, and a rerun completes a load that stopped between two tables. With
+    ``strict``, a single faulty poll fails the load before anything is written.
     """
-    parsed = parse_once(pages)
-    insertions, _ = side_by_side(
-        store.spark,
-        partial(load_snapshot, store, snapshot_of_pages(parsed), strict),
-        partial(store.quarantine.add, UNREADABLE_PAGES, unreadable_pages(parsed)),
-    )
-    return insertions
+    return _load_and_archive(store, pages, None, strict)[1]
 
 
 def rebuild_analysis(store: Store, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Replace the store's analysis table with the analysis of its current history, and return it."""
-    return store.replace_analysis(analyse(store.read(PAIR_HISTORY), windows))
+    return store.replace_analysis(analyse(store.history, windows))
 
 
 def refresh(store: Store, pages: DataFrame, archive: Archive | None = None, strict: bool = False) -> DataFrame:
     """Create the store if need be, load ``pages``, archive them if asked to, and return the new analysis."""
-    steps = [partial(load_pages, store.create(), pages, strict)]
-    if archive is not None:
-        steps.append(partial(archive_pages, archive, pages))
-    insertions, *_ = side_by_side(store.spark, *steps)
+    _, insertions = _load_and_archive(store.create(), pages, archive, strict)
     analysis, _ = side_by_side(store.spark, partial(rebuild_analysis, store), partial(report_load, store, insertions))
     return analysis
+
+
+def refresh_landed(store: Store, landing: Landing, archive: Archive | None = None, strict: bool = False) -> None:
+    """Refresh a created store with the landings that it has not loaded yet, if any, and log each of their polls.
+
+    They count as loaded only once all else is done, so the next run finishes one that was stopped.
+    """
+    log = RunLog(store)
+    pending = sorted(set(landing.names()) - log.loaded_landings())
+    if not pending:
+        return
+    parsed, insertions = _load_and_archive(store, landing.pages(pending), archive, strict)
+
+    def report() -> None:
+        log.add(landing.outcomes(pending), parsed, insertions, report_load(store, insertions))
+
+    side_by_side(store.spark, partial(rebuild_analysis, store), report)
+    log.mark_loaded(pending)
+
+
+def poll_and_refresh(
+    store: Store,
+    polls: DataFrame,
+    source: PageSource,
+    policy: PagingPolicy = PagingPolicy(),
+    archive: Archive | None = None,
+) -> DataFrame:
+    """Read those ``polls`` that were not tried before, land them in the store's folder, refresh, and return the log."""
+    landing = Landing(store.spark, store.folder)
+    untried = polls.select("snapshot_id").distinct().join(landing.outcomes(), "snapshot_id", "left_anti")
+    if not untried.isEmpty():
+        landing.land(read_listing(untried, source, policy))
+    refresh_landed(store, landing, archive)
+    return RunLog(store).read()
+
+
+def _load_and_archive(
+    store: Store, pages: DataFrame, archive: Archive | None, strict: bool
+) -> tuple[DataFrame, list[Insertion]]:
+    """The parsed pages, and the rows that they added."""
+
+    def load() -> tuple[DataFrame, list[Insertion]]:
+        parsed = parse_once(pages)
+        if strict:
+            refuse_faults(store, snapshot_of_pages(parsed))
+        insertions, *_ = side_by_side(
+            store.spark,
+            partial(load_snapshot, store, snapshot_of_pages(parsed)),
+            partial(store.quarantine.add, UNREADABLE_PAGES, unreadable_pages(parsed)),
+            partial(_report_reading, parsed),
+        )
+        return parsed, insertions
+
+    archiving = [] if archive is None else [partial(archive_pages, archive, pages)]
+    return side_by_side(store.spark, load, *archiving)[0]
+
+
+def _report_reading(parsed: DataFrame) -> None:
+    if logger.isEnabledFor(logging.INFO):
+        sums = (f"coalesce(sum({name}), 0)" for name in ("num_pages_read", "num_pairs_with_volume"))
+        counts = poll_counts(parsed).selectExpr("count(*)", *sums).first()
+        logger.info("Read %d polls: %d pages, %d pairs with volume", *counts)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolscope.functions import names
 from poolscope.functions.times import MINUTE, floor_time
 from poolscope.operators import keys
 from poolscope.operators.ranking import first_per_key
-from poolscope.plans import history, ingest, load
+from poolscope.plans import history, ingest, load, refresh
 from poolscope.plans.horizon import Horizon
-from poolscope.schemas import LISTING_RECORDS, NUMBER_TEXT_FIELDS, PAIR_HISTORY, PAIRS, TOKENS
+from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, NUMBER_TEXT_FIELDS, PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.sources.records import typed_records
 from poolscope.sources.store import scratch_store
-from poolscope.sources.tables import read_table, read_tables
+from poolscope.sources.tables import open_history, read_table, read_tables
 
 
 def numeric_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +84,11 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five rows of history that a load report would show."""
-    return load.preview(read_table(spark, data_dir, PAIR_HISTORY), PAIR_HISTORY)
+    """The five rows per table that the report shows after loading the landed pages; other tables' columns are null."""
+    store = scratch_store(spark, data_dir)
+    insertions = refresh.load_pages(store, read_table(spark, data_dir, LISTING_PAGES))
+    samples = (load.preview(store, one).select(F.lit(one.table.name).alias("table_name"), "*") for one in insertions)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), samples)
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +98,5 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that the analysis covers, each with its minute as ``time``."""
-    recent = Horizon.of(read_table(spark, data_dir, PAIR_HISTORY)).rows()
+    recent = Horizon.of(open_history(spark, data_dir)).rows()
     return recent.withColumn("time", floor_time("created_at", MINUTE))

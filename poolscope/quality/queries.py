@@ -7,7 +7,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope.functions.times import at_epoch
 from poolscope.plans.ingest import poll_counts
+from poolscope.plans.refresh import refresh_landed
 from poolscope.quality import drift, polls, records, store
 from poolscope.schemas import (
     ARCHIVE_LINES,
@@ -18,26 +20,28 @@ from poolscope.schemas import (
     SOURCE_RESPONSES,
     TOKENS,
 )
-from poolscope.session import scratch_folder
+from poolscope.session import scratch_folder, stage
 from poolscope.sources.archive import parse_lines
+from poolscope.sources.listing import Landing, Listing
 from poolscope.sources.quarantine import Quarantine
 from poolscope.sources.records import DAILY_VOLUME, parse_pages
-from poolscope.sources.tables import read_json_table, read_table, read_tables
+from poolscope.sources.store import scratch_store
+from poolscope.sources.tables import archive_of, read_table, read_tables
 
 
 def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the zero-volume stop rule ends each landed poll, and how many active records it would lose."""
-    return polls.page_cutoff(read_json_table(spark, data_dir, LISTING_PAGES))
+    return polls.page_cutoff(read_table(spark, data_dir, LISTING_PAGES))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll, the pages and records read and the pairs with volume that remain."""
-    return poll_counts(parse_pages(read_json_table(spark, data_dir, LISTING_PAGES), ["address", DAILY_VOLUME]))
+    return poll_counts(parse_pages(read_table(spark, data_dir, LISTING_PAGES), ["address", DAILY_VOLUME]))
 
 
 def listing_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each poll saw a complete listing in order of volume, as the stop rule assumes."""
-    return polls.listing_order(read_json_table(spark, data_dir, LISTING_PAGES))
+    return polls.listing_order(read_table(spark, data_dir, LISTING_PAGES))
 
 
 def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +79,28 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def freshness_report(spark: SparkSession, data_dir: str, as_of: datetime.datetime | None = None) -> DataFrame:
     """How far each timestamped dataset lags behind ``as_of``, or behind the newest of them."""
     pages, listed, history = read_tables(spark, data_dir, LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY)
-    lines = read_json_table(spark, data_dir, ARCHIVE_LINES)
+    lines = read_table(spark, data_dir, ARCHIVE_LINES)
     times = {
         LISTING_PAGES.name: pages.select(F.timestamp_seconds("fetched_at")),
         LISTING_RECORDS.name: listed.select(F.timestamp_seconds("fetched_at")),
         ARCHIVE_LINES.name: parse_lines(lines, [DAILY_VOLUME]).select("archived_at"),
         PAIR_HISTORY.name: history.select("created_at"),
     }
-    return store.freshness(times, as_of)
+    return store.freshness(times, None if as_of is None else F.lit(as_of)).drop("row_count")
+
+
+def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a store's own pages, archive, history and analysis lag behind the last page, around a refresh."""
+    working, pages = scratch_store(spark, data_dir), read_table(spark, data_dir, LISTING_PAGES)
+    landing, as_of = Landing(spark, working.folder), at_epoch(pages.agg(F.max("fetched_at")).first()[0])
+    landing.land(Listing.of_pages(pages))
+
+    def report(name: str) -> DataFrame:
+        return store.store_freshness(working, as_of).select(F.lit(name).alias("stage"), "*")
+
+    before = stage(report("before"), "freshness")
+    refresh_landed(working, landing, archive_of(spark, working.folder))
+    return before.union(report("after"))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +115,4 @@ def counter_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records' keys and JSON types by day."""
-    return drift.schema_drift(read_json_table(spark, data_dir, ARCHIVE_LINES))
+    return drift.schema_drift(read_table(spark, data_dir, ARCHIVE_LINES))

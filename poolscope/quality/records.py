@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from poolscope.functions.times import HOUR
 from poolscope.operators.asof import latest_reading
 from poolscope.operators.constraints import ConstraintError, not_null_rules, split_by_rules
-from poolscope.operators.joins import lookup
+from poolscope.operators.joins import broadcast_if_small, lookup
 from poolscope.operators.keys import look_up_id, new_keys, with_membership
+from poolscope.operators.ranking import last_per_key
 from poolscope.operators.series import Series, total
 from poolscope.plans.history import FEE_COUNTER, SERIES_ORDER, TRADE_COUNTER
 from poolscope.plans.ingest import LOAD_COLUMNS, SNAPSHOT_FIELDS, TOKEN_FIELDS, active_records, clean_listing_records
 from poolscope.plans.load import RECORD_RULES, not_yet_stored, of_polls, token_sightings
-from poolscope.session import checkpoint
+from poolscope.session import checkpoint, checkpoint_and_count
 from poolscope.sources.quarantine import RULE_BREAKING_RECORDS, Quarantine
 from poolscope.sources.records import typed_records
 
@@ -120,10 +121,9 @@ def reconcile_fees(listing_records: DataFrame, pairs: DataFrame, history: DataFr
     probes = checkpoint(checks.select("snapshot_id", "pair_id", "fetched_at", "fees_hour_1")).selectExpr(
         "*", f"explode(array(0, {HOUR})) AS seconds_back"
     )
-    readings = history.select("pair_id", *SERIES_ORDER, FEE_COUNTER).dropna()
     probes = probes.withColumn("created_at", F.expr("timestamp_seconds(fetched_at - seconds_back)"))
     ends = (
-        latest_reading(probes, readings, "pair_id", "created_at", ["snapshot_id"])
+        latest_reading(probes, _readings_near(history, probes), "pair_id", "created_at", ["snapshot_id"])
         .groupBy("snapshot_id", "pair_id", "fetched_at", "fees_hour_1")
         .agg(
             F.expr(f"max(reading.{FEE_COUNTER}) FILTER (WHERE seconds_back = 0) AS closing"),
@@ -142,6 +142,15 @@ def reconcile_fees(listing_records: DataFrame, pairs: DataFrame, history: DataFr
     )
 
 
+def _readings_near(history: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each probed pair's fee counters from its first probe to its last, and the last one before them."""
+    spans = probes.groupBy("pair_id").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    spans = broadcast_if_small(*checkpoint_and_count(spans))
+    readings = history.select("pair_id", *SERIES_ORDER, FEE_COUNTER).dropna().join(spans, "pair_id")
+    opening = last_per_key(readings.where("created_at < first").drop("first", "last"), ["pair_id"], SERIES_ORDER)
+    return readings.where("created_at BETWEEN first AND last").drop("first", "last").union(checkpoint(opening))
+
+
 def _count_per_poll(additions: dict[str, DataFrame], polls: DataFrame) -> DataFrame:
     """The number of each table's added rows for every one of ``polls``, zeros included."""
     zeros = polls.select("snapshot_id", F.explode(F.lit(list(additions))), F.lit(0))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import MINUTE, span_number, span_start
 from poolscope.operators.keys import with_membership
 from poolscope.operators.series import previous
 from poolscope.plans.history import FEE_COUNTER, TRADE_COUNTER, pair_series, with_deltas
+from poolscope.schemas import PAIR_HISTORY
+from poolscope.sources.archive import with_envelope
+from poolscope.sources.listing import Landing
+from poolscope.sources.store import Store
+from poolscope.sources.tables import archive_of
 
 # The freshness target: no dataset lags by more than one polling interval.
 MAX_LAG_SECONDS = MINUTE
@@ -20,14 +24,9 @@ MAX_LAG_SECONDS = MINUTE
 
 def audit_integrity(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Count the broken keys, orphans, unused rows and double loads that file storage does not prevent."""
-    # Copies share their minute, so one chain of ever coarser groups counts rows, polls and minutes.
-    per_pair = (
-        history.groupBy("pair_id", span_number("created_at", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("rows"), F.count_distinct("snapshot_id").alias("polls"))
-        .groupBy("pair_id")
-        .agg(F.sum("rows").alias("rows"), F.sum("polls").alias("polls"), F.count("*").alias("minutes"))
-    )
-    per_pair = with_membership(per_pair, pairs.selectExpr("id AS pair_id"), ["pair_id"], "known")
+    polls = history.groupBy("pair_id").agg(F.count("*").alias("rows"), F.count_distinct("snapshot_id").alias("polls"))
+    minutes = history.groupBy("pair_id").agg(F.count_distinct(span_number("created_at", MINUTE)).alias("minutes"))
+    per_pair = with_membership(polls.join(minutes, "pair_id"), pairs.selectExpr("id AS pair_id"), ["pair_id"], "known")
     used_ids = pairs.selectExpr("explode(array(mint_x_id, mint_y_id)) AS id")
     marked_pairs = with_membership(pairs, history.selectExpr("pair_id AS id"), ["id"], "has_history")
     for column in ("mint_x_id", "mint_y_id"):
@@ -58,23 +57,37 @@ def audit_integrity(tokens: DataFrame, pairs: DataFrame, history: DataFrame) ->
     )
 
 
-def freshness(times: Mapping[str, DataFrame], as_of: datetime.datetime | None = None) -> DataFrame:
-    """How far each dataset, given as a single column of timestamps, lags behind ``as_of``.
+def freshness(times: Mapping[str, DataFrame], as_of: Column | None = None) -> DataFrame:
+    """The size of each dataset, given as a single column of timestamps, and how far it lags behind ``as_of``.
 
-    Without ``as_of``, the newest time of any dataset is used. A dataset without a time is stale.
+    Without that constant, the newest time of any dataset is used. A dataset without a time is stale.
     """
-    latest = reduce(
-        DataFrame.union,
-        (rows.select(F.lit(name).alias("dataset"), F.max(rows[0]).alias("latest")) for name, rows in times.items()),
-    )
-    now = F.max("latest") if as_of is None else F.lit(as_of)
-    together = latest.agg(now.alias("now"), F.collect_list(F.struct("dataset", "latest")).alias("datasets"))
-    lags = together.selectExpr("now", "inline(datasets)").selectExpr(
-        "dataset", "latest", "unix_seconds(now) - unix_seconds(latest) AS lag_seconds"
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.struct(F.lit(name), F.count("*"), F.max(rows[0])).cast(summary_type).alias("summary"))
+
+    summary_type = "struct<dataset: string, row_count: bigint, latest: timestamp>"
+    summaries = reduce(DataFrame.union, (summary(name, rows) for name, rows in times.items()))
+    now = F.max("summary.latest") if as_of is None else as_of
+    together = summaries.agg(now.alias("now"), F.collect_list("summary").alias("summaries"))
+    lags = together.selectExpr("now", "inline(summaries)").selectExpr(
+        "* EXCEPT (now)", "unix_seconds(now) - unix_seconds(latest) AS lag_seconds"
     )
     return lags.selectExpr("*", f"coalesce(lag_seconds > {MAX_LAG_SECONDS}, true) AS is_stale")
 
 
+def store_freshness(store: Store, as_of: Column | None = None) -> DataFrame:
+    """The ``freshness`` of what the jobs have written to a store's folder. What they have not written is empty."""
+    history = store.read(PAIR_HISTORY).select("created_at")
+    times = {
+        "pages": Landing(store.spark, store.folder).pages().select(F.timestamp_seconds("fetched_at")),
+        "archive": with_envelope(archive_of(store.spark, store.folder).scan()).select("archived_at"),
+        PAIR_HISTORY.name: history,
+        "analysis": store.analysis.read().select("time") if store.analysis.exists() else history.limit(0),
+    }
+    return freshness(times, as_of)
+
+
 def history_gaps(history: DataFrame) -> DataFrame:
     """Each run of minutes missing between two polls of a pair, with the volume traded across it."""
     minutes = history.withColumn("minute", span_number("created_at", MINUTE))

@@ -16,7 +16,7 @@ from poolscope.functions.yields import funded_daily_yield, window_label
 from poolscope.operators.rolling import with_range_sums
 from poolscope.operators.series import previous
 from poolscope.plans.history import FEE_COUNTER, MEASURES, poll_deltas
-from poolscope.plans.horizon import Horizon
+from poolscope.plans.horizon import History, Horizon
 
 CLOCK_WINDOWS = (5, 60, 1440)
 BY_HOUR = "OVER (PARTITION BY pair_id ORDER BY hour)"
@@ -50,7 +50,7 @@ def hourly_bars(history: DataFrame) -> DataFrame:
     return pair_hours(history).selectExpr("pair_id", "hour_start", rest)
 
 
-def minute_grid(history: DataFrame, horizon: int = DAY) -> DataFrame:
+def minute_grid(history: History, horizon: int = DAY) -> DataFrame:
     """One row per pair and minute of the last ``horizon`` seconds, with values carried over missed polls."""
     recent = Horizon.of(history, horizon)
     polls = recent.series(MEASURES).distinct(previous_fee=previous(FEE_COUNTER))

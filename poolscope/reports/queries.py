@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolscope.reports import bars, markets, rankings, risk, sketches, totals
+from poolscope.reports import bars, flows, markets, rankings, rebalancing, risk, sketches, totals
 from poolscope.schemas import LISTING_RECORDS, PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.session import stage
-from poolscope.sources.tables import read_table, read_tables
+from poolscope.sources.tables import open_history, read_table, read_tables
 
 
 def hourly_pair_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def hourly_pair_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day resampled to exactly one row per pair and minute."""
-    return bars.minute_grid(read_table(spark, data_dir, PAIR_HISTORY))
+    return bars.minute_grid(open_history(spark, data_dir))
 
 
 def clock_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +27,27 @@ def clock_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools that are live now, ranked by volatility-adjusted daily fee yield for each window."""
-    return rankings.pool_ranking(*read_tables(spark, data_dir, PAIR_HISTORY, PAIRS))
+    return rankings.pool_ranking(open_history(spark, data_dir), read_table(spark, data_dir, PAIRS))
 
 
 def best_pools_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two tokens, the three pools that paid most per unit of liquidity in the last day."""
-    return rankings.best_pools_per_market(*read_tables(spark, data_dir, PAIR_HISTORY, PAIRS))
+    return rankings.best_pools_per_market(open_history(spark, data_dir), read_table(spark, data_dir, PAIRS))
 
 
 def pool_net_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pool's fees of the last day made up for what its price move cost the providers."""
-    return rankings.net_returns(read_table(spark, data_dir, PAIR_HISTORY))
+    return rankings.net_returns(open_history(spark, data_dir))
+
+
+def rebalance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long positions last, and what they earn, if they are re-centred whenever the price leaves their range."""
+    return rebalancing.rebalance_backtest(*read_tables(spark, data_dir, PAIR_HISTORY, PAIRS))
+
+
+def liquidity_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits and withdrawals, told from swaps and price moves by how each pool's reserves change."""
+    return flows.liquidity_flows(read_table(spark, data_dir, LISTING_RECORDS))
 
 
 def hourly_yield_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,38 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.functions.times import HOUR, MINUTE, span_start
-from poolscope.functions.yields import adjusted_daily_yield
+from poolscope.functions.yields import adjusted_daily_yield, daily_yield, window_label
+from poolscope.operators.joins import broadcast_if_small
 from poolscope.operators.ranking import exact_medians, number_rows, top_per_key, with_group_size
-from poolscope.plans.analysis import WINDOWS, latest_metrics, rolling_metrics
-from poolscope.plans.history import FEE_COUNTER, with_deltas
-from poolscope.plans.horizon import Horizon, since
+from poolscope.plans.analysis import WINDOWS
+from poolscope.plans.history import FEE_COUNTER, with_deltas, with_volumes
+from poolscope.plans.horizon import History, Horizon, since
 from poolscope.reports.bars import BY_HOUR, pair_hours
 from poolscope.reports.markets import MARKET, with_market
-from poolscope.session import checkpoint
+from poolscope.session import checkpoint, checkpoint_and_count
 
 
-def pool_ranking(history: DataFrame, pairs: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
+def pool_ranking(history: History, pairs: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Per window, the visible pools of the last two minutes, ranked by their positive adjusted yield."""
-    horizon = Horizon.of(history)
-    live = rolling_metrics(horizon, windows).where(since(horizon.end - MINUTE))
     described = ["pair_address", "name", "bin_step", "base_fee_percentage"]
     visible = pairs.where("NOT hide AND NOT is_blacklisted").selectExpr("id AS pair_id", *described)
-    earning = latest_metrics(live, windows).where("adjusted_yield > 0 AND adjusted_yield < double('Infinity')")
+    metrics = _closing_metrics(Horizon.of(history), visible, windows)
+    earning = metrics.where("adjusted_yield > 0 AND adjusted_yield < double('Infinity')")
     ranked = number_rows(earning.join(visible, "pair_id"), ["window_label"], ["-adjusted_yield", "pair_id"], "rank")
     return ranked.selectExpr(
         "window_label",
         "pair_id",
         "int(rank) AS yield_rank",
         *described,
-        "activity AS pct_minutes_with_volume",
-        "liquidity AS mean_liquidity",
+        "pct_minutes_with_volume",
+        "mean_liquidity",
         "fees",
         "fee_yield",
         "adjusted_yield",
     )
 
 
-def last_day_earnings(history: DataFrame) -> DataFrame:
+def last_day_earnings(history: History) -> DataFrame:
     """Per pair with liquidity, the last day's fees, also as a percentage of it, and its first and last price."""
     horizon = Horizon.of(history)
     polls = with_deltas(horizon.series([FEE_COUNTER])).where(since(horizon.start)).rows()
@@ -52,7 +52,7 @@ def last_day_earnings(history: DataFrame) -> DataFrame:
     return earnings.where("mean_liquidity > 0").selectExpr("*", "100 * fees / mean_liquidity AS fee_to_tvl")
 
 
-def net_returns(history: DataFrame) -> DataFrame:
+def net_returns(history: History) -> DataFrame:
     """The last day's fees against what the price move cost a provider compared with holding, both in percent.
 
     The loss is that of liquidity spread over all prices. A narrower position earns more, and loses more.
@@ -63,7 +63,7 @@ def net_returns(history: DataFrame) -> DataFrame:
     return losses.selectExpr("*", "fee_to_tvl - divergence_loss AS net_return")
 
 
-def best_pools_per_market(history: DataFrame, pairs: DataFrame, places: int = 3) -> DataFrame:
+def best_pools_per_market(history: History, pairs: DataFrame, places: int = 3) -> DataFrame:
     """For each two tokens, the pools that paid most fees per unit of liquidity in the last day."""
     earnings = last_day_earnings(history).drop("open_price", "close_price")
     competing = checkpoint(earnings.join(with_market(pairs).select("pair_id", *MARKET, "bin_step"), "pair_id"))
@@ -119,3 +119,32 @@ def signal_backtest(history: DataFrame) -> DataFrame:
         F.expr("max(median) FILTER (WHERE is_signal) AS median_signal"),
         F.expr("max(median) FILTER (WHERE NOT is_signal) AS median_next_yield"),
     )
+
+
+def _closing_metrics(horizon: Horizon, pairs: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Per window, the metrics of the last row of each of ``pairs`` that was seen in the last two minutes.
+
+    Only that row's windows are wanted, so each is a plain aggregate and no rolling metric is computed.
+    """
+    seen = horizon.rows().groupBy("pair_id").agg(F.count("*").alias("size"), F.max("created_at").alias("created_at"))
+    recent = seen.where(since(horizon.end - MINUTE)).join(pairs, "pair_id", "left_semi").drop("created_at")
+    live = broadcast_if_small(*checkpoint_and_count(recent))
+    rows = horizon.of_pairs(live).filled(FEE_COUNTER).rolling(1, with_volumes).join(live, "pair_id")
+    closing = rows.withColumn("back", F.col("size") - F.col("position")).where(F.col("back") <= max(windows))
+
+    def over(n: int, aggregate: str, value: str) -> str:
+        inside = f"FILTER (WHERE back <= {n})"
+        return f"if(count({value}) {inside} = {n}, {aggregate}({value}) {inside}, NULL)"
+
+    def metrics(n: int) -> str:
+        fees, mean, stddev = over(n, "sum", "fee_volume"), over(n, "avg", "liquidity"), over(n, "stddev", "liquidity")
+        return f"""struct(
+            '{window_label(n)}' AS window_label,
+            {over(n, "sum", "double(trade_volume > 0)")} / {n} * 100 AS pct_minutes_with_volume,
+            {mean} AS mean_liquidity,
+            {fees} AS fees,
+            {daily_yield(fees, mean, n)} AS fee_yield,
+            {adjusted_daily_yield(fees, mean, stddev, n)} AS adjusted_yield)"""
+
+    per_pair = closing.groupBy("pair_id").agg(F.expr(f"array({', '.join(map(metrics, windows))}) AS windows"))
+    return per_pair.select("pair_id", F.inline_outer("windows"))

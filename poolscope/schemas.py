@@ -110,6 +110,16 @@ LISTING_RECORDS = Table(
     {"snapshot_id": "bigint", "page": "int", "pos": "int", "fetched_at": "bigint", **RECORD_COLUMNS},
 )
 ARCHIVE_LINES = Table("archive_lines", {"file_name": "string", "line_no": "bigint", "line": "string"})
+RUN_LOG = Table(
+    "run_log",
+    {
+        "snapshot_id": "bigint",
+        "poll_failed": "boolean",
+        "created_at": "timestamp",
+        **dict.fromkeys(["num_pages_read", "num_pairs_with_volume", "set_aside"], "bigint"),
+        **{f"{kind}_{table}": "bigint" for kind in ("new", "total") for table in ("tokens", "pairs", "history")},
+    },
+)
 
 TOKENS = StoredTable(
     "tokens",

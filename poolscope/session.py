@@ -25,7 +25,7 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Applied to any session that has no value of its own for them.
+# ``build_session`` applies these unless they were given a value already. No result depends on them.
 PREFERRED_SETTINGS = {
     # Series and JSON compress so well that even a small shuffle partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -36,6 +36,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.maxFields": "40",
     # A raw page can take 200 KB, so the default batch of 4,096 rows could cost a task nearly a gigabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Raw pages compress so well that a file of a megabyte is worth splitting between tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -46,11 +48,7 @@ _temporary_folders: ContextVar[OwnFolders | None] = ContextVar("temporary_folder
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a UTC session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("poolscope").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return configure((builder.master(master) if master else builder).getOrCreate())
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the preferred settings that the session's owner has left unset."""
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -19,7 +19,7 @@ from poolscope.functions.times import format_utc, utc_day
 from poolscope.operators.json_documents import with_document
 from poolscope.session import stage
 from poolscope.sources.quarantine import Quarantine
-from poolscope.sources.records import page_records, page_total
+from poolscope.sources.records import keeping_whole_numbers, page_records, page_total
 
 # A line's timestamp, as a Spark datetime pattern and as the exact shape of its text.
 STAMP_PATTERN = "yyyy_MM_dd'T'HH_mm':00'"
@@ -61,19 +61,28 @@ class Archive:
         A gzip file can only be read from its start, so it is unpacked once into Parquet, where any number of
         tasks can share the parsing.
         """
-        unpacked = stage(self._scan(days).withColumn("serial", F.monotonically_increasing_id()), "archive")
+        unpacked = stage(self.scan(days).withColumn("serial", F.monotonically_increasing_id()), "archive")
         firsts = unpacked.groupBy("file_name").agg(F.min("serial").alias("first"))
         return unpacked.join(firsts, "file_name").selectExpr("file_name", "serial - first + 1 AS line_no", "line")
 
     def entries(self, days: Sequence[datetime.date] | None = None) -> DataFrame:
         """Each written line's ``day``, and its ``stamp`` and ``data`` as the exact text it holds."""
         data_start = f"instr(line, '{_DATA_KEY}') + {len(_DATA_KEY)}"
-        return self._scan(days).select(
+        return self.scan(days).select(
             file_day("file_name").alias("day"),
             F.regexp_extract("line", r'\A\{"timestamp": "([^"]*)"', 1).alias("stamp"),
             F.expr(f"substring(left(line, length(line) - 1), {data_start}) AS data"),
         )
 
+    def scan(self, days: Sequence[datetime.date] | None = None) -> DataFrame:
+        """Like ``lines``, but straight from the files and without numbers. Files of other days are not opened."""
+        folders = [self.folder] if files.exists(self.spark, self.folder) else []
+        text = self.spark.read.text(folders, recursiveFileLookup=True, pathGlobFilter="*.gz")
+        path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+        below_folder = F.substr(path, F.lit(len(files.uri_path(self.spark, self.folder).rstrip("/")) + 2))
+        chosen = of_days(text, days, "_metadata.file_path")
+        return chosen.select(below_folder.alias("file_name"), F.col("value").alias("line"))
+
     def _archived_pages(self, days: Sequence[datetime.date]) -> DataFrame:
         """The keys of the pages filed under ``days``, from an index that spares unpacking a file twice."""
         folder = files.make_folder(self.spark, f"{self.folder}/_index")
@@ -81,9 +90,12 @@ class Archive:
         def index() -> DataFrame:
             return self.spark.read.schema(_INDEX_COLUMNS).parquet(folder).where(F.col("day").isin(list(days)))
 
-        indexed = {row.file for row in index().select("file").distinct().collect()}
-        written = [path for day in days for path in files.glob(self.spark, f"{self.folder}/day={day}/*.gz")]
-        if unindexed := [path for path in written if "/".join(path.split("/")[-2:]) not in indexed]:
+        locations = [f"{self.folder}/day={day}" for day in days]
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.gz")
+        written = listing.load([location for location in locations if files.exists(self.spark, location)])
+        names = written.selectExpr("path", "substring_index(path, '/', -2) AS file")
+        # Only the files of each day's latest write are not indexed yet.
+        if unindexed := [row.path for row in names.join(index(), "file", "left_anti").collect()]:
             # One task reads a whole file, so all of its keys reach the index together or not at all.
             lines = self.spark.read.text(unindexed).selectExpr(
                 "substring_index(_metadata.file_path, '/', -2) AS file",
@@ -93,14 +105,6 @@ class Archive:
             files.write_parquet(keys, folder, ["day"], append=True)
         return index()
 
-    def _scan(self, days: Sequence[datetime.date] | None) -> DataFrame:
-        """A filter on the path lets Spark skip the files of other days without opening them."""
-        text = self.spark.read.text(self.folder, recursiveFileLookup=True, pathGlobFilter="*.gz")
-        path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-        below_folder = F.substr(path, F.lit(len(files.uri_path(self.spark, self.folder).rstrip("/")) + 2))
-        chosen = of_days(text, days, "_metadata.file_path")
-        return chosen.select(below_folder.alias("file_name"), F.col("value").alias("line"))
-
 
 def file_day(file_name: str) -> Column:
     """The day that a file is filed under, or null if its path states none."""
@@ -114,18 +118,18 @@ def of_days(lines: DataFrame, days: Sequence[datetime.date] | None, file_name: s
     return lines if days is None else lines.where(file_day(file_name).isin(list(days)))
 
 
-def with_envelope(lines: DataFrame) -> DataFrame:
+def with_envelope(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add each line's parsed ``document``, and ``archived_at``: null unless it has a real, exact stamp."""
     stamp = "try_variant_get(document, '$.timestamp', 'string')"
     spans = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
     parts = ", ".join(f"try_cast(substring({stamp}, {start}, {length}) AS int)" for start, length in spans)
     time = f"if({stamp} RLIKE r'{_STAMP_SHAPE}', try_make_timestamp({parts}, 0, 'UTC'), NULL)"
-    return with_document(lines, "line").selectExpr("*", f"{time} AS archived_at")
+    return with_document(lines, text).selectExpr("*", f"{time} AS archived_at")
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``is_readable``, and a readable line's ``archived_at``, ``poll``, typed ``records`` and ``total``."""
-    parsed = with_envelope(lines).selectExpr(
+    parsed = with_envelope(lines, keeping_whole_numbers("line", columns)).selectExpr(
         "* EXCEPT (document)",
         f"try_variant_get(document, '$.poll', '{_POLL_TYPE}') AS poll",
         f"{page_records('document', '$.data', columns)} AS records",

@@ -16,15 +16,17 @@ from urllib.request import HTTPRedirectHandler, build_opener
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from poolscope.operators.joins import lookup
+from poolscope.session import shuffle_partitions
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ATTEMPT = pa.struct({"attempt": pa.int32(), "fetched_at": pa.int64(), "elapsed_ms": pa.int32(), "status": pa.int32()})
 _PAGE_SCHEMA = pa.schema(
     {
         "snapshot_id": pa.int64(),
@@ -32,6 +34,7 @@ _PAGE_SCHEMA = pa.schema(
         "attempt": pa.int32(),
         "fetched_at": pa.int64(),
         "body": pa.string(),
+        "attempts": pa.list_(_ATTEMPT),
     }
 )
 FETCHED_PAGES = from_arrow_schema(_PAGE_SCHEMA)
@@ -46,7 +49,7 @@ class PagingPolicy:
     max_attempts: int = 10
     timeout_seconds: float = 30.0
     first_wait_seconds: float = 0.5
-    # A guard against a faulty source that never runs out.
+    # A guard against a faulty source that never runs out: a poll that needs more waves than this fails.
     max_waves: int | None = None
 
     def __post_init__(self) -> None:
@@ -63,23 +66,25 @@ class PageSource(Protocol):
     def fetch(self, polls: DataFrame, wave: int, policy: PagingPolicy) -> DataFrame:
         """The pages of one wave for each ``snapshot_id``, as ``FETCHED_PAGES``.
 
-        A page that no attempt could get has a null body. A page that does not exist has no row.
+        A page that no attempt could get has a null body. A page that does not exist has no row. ``attempts``
+        lists every request that was made for a page.
         """
 
 
 class Answer(NamedTuple):
-    """What one attempt came back with. ``status`` is None if no answer came."""
+    """What one attempt came back with. ``status`` is None if no answer came. Times left out are measured."""
 
     status: int | None
     body: str | None = None
     fetched_at: int | None = None
+    elapsed_ms: int | None = None
 
 
 class Transport(Protocol):
     """Makes single attempts. It is sent to the executors, and used there by several threads."""
 
-    def get(self, request: dict[str, Any], attempt: int, policy: PagingPolicy) -> Answer:
-        """Ask once for the request's ``page``."""
+    def get(self, request: dict[str, Any], attempt: int, policy: PagingPolicy) -> Answer | None:
+        """Ask once for the request's ``page``. Only a recording returns None, for an attempt that it lacks."""
 
     def wait(self, seconds: float) -> None:
         """Let time pass before the next attempt."""
@@ -103,7 +108,7 @@ class HttpTransport:
         address = f"{self.url}{'&' if '?' in self.url else '?'}{query}"
         try:
             with build_opener(_NoRedirects).open(address, timeout=policy.timeout_seconds) as response:
-                return Answer(response.status, response.read().decode(errors="replace"), int(time.time()))
+                return Answer(response.status, response.read().decode(errors="replace"))
         except HTTPError as error:
             return Answer(error.code)
         except (OSError, HTTPException):
@@ -116,30 +121,37 @@ class HttpTransport:
 class _RecordedTransport:
     """Answers from the recorded ``responses`` that a request carries with it, and never really waits."""
 
-    def get(self, request: dict[str, Any], attempt: int, policy: PagingPolicy) -> Answer:
+    def get(self, request: dict[str, Any], attempt: int, policy: PagingPolicy) -> Answer | None:
+        timeout_ms = int(1000 * policy.timeout_seconds)
         for response in request["responses"]:
-            if response["attempt"] == attempt and response["elapsed_ms"] <= 1000 * policy.timeout_seconds:
-                return Answer(response["status"], response["body"], response["fetched_at"])
-        return Answer(None)
+            if response["attempt"] == attempt:
+                status = response["status"] if response["elapsed_ms"] <= timeout_ms else None
+                return Answer(status, None, response["fetched_at"], min(response["elapsed_ms"], timeout_ms))
+        return None
 
     def wait(self, seconds: float) -> None:
         pass
 
 
 def fetch_with_retries(transport: Transport, policy: PagingPolicy, request: dict[str, Any]) -> dict[str, Any]:
-    """One row of ``FETCHED_PAGES``: the first successful answer, or only the page's key if there is none."""
-    key = {"snapshot_id": request["snapshot_id"], "page": request["page"]}
+    """One row of ``FETCHED_PAGES``: all attempts, and the first successful answer if there is one."""
+    page = {"snapshot_id": request["snapshot_id"], "page": request["page"], "attempts": []}
     for attempt in range(1, policy.max_attempts + 1):
         if attempt > 1:
             transport.wait(policy.first_wait_seconds * 2 ** (attempt - 2))
-        answer = transport.get(request, attempt, policy)
+        started = time.monotonic()
+        if (answer := transport.get(request, attempt, policy)) is None:
+            continue
+        fetched_at = int(time.time()) if answer.fetched_at is None else answer.fetched_at
+        elapsed_ms = int(1000 * (time.monotonic() - started)) if answer.elapsed_ms is None else answer.elapsed_ms
+        page["attempts"].append((attempt, fetched_at, elapsed_ms, answer.status))
         if answer.status in range(200, 300):
-            return {**key, "attempt": attempt, "fetched_at": answer.fetched_at, "body": answer.body}
-    return key
+            return page | {"attempt": attempt, "fetched_at": fetched_at, "body": answer.body}
+    return page
 
 
 def _fetch_on_executors(requests: DataFrame, transport: Transport, policy: PagingPolicy) -> DataFrame:
-    """Spread requests over the cluster. They mostly wait, so each task keeps a wave's worth in flight."""
+    """Spread the polls over the cluster. Requests mostly wait, so a task keeps a poll's whole wave in flight."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(policy.wave_size) as threads:
@@ -149,7 +161,9 @@ def _fetch_on_executors(requests: DataFrame, transport: Transport, policy: Pagin
                     pages = threads.map(partial(fetch_with_retries, transport, policy), in_flight)
                     yield pa.RecordBatch.from_pylist(list(pages), _PAGE_SCHEMA)
 
-    return requests.repartition("snapshot_id", "page").mapInArrow(fetch, FETCHED_PAGES)
+    # Without a number of partitions, Spark would merge the tiny requests into one task.
+    spread = requests.repartition(shuffle_partitions(requests.sparkSession), "snapshot_id")
+    return spread.sortWithinPartitions("snapshot_id", "page").mapInArrow(fetch, FETCHED_PAGES)
 
 
 @dataclass(frozen=True)
@@ -169,24 +183,21 @@ class LiveSource:
 class RehearsalSource:
     """Recorded responses, played to the live source's own retry loop one wave at a time.
 
-    Use it to see how a policy, timeout included, would have fared, without sending a request.
+    Use it to see how a policy, timeout included, would have fared, without sending a request. The loop sees only
+    statuses and times; the body of the attempt that it settles on is joined afterwards.
     """
 
     responses: DataFrame
     reads_ahead = False
 
     def fetch(self, polls: DataFrame, wave: int, policy: PagingPolicy) -> DataFrame:
-        # Rows of one attempt are copies, so a set holds at most ``max_attempts`` responses.
-        response = F.struct("attempt", "status", "elapsed_ms", "fetched_at", "body")
-        allowed = F.col("attempt").between(1, policy.max_attempts)
         first = wave * policy.wave_size
         in_wave = self.responses.where(F.col("page").between(first, first + policy.wave_size - 1))
-        requests = (
-            lookup(in_wave, polls, ["snapshot_id"], "left_semi")
-            .groupBy("snapshot_id", "page")
-            .agg(F.collect_set(F.when(allowed, response)).alias("responses"))
-        )
-        return _fetch_on_executors(requests, _RecordedTransport(), policy)
+        asked = lookup(in_wave, polls, ["snapshot_id"], "left_semi")
+        requests = asked.groupBy("snapshot_id", "page").agg(_recorded_attempts(policy).alias("responses"))
+        fetched, key = _fetch_on_executors(requests, _RecordedTransport(), policy), ["snapshot_id", "page", "attempt"]
+        bodies = asked.select(*key, "body").dropDuplicates(key)
+        return fetched.drop("body").join(bodies, key, "left").select(*FETCHED_PAGES.names)
 
 
 @dataclass(frozen=True)
@@ -202,6 +213,12 @@ class RecordedSource:
             self.responses.where(F.col("page") >= wave * policy.wave_size)
             .withColumn("answer", F.expr(f"if({succeeded}, struct(attempt, fetched_at, body), NULL)"))
             .groupBy("snapshot_id", "page")
-            .agg(F.min_by("answer", "answer.attempt").alias("answer"))
+            .agg(F.min_by("answer", "answer.attempt").alias("answer"), _recorded_attempts(policy).alias("recorded"))
         )
-        return lookup(answers, polls, ["snapshot_id"], "left_semi").select("snapshot_id", "page", "answer.*")
+        made = "filter(recorded, one -> answer IS NULL OR one.attempt <= answer.attempt) AS attempts"
+        return lookup(answers, polls, ["snapshot_id"], "left_semi").selectExpr("snapshot_id", "page", "answer.*", made)
+
+
+def _recorded_attempts(policy: PagingPolicy) -> Column:
+    """An aggregate of a page's responses. Rows of one attempt are copies, so it holds ``max_attempts`` at most."""
+    return F.collect_set(F.when(F.col("attempt").between(1, policy.max_attempts), F.struct(*_ATTEMPT.names)))

@@ -1,0 +1,52 @@
+"""What the quiet days of history hold, so that a load need not open their files."""
+
+from __future__ import annotations
+
+import datetime
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from poolscope.sources.day_folders import DayFolders
+from poolscope.sources.versioned import VersionedTable
+
+
+class HistoryIndex:
+    """The number of rows and the range of poll ids of each day that has not changed since it was indexed.
+
+    A day leaves the index before it is written to. So the index may be incomplete, but is never wrong, whenever a
+    job is stopped. With a load a minute, only the current day is missing, and the index is written once a day.
+    """
+
+    def __init__(self, history: DayFolders, folder: str):
+        self._history = history
+        self._table = VersionedTable(history.spark, folder)
+
+    def prepare_to_change(self, days: Collection[datetime.date]) -> None:
+        """Forget ``days``, and index all others that are not indexed yet."""
+        indexed, quiet = self._entries().keys(), set(self._history.days()) - set(days)
+        if indexed == quiet:
+            return
+        entries = self._history.read(quiet - indexed).groupBy("day").agg(
+            F.count("*").alias("rows"), F.min("snapshot_id").alias("lowest"), F.max("snapshot_id").alias("highest")
+        )
+        if indexed:
+            entries = entries.union(self._table.read().where(~F.col("day").isin(list(indexed - quiet))))
+        self._table.replace(entries.repartition(1))
+
+    def days_of_polls(self, polls: DataFrame) -> list[datetime.date]:
+        """The days that may hold a ``snapshot_id`` of ``polls``, whatever time those claim to be from."""
+        lowest, highest = polls.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+        if lowest is None:
+            return []
+        apart = {day for day, entry in self._entries().items() if entry.highest < lowest or entry.lowest > highest}
+        return [day for day in self._history.days() if day not in apart]
+
+    def row_count(self) -> int:
+        entries, days = self._entries(), set(self._history.days())
+        return sum(entries[day].rows for day in days & entries.keys()) + self._history.read(days - set(entries)).count()
+
+    def _entries(self) -> dict[datetime.date, Row]:
+        """One row per day, which the calendar bounds."""
+        return {entry.day: entry for entry in self._table.read().collect()} if self._table.exists() else {}

@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -19,19 +20,39 @@ from pyspark.sql import functions as F
 from poolscope import files
 from poolscope.operators.joins import broadcast_if_small
 from poolscope.operators.ranking import first_per_key
-from poolscope.schemas import LISTING_PAGES
+from poolscope.schemas import LISTING_PAGES, SOURCE_RESPONSES, Table
 from poolscope.session import checkpoint, side_by_side, stage
-from poolscope.sources.fetching import FETCHED_PAGES, PageSource, PagingPolicy
+from poolscope.sources.fetching import PageSource, PagingPolicy
 from poolscope.sources.records import DAILY_VOLUME, parse_pages
+from poolscope.sources.tables import table_location
 
 logger = logging.getLogger(__name__)
 
+# The tables of a landing. Attempts have no bodies, but can otherwise be read as a recording of the source.
+PAGES = Table(LISTING_PAGES.name, {"snapshot_id": "bigint", "page": "int", "attempt": "int"} | LISTING_PAGES.columns)
+OUTCOMES = Table(
+    "poll_outcomes", {"snapshot_id": "bigint", "waves": "int", "failed_pages": "bigint", "poll_failed": "boolean"}
+)
+ATTEMPTS = Table(
+    SOURCE_RESPONSES.name,
+    {name: sql_type for name, sql_type in SOURCE_RESPONSES.columns.items() if name != "body"}
+    | {"outcome": "string", "wait_ms": "bigint", "poll_failed": "boolean"},
+)
+
 
 class Listing(NamedTuple):
-    """The pages of the polls that succeeded, and every poll's ``waves`` and ``failed_pages``."""
+    """The pages of the polls that succeeded, every poll's outcome, and every request that was made."""
 
     pages: DataFrame
     outcomes: DataFrame
+    attempts: DataFrame
+
+    @classmethod
+    def of_pages(cls, pages: DataFrame) -> Listing:
+        """Whole polls that were fetched elsewhere, so that nothing is known of their requests."""
+        outcomes = pages.selectExpr("snapshot_id", "int(NULL)", "0L", "false").distinct().toDF(*OUTCOMES.columns)
+        attempts = pages.sparkSession.read.schema(ATTEMPTS.ddl).parquet()
+        return cls(pages.dropDuplicates(["snapshot_id", "page"]), outcomes, attempts)
 
 
 def with_paging_facts(pages: DataFrame, wave_size: int) -> DataFrame:
@@ -61,7 +82,7 @@ def read_listing(polls: DataFrame, source: PageSource, policy: PagingPolicy = Pa
     """Read the listing once for each ``snapshot_id`` of ``polls``.
 
     A poll keeps all of its last wave. It fails, and gives no pages, if a page of a wave that it reaches
-    cannot be fetched or read.
+    cannot be fetched or read, or if it has not ended after the policy's ``max_waves``.
     """
     polls = stage(polls.select("snapshot_id").distinct(), "polls")
     open_polls, fetched, endings = polls, [], []
@@ -77,19 +98,37 @@ def read_listing(polls: DataFrame, source: PageSource, policy: PagingPolicy = Pa
         open_polls = progress.where("NOT ends").select("snapshot_id")
         if source.reads_ahead or open_polls.isEmpty():
             break
-    outcomes = reduce(DataFrame.union, endings).selectExpr("snapshot_id", "wave + 1 AS waves", "failed_pages")
+    outcomes = reduce(DataFrame.union, endings).withColumn("waves", F.col("wave") + 1).select(*OUTCOMES.columns)
     pages = reduce(DataFrame.union, fetched).join(broadcast_if_small(outcomes, polls.count()), "snapshot_id")
-    return Listing(pages.where("wave < waves AND failed_pages = 0").select(*FETCHED_PAGES.names), outcomes)
+    reached = pages.where("wave < waves")
+    return Listing(reached.where("NOT poll_failed").select(*PAGES.columns), outcomes, _attempt_log(reached, policy))
+
+
+def _attempt_log(pages: DataFrame, policy: PagingPolicy) -> DataFrame:
+    """Each request with its ``outcome``, and the wait that follows if it is to be made again."""
+    failed = "status IS NULL OR status NOT BETWEEN 200 AND 299"
+    outcome = f"""CASE
+        WHEN status IS NULL THEN 'unanswered'
+        WHEN status = 429 THEN 'throttled'
+        WHEN {failed} THEN 'http_error'
+        ELSE nvl2(record_count, 'ok', 'unreadable')
+    END AS outcome"""
+    pause = f"bigint({1000 * policy.first_wait_seconds}D * pow(2, attempt - 1))"
+    wait = f"if(({failed}) AND attempt < {policy.max_attempts}, {pause}, NULL) AS wait_ms"
+    attempts = pages.selectExpr("snapshot_id", "page", "record_count", "poll_failed", "inline(attempts)")
+    return attempts.selectExpr("*", outcome, wait).select(*ATTEMPTS.columns)
 
 
 def _first_ending(asked: DataFrame, waves: DataFrame, policy: PagingPolicy) -> DataFrame:
     """Per poll, the first of the asked waves that ``ends`` it, or else one that does not."""
     is_last = "false" if policy.max_waves is None else f"wave + 1 >= {policy.max_waves}"
+    stops = f"coalesce(runs_out OR unreadable_pages > 0 OR pages < {policy.wave_size}, true)"
     judged = asked.join(waves, ["snapshot_id", "wave"], "left").selectExpr(
         "snapshot_id",
         "wave",
         "coalesce(unreadable_pages, 0) AS failed_pages",
-        f"coalesce(runs_out OR unreadable_pages > 0 OR pages < {policy.wave_size} OR {is_last}, true) AS ends",
+        f"{stops} OR {is_last} AS ends",
+        f"coalesce(unreadable_pages, 0) > 0 OR NOT {stops} AS poll_failed",
     )
     return first_per_key(judged, ["snapshot_id"], [~F.col("ends"), "wave"])
 
@@ -106,31 +145,41 @@ class Landing:
     folder: str
 
     def land(self, listing: Listing) -> None:
-        """Publish the pages, log every poll's outcome and warn of failed ones."""
+        """Publish a listing as one landing, its pages last, and warn of failed polls."""
         name = uuid.uuid4().hex
-        staged, outcomes = f"{self.folder}/staging/{name}", f"{self.folder}/poll_outcomes/{name}"
-        _, _, failed = side_by_side(
-            self.spark,
-            partial(files.write_parquet, listing.pages, f"{staged}-pages"),
-            partial(files.write_parquet, listing.outcomes, f"{staged}-outcomes"),
-            listing.outcomes.where("failed_pages > 0").count,
-        )
-        files.publish(self.spark, f"{staged}-pages", f"{self._pages_folder()}/landing={name}")
-        files.publish(self.spark, f"{staged}-outcomes", outcomes)
+        parts = {ATTEMPTS: listing.attempts, OUTCOMES: listing.outcomes, PAGES: listing.pages}
+        staged = {table: f"{self.folder}/staging/{name}-{table.name}" for table in parts}
+        writes = (partial(files.write_parquet, rows, staged[table]) for table, rows in parts.items())
+        failed, *_ = side_by_side(self.spark, listing.outcomes.where("poll_failed").count, *writes)
+        for table, folder in staged.items():
+            files.publish(self.spark, folder, f"{self._location(table)}/landing={name}")
         if failed:
-            logger.warning("%d polls failed and were not landed; see %s", failed, outcomes)
+            logger.warning("%d polls failed and were not landed; see %s", failed, self._location(ATTEMPTS))
+
+    def names(self) -> list[str]:
+        """The names of all complete landings."""
+        return [path.rpartition("=")[2] for path in files.glob(self.spark, f"{self._location(PAGES)}/landing=*")]
+
+    def pages(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The pages of the named landings, or of all."""
+        return self._read(PAGES, names)
+
+    def outcomes(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Each poll's number of ``waves`` and ``failed_pages``. If ``poll_failed``, it has no landed pages."""
+        return self._read(OUTCOMES, names)
 
-    def pages(self) -> DataFrame:
-        """All landed pages."""
-        return self.spark.read.schema(FETCHED_PAGES).parquet(self._pages_folder(), recursiveFileLookup=True)
+    def attempts(self) -> DataFrame:
+        """Every request that was made, for failed polls too."""
+        return self._read(ATTEMPTS, None)
 
     def stream(self) -> DataFrame:
         """Landed pages as a stream. A batch takes all new files, so that it never holds part of a poll."""
-        return self.spark.readStream.schema(FETCHED_PAGES).parquet(self._pages_folder(), recursiveFileLookup=True)
+        return self.spark.readStream.schema(PAGES.ddl).parquet(self._location(PAGES), recursiveFileLookup=True)
 
-    def outcomes(self) -> DataFrame:
-        """Every poll's number of ``waves`` and ``failed_pages``. Polls with failed pages were not landed."""
-        return self.spark.read.parquet(f"{self.folder}/poll_outcomes", recursiveFileLookup=True)
+    def _read(self, table: Table, names: Sequence[str] | None) -> DataFrame:
+        location = self._location(table)
+        folders = [location] if names is None else [f"{location}/landing={name}" for name in names]
+        return self.spark.read.schema(table.ddl).parquet(*folders, recursiveFileLookup=True)
 
-    def _pages_folder(self) -> str:
-        return files.make_folder(self.spark, f"{self.folder}/{LISTING_PAGES.name}.parquet")
+    def _location(self, table: Table) -> str:
+        return files.make_folder(self.spark, table_location(self.folder, table))

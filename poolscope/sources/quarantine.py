@@ -12,6 +12,7 @@ INCOMPLETE_RECORDS = "incomplete_records"
 INCOMPLETE_PAIRS = "incomplete_pairs"
 INCOMPLETE_HISTORY = "incomplete_history"
 RULE_BREAKING_RECORDS = "rule_breaking_records"
+REFUSED_POLLS = "refused_polls"
 
 
 @dataclass(frozen=True)

@@ -23,11 +23,12 @@ _STATISTICS = {
 }
 ALL_COLUMNS = (*(name for name in schemas.RECORD_FIELDS if name not in schemas.STATISTICS_FIELDS), *_STATISTICS)
 DAILY_VOLUME = "volume_hour_24"
+_WITH_EXPONENT = r"-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?[eE][+-]?[0-9]+"
 
 
 def parse_pages(pages: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
     """Add to rows with a JSON ``body`` its ``records``, null if it is unreadable, and its ``total``."""
-    return with_document(pages, "body").selectExpr(
+    return with_document(pages, keeping_whole_numbers("body", columns)).selectExpr(
         "* EXCEPT (document)",
         f"{page_records('document', '$', columns)} AS records",
         f"{page_total('document', '$')} AS total",
@@ -53,6 +54,25 @@ def typed_records(listing_records: DataFrame, columns: Sequence[str]) -> DataFra
     )
 
 
+def listed_records(pages: DataFrame) -> DataFrame:
+    """The records of raw pages in the shape of the table ``listing_records``; the inverse of ``typed_records``."""
+    records = explode_records(parse_pages(pages), ["snapshot_id", "page", "fetched_at"])
+    as_sent = {name: f"string({name})" for name in schemas.NUMBER_TEXT_FIELDS}
+    for field in schemas.STATISTICS_FIELDS:
+        as_sent[field] = f"struct({', '.join(f'{field}_{span} AS {span}' for span in schemas.STATISTICS_SPANS)})"
+    return records.selectExpr(*(f"{as_sent.get(name, name)} AS {name}" for name in schemas.LISTING_RECORDS.columns))
+
+
+def keeping_whole_numbers(text: str, columns: Sequence[str]) -> str:
+    """SQL for a JSON text in which whole-number ``columns`` are quoted where they are written with an exponent.
+
+    The parser would round those to doubles. Each pattern starts with a fixed name, which makes the search cheap.
+    """
+    for ending in sorted({name[name.rindex("_") :] for name in columns if name in schemas.WHOLE_NUMBER_FIELDS}):
+        text = rf"""regexp_replace({text}, r'{ending}"(\s*:\s*)({_WITH_EXPONENT})', '{ending}"$1"$2"')"""
+    return text
+
+
 def page_records(document: str, page_path: str, columns: Sequence[str]) -> str:
     """SQL for the typed records of the page at ``page_path`` in a variant; null if it is unreadable."""
     elements = f"try_variant_get({document}, '{page_path}.pairs', 'array<{raw_record_type(columns)}>')"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from poolscope import files
 from poolscope.functions.times import utc_day
 from poolscope.schemas import PAIR_HISTORY, PAIRS, TOKENS, StoredTable
-from poolscope.session import configure, scratch_folder, side_by_side, stage
+from poolscope.session import scratch_folder, side_by_side, stage
+from poolscope.sources.day_folders import DayFolders
+from poolscope.sources.history_index import HistoryIndex
 from poolscope.sources.quarantine import Quarantine
-from poolscope.sources.tables import read_table, rewrites_folder, table_location
+from poolscope.sources.tables import read_table, table_location
 from poolscope.sources.versioned import VersionedTable
 
-logger = logging.getLogger(__name__)
-
 TABLES = (TOKENS, PAIRS, PAIR_HISTORY)
 HISTORY_VIEW = "v_pair_history"
 ANALYSIS = "pair_history_analysis"
@@ -54,19 +54,22 @@ class Store:
     """The tables kept in ``folder``, registered in the catalog under ``database``.
 
     One job writes at a time. History is partitioned by UTC ``day``, a column that exists only for storage.
+    Write to it only through this class, which keeps its index true.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
-        self.spark = configure(spark)
+        self.spark = spark
         self.folder = files.make_folder(spark, folder)
         self.database = database or f"pools_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
         self.analysis = VersionedTable(spark, f"{self.folder}/{ANALYSIS}")
-        self._history_versions = VersionedTable(spark, rewrites_folder(self.folder, PAIR_HISTORY), partition_by=["day"])
+        self.history = DayFolders(spark, table_location(self.folder, PAIR_HISTORY), PAIR_HISTORY.ddl)
+        self._index = HistoryIndex(self.history, f"{self.folder}/{PAIR_HISTORY.name}.index")
 
     def create(self) -> Store:
         """Create whichever of the tables and the view are absent. Existing data is left as it is."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder)}")
+        self.history.finish_replacing()
         for table in TABLES:
             self._create_table(table)
         described = _DESCRIBED_PAIRS.format(tokens=self.qualified(TOKENS.name), pairs=self.qualified(PAIRS.name))
@@ -94,6 +97,14 @@ class Store:
         self.spark.catalog.refreshTable(self.qualified(table.name))
         return self.spark.table(self.qualified(table.name))
 
+    def count(self, table: StoredTable) -> int:
+        """A table's current number of rows."""
+        return self._index.row_count() if table is PAIR_HISTORY else self.read(table).count()
+
+    def history_near(self, polls: DataFrame) -> DataFrame:
+        """The days of history that may hold a ``snapshot_id`` of ``polls``."""
+        return self.history.read(self._index.days_of_polls(polls))
+
     def view(self) -> DataFrame:
         """The stored view; see ``history_view``."""
         return self.spark.table(self.qualified(HISTORY_VIEW))
@@ -104,17 +115,19 @@ class Store:
         rows = rows.selectExpr(*(f"{absent.get(name, name)} AS {name}" for name in table.columns))
         if table is PAIR_HISTORY:
             rows = rows.withColumn("day", utc_day("created_at"))
+            self._index.prepare_to_change(_days_of(rows))
         rows.write.insertInto(self.qualified(table.name))
+        # A stream's rows belong to a session of their own, whose writes this one would not notice.
+        self.spark.catalog.refreshTable(self.qualified(table.name))
 
-    def replace_history(self, rows: DataFrame) -> None:
-        """Swap in a rewritten history, given with its ``day``. Until it is complete, the old one stands."""
-        superseded = table_location(self.spark, self.folder, PAIR_HISTORY)
-        self._history_versions.replace(rows)
-        self._create_table(PAIR_HISTORY)
-        logger.info("History has been rewritten; new readers no longer need %s", superseded)
+    def replace_history(self, rows: DataFrame, days: Sequence[datetime.date]) -> None:
+        """Let rewritten history, given with its ``day``, take the place of stored ``days``. Others stay untouched."""
+        self._index.prepare_to_change(days)
+        self.history.replace_days(rows.where(rows["day"].isin(list(days))).select(*PAIR_HISTORY.columns, "day"))
+        self.spark.catalog.refreshTable(self.qualified(PAIR_HISTORY.name))
 
     def replace_analysis(self, rows: DataFrame) -> DataFrame:
-        """Swap in a new analysis in the same way, and return it as stored."""
+        """Swap in a new analysis, and return it as stored. Until it is complete, the old one stands."""
         self.analysis.replace(rows)
         self._publish_analysis()
         return self.analysis.read()
@@ -125,25 +138,16 @@ class Store:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(ANALYSIS)} AS SELECT * FROM parquet.`{folder}`")
 
     def _create_table(self, table: StoredTable) -> None:
-        """Register a table at its current location, also if the catalog still holds the one before a rewrite."""
-        catalog, name = self.spark.catalog, self.qualified(table.name)
-        location = files.make_folder(self.spark, table_location(self.spark, self.folder, table))
-        comment = f"Stored in {location}"
-        is_rewritten = location.startswith(rewrites_folder(self.folder, table))
-        if is_rewritten and catalog.tableExists(name) and catalog.getTable(name).description != comment:
-            # The table is external, so this forgets its old location and touches no file.
-            self.spark.sql(f"DROP TABLE {name}")
+        name, location = self.qualified(table.name), files.make_folder(self.spark, table_location(self.folder, table))
         columns = ", ".join(
             f"{column} {sql_type}" + (f" DEFAULT {table.defaults[column]}" if column in table.defaults else "")
             for column, sql_type in table.columns.items()
         )
         layout = _HISTORY_LAYOUT if table is PAIR_HISTORY else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
-            f"LOCATION {_quoted(location)} COMMENT {_quoted(comment)}"
-        )
+        storage = f"USING parquet {layout} LOCATION {_quoted(location)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
         if table is PAIR_HISTORY:
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(name)
 
 
 def scratch_store(spark: SparkSession, data_dir: str, tables: Sequence[StoredTable] = TABLES) -> Store:
@@ -151,5 +155,9 @@ def scratch_store(spark: SparkSession, data_dir: str, tables: Sequence[StoredTab
     return Store(spark, scratch_folder(spark, "store")).create().import_tables(data_dir, tables)
 
 
+def _days_of(history: DataFrame) -> list[datetime.date]:
+    return [row.day for row in history.select("day").distinct().collect()]
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,29 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poolscope import files
-from poolscope.schemas import Table
-from poolscope.session import configure
-from poolscope.sources.versioned import VersionedTable
+from poolscope.schemas import ARCHIVE_LINES, LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, Table
+from poolscope.sources.archive import Archive
+from poolscope.sources.day_folders import DayFolders
+from poolscope.sources.records import listed_records
 
-# By default, Spark gives no task of a scan less than this.
-_MIN_SPLIT_BYTES = 4 * 2**20
 
+def table_location(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"
 
-def rewrites_folder(data_dir: str, table: Table) -> str:
-    """Where maintenance puts the rewritten versions of a table."""
-    return f"{data_dir}/{table.name}.rewrites"
 
-
-def table_location(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """``DATA_DIR/NAME.parquet``, or the newest complete rewrite of the table if it has one."""
-    rewritten = VersionedTable(spark, rewrites_folder(data_dir, table)).full_version_folder()
-    return rewritten or f"{data_dir}/{table.name}.parquet"
+def archive_of(spark: SparkSession, data_dir: str) -> Archive:
+    """The archive that the jobs keep inside a data folder."""
+    return Archive(spark, f"{data_dir}/archive")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema, leaving out any column that only its folders are split by."""
-    reader = configure(spark).read.schema(table.ddl)
-    return reader.parquet(table_location(spark, data_dir, table)).selectExpr(*table.columns)
+    """Scan a table with its declared schema, leaving out any column that only its folders are split by.
+
+    A working store keeps no tables of records or lines, so there they come from its landed pages and its archive.
+    """
+    location = table_location(data_dir, table)
+    if table is LISTING_RECORDS and not files.exists(spark, location):
+        return listed_records(read_table(spark, data_dir, LISTING_PAGES))
+    if table is ARCHIVE_LINES and not files.exists(spark, location):
+        return archive_of(spark, data_dir).lines()
+    return spark.read.schema(table.ddl).parquet(location).selectExpr(*table.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -35,11 +38,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_json_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table of JSON texts that are about to be parsed, in at least one partition per core.
-
-    JSON compresses so well that files too small to be split can hold enough work for all cores.
-    """
-    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    is_small = files.size(spark, table_location(spark, data_dir, table)) < cores * _MIN_SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+def open_history(spark: SparkSession, data_dir: str) -> DataFrame | DayFolders:
+    """History for a job that needs only its recent part: its day folders if it has them, else a plain scan."""
+    by_day = DayFolders(spark, table_location(data_dir, PAIR_HISTORY), PAIR_HISTORY.ddl)
+    return by_day if by_day.days() else read_table(spark, data_dir, PAIR_HISTORY)

@@ -52,11 +52,10 @@ class VersionedTable:
     running readers time to finish. It never removes what earlier runs wrote; see ``superseded``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
         self._spark = spark
         self._folder = folder
         self._key = list(key)
-        self._partition_by = list(partition_by)
         self._schema: StructType | None = None
         self._own_folders = files.OwnFolders(spark, folder)
 
@@ -124,7 +123,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, number: int, kind: str) -> _Version:
         """Names sort by number, and a number's full version after the change that it absorbs."""
         version = _Version(self._own_folders.create(f"{_VERSION}={number:010d}-{kind}-{uuid.uuid4().hex}"))
-        files.write_parquet(rows, version.path, self._partition_by)
+        files.write_parquet(rows, version.path)
         return version
 
     def _needs_merging(self, live: list[_Version]) -> bool:

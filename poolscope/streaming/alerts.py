@@ -66,10 +66,12 @@ class NewPairAlerts(TableJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = typed_records(stream, ["address", "name", "liquidity", "mint_x", "mint_y", DAILY_VOLUME])
         active = active_records(records).where("address IS NOT NULL")
-        return first_per_key(active, ["address"], ["fetched_at", *RECORD_KEY])
+        # Stored pairs go before the aggregate, so that its state holds a key per alert rather than per pool.
+        unknown = active.join(self._addresses, "address", "left_anti")
+        return first_per_key(unknown, ["address"], ["fetched_at", *RECORD_KEY])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        alerts = self.detach(batch).join(self._addresses, "address", "left_anti")
+        alerts = self.detach(batch)
         for mint in ("mint_x", "mint_y"):
             alerts = with_membership(alerts, self._tokens.withColumnRenamed("mint", mint), [mint], f"known_{mint}")
         alerts = alerts.selectExpr(

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolscope.plans.history import MEASURES
 from poolscope.plans.ingest import RECORD_KEY, TOKEN_FIELDS
-from poolscope.plans.load import of_polls
+from poolscope.plans.load import stored_rows_of
 from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIRS, SOURCE_RESPONSES, TOKENS
 from poolscope.session import scratch_folder
 from poolscope.sources.archive import Archive
 from poolscope.sources.store import scratch_store
-from poolscope.sources.tables import read_json_table, read_table, read_tables
+from poolscope.sources.tables import read_table, read_tables
 from poolscope.streaming import alerts, ingestion, pair_state
 from poolscope.streaming.base import TableJob, feed
 
@@ -20,9 +20,9 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed pages into a copy of the store, and return the history of their polls."""
     store = scratch_store(spark, data_dir)
     pages = read_table(spark, data_dir, LISTING_PAGES)
-    feed(read_json_table(spark, data_dir, LISTING_PAGES), ingestion.StoreRefresh(store))
+    feed(pages, ingestion.StoreRefresh(store))
     addresses = store.read(PAIRS).selectExpr("id AS pair_id", "pair_address")
-    polled = of_polls(store.read(PAIR_HISTORY), pages).distinct().join(addresses, "pair_id")
+    polled = stored_rows_of(store, pages).distinct().join(addresses, "pair_id")
     return polled.select("snapshot_id", "pair_address", "pair_id", "created_at", *MEASURES)
 
 

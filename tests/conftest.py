@@ -35,7 +35,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds the sample data sets."""
+    """The folder that holds the sample data sets. Tests that need it are skipped where it is not given."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from poolscope import schemas
+from poolscope.sources.fetching import Answer, LiveSource
 from poolscope.sources.store import TABLES, Store
 
 INPUT_TABLES = (
@@ -97,6 +98,22 @@ def body(*records: Any) -> str:
     return json.dumps({"pairs": records, "total": len(records)})
 
 
+def listing_of(volumes: list[float]) -> LiveSource:
+    """A source with two records per page, which throttles every first attempt."""
+    records = [record(f"pool{n}", volume) for n, volume in enumerate(volumes)]
+    texts, empty = [body(*records[n : n + 2]) for n in range(0, len(records), 2)], body()
+
+    class Throttling:
+        def get(self, request, attempt, policy):
+            text = texts[request["page"]] if request["page"] < len(texts) else empty
+            return Answer(429) if attempt == 1 else Answer(200, text, START)
+
+        def wait(self, seconds):
+            pass
+
+    return LiveSource(Throttling())
+
+
 # Landed pages of three polls around midnight: mint "b" has two symbols, and pool "ab" is renamed and blacklisted.
 THREE_POLLS = [
     (1, 0, START - 31, body(record("ab", name="A-B1", mint_x="a", mint_y="b"))),

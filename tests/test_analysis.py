@@ -88,3 +88,4 @@ def test_a_second_backfill_replaces_only_its_own_days(spark, tmp_path):
     backfill(frame(spark, PAIR_HISTORY, first), str(tmp_path), [2])
     stored = backfill(frame(spark, PAIR_HISTORY, [poll(DAY), poll(DAY + 60, trades=9)]), str(tmp_path), [2])
     assert tuples(stored, "day", "trade_volume") == [(datetime.date(2024, 1, 1), 1), (datetime.date(2024, 1, 2), 9)]
+    assert tuples(spark.read.parquet(str(tmp_path))) == tuples(stored)

@@ -9,11 +9,14 @@ from pathlib import Path
 
 import pytest
 
-from poolscope.plans.archiving import archive_pages, describe_lines, replay
+from poolscope.plans.archiving import archive_pages, describe_lines, repair, replay
+from poolscope.plans.queries import archive_replay
+from poolscope.plans.refresh import load_pages
 from poolscope.schemas import LISTING_PAGES, PAIR_HISTORY
 from poolscope.sources.archive import Archive
 from poolscope.sources.quarantine import UNREADABLE_LINES, UNREADABLE_PAGES
 from poolscope.sources.store import Store
+from poolscope.sources.tables import archive_of
 from tests.support import START, THREE_POLLS, at, body, contents, frame, record, tuples
 
 NEW_YEAR = datetime.date(2024, 1, 1)
@@ -68,13 +71,38 @@ def test_later_writes_add_only_the_pages_that_are_missing(spark, archive):
     assert [line["poll"]["id"] for _, line in written_lines(archive)] == [1, 1, 2, 2, 2, 3]
 
 
-def test_replay_rebuilds_the_very_same_store(spark, tmp_path, archive, loaded_store):
+def test_an_exact_replay_rebuilds_the_very_same_store(spark, tmp_path, archive, loaded_store):
     archive_pages(archive, frame(spark, LISTING_PAGES, THREE_POLLS))
     rebuilt = Store(spark, str(tmp_path / "store"))
-    replay(rebuilt, archive.lines())
+    replay(rebuilt, archive.lines(), exact_polls=True)
     assert contents(rebuilt) == contents(loaded_store)
 
 
+def test_a_replay_of_the_own_archive_names_each_poll_by_its_file_and_stamp(spark, tmp_path):
+    archive_pages(archive_of(spark, str(tmp_path)), frame(spark, LISTING_PAGES, THREE_POLLS[:6]))
+    replayed = tuples(archive_replay(spark, str(tmp_path)), "created_at", "pair_address", "file_name")
+    assert [(time, address, file.partition("/")[0]) for time, address, file in replayed] == [
+        (at(-60), "ab", "day=2023-12-31"),
+        (at(-60), "bc", "day=2023-12-31"),
+        (at(0), "ab", "day=2024-01-01"),
+        (at(0), "da", "day=2024-01-01"),
+    ]
+
+
+def test_a_repair_adds_only_the_missing_minutes(spark, tmp_path, day_files):
+    store = Store(spark, str(tmp_path / "store")).create()
+    stored = [(1, 0, START - 5, body(record("old"))), (2, 0, START + 9, body(record("a", liquidity="7")))]
+    load_pages(store, frame(spark, LISTING_PAGES, stored))
+    shown = "pair_address", "time", "action", "stored_polls", "liquidity"
+    assert tuples(repair(store, day_files.lines()), *shown) == [
+        ("a", at(0), "differs", 1, 1.5),
+        ("b", at(60), "added", 0, 1.5),
+        ("old", at(-60), "confirmed", 1, 1.5),
+    ]
+    assert tuples(repair(store, day_files.lines()), "action") == [("confirmed",), ("confirmed",), ("differs",)]
+    assert tuples(store.view(), "pair_address", "liquidity") == [("a", 7), ("b", 1.5), ("old", 1.5)]
+
+
 def test_day_files_are_read_by_day_with_their_line_numbers(day_files):
     described = describe_lines(day_files.lines([NEW_YEAR]))
     assert set(tuples(described, "file_name", "day")) == {("poller/archive_2024_01_01.jsonl.gz", NEW_YEAR)}

@@ -11,26 +11,40 @@ from poolscope.catalogue import QUERIES
 from poolscope.schemas import LISTING_PAGES
 from poolscope.sources.listing import Landing, Listing
 from poolscope.sources.store import Store
-from tests.support import THREE_POLLS, contents, frame, tuples
+from tests.support import THREE_POLLS, contents, frame, listing_of, tuples
 
 
 def test_landed_pages_are_loaded_archived_compacted_queried_and_replayed(spark, tmp_path, loaded_store):
     folder, rebuilt, output = (str(tmp_path / name) for name in ("data", "rebuilt", "output"))
-    outcomes = frame(spark, "snapshot_id bigint, waves int, failed_pages bigint", [])
-    Landing(spark, folder).land(Listing(frame(spark, LISTING_PAGES, THREE_POLLS), outcomes))
+    Landing(spark, folder).land(Listing.of_pages(frame(spark, LISTING_PAGES, THREE_POLLS)))
 
     with mock.patch.object(cli, "build_session", return_value=spark):
         cli.main(["follow", folder, "--archive", "--once"])
         cli.main(["compact", folder])
         cli.main(["query", folder, "counter_health", "--output", output])
         cli.main(["query", folder, "ingest_counts"])
-        cli.main(["replay", rebuilt, f"{folder}/archive"])
+        cli.main(["replay", rebuilt, f"{folder}/archive", "--exact"])
+        cli.main(["repair", rebuilt, f"{folder}/archive"])
 
     assert Store(spark, folder).analysis.read().count() == 2
     assert tuples(spark.read.parquet(output), "pair_id", "polls") == [(1, 3), (2, 1), (3, 1)]
     assert contents(Store(spark, rebuilt)) == contents(Store(spark, folder)) == contents(loaded_store)
 
 
+def test_the_audits_run_on_a_folder_that_only_the_jobs_wrote(spark, tmp_path):
+    folder, stub = str(tmp_path), listing_of([3, 2, 1, 0]).transport
+    with mock.patch.multiple(cli, build_session=lambda _: spark, HttpTransport=lambda _: stub):
+        for _ in range(2):
+            cli.main(["poll", folder, "http://listing.invalid", "--once", "--wave-size", "2"])
+            cli.main(["follow", folder, "--archive", "--once"])
+        cli.main(["refresh", folder, "--strict"])
+
+    assert tuples(QUERIES["counter_health"](spark, folder), "polls") == [(2,)] * 3
+    assert tuples(QUERIES["freshness_report"](spark, folder), "lag_seconds", "is_stale") == [(0, False)] * 4
+    assert tuples(QUERIES["fetch_retry_report"](spark, folder), "pages", "attempts", "throttled") == [(2, 4, 2)] * 2
+    assert tuples(QUERIES["constraint_audit"](spark, folder), "violations") == [(0,)] * 16
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

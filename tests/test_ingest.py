@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from poolscope.plans.ingest import parse_once, snapshot_of_pages, unreadable_pages
 from poolscope.plans.validation import store_verdicts, validate
 from poolscope.schemas import LISTING_PAGES
@@ -92,3 +94,21 @@ def test_validation_gives_every_reason_and_quarantines_the_text(spark, tmp_path)
         (2, -1, ["bad_page"]),
     ]
     assert [row[3] for row in rejected[2:]] == ["5", *texts[1:]]
+
+
+@pytest.mark.parametrize("quote", ["", '"'], ids=["bare", "quoted"])
+def test_whole_numbers_are_exact_in_any_notation(spark, quote):
+    amounts = {
+        "1.8446744073709551615e19": 2**64 - 1,
+        "1200e-2": 12,
+        "1250e-2": None,
+        "0.0e-400": 0,
+        "1e-400": None,
+        "1e400": None,
+        "7.000": 7,
+        "7.0000000000000000000001": None,
+    }
+    template = '{"pairs": [{"bin_step": |1e-400|, "reserve_x_amount" : |%s|}]}'.replace("|", quote)
+    parsed = parse_pages(pages(spark, *(template % text for text in amounts)), ["bin_step", "reserve_x_amount"])
+    expected = [(page, 0, None, exact) for page, exact in enumerate(amounts.values())]
+    assert tuples(explode_records(parsed, ["page"])) == expected

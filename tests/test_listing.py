@@ -7,6 +7,7 @@ from unittest import mock
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.sql import functions as F
 
 from poolscope.plans.queries import live_listing_poll
 from poolscope.schemas import SOURCE_RESPONSES
@@ -14,7 +15,6 @@ from poolscope.sources import fetching
 from poolscope.sources.fetching import (
     Answer,
     HttpTransport,
-    LiveSource,
     PagingPolicy,
     RecordedSource,
     RehearsalSource,
@@ -24,38 +24,26 @@ from poolscope.sources.listing import Landing, read_listing
 from poolscope.sql_text import load_sql
 from poolscope.streaming.base import UNTIL_CAUGHT_UP
 from poolscope.streaming.ingestion import Poller
-from tests.support import START, assert_same_rows, body, frame, record, run_sql, tuples
+from tests.support import START, assert_same_rows, body, frame, listing_of, record, run_sql, tuples
 
 REQUEST = {"snapshot_id": 1, "page": 4}
 SMALL_WAVES = PagingPolicy(wave_size=2, max_attempts=3)
 
 
-def listing_of(volumes: list[float]) -> LiveSource:
-    """A source with two records per page, which throttles every first attempt."""
-    records = [record(f"pool{n}", volume) for n, volume in enumerate(volumes)]
-    texts, empty = [body(*records[n : n + 2]) for n in range(0, len(records), 2)], body()
-
-    class Throttling:
-        def get(self, request, attempt, policy):
-            text = texts[request["page"]] if request["page"] < len(texts) else empty
-            return Answer(429) if attempt == 1 else Answer(200, text, START)
-
-        def wait(self, seconds):
-            pass
-
-    return LiveSource(Throttling())
-
-
 def test_waits_double_until_an_attempt_succeeds():
-    transport = mock.Mock(**{"get.side_effect": [Answer(429), Answer(None), Answer(200, "text", 7)]})
+    answers = [Answer(429, None, 5, 10), Answer(None, None, 6, 20), Answer(200, "text", 7, 30)]
+    transport = mock.Mock(**{"get.side_effect": answers})
     page = fetch_with_retries(transport, PagingPolicy(), REQUEST)
+    assert page.pop("attempts") == [(1, 5, 10, 429), (2, 6, 20, None), (3, 7, 30, 200)]
     assert page == REQUEST | {"attempt": 3, "fetched_at": 7, "body": "text"}
     assert transport.wait.call_args_list == [mock.call(0.5), mock.call(1.0)]
 
 
 def test_a_page_is_given_up_after_ten_attempts():
     transport = mock.Mock(**{"get.return_value": Answer(302, body())})
-    assert fetch_with_retries(transport, PagingPolicy(), REQUEST) == REQUEST
+    page = fetch_with_retries(transport, PagingPolicy(), REQUEST)
+    assert [status for *_, status in page.pop("attempts")] == [302] * 10
+    assert page == REQUEST
     assert transport.get.call_count == 10
     assert sum(call.args[0] for call in transport.wait.call_args_list) == 255.5
 
@@ -81,9 +69,18 @@ def test_paging_keeps_the_whole_wave_in_which_it_stops(spark, volumes, page_coun
     assert tuples(listing.pages, "page", "attempt") == [(page, 2) for page in range(page_count)]
 
 
-def test_an_endless_listing_can_be_cut_short(spark):
-    policy = PagingPolicy(wave_size=3, max_waves=1)
-    assert read_listing(frame(spark, "snapshot_id bigint", [(1,)]), listing_of([1] * 99), policy).pages.count() == 3
+@pytest.mark.parametrize(("volumes", "page_count"), [([1] * 99, 0), ([1] * 11 + [0], 6)], ids=["endless", "just ends"])
+def test_a_poll_that_outlasts_its_waves_fails_and_lands_nothing(spark, tmp_path, volumes, page_count):
+    landing, policy = Landing(spark, str(tmp_path)), PagingPolicy(wave_size=3, max_waves=2)
+    landing.land(read_listing(frame(spark, "snapshot_id bigint", [(1,)]), listing_of(volumes), policy))
+    assert landing.pages().count() == page_count
+    assert tuples(landing.outcomes(), "waves", "poll_failed") == [(2, page_count == 0)]
+
+
+def test_many_polls_are_fetched_in_several_tasks_but_each_in_one(spark):
+    fetched = listing_of([1]).fetch(spark.range(200).toDF("snapshot_id"), 0, SMALL_WAVES)
+    places = tuples(fetched.select(F.spark_partition_id(), "snapshot_id").distinct())
+    assert len(places) == 200 and len({task for task, _ in places}) == 8
 
 
 @pytest.mark.parametrize("source", [RecordedSource, RehearsalSource])
@@ -103,10 +100,31 @@ def test_a_poll_lands_whole_or_is_reported_as_failed(spark, tmp_path, caplog, so
     responses, landing = frame(spark, SOURCE_RESPONSES, rows * 2), Landing(spark, str(tmp_path))
     landing.land(read_listing(responses, source(responses), SMALL_WAVES))
     assert tuples(landing.pages(), "snapshot_id", "page", "attempt") == [(1, 0, 1), (1, 1, 3), (4, 0, 1), (4, 1, 1)]
-    assert tuples(landing.outcomes()) == [(1, 1, 0), (2, 2, 1), (3, 1, 1), (4, 2, 0)]
+    assert tuples(landing.outcomes()) == [(1, 1, 0, False), (2, 2, 1, True), (3, 1, 1, True), (4, 2, 0, False)]
     assert "2 polls failed" in caplog.text
 
 
+@pytest.mark.parametrize("source", [RecordedSource, RehearsalSource])
+def test_every_request_of_a_reached_wave_is_logged_with_its_outcome_and_wait(spark, source):
+    statuses = {(1, 0): [429, None, 200], (2, 0): [500, 302, 503, 200], (2, 1): [204, 200], (2, 2): [200]}
+    rows = [
+        (*page, attempt, START, 10, status, body() if status == 200 else None)
+        for page, answers in statuses.items()
+        for attempt, status in enumerate(answers, 1)
+    ]
+    responses = frame(spark, SOURCE_RESPONSES, rows * 2)
+    listing = read_listing(responses, source(responses), SMALL_WAVES)
+    assert tuples(listing.attempts.drop("fetched_at", "elapsed_ms")) == [
+        (1, 0, 1, 429, "throttled", 500, False),
+        (1, 0, 2, None, "unanswered", 1000, False),
+        (1, 0, 3, 200, "ok", None, False),
+        (2, 0, 1, 500, "http_error", 500, True),
+        (2, 0, 2, 302, "http_error", 1000, True),
+        (2, 0, 3, 503, "http_error", None, True),
+        (2, 1, 1, 204, "unreadable", None, True),
+    ]
+
+
 def test_a_poller_lands_one_poll_per_trigger(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     poller = Poller(landing, listing_of([3, 2, 1, 0]), SMALL_WAVES, poller_id=7)

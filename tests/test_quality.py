@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from poolscope.functions.times import at_epoch
 from poolscope.operators.constraints import ConstraintError
 from poolscope.quality.records import audit_constraints
 from poolscope.quality.store import freshness
@@ -33,5 +34,9 @@ def test_a_strict_audit_fails_after_writing_the_offending_records(spark, tmp_pat
 
 def test_a_dataset_is_stale_after_more_than_a_minute_or_without_any_time(spark):
     times = {"fresh": [at(0), at(40)], "stale": [at(39)], "void": []}
-    report = freshness({name: frame(spark, "time timestamp", zip(rows)) for name, rows in times.items()}, at(100))
-    assert tuples(report) == [("fresh", at(40), 60, False), ("stale", at(39), 61, True), ("void", None, None, True)]
+    datasets = {name: frame(spark, "time timestamp", zip(rows)) for name, rows in times.items()}
+    assert tuples(freshness(datasets, at_epoch(START + 100))) == [
+        ("fresh", 2, at(40), 60, False),
+        ("stale", 1, at(39), 61, True),
+        ("void", 0, None, None, True),
+    ]

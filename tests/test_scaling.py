@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 
 from poolscope import files
 from poolscope.functions.times import DAY, utc_day
+from poolscope.operators.constraints import insert_violations
 from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import number_rows, top_per_key
 from poolscope.operators.slicing import MIN_HOT_ROWS_SETTING
 from poolscope.plans.analysis import analyse
 from poolscope.plans.history import poll_deltas
 from poolscope.plans.ingest import LOAD_COLUMNS, PAGE_KEY, active_records
+from poolscope.plans.maintenance import compacted
+from poolscope.quality import records
 from poolscope.quality.queries import history_gaps
-from poolscope.schemas import LISTING_PAGES, PAIR_HISTORY
+from poolscope.reports.risk import trading_streaks
+from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIRS
 from poolscope.session import scratch_folder, stage, temporary_scratch
 from poolscope.sources.records import explode_records, parse_pages
+from poolscope.sources.store import Store
 from poolscope.sources.tables import read_table
-from tests.support import START, frame, poll, settings, tuples
+from tests.support import START, frame, listed, pair, poll, settings, tuples
 
 ROWS = 60_000
 
@@ -60,6 +65,39 @@ def test_a_pair_with_all_the_rows_is_spread_over_all_tasks(spark, second, snapsh
         assert largest_task_share(poll_deltas(history).rows()) < 0.3
 
 
+@pytest.mark.parametrize("job", [analyse, trading_streaks])
+def test_slicing_a_hot_pair_leaves_one_scan_of_history_beside_the_one_that_stages_it(spark, tmp_path, plan, job):
+    rows = [poll(second, pair_id=int(second % 9 == 0)) for second in range(300)]
+    files.write_parquet(frame(spark, PAIR_HISTORY, rows), str(tmp_path / "pair_history.parquet"))
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "50"}):
+        text = plan(job(read_table(spark, str(tmp_path), PAIR_HISTORY)))
+    assert "hot-rows" in text and text.count("pair_history.parquet") == 1
+
+
+def test_compaction_shuffles_history_once(spark, plan):
+    assert plan(compacted(frame(spark, PAIR_HISTORY, [poll(0), poll(1)]))).count("Exchange") == 1
+
+
+def test_the_check_of_a_few_new_keys_does_not_shuffle_the_stored_ones(spark, plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin" in plan(insert_violations(spark.range(3), spark.range(ROWS), ["id"], ["id"], {}))
+
+
+def test_fees_are_reconciled_from_just_the_readings_near_their_probes(spark):
+    history = frame(spark, PAIR_HISTORY, [poll(600 * step, n) for step in range(-50, 50) for n in (1, 2)])
+    probed, pairs = frame(spark, LISTING_RECORDS, [listed(1, START)]), frame(spark, PAIRS, [pair(1, 1, 2)])
+    with mock.patch.object(records, "latest_reading", wraps=records.latest_reading) as lookups:
+        records.reconcile_fees(probed, pairs, history)
+    assert tuples(lookups.call_args.args[1], "pair_id", "snapshot_id") == [(1, 600 * step) for step in range(-7, 1)]
+
+
+def test_reading_a_table_leaves_the_sessions_settings_alone(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    session.conf.unset(setting)
+    read_table(session, Store(session, str(tmp_path)).create().folder, PAIR_HISTORY)
+    assert session.conf.get(setting, None) is None
+
+
 def test_ids_are_numbered_in_all_tasks(spark):
     with settings(spark, {MIN_HOT_ROWS_SETTING: "2000"}):
         assert largest_task_share(number_rows(spark.range(ROWS), [], ["-id"], "number")) < 0.3

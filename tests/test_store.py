@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from poolscope import files
 from poolscope.functions.times import DAY
 from poolscope.operators.constraints import ConstraintError, insert_violations
 from poolscope.plans import load, maintenance
@@ -86,10 +87,11 @@ def test_a_second_refresh_leaves_tables_and_analysis_as_they_are(spark, tmp_path
     assert tuples(spark.table(store.qualified(ANALYSIS))) == first[0]
 
 
-def test_a_strict_load_writes_nothing_if_a_record_is_incomplete(spark, store):
+def test_a_strict_load_writes_nothing_if_any_poll_is_faulty(spark, store):
     with pytest.raises(ConstraintError) as error:
         load_pages(store, frame(spark, LISTING_PAGES, THREE_POLLS), strict=True)
-    assert error.value.violations == {"not_null:bin_step": 1, "not_null:liquidity": 1}
+    rules = ["not_null:bin_step", "not_null:liquidity", "hyphen:name", "unique:mint"]
+    assert error.value.violations == dict.fromkeys(rules, 1)
     assert contents(store) == [[], [], []]
 
 
@@ -123,11 +125,11 @@ def test_compaction_and_thinning_swap_history_in_place(spark, store):
     known_fees = {0: 1.0, 2 * DAY: 3.0}
     rows = [poll(second, trades=second, fees=known_fees.get(second)) for second in range(0, 2 * DAY + 1, 1200)]
     store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, rows + rows[:9]))
-    store.replace_history(maintenance.compacted(store.read(PAIR_HISTORY)))
+    maintenance.compact_store(store)
     assert tuples(read_table(spark, store.folder, PAIR_HISTORY)) == rows
 
     before = tuples(analyse(store.read(PAIR_HISTORY), [5]))
-    store.replace_history(maintenance.thinned(store.read(PAIR_HISTORY)))
+    maintenance.thin_store(store)
     assert tuples(analyse(store.read(PAIR_HISTORY), [5])) == before
     store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [poll(3 * DAY)]))
     assert Store(spark, store.folder, database="after_thinning").create().read(PAIR_HISTORY).count() == 24 + 73 + 1
@@ -136,6 +138,24 @@ def test_compaction_and_thinning_swap_history_in_place(spark, store):
 def test_the_catalog_catches_up_with_a_rewrite_that_it_missed(spark, store):
     store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [poll(0), poll(0)]))
     elsewhere = Store(spark, store.folder, database="another_catalog").create()
-    elsewhere.replace_history(maintenance.compacted(elsewhere.read(PAIR_HISTORY)))
+    maintenance.compact_store(elsewhere)
     assert store.create().read(PAIR_HISTORY).count() == 1
-    assert spark.read.parquet(f"{store.folder}/pair_history.parquet").count() == 2
+    assert spark.read.parquet(*store.history.superseded()).count() == 2
+
+
+def test_compaction_skips_the_days_that_are_compact(spark, store):
+    store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [poll(0), poll(0), poll(DAY)]))
+    first_day, _ = maintenance.compact_store(store)
+    assert maintenance.compact_store(store) == []
+    store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [poll(0), poll(60)]))
+    assert maintenance.compact_store(store) == [first_day]
+    assert (store.count(PAIR_HISTORY), len(store.history.superseded())) == (3, 3)
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_the_next_start_finishes_a_rewrite_that_stopped_midway(spark, store, renames):
+    store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [poll(0), poll(DAY)] * 2))
+    outcomes = [*[mock.DEFAULT] * renames, OSError("lost the cluster")]
+    with mock.patch.object(files, "publish", wraps=files.publish, side_effect=outcomes), pytest.raises(OSError):
+        maintenance.compact_store(store)
+    assert tuples(store.create().read(PAIR_HISTORY).drop("day")) == [poll(0), poll(DAY)]
