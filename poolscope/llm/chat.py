@@ -35,7 +35,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
         raise ValueError(f"A part must hold at least one turn, not {max_turns}.")
     text, name = text_of("text"), F.col(speaker).cast("string")
     place = F.struct(F.isnull("turn").alias("is_last"), "turn", name.alias("speaker"), F.xxhash64(text).alias("hash"))
-    rows = turns.select(F.struct("conv_id").alias("conversation"), place.alias("place"), _defused(text).alias("content"))
+    rows = turns.select(F.struct("conv_id"), place, _defused(text)).toDF("conversation", "place", "content")
     parts = (
         rows.join(_later_parts(rows, max_turns), ["conversation", "place"], "left")
         .groupBy("conversation.conv_id", F.coalesce("part", F.lit(0)).alias("part"))
@@ -74,7 +74,8 @@ def _message(turn: Column, perspective: Column) -> Column:
 
 def _rendering(messages: Column) -> Column:
     def extend(ends: Column, message: Column) -> Column:
-        return F.array_append(ends, F.element_at(ends, -1) + F.length(message["header"]) + F.length(message["body"]) + 1)
+        size = F.length(message["header"]) + F.length(message["body"]) + 1
+        return F.array_append(ends, F.element_at(ends, -1) + size)
 
     def located(ends: Column) -> Column:
         def locate(message: Column, index: Column) -> Column:

@@ -65,7 +65,8 @@ def learn_formats(labelled: DataFrame, min_examples: int = 30, max_examples: int
         fitted = json.dumps([min(lengths), max(lengths), Automaton.infer(examples).moves])
         return pa.table({"kind": group["kind"][:1], "examples": [len(examples)], "fitted": [fitted]})
 
-    usable = labelled.select("kind", "credential").dropna().where(F.length("credential").between(MIN_LENGTH, MAX_LENGTH))
+    complete = labelled.select("kind", "credential").dropna()
+    usable = complete.where(F.length("credential").between(MIN_LENGTH, MAX_LENGTH))
     sample = top_per_key(usable.distinct(), ["kind"], [F.xxhash64("credential"), "credential"], max_examples, "place")
     inferred = sample.groupBy("kind").applyInArrow(infer, "kind STRING, examples BIGINT, fitted STRING")
     rows = inferred.where(F.col("examples") >= min_examples).orderBy("kind").take(MAX_KINDS + 1)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
-# The driver holds a count for each combination of votes that occurs, so at most 3 ** MAX_RULES of them.
+# A count is collected for each combination of votes that occurs, so at most 3 ** MAX_RULES of them.
 MAX_RULES = 12
 
 # What is assumed before any votes are seen. It weighs as much as _PRIOR_ROWS rows, and says which class is which.

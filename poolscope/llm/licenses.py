@@ -89,7 +89,7 @@ class LicenseIndex:
 
 
 def index_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> LicenseIndex:
-    """Index the notices by the words that are rarest in all of ``docs``. The driver gets one count per word."""
+    """Index the notices by the words that are rarest in all of ``docs``. One count per word is collected."""
     vocabulary = _vocabulary(notices)
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +151,7 @@ def _matches(template: _Template, agreed: list[set[int]], text: list[int]) -> It
     for phrase, starts in zip(template.phrases, agreed):
         first, stop = phrase.places.start, phrase.places.stop
         wanted = template.words[first:stop]
-        verified[first] = {start for start in starts if start >= -first and text[start + first : start + stop] == wanted}
+        verified[first] = {at for at in starts if at + first >= 0 and text[at + first : at + stop] == wanted}
     opening = min(verified)
     for start in verified[opening]:
         if all(not starts.isdisjoint(range(start - SLACK, start + SLACK + 1)) for starts in verified.values()):

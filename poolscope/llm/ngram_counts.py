@@ -66,7 +66,7 @@ class NgramTables:
     def __init__(self, uri: str, suffix: str, order: int, shards: int):
         self.uri, self.suffix, self.order, self.shards = uri, suffix, order, shards
         self.names = [WORDS, *map(str, range(1, order + 1))]
-        self._mount = f"/{uri.removeprefix('file:').lstrip('/')}" if uri.startswith("file:") else None
+        self._mount = _mount_of(uri)
         self._mapped: dict[str, MappedTable] = {}
 
     def location(self, name: str) -> str:
@@ -144,6 +144,10 @@ def open_tables(spark: SparkSession, folder: str) -> tuple[NgramTables, dict[str
     return tables, {name: dict(zip(_SUMMARY_FIGURES, figures)) for name, *figures in sums.collect()}
 
 
+def _mount_of(uri: str) -> str | None:
+    return f"/{uri.removeprefix('file:').lstrip('/')}" if uri.startswith("file:") else None
+
+
 def _run(job: DataFrame) -> None:
     job.write.format("noop").mode("append").save()
 
@@ -201,9 +205,8 @@ def _finish_ngrams(tables: NgramTables, length: int, shard: int, entries: Column
     tables.write_shard(str(length), shard, hash_rows(ids), merged[length:])
     if length == 1:
         return []
-    zeros, seen, once, twice, often = (
-        flags.view(np.uint8) for flags in (np.zeros(len(counts), bool), counts > 0, counts == 1, counts == 2, counts > 2)
-    )
+    seen, once, twice, often = (flags.view(np.uint8) for flags in (counts > 0, counts == 1, counts == 2, counts > 2))
+    zeros = np.zeros_like(seen)
     endings = [*ids[1:], seen, *[zeros] * _CONTEXT_FIGURES]
     contexts = [*ids[:-1], zeros, counts, once, twice, often]
     route = _route(tables, length - 1)

@@ -48,7 +48,7 @@ class SignatureTree:
             self.levels.append(self.levels[-1].parents())
 
     def join(self, other: SignatureTree, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves of both trees whose Jaccard similarity is at least ``percent``; within one tree, each pair once."""
+        """The pairs of leaves with a Jaccard similarity of at least ``percent``; within one tree, each once."""
         left = right = np.zeros(1, np.int64)
         first_child, second_child = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
         for height in reversed(range(max(len(self.levels), len(other.levels)))):

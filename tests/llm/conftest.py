@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
+from poolscope.llm.bpe import Vocabulary
+from poolscope.llm.queries import default_vocabulary
+
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root: str) -> str:
@@ -15,3 +20,11 @@ def sample_dir(data_root: str) -> str:
 def sample_docs(sample_dir: str) -> list[dict]:
     """The sample's documents in the order of their ids."""
     return pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+
+
+@pytest.fixture(scope="session")
+def vocabulary() -> Vocabulary:
+    """The default vocabulary. Tests that need it are skipped where its folder is not given."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return default_vocabulary()

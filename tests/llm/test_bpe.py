@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from poolscope.llm.bpe import Vocabulary, with_decoded_bytes, with_token_ids
-from poolscope.llm.queries import default_vocabulary, token_round_trip
+from poolscope.llm.queries import token_round_trip
 from tests.llm.texts import ODD_TEXTS, by_id, docs, prose, with_clashing_columns
 from tests.support import frame
 
@@ -21,12 +21,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def standard_encoder(vocabulary: Vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-
-@pytest.fixture(scope="module")
-def vocabulary():
-    return default_vocabulary()
+    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +48,8 @@ def test_every_assigned_character_is_split_alike(vocabulary, encode):
 
 
 def test_odd_texts_make_the_round_trip(spark, vocabulary, encode):
-    texts = [*ODD_TEXTS, "I'll say it's <|endoftext|>  \n\n x ", " " * 5000, prose(1, 3000).replace(" ", ""), "日本語" * 999]
+    long_pieces = " " * 5000, prose(1, 3000).replace(" ", ""), "日本語" * 999
+    texts = [*ODD_TEXTS, "I'll say it's <|endoftext|>  \n\n x ", *long_pieces]
     encoded = with_token_ids(with_clashing_columns(docs(spark, texts), "token_ids", "decoded"), vocabulary)
     found = by_id(with_decoded_bytes(encoded, vocabulary), "token_ids", "decoded")
     assert found == [(encode(text or ""), (text or "").encode()) for text in texts]

@@ -7,7 +7,6 @@ import pytest
 
 import corpus_pipeline
 from poolscope.llm.bpe import with_decoded_bytes
-from poolscope.llm.queries import default_vocabulary
 from poolscope.session import stage
 from tests.llm.texts import by_id, prose, with_clashing_columns
 from tests.support import arrow_table, frame, tuples
@@ -51,8 +50,8 @@ def test_each_stage_acts_on_its_own_cases(spark, folder):
     assert tuples(docs) == [(*document(*row), *["mine"] * 7) for row in texts]
 
 
-def test_a_run_ends_in_the_tokens_of_the_surviving_texts(spark, folder):
-    decoded = by_id(with_decoded_bytes(corpus_pipeline.run(spark, folder), default_vocabulary()), "decoded")
+def test_a_run_ends_in_the_tokens_of_the_surviving_texts(spark, folder, vocabulary):
+    decoded = by_id(with_decoded_bytes(corpus_pipeline.run(spark, folder), vocabulary), "decoded")
     assert [text.decode() for text in decoded] == [*CLEAN, f"{prose(21, 50)} password = [REDACTED]"]
 
 

@@ -96,7 +96,8 @@ def test_the_threshold_itself_links(spark):
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     one, two, three = (prose(seed, 100) for seed in range(3))
-    rows = [(5, one), (5, one), (None, one), (7, f"{one} more"), (5, two), (None, three), (None, three), (8, None), (9, "")]
+    rows = [(5, one), (5, one), (None, one), (7, f"{one} more"), (5, two), (None, three), (None, three)]
+    rows += [(8, None), (9, "")]
     odd = with_clashing_columns(frame(spark, DOCS, rows), "identity", "is_first", "n_links")
     kept = drop_near_duplicates(odd)
     assert kept.columns == odd.columns

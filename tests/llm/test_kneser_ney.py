@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from poolscope.llm import ngram_counts
 from poolscope.llm.hash_tables import MappedTable, shard_bytes, write_file
 from poolscope.llm.kneser_ney import FALLBACK_DISCOUNTS, load_language_model, train_language_model, with_perplexity
 from poolscope.llm.queries import language_model_scores
@@ -96,6 +97,13 @@ def test_a_stored_model_gives_probabilities_that_add_up_to_one(spark, tmp_path):
         train_language_model(docs(spark, training), folder)
 
 
+def test_tables_that_are_not_mounted_reach_tasks_through_spark(spark, monkeypatch):
+    texts = [prose(seed, 30, "a b c") for seed in range(9)]
+    monkeypatch.setattr(ngram_counts, "_mount_of", lambda uri: None)
+    scored = with_perplexity(docs(spark, texts), train_language_model(docs(spark, texts), order=2))
+    assert by_id(scored, "score") == pytest.approx([PlainModel(texts, 2).scores(text)[-1] for text in texts])
+
+
 def test_empty_tables(spark):
     model = train_language_model(docs(spark, []))
     assert with_perplexity(docs(spark, []), model).isEmpty()

@@ -55,7 +55,8 @@ def test_odd_texts_and_unknown_scripts(spark, classifier):
     rows = with_clashing_columns(docs(spark, texts), "lang_pred", "lang")
     predicted = by_id(with_language(rows, classifier), "lang_pred", "lang_score")
     for text, (lang, score) in zip(texts, predicted, strict=True):
-        assert lang in SYLLABLES and 0 <= score <= 1 if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (lang in SYLLABLES and 0 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
     assert predicted[-1][1] < 0.1
 
 

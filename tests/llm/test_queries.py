@@ -1,4 +1,4 @@
-"""The queries that SQL can state match it, and all of them cope with an awkward folder and an empty one."""
+"""The queries that SQL can state match it, and all of them cope with an awkward folder."""
 
 from __future__ import annotations
 
@@ -40,7 +40,8 @@ def test_query_matches_its_statement(spark, sample_dir, query):
 def test_every_row_of_an_awkward_table_gets_a_result(spark, tmp_path, query):
     rows = [(n or None, text, ["en", None][n % 2], ["a", None][n % 2], "x", "y") for n, text in enumerate(ODD_TEXTS)]
     pq.write_table(arrow_table(DOCUMENTS, rows + rows[:4]), tmp_path / "documents.parquet")
-    pq.write_table(arrow_table("item_id BIGINT, text STRING", [(None, "one"), (1, None)]), tmp_path / "benchmark.parquet")
+    items = arrow_table("item_id BIGINT, text STRING", [(None, "one"), (1, None)])
+    pq.write_table(items, tmp_path / "benchmark.parquet")
     result = query(spark, str(tmp_path)).toArrow()
     assert result.num_rows == len(rows) + 4
     optional = {"doc_id", "source", "grown_shard", "component_id", "first_word", "last_word"}

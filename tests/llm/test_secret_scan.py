@@ -12,7 +12,7 @@ import pytest
 from poolscope.llm.automata import Automaton
 from poolscope.llm.credentials import PUBLIC_SHAPES, learn_formats, specimen_credentials
 from poolscope.llm.queries import secret_findings
-from poolscope.llm.secret_scan import corpus_formats, find_secrets, with_redacted_text, with_secrets
+from poolscope.llm.secret_scan import PATTERNS, corpus_formats, find_secrets, with_redacted_text, with_secrets
 from tests.llm.texts import ODD_TEXTS, by_id, docs, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -48,7 +48,8 @@ def formats(spark):
 def test_merging_keeps_a_prefix_and_turns_a_random_body_into_a_loop():
     automaton = Automaton.infer(random_keys(0, 500))
     assert len(automaton.moves) == 4
-    assert automaton.log_likelihood(random_keys(1, 1)[0]) == pytest.approx(20 * math.log(20 / 21 / 12) - math.log(21), 0.02)
+    twenty_turns_of_the_loop = 20 * math.log(20 / 21 / 12) + math.log(1 / 21)
+    assert automaton.log_likelihood(random_keys(1, 1)[0]) == pytest.approx(twenty_turns_of_the_loop, rel=0.02)
     assert automaton.log_likelihood("qz-GHJKLM456789GHJKLM45") == -math.inf
     assert all(sum(math.exp(step) for step, _ in moves.values()) == pytest.approx(1) for moves in automaton.moves)
 
@@ -70,7 +71,7 @@ def test_patterns_match_brute_force(spark, formats):
         f"AKIA{'A' * 15} xAKIA{'B' * 16}y AKIAAKIA{'1' * 30}",
     ]
     found = by_id(with_secrets(with_clashing_columns(docs(spark, texts), "secrets"), formats), "secrets")
-    spelled = [["{kind}:{start}:{end}".format(**one) for one in row if one["kind"] not in PUBLIC_SHAPES] for row in found]
+    spelled = [["{kind}:{start}:{end}".format(**one) for one in row if one["kind"] in PATTERNS] for row in found]
     assert spelled == [brute_force(text) for text in texts]
 
 
@@ -92,7 +93,8 @@ def test_ordinary_long_strings_are_left_alone(formats):
 
 def test_a_corpus_teaches_its_own_format(spark):
     keys = random_keys(2, 81)
-    corpus = docs(spark, [f"the key {keys[0]} leaked", *(f"api_key: {key}" for key in keys[1:]), "secret=onlyaverylongphrase"])
+    announced = [f"api_key: {key}" for key in keys[1:]]
+    corpus = docs(spark, [f"the key {keys[0]} leaked", *announced, "secret=onlyaverylongphrase"])
     [secret] = by_id(with_secrets(corpus, corpus_formats(corpus)), "secrets")[0]
     assert (secret["kind"], secret["start"], secret["end"]) == ("like_assign", 8, 31)
 
