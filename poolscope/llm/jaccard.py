@@ -5,44 +5,31 @@ of them can lose a link:
 
 1. Texts with equal sets are handled as one, so copies cost nothing further.
 2. A set drops out if so much of it is found nowhere else that no partner could reach the threshold.
-3. Two sets that link share one of the rarest shingles of both (prefix filtering). Each shingle leads to the
-   *cell* named after the lowest set that holds it, so the rare shingles of a set lead to just a few cells.
-4. A large cell is cut into blocks. Each *tile*, a pair of blocks, is joined by its trees inside one task.
-
-A tile reports a row per linked set, never its pairs. The work on a group of distinct near copies grows with the
-square of its size, as the number of its links does, but it is spread evenly over tiles of bounded size.
+3. The others are dealt to tiles of bounded size by their rarest shingles; see ``tiles``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.llm.columns import unused_name
 from poolscope.llm.shingles import FINGERPRINT, with_fingerprints, with_private_counts, with_shingles
-from poolscope.llm.signature_tree import SignatureTree, common_bits, token_bitmaps
+from poolscope.llm.tiles import BlockSize, find_links
 from poolscope.operators.components import contract_to_stars
 from poolscope.operators.joins import broadcast_if_small, lookup
-from poolscope.session import shuffle_partitions, stage
+from poolscope.session import stage
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of ``words``-word shingles share at least ``percent`` of their union.
-
-    A block holds about ``block_sets`` sets or ``block_shingles`` shingles, whichever comes first. These two
-    bound a task's memory and have no effect on the result.
-    """
+    """Texts link if their sets of ``words``-word shingles share at least ``percent`` of their union."""
 
     words: int = 5
     percent: int = 80
-    block_sets: int = 1024
-    block_shingles: int = 400_000
+    block: BlockSize = BlockSize()
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
@@ -90,7 +77,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("set_id", F.monotonically_increasing_id()),
         "sets",
     )
-    found = stage(_join_tiles(_candidates(sets, texts, similarity), similarity), "links")
+    found = stage(find_links(_candidates(sets, texts, similarity), similarity.percent, similarity.block), "links")
 
     roots = contract_to_stars(found.where("set_id != root").selectExpr("set_id AS high", "root AS low"))
     rooted = stage(
@@ -117,81 +104,3 @@ def _candidates(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     wanted = stage(screened.select("identity", "set_id", "n_shingles", "copies"), "candidates")
     examples = texts.join(broadcast_if_small(wanted, wanted.count()), "identity").drop("identity")
     return stage(with_shingles(examples.dropDuplicates(["set_id"]), similarity.words).drop("text"), "shingles")
-
-
-def _cells(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each set, the ``cells`` in which it meets other sets, each with the number of blocks that it is cut into."""
-    postings = candidates.selectExpr("set_id", "n_shingles", "explode(shingles) AS shingle")
-    spread = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("cell"))
-    shared = lookup(postings, spread.where("holders > 1"), ["shingle"])
-    # A partner must hold one of the shingles that are needed, counting from the commonest, to reach the threshold.
-    reached = "sum(count) OVER (PARTITION BY set_id ORDER BY holders DESC, cell DESC) AS reached"
-    visits = stage(
-        shared.groupBy("set_id", "n_shingles", "holders", "cell")
-        .count()
-        .selectExpr("set_id", "n_shingles", "cell", reached)
-        .where(f"100 * reached >= {similarity.percent} * n_shingles")
-        .select("set_id", "n_shingles", "cell")
-        .distinct(),
-        "cells",
-    )
-    blocks = f"ceil(greatest(count(*) / {similarity.block_sets}, sum(n_shingles) / {similarity.block_shingles}))"
-    sizes = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.expr(blocks).alias("blocks"))
-    meetings = lookup(visits, sizes.where("visitors > 1"), ["cell"])
-    return meetings.groupBy("set_id").agg(F.collect_list(F.struct("cell", "blocks")).alias("cells"))
-
-
-def _join_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile and each set linked in it: the lowest set that it reaches there, and its ``partners`` in rows."""
-    percent = similarity.percent
-    dealt = (
-        candidates.join(_cells(candidates, similarity), "set_id")
-        .selectExpr("*", "inline(cells)")
-        .selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(
-            "struct(cell, least(block, other) AS low, greatest(block, other) AS high) AS tile",
-            "sign(block - other) AS side",
-            "set_id",
-            "copies",
-            "shingles",
-            "filter(cells.cell, visited -> visited < cell) AS earlier_cells",
-        )
-    )
-    tiles = dealt.repartition(shuffle_partitions(candidates.sparkSession), "tile").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "set_id BIGINT, root BIGINT, partners BIGINT")
-
-
-def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Two sets may meet in several cells; their link counts in the first of them."""
-    tile = tile.take(pc.sort_indices(tile["set_id"]))
-    ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    left, right = _similar_pairs(tile["shingles"].combine_chunks(), tile["side"].to_numpy(), percent)
-    visited = token_bitmaps(tile["earlier_cells"].combine_chunks())
-    is_new = common_bits(visited, left, visited, right) == 0
-    ends, others = np.concatenate([left[is_new], right[is_new]]), np.concatenate([right[is_new], left[is_new]])
-    partners = np.zeros(len(ids), np.int64)
-    np.add.at(partners, ends, copies[others])
-    found = pa.table({"set_id": ids, "root": ids[_lowest_reachable(len(ids), ends, others)], "partners": partners})
-    return found.filter(partners > 0)
-
-
-def _similar_pairs(sets: pa.ListArray, sides: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The links between the two blocks of a tile, or within its only block, whose side is 0."""
-    bitmaps, sizes = token_bitmaps(sets), pc.list_value_length(sets).to_numpy().astype(np.int64)
-    # Similar sets tend to have the same lowest hash, so this order puts them below the same nodes.
-    order = np.lexsort((sizes, pc.list_element(sets, 0).to_numpy()))
-    ours, theirs = order[sides[order] <= 0], order[sides[order] >= 0]
-    if not len(ours) or not len(theirs):
-        return ours[:0], theirs[:0]
-    tree = SignatureTree(bitmaps[ours], sizes[ours])
-    left, right = tree.join(SignatureTree(bitmaps[theirs], sizes[theirs]) if sides.any() else tree, percent)
-    return ours[left], theirs[right]
-
-
-def _lowest_reachable(count: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The lowest node in each node's component, given every link in both directions."""
-    lowest = np.arange(count)
-    while (lowest[ends] != lowest[others]).any():
-        np.minimum.at(lowest, lowest[ends], lowest[others])
-        lowest = lowest[lowest]
-    return lowest

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations, product
 from operator import itemgetter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from poolscope.llm import tiles
 from poolscope.llm.jaccard import Similarity, drop_near_duplicates, group_near_duplicates
 from poolscope.llm.parcels import Route
 from poolscope.llm.shingles import shingle_sets
 from poolscope.llm.signature_tree import SignatureTree, token_bitmaps
+from poolscope.llm.tiles import BlockSize
 from tests.llm.texts import DOCS, ODD_TEXTS, by_id, docs, prose, spaced_words, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -82,13 +85,29 @@ def test_shingle_counts(texts, size):
     assert [len(found) for found in shingle_sets(sliced, size)] == [len(shingles(text, size)) for text in texts]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(3, 90, block_sets=7), Similarity(2, 60, 9, 2000)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(3, 90, BlockSize(sets=7)), Similarity(2, 60, BlockSize(9, 2000))]
+)
 def test_groups_match_brute_force(spark, similarity):
     texts = [*families(), *ODD_TEXTS]
     grouped = group_near_duplicates(docs(spark, texts), similarity)
     assert by_id(grouped, "n_shingles", "component_id", "n_links") == brute_force(texts, similarity)
 
 
+def test_a_flood_of_near_copies_is_linked_without_comparing_them(spark):
+    page, sent = prose(7, 200), spark.sparkContext.accumulator(0)
+    texts, join_tile = [f"{page} visitor{number}" for number in range(3000)], tiles._join_tile
+
+    def counting(tile, percent):
+        sent.add(tile.num_rows)
+        return join_tile(tile, percent)
+
+    with mock.patch.object(tiles, "_join_tile", counting):
+        grouped = group_near_duplicates(docs(spark, texts), Similarity(block=BlockSize(sets=50)))
+    assert set(by_id(grouped, "component_id", "n_links")) == {(0, 2999)}
+    assert sent.value == 0
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     assert by_id(group_near_duplicates(docs(spark, texts), Similarity(1, 90)), "component_id") == [0, 0, 2, 3]

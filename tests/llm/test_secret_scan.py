@@ -107,7 +107,8 @@ def test_redaction_merges_overlaps_and_leaves_no_secret(spark, formats):
 
 
 def test_too_few_or_odd_examples_teach_nothing(spark):
-    rows = [("a", HEX)] * 50 + [(None, key) for key in random_keys(3, 50)] + [("b", None), ("b", ""), ("b", "x" * 10**5)]
+    rows = [("a", HEX)] * 50 + [(None, key) for key in random_keys(3, 50)]
+    rows += [("b", None), ("b", ""), ("b", "x" * 10**5)]
     assert learn_formats(frame(spark, "kind STRING, credential STRING", rows)) == []
     assert learn_formats(frame(spark, "kind STRING, credential STRING", [])) == []
     assert with_secrets(docs(spark, []), []).isEmpty()
