@@ -4,6 +4,7 @@ records AS (FROM clean WHERE COLUMNS(* EXCLUDE (cumulative_fee_volume)) IS NOT N
 events AS (
     SELECT snapshot_id, 'page' AS kind, fetched_at FROM listing_pages
     UNION ALL SELECT snapshot_id, 'request', NULL FROM source_responses
+    UNION ALL SELECT snapshot_id, 'failure', NULL FROM {{reached_pages}} WHERE poll_failed
     UNION ALL SELECT snapshot_id, 'clean', NULL FROM clean
     UNION ALL SELECT snapshot_id, 'complete', NULL FROM records
     UNION ALL SELECT min(snapshot_id), 'token', NULL FROM {{token_sightings}} ANTI JOIN tokens USING (mint) GROUP BY mint
@@ -12,7 +13,7 @@ events AS (
     LEFT JOIN pairs ON address = pair_address
     ANTI JOIN pair_history AS old ON old.snapshot_id = records.snapshot_id AND old.pair_id = pairs.id
 )
-SELECT snapshot_id, count(fetched_at) = 0 AS poll_failed, make_timestamp(1000000 * max(fetched_at)) AS created_at,
+SELECT snapshot_id, bool_or(kind = 'failure') AS poll_failed, make_timestamp(1000000 * max(fetched_at)) AS created_at,
     count(fetched_at) AS num_pages_read,
     count(*) FILTER (kind = 'clean') AS num_pairs_with_volume,
     num_pairs_with_volume - count(*) FILTER (kind = 'complete') AS set_aside,

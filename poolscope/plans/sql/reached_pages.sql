@@ -10,7 +10,7 @@ WITH taken AS (
     FROM (SELECT DISTINCT snapshot_id, page FROM source_responses) LEFT JOIN taken USING (snapshot_id, page)
 ), waves AS (
     SELECT snapshot_id, wave, bool_or(records IS NULL) AS fails,
-        count(*) = 30 AND min(records) > 0 AND last(last_volume ORDER BY page) IS DISTINCT FROM 0 AS goes_on
+        count(records) = 30 AND min(records) > 0 AND last(last_volume ORDER BY page) IS DISTINCT FROM 0 AS goes_on
     FROM pages GROUP BY ALL
 ), reached AS (
     SELECT * FROM waves

@@ -104,11 +104,11 @@ def _polls() -> list[tuple[int, int]]:
 
 
 def _listing_records(chance: random.Random) -> list[dict]:
-    amounts = {"reserve_x_amount": Decimal(2**64 - 1), "reserve_y_amount": None}
+    amounts = [Decimal(2**64 - 1), Decimal(0), None]
     rows = [
         {"snapshot_id": snapshot_id, "page": page, "pos": pos, "fetched_at": START + second - page}
         | _record(chance)
-        | amounts
+        | {"reserve_x_amount": amounts[pos % 2], "reserve_y_amount": amounts[pos % 3]}
         for snapshot_id, second in _polls()
         for page in range(3)
         for pos in range(8)
