@@ -32,6 +32,7 @@ class Rule:
         return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
 
 
+# In a text of a few words, one telephone number sways the shares of letters, so those rules then do not object.
 RULES = (
     Rule("length", "n_words < 10", "n_words >= 50"),
     Rule(
@@ -40,13 +41,14 @@ RULES = (
         "try_divide(word_chars, n_words) BETWEEN 3.5 AND 7",
     ),
     Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
-    Rule("letters", "n_letters <= 0.7 * word_chars", "n_letters > 0.9 * word_chars"),
-    Rule("letterless_words", "n_letterless_words > 0.2 * n_words", "n_letterless_words < 0.05 * n_words"),
+    Rule("letters", "n_letters = 0 OR n_words >= 30 AND n_letters < 0.7 * word_chars", "n_letters > 0.9 * word_chars"),
+    Rule("letterless", "n_words >= 30 AND n_letterless_words > 0.2 * n_words", "n_letterless_words < 0.05 * n_words"),
     Rule("short_words", "n_words >= 20 AND n_short_words < 0.05 * n_words", "n_short_words > 0.15 * n_words"),
     Rule("capitals", "n_capitals > 0.5 * n_letters", "n_capitals < 0.1 * n_letters"),
     Rule("line_ends", "n_closed_lines <= 0.3 * n_lines", "n_closed_lines > 0.9 * n_lines"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     Rule("repeated_words", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
+    Rule("stutter", "n_echo_words > 0.3 * n_words", "n_echo_words < 0.05 * n_words"),
 )
 
 
@@ -71,8 +73,9 @@ def with_signals(docs: DataFrame) -> DataFrame:
     """Add the counts that rules vote on. Words are separated by ASCII white space; only lines with a word count.
 
     ``word_chars`` are the code points in words, ``n_dup_lines`` the lines equal to an earlier one,
-    ``n_repeat_words`` the words inside five-word windows that occur more than once, ``n_closed_lines`` the lines
-    that end like a sentence, and ``n_short_words`` the words of one to three letters, as function words are.
+    ``n_repeat_words`` the words inside five-word windows that occur more than once, ``n_echo_words`` the words equal
+    to the one before, ``n_closed_lines`` the lines that end like a sentence, and ``n_short_words`` the words of one
+    to three letters, as function words are.
     """
 
     def signals(text: Column, words: Column, lines: Column) -> Column:
@@ -83,6 +86,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
             "n_symbols": _matches(text, "[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
+            "n_echo_words": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
             "n_lines": F.size(lines),
             "n_closed_lines": F.size(F.filter(lines, _ends_a_sentence)),
             "n_letters": word_chars - _matches(text, r"[^\p{L}\s\p{M}]"),

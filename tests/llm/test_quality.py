@@ -41,6 +41,7 @@ def test_signals_of_letters_and_line_ends(spark):
     signals = with_signals(docs(spark, ['He said "Go." \nÉté 42 | ok,\n\nend!']))
     columns = "n_lines", "n_closed_lines", "n_letters", "n_capitals", "n_letterless_words", "n_short_words"
     assert by_id(signals, *columns) == [(3, 2, 16, 3, 2, 2)]
+    assert by_id(with_signals(docs(spark, ["so so so So\nso", None])), "n_echo_words") == [2, 0]
 
 
 def test_label_model_recovers_accuracies_without_labels(spark):
