@@ -10,6 +10,7 @@ links are counted without comparing its sets. Only the rest of a cell costs work
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,9 @@ from poolscope.llm.signature_tree import SignatureTree, common_bits, token_bitma
 from poolscope.operators.joins import broadcast_if_small, lookup
 from poolscope.session import shuffle_partitions, stage
 
+_TILES_PER_TASK = 2
+_MIN_BLOCK_SETS = 64
+
 
 @dataclass(frozen=True)
 class BlockSize:
@@ -112,8 +116,9 @@ def _seats(visits: DataFrame, cores: DataFrame, block: BlockSize) -> DataFrame:
         .selectExpr("cell", "main", "struct(sets - main.sets AS sets, shingles - main.shingles AS shingles) AS rest"),
         "cells",
     )
+    block_sets = min(block.sets, _balanced_block_sets(cells))
     counts = (
-        f"ceil(greatest({part}.sets / {block.sets}, {part}.shingles / {block.shingles})) AS {part}_blocks"
+        f"ceil(greatest({part}.sets / {block_sets}, {part}.shingles / {block.shingles})) AS {part}_blocks"
         for part in ("main", "rest")
     )
     seat = """struct(
@@ -124,6 +129,12 @@ def _seats(visits: DataFrame, cores: DataFrame, block: BlockSize) -> DataFrame:
     return seated.groupBy("set_id").agg(F.max("core").alias("core"), F.expr(f"collect_list({seat}) AS seats"))
 
 
+def _balanced_block_sets(cells: DataFrame) -> int:
+    """The size at which a tile is a fraction of a task's share of all pairs, so that one cell keeps all tasks busy."""
+    [pairs] = cells.selectExpr("coalesce(sum(rest.sets * (rest.sets / 2 + main.sets)), 0)").first()
+    return max(math.isqrt(int(pairs) // (_TILES_PER_TASK * shuffle_partitions(cells.sparkSession))), _MIN_BLOCK_SETS)
+
+
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     tile = tile.take(pc.sort_indices(tile["set_id"]))
     ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
