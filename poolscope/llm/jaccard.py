@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolscope.llm.columns import unused_name
+from poolscope.llm.parcels import prompt_shuffle_cleanup
 from poolscope.llm.shingles import FINGERPRINT, with_fingerprints, with_private_counts, with_shingles
 from poolscope.llm.tiles import BlockSize, find_links
 from poolscope.operators.components import contract_to_stars
@@ -77,7 +78,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("set_id", F.monotonically_increasing_id()),
         "sets",
     )
-    found = stage(find_links(_candidates(sets, texts, similarity), similarity.percent, similarity.block), "links")
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        found = stage(find_links(_candidates(sets, texts, similarity), similarity.percent, similarity.block), "links")
 
     roots = contract_to_stars(found.where("set_id != root").selectExpr("set_id AS high", "root AS low"))
     rooted = stage(

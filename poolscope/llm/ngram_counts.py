@@ -31,7 +31,7 @@ from poolscope import files
 from poolscope.llm.arrays import KEEP_PUNCTUATION, Words, grouping, hash_rows, narrow, offsets_of
 from poolscope.llm.columns import text_of
 from poolscope.llm.hash_tables import MappedTable, shard_bytes, write_file
-from poolscope.llm.parcels import Columns, Route, bucket_count
+from poolscope.llm.parcels import Columns, Route, bucket_count, prompt_shuffle_cleanup
 
 WORDS = "words"
 
@@ -149,7 +149,8 @@ def _mount_of(uri: str) -> str | None:
 
 
 def _run(job: DataFrame) -> None:
-    job.write.format("noop").mode("append").save()
+    with prompt_shuffle_cleanup(job.sparkSession):
+        job.write.format("noop").mode("append").save()
 
 
 def _coded_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

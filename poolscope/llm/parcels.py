@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -28,6 +29,7 @@ BUCKET_ENTRIES = 1_000_000
 BLOCK_BYTES = 6 * 2**20
 
 _MAX_TASKS = 2**17
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = list[np.ndarray]
 Consumer = Callable[[int, Columns], Iterable[pa.RecordBatch]]
@@ -38,6 +40,17 @@ def bucket_count(spark: SparkSession, entries: int) -> int:
     return max(-(-entries // BUCKET_ENTRIES), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 @dataclass(frozen=True)
 class Route:
     """Brings together the entries that have the same ``key``. An entry is a row of ``width`` unsigned numbers.
