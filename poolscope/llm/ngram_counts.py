@@ -186,17 +186,10 @@ def _merged(entries: Columns, length: int) -> Columns:
     return [*(ids[order[starts]] for ids in entries[:length]), *sums]
 
 
-def _ready_to_send(entries: Columns, length: int) -> Columns:
-    """Merged, and sorted by the low bytes of the first id, which then take little room in a parcel."""
-    merged = _merged(entries, length)
-    order = np.argsort(merged[0].astype(np.uint16), kind="stable")
-    return [column[order] for column in merged]
-
-
 def _count_longest(tables: NgramTables, texts: pa.Array) -> Columns:
     tokens = tables.tokens(texts)
     ids = [tokens.stream[tokens.places - back] for back in reversed(range(tables.order))]
-    return _ready_to_send([*ids, np.ones(len(tokens.places), np.uint8)], tables.order)
+    return _merged([*ids, np.ones(len(tokens.places), np.uint8)], tables.order)
 
 
 def _finish_ngrams(tables: NgramTables, length: int, shard: int, entries: Columns) -> list[pa.RecordBatch]:
@@ -211,4 +204,4 @@ def _finish_ngrams(tables: NgramTables, length: int, shard: int, entries: Column
     endings = [*ids[1:], seen, *[zeros] * _CONTEXT_FIGURES]
     contexts = [*ids[:-1], zeros, counts, once, twice, often]
     route = _route(tables, length - 1)
-    return [parcels for shorter in (endings, contexts) for parcels in route.send(_ready_to_send(shorter, length - 1))]
+    return [parcels for shorter in (endings, contexts) for parcels in route.send(_merged(shorter, length - 1))]

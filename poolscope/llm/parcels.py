@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.llm.arrays import grouping, narrow, offsets_of, text_chunks
+from poolscope.llm.arrays import narrow, offsets_of, run_starts, text_chunks
 
 PARCEL_DDL = "address BIGINT, item_sizes BINARY, payload BINARY"
 # A bucket of this many entries, or a block of this much text, takes a task about 100 MB.
@@ -106,12 +106,19 @@ class Route:
         return dealt.sortWithinPartitions("address").mapInArrow(run, ddl)
 
     def _pack(self, stride: int, entries: Columns) -> list[pa.RecordBatch]:
-        """A parcel holds the first bytes of all its numbers, then the second ones: the high ones compress well."""
+        """A parcel's entries are sorted by their first number, of which only the step from the one before is kept.
+
+        It holds the first bytes of all its numbers, then the second ones, since the high ones compress well.
+        """
         if not len(entries[0]):
             return []
         ranges = narrow(self.key(entries).astype(np.uint64, copy=False) % self.buckets // stride)
-        order, starts = grouping(ranges)
-        columns = [narrow(column)[order] for column in entries]
+        order = np.argsort(narrow(entries[0]))
+        order = order[np.argsort(ranges[order], kind="stable")]
+        starts, (leading, *others) = run_starts(ranges[order]), (narrow(column)[order] for column in entries)
+        steps = np.diff(leading, prepend=leading[:1])
+        steps[starts] = leading[starts]
+        columns = [steps, *others]
         planes = np.stack([plane for column in columns for plane in column[:, None].view(np.uint8).T])
         compressor = zstandard.ZstdCompressor(level=1)
         payloads = [compressor.compress(planes[:, a:b].tobytes()) for a, b in pairwise([*starts, len(order)])]
@@ -134,4 +141,6 @@ class Route:
             planes = np.concatenate(parts, axis=1)
             for column, (a, b) in zip(columns, pairwise(offsets_of(list(item_sizes))), strict=True):
                 column.append(np.stack(planes[a:b], axis=1).view(f"u{b - a}").ravel())
+            for steps in np.split(columns[0][-1], offsets_of([part.shape[1] for part in parts])[1:-1]):
+                np.cumsum(steps, dtype=steps.dtype, out=steps)
         return [np.concatenate(parts) for parts in columns]
