@@ -17,6 +17,7 @@ from poolscope.operators.slicing import Slicing
 from poolscope.plans.history import MEASURES, SERIES_ORDER, last_known
 from poolscope.session import checkpoint, checkpoint_and_count, side_by_side
 from poolscope.sources.day_folders import DayFolders
+from poolscope.sources.stored_history import StoredHistory
 
 # All of history at once, or its day folders, of which only those that are needed are listed and opened.
 History = DataFrame | DayFolders
@@ -49,14 +50,14 @@ class Horizon:
     history: History
     start: int
     end: int
-    has_long_past: bool
+    first_day: datetime.date
 
     @classmethod
     def of(cls, history: History, seconds: int = DAY) -> Horizon:
         """Find the last ``seconds`` of history. Of day folders, only the newest one with rows is read."""
         first_day, newest = _extent(history)
         end = newest // MINUTE * MINUTE
-        return cls(history, end - seconds, end, has_long_past=first_day < epoch_date(end - seconds - _SHORT_PAST))
+        return cls(history, end - seconds, end, first_day)
 
     def of_pairs(self, pairs: DataFrame) -> Horizon:
         """The same minutes, with only the rows whose ``pair_id`` occurs in ``pairs``."""
@@ -96,21 +97,30 @@ class Horizon:
     def _past(self, carried: Sequence[str], needs_past: Column) -> DataFrame:
         """Rows before the horizon, with the last known ``carried`` measures of each pair that ``needs_past``.
 
-        For most pairs these lie in the hour before. Older days are searched only for the others, if any.
+        For most pairs these lie in the hour before. For the others, if any, ever longer stretches before that are
+        searched, until all are found or no day is left that may hold them.
         """
-        if not self.has_long_past:
+        if self.first_day >= epoch_date(self.start - _SHORT_PAST):
             return self._between(None, self.start)
-        near = self.start - HOUR
         known = [F.count(F.when(~since(self.start), F.col(name))) for name in carried]
-        pairs = self._between(near, None).groupBy("pair_id")
-        lacking = pairs.agg((needs_past & F.array_contains(F.array(*known), 0)).alias("lacks"))
-        lacking, count = checkpoint_and_count(lacking.where("lacks").select("pair_id"))
-        past = self._between(near, self.start)
-        if count:
-            far = self._between(None, near).join(broadcast_if_small(lacking, count), "pair_id", "left_semi")
-            past = past.unionByName(far)
+        is_incomplete, first = F.array_contains(F.array(*known), 0), self.start - HOUR
+        lacking, count = checkpoint_and_count(_pairs_where(self._between(first, None), needs_past & is_incomplete))
+        past, stretch = self._between(first, self.start), DAY
+        while count and self._may_hold(lacking, before=first):
+            older = self._between(first - stretch, first)
+            older = checkpoint(older.join(broadcast_if_small(lacking, count), "pair_id", "left_semi"))
+            found = _pairs_where(older, ~is_incomplete)
+            lacking, count = checkpoint_and_count(lacking.join(found, "pair_id", "left_anti"))
+            past, first, stretch = past.unionByName(older), first - stretch, 4 * stretch
         return past
 
+    def _may_hold(self, pairs: DataFrame, before: int) -> bool:
+        """Ids rise, so a store's index rules out the days from before a new pair was first seen."""
+        days = [self.first_day]
+        if isinstance(self.history, StoredHistory):
+            days = self.history.days_from_pair(pairs.agg(F.min("pair_id")).first()[0])
+        return bool(days) and days[0] <= epoch_date(before)
+
     def _between(self, first: int | None, stop: int | None) -> DataFrame:
         rows = self.history
         if isinstance(rows, DayFolders):
@@ -125,6 +135,10 @@ class Horizon:
         return rows.selectExpr("pair_id", *SERIES_ORDER, *MEASURES)
 
 
+def _pairs_where(rows: DataFrame, aggregate: Column) -> DataFrame:
+    return rows.groupBy("pair_id").agg(aggregate.alias("holds")).where("holds").select("pair_id")
+
+
 def _extent(history: History) -> tuple[datetime.date, int]:
     """History's first day and its newest epoch second; both are the start of the epoch if it is empty."""
     if not isinstance(history, DayFolders):

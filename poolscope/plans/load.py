@@ -105,7 +105,7 @@ def of_polls(history: DataFrame, polls: DataFrame) -> DataFrame:
 
 def stored_rows_of(store: Store, polls: DataFrame) -> DataFrame:
     """Like ``of_polls``, from just the days of a store that may hold them."""
-    return of_polls(store.history_near(polls), polls)
+    return of_polls(store.history.near_polls(polls), polls)
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:

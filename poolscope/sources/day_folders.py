@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +47,13 @@ class DayFolders:
         """The same table, with a step that treats each row by itself applied to whatever is read."""
         return replace(self, steps=(*self.steps, step))
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, subfolders: Sequence[str] = ()) -> None:
         """Let ``rows`` take the place of the days that they have. What those held moves to ``superseded``.
 
         Nothing changes until all rows are written. Each day is then swapped by two renames.
         """
         self.finish_replacing()
-        files.write_parquet(rows, f"{self.folder}/{_INCOMING}/{uuid.uuid4().hex}", ["day"])
+        files.write_parquet(rows, f"{self.folder}/{_INCOMING}/{uuid.uuid4().hex}", ["day", *subfolders])
         self.finish_replacing()
 
     def finish_replacing(self) -> None:

@@ -13,9 +13,8 @@ from poolscope import files
 from poolscope.functions.times import utc_day
 from poolscope.schemas import PAIR_HISTORY, PAIRS, TOKENS, StoredTable
 from poolscope.session import scratch_folder, side_by_side, stage
-from poolscope.sources.day_folders import DayFolders
-from poolscope.sources.history_index import HistoryIndex
 from poolscope.sources.quarantine import Quarantine
+from poolscope.sources.stored_history import StoredHistory
 from poolscope.sources.tables import read_table, table_location
 from poolscope.sources.versioned import VersionedTable
 
@@ -63,8 +62,7 @@ class Store:
         self.database = database or f"pools_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
         self.analysis = VersionedTable(spark, f"{self.folder}/{ANALYSIS}")
-        self.history = DayFolders(spark, table_location(self.folder, PAIR_HISTORY), PAIR_HISTORY.ddl)
-        self._index = HistoryIndex(self.history, f"{self.folder}/{PAIR_HISTORY.name}.index")
+        self.history = StoredHistory.at(spark, table_location(self.folder, PAIR_HISTORY))
 
     def create(self) -> Store:
         """Create whichever of the tables and the view are absent. Existing data is left as it is."""
@@ -99,11 +97,7 @@ class Store:
 
     def count(self, table: StoredTable) -> int:
         """A table's current number of rows."""
-        return self._index.row_count() if table is PAIR_HISTORY else self.read(table).count()
-
-    def history_near(self, polls: DataFrame) -> DataFrame:
-        """The days of history that may hold a ``snapshot_id`` of ``polls``."""
-        return self.history.read(self._index.days_of_polls(polls))
+        return self.history.row_count() if table is PAIR_HISTORY else self.read(table).count()
 
     def view(self) -> DataFrame:
         """The stored view; see ``history_view``."""
@@ -115,14 +109,14 @@ class Store:
         rows = rows.selectExpr(*(f"{absent.get(name, name)} AS {name}" for name in table.columns))
         if table is PAIR_HISTORY:
             rows = rows.withColumn("day", utc_day("created_at"))
-            self._index.prepare_to_change(_days_of(rows))
+            self.history.prepare_to_change(_days_of(rows))
         rows.write.insertInto(self.qualified(table.name))
         # A stream's rows belong to a session of their own, whose writes this one would not notice.
         self.spark.catalog.refreshTable(self.qualified(table.name))
 
     def replace_history(self, rows: DataFrame, days: Sequence[datetime.date]) -> None:
         """Let rewritten history, given with its ``day``, take the place of stored ``days``. Others stay untouched."""
-        self._index.prepare_to_change(days)
+        self.history.prepare_to_change(days)
         self.history.replace_days(rows.where(rows["day"].isin(list(days))).select(*PAIR_HISTORY.columns, "day"))
         self.spark.catalog.refreshTable(self.qualified(PAIR_HISTORY.name))
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from poolscope import files
 from poolscope.schemas import ARCHIVE_LINES, LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, Table
 from poolscope.sources.archive import Archive
-from poolscope.sources.day_folders import DayFolders
 from poolscope.sources.records import listed_records
+from poolscope.sources.stored_history import StoredHistory
 
 
 def table_location(data_dir: str, table: Table) -> str:
@@ -38,7 +38,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def open_history(spark: SparkSession, data_dir: str) -> DataFrame | DayFolders:
+def open_history(spark: SparkSession, data_dir: str) -> DataFrame | StoredHistory:
     """History for a job that needs only its recent part: its day folders if it has them, else a plain scan."""
-    by_day = DayFolders(spark, table_location(data_dir, PAIR_HISTORY), PAIR_HISTORY.ddl)
+    by_day = StoredHistory.at(spark, table_location(data_dir, PAIR_HISTORY))
     return by_day if by_day.days() else read_table(spark, data_dir, PAIR_HISTORY)

@@ -12,6 +12,7 @@ import pytest
 from poolscope.catalogue import QUERIES
 from poolscope.functions.times import DAY, HOUR
 from poolscope.plans import maintenance
+from poolscope.plans.analysis import analyse
 from poolscope.plans.ingest import snapshot_of_records
 from poolscope.plans.refresh import load_pages, poll_and_refresh, refresh_landed
 from poolscope.plans.run_log import RunLog
@@ -21,6 +22,7 @@ from poolscope.sources.fetching import RecordedSource
 from poolscope.sources.listing import Landing, Listing
 from poolscope.sources.quarantine import REFUSED_POLLS
 from poolscope.sources.store import Store
+from poolscope.streaming import row_log
 from poolscope.streaming.ingestion import Analyser
 from tests.support import START, at, body, contents, frame, listed, pair, poll, record, tuples
 
@@ -99,11 +101,26 @@ def test_a_minutes_work_opens_no_old_file(spark, store, tmp_path):
     store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, MONTH[:-1]))
     store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, MONTH[-1:]))
     spoil_old_days(tmp_path / "pair_history.parquet")
-    for name in RECENT_QUERIES:
-        assert QUERIES[name](spark, store.folder).toArrow().num_rows, name
-    refresh_landed(store, land(store, (DAY, 0, START + DAY, body(record(), record("new")))))
+    page = body(record(cumulative_fee_volume=str(DAY)), record("new", cumulative_fee_volume=None))
+    refresh_landed(store, land(store, (DAY, 0, START + DAY, page)))
     assert tuples(RunLog(store).read(), "new_history", "total_history") == [(2, len(MONTH) + 2)]
     assert store.analysis.read().count() == 24
+    for name in RECENT_QUERIES:
+        assert QUERIES[name](spark, store.folder).toArrow().num_rows, name
+
+
+def test_a_fill_reads_back_only_as_far_as_it_must(spark, store, tmp_path):
+    returning = [poll(-12 * HOUR, 2, fees=3), poll(HOUR, 2, fees=None), poll(2 * HOUR, 2, fees=8)]
+    store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [*MONTH, *returning, poll(DAY + HOUR)]))
+    spoil_old_days(tmp_path / "pair_history.parquet")
+    assert tuples(analyse(store.history, [2]).where("pair_id = 2"), "fee_volume") == [(5,)]
+
+
+def test_a_fill_is_found_however_old(spark, store):
+    returning = [poll(-29 * DAY, 2, fees=1), poll(-28 * DAY, 2, fees=3), poll(-9 * DAY, 2, fees=None)]
+    store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [*MONTH, *returning]))
+    store.insert(PAIR_HISTORY, frame(spark, PAIR_HISTORY, [poll(0, 2, fees=None), poll(60, 2, fees=8)]))
+    assert tuples(analyse(store.history, [2]).where("pair_id = 2"), "fee_volume") == [(5,)]
 
 
 def test_a_batch_of_the_analysis_stream_opens_no_old_file(spark, tmp_path):
@@ -114,6 +131,15 @@ def test_a_batch_of_the_analysis_stream_opens_no_old_file(spark, tmp_path):
     assert job.read().count() == 24
 
 
+def test_the_analysis_stream_compacts_a_day_once_it_is_over(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(row_log, "MAX_BATCH_FOLDERS", 2)
+    job, seconds = Analyser(spark, str(tmp_path), [2]), [-180, -120, 0, -60, 60]
+    for number in (0, 1, 2, 3, 3, 4):
+        job.process(frame(spark, PAIR_HISTORY, [poll(seconds[number], trades=seconds[number])]), number)
+    assert [path.name for path in tmp_path.glob("history/day=2023-12-31/batch=*")] == ["batch=-1"]
+    assert tuples(job.read(), "trade_volume") == [(60,)] * 4
+
+
 def test_a_stored_poll_is_found_on_its_old_day_whatever_time_it_claims(spark, store):
     for snapshot_id, second in ((5, -9 * DAY), (9, 0), (5, 60), (4, -9 * DAY), (10, 120), (4, 180)):
         load_pages(store, frame(spark, LISTING_PAGES, [(snapshot_id, 0, START + second, body(record()))]))
