@@ -63,7 +63,11 @@ class Vocabulary:
 
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``. An empty text has none, and of pairs with the same rank the leftmost merges first."""
+    """Add ``token_ids``. Of pairs with the same rank, the leftmost merges first.
+
+    A null or empty text has no ids, and a long one is encoded whole, even if it is a single piece.
+    Every row stays, repeated ones too, and input columns named like the results are replaced.
+    """
     merges, fields = vocabulary.merge_table(), pa.struct({"token_ids": pa.list_(pa.int32())})
     return map_texts(docs, fields, lambda texts: [vocabulary.encode(texts, merges)])
 

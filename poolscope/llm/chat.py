@@ -30,6 +30,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     A part without participants is rendered once, with a null perspective and an empty mask. Repeated rows count
     once. Turns with the same number are ordered by speaker and then by a hash of their text, and unnumbered ones
     come last. Null ids form one conversation. Markers in texts or names are defused, so no message can be forged.
+    A null text is an empty message, and a long one is kept whole. Other columns are ignored; no rows give no rows.
     """
     if max_turns < 1:
         raise ValueError(f"A part must hold at least one turn, not {max_turns}.")

@@ -50,6 +50,8 @@ def with_contamination(
 
     Repeated items count once. An item without words matches nothing, and one without an id hits but is not
     listed. A benchmark of more than ``max_automaton_bytes`` is taken in parts of that size, with a scan for each.
+    A null text has no words and is clean, as is every text if the benchmark is empty; long ones are scanned whole.
+    Every row stays, repeated ones too, and input columns named like the results are replaced.
     """
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*map(text_of, item_texts))).alias("text")

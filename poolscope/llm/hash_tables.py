@@ -43,7 +43,7 @@ def shard_bytes(keys: np.ndarray, counts: Sequence[np.ndarray], whole_keys: bool
 
 def write_file(uri: str, content: bytes | pa.Buffer) -> None:
     """Inside a task: write under a name of its own, then rename. A repeated task puts the same bytes in place."""
-    file_system, path = FileSystem.from_uri(quote(uri, safe=":/@"))
+    file_system, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
     folder, _, name = path.rpartition("/")
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream:

@@ -41,8 +41,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of rows linked to it.
 
     A component is named after the lowest id that links reach. Words are separated by ASCII white space, with A
-    to Z in lower case; a text shorter than a shingle is one shingle. A text without words links to nothing.
-    Repeated rows link like any other copies. A null id links too, but names only a component that has no other.
+    to Z in lower case; a text shorter than a shingle is one shingle. A null or wordless text links to nothing,
+    and a long one is shingled whole. Repeated rows link like any other copies. A null id links too, but names only
+    a component that has no other. Other columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, similarity).selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "n_links")
 
@@ -50,7 +51,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component of ``group_near_duplicates``, the one with the lowest id, with all its columns.
 
-    Rows without words all stay. Of rows that tie in both id and text, any one stays.
+    Rows without words all stay. Of rows that tie in both id and text, any one stays. No column is replaced.
     """
     linked = _grouped(docs, similarity).where("n_links > 0")
     counted = linked.groupBy("identity", F.expr("identity = first AS is_first")).count()

@@ -99,5 +99,8 @@ def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``n_tokens`` includes the end token, so it is at least 1, and ``n_known`` of them occur in the training texts.
     ``unigram_score`` is the baseline: the log10 probability by token counts alone, with a half added to each.
+
+    A null or empty text is just the end token, and a long one is scored whole.
+    Every row stays, repeated ones too, and input columns named like the results are replaced.
     """
     return map_texts(docs, _SCORES, model.score)

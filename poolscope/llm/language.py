@@ -95,8 +95,9 @@ def with_language(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, the value of that language's function, cut to the range from 0 to 1.
 
     Only the text is looked at. The score is near 1 for plain prose, lower for mixed and very short texts, and near
-    0 for a script that was never seen. A tie goes to the language that sorts first. A text without a letter is
-    ``und`` with score 0, as is every text if the classifier knows no language.
+    0 for a script that was never seen. A tie goes to the language that sorts first. A text that is null or has no
+    letter is ``und`` with score 0, as is every text if the classifier knows no language. Long ones are read whole.
+    Every row stays, repeated ones too, and input columns named like the results are replaced.
     """
     return map_texts(docs, pa.struct({"lang_pred": pa.string(), "lang_score": pa.float64()}), classifier.classify)
 

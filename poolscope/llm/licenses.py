@@ -112,7 +112,10 @@ def with_licenses(docs: DataFrame, index: LicenseIndex, min_score: float = MIN_S
 
     ``word`` is where the first mandatory phrase starts, from 0. ``score`` is the share of the notice's words that
     stand about where they should. Every occurrence is listed, and a passage may match a licence as well as its
-    family. Of two wordings of a label that match at the same word, the better counts. Most texts have no match.
+    family. Of two wordings of a label that match at the same word, the better counts.
+
+    A null or empty text has no words and no matches, and a long one is searched whole.
+    Every row stays, repeated ones too, and input columns named like the results are replaced.
     """
     fields = pa.struct({"n_words": pa.int64(), "licenses": _LICENSES})
     return map_texts(docs, fields, lambda texts: index.scan(texts, min_score))

@@ -55,8 +55,9 @@ RULES = (
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Each row's ``doc_id``, its signals and the columns of ``with_quality``, by a model fitted on all rows.
 
-    The texts are read once. A null or repeated id stays as it is, and every copy of a text votes. A text
-    without words has only zeros for signals, to which the default rules object.
+    Each text is read once and whole; other columns are ignored. A null or repeated id stays as it is, and every copy
+    of a text votes. A null or empty text has only zeros for signals, to which the default rules object. No rows give
+    no rows.
     """
     signals = stage(with_signals(docs.select("doc_id", "text")).drop("text"), "signals")
     return with_quality(signals, LabelModel.fit(signals, [rule.vote() for rule in rules]), rules)

@@ -54,6 +54,9 @@ def with_secrets(docs: DataFrame, formats: Sequence[CredentialFormat], min_log_o
     Offsets count code points and exclude the end. Secrets come by their start; on a tie the patterns come first,
     in their own order. They may overlap, but a candidate that a pattern found as well is listed only under the
     pattern. ``log_odds`` is null where no format fits. Without formats, only the patterns report.
+
+    A null or empty text has no secrets, and a long one is scanned whole.
+    Every row stays, repeated ones too, and input columns named like the results are replaced.
     """
 
     def scan(texts: pa.Array) -> list:

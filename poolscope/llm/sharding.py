@@ -10,9 +10,10 @@ the sizes of the bands before them. The number of bands has no effect on the res
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.files import write_parquet
@@ -30,7 +31,8 @@ def assign_shards(
 
     The order depends only on ``seed`` and the rows, never on their partitioning. Null is a stratum and a key like
     any other value. Rows with equal keys follow each other within their stratum, each in a slot of its own, so
-    ``key`` should tell nearly all rows apart. With fewer rows than shards, some shards stay empty.
+    ``key`` should tell nearly all rows apart. With fewer rows than shards, some shards stay empty, and with none,
+    all do. Other columns pass through whatever their names and sizes, but for an earlier ``shard`` or ``slot``.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
@@ -43,8 +45,10 @@ def assign_shards(
     ).withColumn("draw_band", F.expr(f"floor({_unit('draw')} * {bands})"))
 
     cells = stage(_cells(drawn, seed), "strata")
-    rank = "before + row_number() OVER (PARTITION BY stratum, draw_band ORDER BY draw, xxhash64(to_json(row))) - 1"
-    ranked = _with_band(drawn.join(cells, ["stratum", "draw_band"]).withColumn("rank", F.expr(rank)), bands)
+    # Spark hashes neither maps nor variants, and JSON is the slow way round that.
+    tie = F.xxhash64(F.to_json("row") if re.search("map<|variant", kept.schema.simpleString()) else F.col("row"))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("stratum", "draw_band").orderBy("draw", tie)) - 1
+    ranked = _with_band(drawn.join(cells, ["stratum", "draw_band"]).withColumn("rank", rank), bands)
 
     placed = (
         ranked.select("row", "stratum", "fraction", "band")

@@ -36,13 +36,15 @@ def test_query_matches_its_statement(spark, sample_dir, query):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.usefixtures("vocabulary")
+@pytest.mark.parametrize("texts", [ODD_TEXTS, [None]], ids=["odd texts", "only nulls"])
 @pytest.mark.parametrize("query", PER_DOCUMENT)
-def test_every_row_of_an_awkward_table_gets_a_result(spark, tmp_path, query):
-    rows = [(n or None, text, ["en", None][n % 2], ["a", None][n % 2], "x", "y") for n, text in enumerate(ODD_TEXTS)]
+def test_every_row_of_an_awkward_table_gets_a_result(spark, tmp_path, query, texts):
+    rows = [(n or None, text, ["en", None][n % 2], ["a", None][n % 2], "x", "y") for n, text in enumerate(texts)]
     pq.write_table(arrow_table(DOCUMENTS, rows + rows[:4]), tmp_path / "documents.parquet")
     items = arrow_table("item_id BIGINT, text STRING", [(None, "one"), (1, None)])
     pq.write_table(items, tmp_path / "benchmark.parquet")
     result = query(spark, str(tmp_path)).toArrow()
-    assert result.num_rows == len(rows) + 4
+    assert result.num_rows == len(rows + rows[:4])
     optional = {"doc_id", "source", "grown_shard", "component_id", "first_word", "last_word"}
     assert {name for name in result.column_names if result[name].null_count} <= optional

@@ -52,6 +52,7 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     assert tuples(assigned.drop("shard", "slot")) == tuples(odd.drop("shard"))
     assert_even_and_gapless(tuples(assigned, "shard", "slot"), 8)
     assert_runs_no_python(assigned)
+    assert_even_and_gapless(tuples(assign_shards(odd.selectExpr("*", "map(1, 2) AS extras"), 2), "shard", "slot"), 2)
 
 
 def test_empty_tables_and_bad_counts(spark):
