@@ -115,9 +115,14 @@ def _ends_a_sentence(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, _covered_by_repeats)).otherwise(0)
+    """Windows are compared by 64-bit hashes, which are far cheaper to build and to sort than their texts."""
+
+    def windows(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(hashes) - REPEAT_WINDOW + 1)
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WINDOW)))
+
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), windows)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(hashed, _covered_by_repeats)).otherwise(0)
 
 
 def _covered_by_repeats(windows: Column) -> Column:
@@ -125,7 +130,7 @@ def _covered_by_repeats(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, index - 1)["words"], F.get(ordered, index + 1)["words"])
+            return entry["hash"].isin(F.get(ordered, index - 1)["hash"], F.get(ordered, index + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -134,6 +139,6 @@ def _covered_by_repeats(windows: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     width = F.lit(REPEAT_WINDOW)
-    placed = F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
+    placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
