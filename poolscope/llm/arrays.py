@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays take some tens of bytes per byte of text, so a task handles about this much text at a time.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 
 # Byte translations that lower-case A to Z. The second also turns all ASCII but letters and digits into spaces.
 KEEP_PUNCTUATION = bytes(range(256)).lower()
@@ -64,6 +65,13 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]
     return chunks(texts, pc.binary_length(texts).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """At the end of a task. Its worker lives on, and both allocators would keep all the pages that they ever had."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

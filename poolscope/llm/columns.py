@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from poolscope.llm.arrays import CHUNK_BYTES, text_chunks
+from poolscope.llm.arrays import CHUNK_BYTES, release_memory, text_chunks
 
 
 def text_of(column: str | Column) -> Column:
@@ -51,5 +51,6 @@ def map_texts(
             for texts in text_chunks(batch, chunk_bytes):
                 arrays = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=list(fields))
+        release_memory()
 
     return with_fields(rows, F.arrow_udf(run, from_arrow_type(fields))(text_of("text")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from poolscope.llm.arrays import DROP_PUNCTUATION
+from poolscope.llm.arrays import DROP_PUNCTUATION, release_memory
 from poolscope.llm.columns import text_of, with_fields
 from poolscope.session import stage
 
@@ -104,6 +104,7 @@ def _scan(items: list[tuple], window: int, item_ids: Column, passages: Column) -
         matcher = BenchmarkMatcher(items, window)
         for batch in batches:
             yield pa.array([_findings(matcher, *(value.as_py() for value in row)) for row in zip(*batch)], _FINDINGS)
+        release_memory()
 
     return F.arrow_udf(run, from_arrow_type(_FINDINGS))(text_of("text"), item_ids, passages)
 

@@ -21,6 +21,8 @@ from poolscope.session import scratch_folder
 # The discounts of counts of one, two and more, where the corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Each chunk of text visits every shard, so chunks are larger than elsewhere.
+_CHUNK_BYTES = 2 * 2**20
 _SCORES = pa.struct(
     {
         "n_tokens": pa.int64(),
@@ -103,4 +105,4 @@ def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just the end token, and a long one is scored whole.
     Every row stays, repeated ones too, and input columns named like the results are replaced.
     """
-    return map_texts(docs, _SCORES, model.score)
+    return map_texts(docs, _SCORES, model.score, _CHUNK_BYTES)

@@ -141,6 +141,6 @@ def _packed(text: str) -> bytes:
 
 def _landmark_vectors(marks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that any landmark has, and the landmarks' vectors over just those."""
-    present = np.unpackbits(np.frombuffer(b"".join(marks), np.uint8)).reshape(len(marks), -1)
-    grams = np.flatnonzero(present.any(axis=0))
-    return grams, _unit_vectors(present.take(grams, axis=1))
+    packed = np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
+    grams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(packed)))
+    return grams, _unit_vectors([np.unpackbits(mark)[grams] for mark in packed])

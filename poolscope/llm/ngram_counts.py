@@ -41,6 +41,8 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 _CONTEXT_FIGURES = 4
 _BYTES_PER_TOKEN = 6
+# The larger a block, the more of its n-grams are merged before the shuffle.
+_BLOCK_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -122,10 +124,10 @@ def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:
         files.make_folder(spark, location)
 
     by_word = Route(shards, 2, itemgetter(0))
-    _run(by_word.receive(by_word.send_texts(texts, _count_words), partial(_finish_words, tables)))
+    _run(by_word.receive(by_word.send_texts(texts, _count_words, _BLOCK_BYTES), partial(_finish_words, tables)))
     tables.share(spark, WORDS)
 
-    parcels = _route(tables, order).send_texts(texts, partial(_count_longest, tables))
+    parcels = _route(tables, order).send_texts(texts, partial(_count_longest, tables), _BLOCK_BYTES)
     for length in range(order, 0, -1):
         parcels = _route(tables, length).receive(parcels, partial(_finish_ngrams, tables, length))
     _run(parcels)

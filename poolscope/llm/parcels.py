@@ -21,12 +21,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.llm.arrays import narrow, offsets_of, run_starts, text_chunks
+from poolscope.llm.arrays import narrow, offsets_of, release_memory, run_starts, text_chunks
 
 PARCEL_DDL = "address BIGINT, item_sizes BINARY, payload BINARY"
 # A bucket of this many entries, or a block of this much text, takes a task about 100 MB.
 BUCKET_ENTRIES = 1_000_000
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 3 * 2**20
 
 _MAX_TASKS = 2**17
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -68,13 +68,16 @@ class Route:
         """Inside a task: pack entries as parcels."""
         return self._pack(self._strides()[0], entries)
 
-    def send_texts(self, texts: DataFrame, extract: Callable[[pa.Array], Columns]) -> DataFrame:
+    def send_texts(
+        self, texts: DataFrame, extract: Callable[[pa.Array], Columns], block_bytes: int = BLOCK_BYTES
+    ) -> DataFrame:
         """The parcels of the entries that ``extract`` finds in each block of a column of non-null texts."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block in text_chunks(batch.column(0), BLOCK_BYTES):
+                for block in text_chunks(batch.column(0), block_bytes):
                     yield from self.send(extract(block))
+            release_memory()
 
         return texts.mapInArrow(run, PARCEL_DDL)
 
@@ -100,6 +103,7 @@ class Route:
             rows = (row for batch in batches for row in batch.to_pylist())
             for address, received in groupby(rows, lambda row: row["address"]):
                 yield from consume(address, self._unpack(received))
+            release_memory()
 
         tasks = min(self.buckets, _MAX_TASKS)
         dealt = parcels.repartitionById(tasks, (F.col("address") % tasks).cast("int"))
