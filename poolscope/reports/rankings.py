@@ -122,7 +122,7 @@ def signal_backtest(history: DataFrame) -> DataFrame:
 
 
 def _closing_metrics(horizon: Horizon, pairs: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Per window, the metrics of the last row of each of ``pairs`` that was seen in the last two minutes.
+    """Per full window, the metrics of the last row of each of ``pairs`` that was seen in the last two minutes.
 
     Only that row's windows are wanted, so each is a plain aggregate and no rolling metric is computed.
     """
@@ -130,21 +130,17 @@ def _closing_metrics(horizon: Horizon, pairs: DataFrame, windows: Sequence[int])
     recent = seen.where(since(horizon.end - MINUTE)).join(pairs, "pair_id", "left_semi").drop("created_at")
     live = broadcast_if_small(*checkpoint_and_count(recent))
     rows = horizon.of_pairs(live).filled(FEE_COUNTER).rolling(1, with_volumes).join(live, "pair_id")
-    closing = rows.withColumn("back", F.col("size") - F.col("position")).where(F.col("back") <= max(windows))
-
-    def over(n: int, aggregate: str, value: str) -> str:
-        inside = f"FILTER (WHERE back <= {n})"
-        return f"if(count({value}) {inside} = {n}, {aggregate}({value}) {inside}, NULL)"
-
-    def metrics(n: int) -> str:
-        fees, mean, stddev = over(n, "sum", "fee_volume"), over(n, "avg", "liquidity"), over(n, "stddev", "liquidity")
-        return f"""struct(
-            '{window_label(n)}' AS window_label,
-            {over(n, "sum", "double(trade_volume > 0)")} / {n} * 100 AS pct_minutes_with_volume,
-            {mean} AS mean_liquidity,
-            {fees} AS fees,
-            {daily_yield(fees, mean, n)} AS fee_yield,
-            {adjusted_daily_yield(fees, mean, stddev, n)} AS adjusted_yield)"""
-
-    per_pair = closing.groupBy("pair_id").agg(F.expr(f"array({', '.join(map(metrics, windows))}) AS windows"))
-    return per_pair.select("pair_id", F.inline_outer("windows"))
+    lengths = ", ".join(f"struct({n} AS length, '{window_label(n)}' AS window_label)" for n in windows)
+    inside = rows.selectExpr("*", f"inline(array({lengths}))").where("size - position <= length")
+    totals = inside.groupBy("pair_id", "length", "window_label").agg(
+        F.expr("count(fee_volume) AS known"),
+        F.expr("count_if(trade_volume > 0) / length * 100 AS pct_minutes_with_volume"),
+        F.expr("avg(liquidity) AS mean_liquidity"),
+        F.expr("stddev(liquidity) AS deviation"),
+        F.expr("sum(fee_volume) AS fees"),
+    )
+    return totals.where("known = length").selectExpr(
+        "*",
+        f"{daily_yield('fees / length', 'mean_liquidity', minutes=1)} AS fee_yield",
+        f"{adjusted_daily_yield('fees / length', 'mean_liquidity', 'deviation', minutes=1)} AS adjusted_yield",
+    )

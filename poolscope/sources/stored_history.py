@@ -23,6 +23,7 @@ class StoredHistory(DayFolders):
     """
 
     index: VersionedTable = field(kw_only=True)
+    _last_read: dict[str, dict[datetime.date, Row]] = field(kw_only=True, default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> StoredHistory:
@@ -61,5 +62,9 @@ class StoredHistory(DayFolders):
         return sum(entries[day].rows for day in days & entries.keys()) + self.read(days - entries.keys()).count()
 
     def _entries(self) -> dict[datetime.date, Row]:
-        """One row per day, which the calendar bounds."""
-        return {entry.day: entry for entry in self.index.read().collect()} if self.index.exists() else {}
+        """One row per day, which the calendar bounds. A version of the index is read only once."""
+        version = self.index.full_version_folder()
+        if version and version not in self._last_read:
+            self._last_read.clear()
+            self._last_read[version] = {entry.day: entry for entry in self.index.read().collect()}
+        return self._last_read.get(version, {})
