@@ -23,6 +23,7 @@ from poolscope.llm.licenses import index_licenses, with_licenses
 from poolscope.llm.quality import assess_quality
 from poolscope.llm.secret_scan import PATTERNS, corpus_formats, with_secrets
 from poolscope.llm.sharding import assign_shards
+from poolscope.session import stage
 
 SHARDS = 8
 FOLDS = 5
@@ -65,7 +66,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     described = read_text_table(spark, data_dir).selectExpr(
         "doc_id", "source", f"octet_length({content}) + 1L AS size", f"crc32({content}) AS text_crc32"
     )
-    return assign_shards(described, SHARDS).selectExpr(
+    return assign_shards(stage(described, "sizes"), SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 

@@ -25,29 +25,33 @@ _BANDS_PER_TASK = 8
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, strata: Sequence[str] = ("source",), key: Sequence[str] = ("doc_id",), seed: int = 0
+    rows: DataFrame, shards: int, strata: Sequence[str] = ("source",), key: Sequence[str] = (), seed: int = 0
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in that shard, both from 0. Shard sizes differ by at most one row.
 
-    The order depends only on ``seed`` and the rows, never on their partitioning. Null is a stratum and a key like
-    any other value. Rows with equal keys follow each other within their stratum, each in a slot of its own, so
-    ``key`` should tell nearly all rows apart. With fewer rows than shards, some shards stay empty, and with none,
-    all do. Other columns pass through whatever their names and sizes, but for an earlier ``shard`` or ``slot``.
+    The order depends only on ``seed`` and the rows, never on their partitioning. A row's place is drawn from all its
+    columns, so no null or repeated id can crowd a task. If some ``key`` columns tell the rows apart, naming them
+    spares a second scan of the others. Repeated rows follow each other in their stratum, each in a slot of its own.
+
+    Null is a stratum like any other. With fewer rows than shards, some shards stay empty, and with none, all do.
+    Other columns pass through whatever their names and sizes, but for an earlier ``shard`` or ``slot``.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
     bands = min(_BANDS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_BANDS)
     kept = rows.drop("shard", "slot")
+    row = F.struct(kept["*"])
+    # Spark hashes neither maps nor variants, and JSON is the slow way round that.
+    content = F.to_json(row) if re.search("map<|variant", kept.schema.simpleString()) else row
     drawn = rows.select(
-        F.struct(kept["*"]).alias("row"),
+        row.alias("row"),
         F.to_json(F.struct(*strata)).alias("stratum"),
-        F.xxhash64(F.lit(seed), *key).alias("draw"),
+        F.xxhash64(F.lit(seed), *(key or [content])).alias("draw"),
+        F.xxhash64(content).alias("tie"),
     ).withColumn("draw_band", F.expr(f"floor({_unit('draw')} * {bands})"))
 
     cells = stage(_cells(drawn, seed), "strata")
-    # Spark hashes neither maps nor variants, and JSON is the slow way round that.
-    tie = F.xxhash64(F.to_json("row") if re.search("map<|variant", kept.schema.simpleString()) else F.col("row"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("stratum", "draw_band").orderBy("draw", tie)) - 1
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("stratum", "draw_band").orderBy("draw", "tie")) - 1
     ranked = _with_band(drawn.join(cells, ["stratum", "draw_band"]).withColumn("rank", rank), bands)
 
     placed = (

@@ -45,6 +45,17 @@ def test_the_order_depends_on_the_seed_alone(spark, mixed):
     assert 0.2 < sum(one[2] == other[2] for one, other in zip(first, reseeded)) / len(first) < 0.3
 
 
+def test_rows_that_share_an_id_are_shuffled_like_any_others(spark):
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id", "'web' AS source", "string(id) AS text")
+    unnamed = Counter(shard for shard, in tuples(assign_shards(rows, 4).where("doc_id IS NULL"), "shard"))
+    assert all(400 < unnamed[shard] < 600 for shard in range(4))
+
+
+def test_with_a_key_the_other_columns_do_not_matter(mixed):
+    plain, extended = (assign_shards(rows, 4, key=["doc_id"]) for rows in (mixed, mixed.selectExpr("*", "-doc_id")))
+    assert tuples(plain) == tuples(extended, *plain.columns)
+
+
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     rows = [(None, None, None), (None, None, None), (1, "a", "x" * 200_000), (1, "a", ""), (2, "", "y"), (2, "", "y")]
     odd = with_clashing_columns(frame(spark, f"{SOURCED}, text STRING", rows), "shard", "band", "rank", "size")
