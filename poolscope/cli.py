@@ -68,14 +68,17 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 
 def _replay(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the store from an archive."""
-    archiving.replay(_store(spark, options), Archive(spark, options.source).lines(options.day), options.exact)
+    """Rebuild the store and its analysis from an archive."""
+    store = _store(spark, options)
+    archiving.replay(store, Archive(spark, options.source).lines(options.day), options.exact)
+    refresh.rebuild_analysis(store)
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Add the minutes that the store lacks from an archive, and count where the two agree."""
-    compared = archiving.repair(_store(spark, options), Archive(spark, options.source).lines(options.day))
-    compared.groupBy("action").count().show()
+    store = _store(spark, options)
+    archiving.repair(store, Archive(spark, options.source).lines(options.day)).groupBy("action").count().show()
+    refresh.rebuild_analysis(store)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:

@@ -26,7 +26,7 @@ def test_landed_pages_are_loaded_archived_compacted_queried_and_replayed(spark,
         cli.main(["replay", rebuilt, f"{folder}/archive", "--exact"])
         cli.main(["repair", rebuilt, f"{folder}/archive"])
 
-    assert Store(spark, folder).analysis.read().count() == 2
+    assert Store(spark, folder).analysis.read().count() == Store(spark, rebuilt).analysis.read().count() == 2
     assert tuples(spark.read.parquet(output), "pair_id", "polls") == [(1, 3), (2, 1), (3, 1)]
     assert contents(Store(spark, rebuilt)) == contents(Store(spark, folder)) == contents(loaded_store)
 
