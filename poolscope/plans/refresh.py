@@ -46,21 +46,20 @@ def refresh(store: Store, pages: DataFrame, archive: Archive | None = None, stri
 
 
 def refresh_landed(store: Store, landing: Landing, archive: Archive | None = None, strict: bool = False) -> None:
-    """Refresh a created store with the landings that it has not loaded yet, if any, and log each of their polls.
+    """Refresh a created store with the pending landings, if any, and log each of their polls.
 
     They count as loaded only once all else is done, so the next run finishes one that was stopped.
     """
-    log = RunLog(store)
-    pending = sorted(set(landing.names()) - log.loaded_landings())
+    pending = landing.pending()
     if not pending:
         return
     parsed, insertions = _load_and_archive(store, landing.pages(pending), archive, strict)
 
     def report() -> None:
-        log.add(landing.outcomes(pending), parsed, insertions, report_load(store, insertions))
+        RunLog(store).add(landing.outcomes(pending), parsed, insertions, report_load(store, insertions))
 
     side_by_side(store.spark, partial(rebuild_analysis, store), report)
-    log.mark_loaded(pending)
+    landing.mark_loaded(pending)
 
 
 def poll_and_refresh(

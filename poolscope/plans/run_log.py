@@ -1,4 +1,4 @@
-"""What every poll read and added, and which landings a store has loaded."""
+"""What every poll read, and what it added to the store."""
 
 from __future__ import annotations
 
@@ -22,18 +22,10 @@ from poolscope.sources.tables import table_location
 
 @dataclass(frozen=True)
 class RunLog:
-    """The log and the ledger in a store's folder."""
+    """The log in a store's folder."""
 
     store: Store
 
-    def loaded_landings(self) -> set[str]:
-        return {path.rpartition("/")[2] for path in files.glob(self.store.spark, f"{self._ledger()}/*")}
-
-    def mark_loaded(self, landings: list[str]) -> None:
-        """From now on these are never loaded again, so rows that maintenance removes do not come back."""
-        for name in landings:
-            files.mark(self.store.spark, f"{self._ledger()}/{name}")
-
     def add(
         self, outcomes: DataFrame, parsed: DataFrame, insertions: list[Insertion], reports: list[LoadReport]
     ) -> None:
@@ -60,6 +52,3 @@ class RunLog:
 
     def _entries(self) -> str:
         return files.make_folder(self.store.spark, table_location(self.store.folder, RUN_LOG))
-
-    def _ledger(self) -> str:
-        return f"{self.store.folder}/loaded_landings"

@@ -138,7 +138,8 @@ class Landing:
     """The data folder in which raw pages wait for the load and the archive.
 
     Pages are published by renaming a finished folder, so a poll appears whole or not at all on any file
-    system whose renames are atomic.
+    system whose renames are atomic. Each landing has a ticket, which moves from ``pending`` to ``loaded`` once the
+    folder's store has loaded it. So finding new work takes no longer as the folder grows old.
     """
 
     spark: SparkSession
@@ -151,14 +152,22 @@ class Landing:
         staged = {table: f"{self.folder}/staging/{name}-{table.name}" for table in parts}
         writes = (partial(files.write_parquet, rows, staged[table]) for table, rows in parts.items())
         failed, *_ = side_by_side(self.spark, listing.outcomes.where("poll_failed").count, *writes)
+        files.mark(self.spark, f"{self.folder}/tickets/pending/{name}")
         for table, folder in staged.items():
             files.publish(self.spark, folder, f"{self._location(table)}/landing={name}")
         if failed:
             logger.warning("%d polls failed and were not landed; see %s", failed, self._location(ATTEMPTS))
 
-    def names(self) -> list[str]:
-        """The names of all complete landings."""
-        return [path.rpartition("=")[2] for path in files.glob(self.spark, f"{self._location(PAGES)}/landing=*")]
+    def pending(self) -> list[str]:
+        """The names of the landings that are complete and not loaded yet."""
+        names = (path.rpartition("/")[2] for path in files.glob(self.spark, f"{self.folder}/tickets/pending/*"))
+        pages = self._location(PAGES)
+        return [name for name in names if files.exists(self.spark, f"{pages}/landing={name}")]
+
+    def mark_loaded(self, names: Sequence[str]) -> None:
+        """From now on these are not pending, so rows that maintenance removes from the store do not come back."""
+        for name in names:
+            files.publish(self.spark, f"{self.folder}/tickets/pending/{name}", f"{self.folder}/tickets/loaded/{name}")
 
     def pages(self, names: Sequence[str] | None = None) -> DataFrame:
         """The pages of the named landings, or of all."""

@@ -1,4 +1,4 @@
-"""The job as it runs every minute: its log, its ledger, strict loads, and its cost on an old store."""
+"""The job as it runs every minute: its log, its tickets, strict loads, and its cost on an old store."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from unittest import mock
 
 import pytest
 
+from poolscope import files
 from poolscope.catalogue import QUERIES
 from poolscope.functions.times import DAY, HOUR
 from poolscope.plans import maintenance
@@ -79,15 +80,21 @@ def test_polls_are_logged_as_if_loaded_one_by_one_and_a_second_run_changes_nothi
     assert contents(store) == tables
 
 
-def test_a_refresh_that_stopped_before_its_ledger_is_finished_by_the_next(store):
+def test_a_refresh_that_stopped_at_its_last_step_is_finished_by_the_next(store):
     landing = land(store, (1, 0, START, body(record())))
-    with mock.patch.object(RunLog, "mark_loaded", side_effect=OSError), pytest.raises(OSError):
+    with mock.patch.object(Landing, "mark_loaded", side_effect=OSError), pytest.raises(OSError):
         refresh_landed(store, landing)
     refresh_landed(store, landing)
-    assert RunLog(store).loaded_landings() == set(landing.names())
+    assert landing.pending() == []
     assert tuples(RunLog(store).read(), "new_history", "total_history") == [(1, 1)]
 
 
+def test_a_landing_that_was_not_completed_is_never_pending(spark, store):
+    with mock.patch.object(files, "publish", side_effect=OSError), pytest.raises(OSError):
+        land(store, (1, 0, START, body(record())))
+    assert Landing(spark, store.folder).pending() == []
+
+
 def test_a_refresh_does_not_bring_back_thinned_rows(store):
     refresh_landed(store, land(store, *((n, 0, START + n, body(record())) for n in (0, 1, 2, 3, 3 * DAY))))
     maintenance.thin_store(store)
