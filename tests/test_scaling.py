@@ -20,6 +20,7 @@ from poolscope.plans.ingest import LOAD_COLUMNS, PAGE_KEY, active_records
 from poolscope.plans.maintenance import compacted
 from poolscope.quality import records
 from poolscope.quality.queries import history_gaps
+from poolscope.reports import rankings, sketches
 from poolscope.reports.risk import trading_streaks
 from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIRS
 from poolscope.session import scratch_folder, stage, temporary_scratch
@@ -91,6 +92,20 @@ def test_fees_are_reconciled_from_just_the_readings_near_their_probes(spark):
     assert tuples(lookups.call_args.args[1], "pair_id", "snapshot_id") == [(1, 600 * step) for step in range(-7, 1)]
 
 
+def test_the_ranking_computes_no_rolling_metrics(spark, plan):
+    history, pairs = frame(spark, PAIR_HISTORY, [poll(0), poll(60)]), frame(spark, PAIRS, [pair(1, 1, 2)])
+    with mock.patch.object(rankings, "number_rows", wraps=number_rows) as ranking:
+        rankings.pool_ranking(history, pairs)
+    assert "MapInArrow" not in plan(ranking.call_args.args[0])
+
+
+def test_token_mentions_are_counted_by_every_task_of_the_scan(spark, plan):
+    with mock.patch.object(sketches, "stage", wraps=stage) as staging:
+        sketches.frequent_tokens(frame(spark, LISTING_RECORDS, [listed(1, START)] * 2))
+    text = plan(staging.call_args.args[0])
+    assert "partial_count" in text and "Coalesce" not in text
+
+
 def test_reading_a_table_leaves_the_sessions_settings_alone(spark, tmp_path):
     session, setting = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
     session.conf.unset(setting)

@@ -13,10 +13,12 @@ from poolscope.plans import load, maintenance
 from poolscope.plans.analysis import analyse
 from poolscope.plans.ingest import parse_once, snapshot_of_pages
 from poolscope.plans.refresh import load_pages, refresh
+from poolscope.plans.steps import load_preview
 from poolscope.schemas import LISTING_PAGES, PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.sources.quarantine import INCOMPLETE_HISTORY, INCOMPLETE_RECORDS, UNREADABLE_PAGES
-from poolscope.sources.store import ANALYSIS, Store
+from poolscope.sources.store import ANALYSIS, Store, scratch_store
 from poolscope.sources.tables import read_table
+from tests.awkward_data import write_awkward_tables
 from tests.support import THREE_POLLS, contents, frame, pair, poll, tuples
 
 
@@ -64,6 +66,15 @@ def test_loading_poll_by_poll_equals_loading_at_once(spark, store, loaded_store)
     ]
 
 
+def test_the_preview_query_shows_the_samples_of_the_load_report(spark, tmp_path):
+    data_dir = write_awkward_tables(tmp_path)
+    store, previews = scratch_store(spark, data_dir), load_preview(spark, data_dir).collect()
+    for report in load.report_load(store, load_pages(store, read_table(spark, data_dir, LISTING_PAGES))):
+        expected = [row.asDict() for row in report.sample]
+        shown = [{name: row[name] for name in expected[0]} for row in previews if row.table_name == report.table_name]
+        assert shown == expected and len(shown) == load.SAMPLE_ROWS
+
+
 @pytest.mark.parametrize("failing", [PAIRS, PAIR_HISTORY], ids=lambda table: table.name)
 def test_a_rerun_completes_a_load_that_stopped_between_tables(spark, store, loaded_store, failing):
     pages, insert = frame(spark, LISTING_PAGES, THREE_POLLS), store.insert
