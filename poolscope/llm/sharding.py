@@ -34,14 +34,15 @@ def assign_shards(
     spares a second scan of the others. Repeated rows follow each other in their stratum, each in a slot of its own.
 
     Null is a stratum like any other. With fewer rows than shards, some shards stay empty, and with none, all do.
-    Other columns pass through whatever their names and sizes, but for an earlier ``shard`` or ``slot``.
+    Other columns pass through whatever their names and sizes, but for an earlier ``shard`` or ``slot``. The rows
+    are read twice, so stage them first if they are costly to compute or might come out differently.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
     bands = min(_BANDS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_BANDS)
     kept = rows.drop("shard", "slot")
     row = F.struct(kept["*"])
-    # Spark hashes neither maps nor variants, and JSON is the slow way round that.
+    # Spark hashes neither maps nor variants, so rows with those are hashed as JSON, which is slower.
     content = F.to_json(row) if re.search("map<|variant", kept.schema.simpleString()) else row
     drawn = rows.select(
         row.alias("row"),
