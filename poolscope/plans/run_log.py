@@ -32,7 +32,7 @@ class RunLog:
         """Log the polls of ``outcomes``, whose ``parsed`` pages were just loaded, as if each had been loaded alone."""
         complete, incomplete = split_by_rules(checkpoint(snapshot_of_pages(parsed)), RECORD_RULES)
         set_aside = incomplete.groupBy("snapshot_id").agg(F.count("*").alias("set_aside"))
-        polls = outcomes.select("snapshot_id", "poll_failed").groupBy("snapshot_id").agg(
+        polls = outcomes.groupBy("snapshot_id").agg(
             F.bool_and("poll_failed").alias("poll_failed"), F.lit(time.time_ns()).alias("run")
         )
         for counts in (poll_counts(parsed), set_aside, additions_per_poll(complete, insertions)):

@@ -109,15 +109,16 @@ class Store:
         rows = rows.selectExpr(*(f"{absent.get(name, name)} AS {name}" for name in table.columns))
         if table is PAIR_HISTORY:
             rows = rows.withColumn("day", utc_day("created_at"))
-            self.history.prepare_to_change(_days_of(rows))
-        rows.write.insertInto(self.qualified(table.name))
+            self.history.change(_days_of(rows), partial(rows.write.insertInto, self.qualified(table.name)))
+        else:
+            rows.write.insertInto(self.qualified(table.name))
         # A stream's rows belong to a session of their own, whose writes this one would not notice.
         self.spark.catalog.refreshTable(self.qualified(table.name))
 
     def replace_history(self, rows: DataFrame, days: Sequence[datetime.date]) -> None:
         """Let rewritten history, given with its ``day``, take the place of stored ``days``. Others stay untouched."""
-        self.history.prepare_to_change(days)
-        self.history.replace_days(rows.where(rows["day"].isin(list(days))).select(*PAIR_HISTORY.columns, "day"))
+        rows = rows.where(rows["day"].isin(list(days))).select(*PAIR_HISTORY.columns, "day")
+        self.history.change(days, partial(self.history.replace_days, rows))
         self.spark.catalog.refreshTable(self.qualified(PAIR_HISTORY.name))
 
     def replace_analysis(self, rows: DataFrame) -> DataFrame:

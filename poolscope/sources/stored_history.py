@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.schemas import PAIR_HISTORY
+from poolscope.session import side_by_side
 from poolscope.sources.day_folders import DayFolders
 from poolscope.sources.versioned import VersionedTable
 
@@ -29,20 +31,13 @@ class StoredHistory(DayFolders):
     def at(cls, spark: SparkSession, folder: str) -> StoredHistory:
         return cls(spark, folder, PAIR_HISTORY.ddl, index=VersionedTable(spark, f"{folder}.index"))
 
-    def prepare_to_change(self, days: Collection[datetime.date]) -> None:
-        """Forget ``days``, and index all others that are not indexed yet."""
-        indexed, quiet = self._entries().keys(), set(self.days()) - set(days)
-        if indexed == quiet:
-            return
-        entries = self.read(quiet - indexed).groupBy("day").agg(
-            F.count("*").alias("rows"),
-            F.min("snapshot_id").alias("first_poll"),
-            F.max("snapshot_id").alias("last_poll"),
-            F.max("pair_id").alias("last_pair"),
-        )
-        if indexed:
-            entries = entries.union(self.index.read().where(~F.col("day").isin(list(indexed - quiet))))
-        self.index.replace(entries.repartition(1))
+    def change(self, days: Collection[datetime.date], write: Callable[[], None]) -> None:
+        """Run a ``write`` that touches only ``days``. It waits for the index only if that holds one of them."""
+        if self._entries().keys().isdisjoint(days):
+            side_by_side(self.spark, partial(self._index_all_but, days), write)
+        else:
+            self._index_all_but(days)
+            write()
 
     def near_polls(self, polls: DataFrame) -> DataFrame:
         """The rows of the days that may hold a ``snapshot_id`` of ``polls``, whatever time those claim to be from."""
@@ -61,6 +56,21 @@ class StoredHistory(DayFolders):
         entries, days = self._entries(), set(self.days())
         return sum(entries[day].rows for day in days & entries.keys()) + self.read(days - entries.keys()).count()
 
+    def _index_all_but(self, days: Collection[datetime.date]) -> None:
+        """Forget ``days``, and index all others that are not indexed yet."""
+        indexed, quiet = self._entries().keys(), set(self.days()) - set(days)
+        if indexed == quiet:
+            return
+        entries = self.read(quiet - indexed).groupBy("day").agg(
+            F.count("*").alias("rows"),
+            F.min("snapshot_id").alias("first_poll"),
+            F.max("snapshot_id").alias("last_poll"),
+            F.max("pair_id").alias("last_pair"),
+        )
+        if indexed:
+            entries = entries.union(self.index.read().where(~F.col("day").isin(list(indexed - quiet))))
+        self.index.replace(entries.repartition(1))
+
     def _entries(self) -> dict[datetime.date, Row]:
         """One row per day, which the calendar bounds. A version of the index is read only once."""
         version = self.index.full_version_folder()
