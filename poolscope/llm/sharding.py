@@ -17,11 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.files import write_parquet
-from poolscope.session import shuffle_partitions, stage
+from poolscope.operators.joins import broadcast_if_small
+from poolscope.session import checkpoint, shuffle_partitions, stage
 
 MAX_BANDS = 2**18
 
 _BANDS_PER_TASK = 8
+_COPIES_PER_RUN = 1024
+# By default, JSON would cut times to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def assign_shards(
@@ -31,11 +35,11 @@ def assign_shards(
 
     The order depends only on ``seed`` and the rows, never on their partitioning. A row's place is drawn from all its
     columns, so no null or repeated id can crowd a task. If some ``key`` columns tell the rows apart, naming them
-    spares a second scan of the others. Repeated rows follow each other in their stratum, each in a slot of its own.
+    spares a second scan of the others. Repeated rows, and rows that share a key, are scattered like any others.
 
     Null is a stratum like any other. With fewer rows than shards, some shards stay empty, and with none, all do.
     Other columns pass through whatever their names and sizes, but for an earlier ``shard`` or ``slot``. The rows
-    are read twice, so stage them first if they are costly to compute or might come out differently.
+    are read twice, or three times if some repeat, so stage them first if they are costly or might change.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
@@ -43,15 +47,17 @@ def assign_shards(
     kept = rows.drop("shard", "slot")
     row = F.struct(kept["*"])
     # Spark hashes neither maps nor variants, so rows with those are hashed as JSON, which is slower.
-    content = F.to_json(row) if re.search("map<|variant", kept.schema.simpleString()) else row
+    content = F.to_json(row, _EXACT_TIMES) if re.search("map<|variant", kept.schema.simpleString()) else row
     drawn = rows.select(
         row.alias("row"),
         F.to_json(F.struct(*strata)).alias("stratum"),
         F.xxhash64(F.lit(seed), *(key or [content])).alias("draw"),
         F.xxhash64(content).alias("tie"),
-    ).withColumn("draw_band", F.expr(f"floor({_unit('draw')} * {bands})"))
+    )
+    draw_band = F.expr(f"floor({_unit('draw')} * {bands})")
+    drawn, draws = (table.withColumn("draw_band", draw_band) for table in _with_separate_draws(drawn))
 
-    cells = stage(_cells(drawn, seed), "strata")
+    cells = stage(_cells(draws, seed), "strata")
     rank = F.col("before") + F.row_number().over(Window.partitionBy("stratum", "draw_band").orderBy("draw", "tie")) - 1
     ranked = _with_band(drawn.join(cells, ["stratum", "draw_band"]).withColumn("rank", rank), bands)
 
@@ -74,10 +80,37 @@ def _unit(hashed: str) -> str:
     return f"(shiftright({hashed}, 44) / {2**20} + 0.5)"
 
 
-def _cells(drawn: DataFrame, seed: int) -> DataFrame:
+def _with_separate_draws(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows, redrawn where several share a draw, and their strata and draws as a table that is cheap to read."""
+    key = ["stratum", "draw"]
+    counted = stage(drawn.groupBy(*key).count(), "draws")
+    single, shared = (counted.where(condition).select(*key) for condition in ("count = 1", "count > 1"))
+    shared_count = shared.count()
+    if not shared_count:
+        return drawn, single
+    shared = broadcast_if_small(shared, shared_count)
+    redrawn = _redrawn(drawn.join(shared, key, "left_semi"))
+    return drawn.join(shared, key, "left_anti").unionByName(redrawn), single.union(redrawn.select(*key))
+
+
+def _redrawn(drawn: DataFrame) -> DataFrame:
+    """Draw from the whole row and its number among its copies.
+
+    Copies travel as one row and a count. Many tasks then multiply it again, a short run of numbers at a time.
+    Spark's hashes skip nulls, so it takes JSON to tell for certain which rows are copies.
+    """
+    digest = F.sha2(F.to_json("row", _EXACT_TIMES), 256).alias("digest")
+    merged = drawn.groupBy("stratum", "draw", "tie", digest).agg(F.first("row").alias("row"), F.count("*").alias("n"))
+    runs = merged.selectExpr("*", f"explode(sequence(0L, n - 1, {_COPIES_PER_RUN}L)) AS start")
+    spread = checkpoint(runs.repartition(shuffle_partitions(drawn.sparkSession), "digest", "start"))
+    copies = spread.selectExpr("*", f"explode(sequence(start, least(start + {_COPIES_PER_RUN}, n) - 1)) AS copy")
+    return copies.selectExpr("row", "stratum", "xxhash64(draw, tie, digest, copy) AS draw", "tie")
+
+
+def _cells(draws: DataFrame, seed: int) -> DataFrame:
     """For each stratum and band of draws: its ``count``, the stratum's rows ``before`` it, ``size`` and ``phase``."""
     return (
-        drawn.groupBy("stratum", "draw_band")
+        draws.groupBy("stratum", "draw_band")
         .count()
         .selectExpr(
             "*",
@@ -95,6 +128,7 @@ def _with_band(ranked: DataFrame, bands: int) -> DataFrame:
 
 def _band_starts(cells: DataFrame, bands: int) -> DataFrame:
     """Where each band of fractions starts in the whole order. The counts alone tell, without reading the rows."""
-    ranks = cells.selectExpr("phase", "size", "explode(sequence(before, before + count - 1)) AS rank")
+    spread = cells.repartition(shuffle_partitions(cells.sparkSession), "stratum", "draw_band")
+    ranks = spread.selectExpr("phase", "size", "explode(sequence(before, before + count - 1)) AS rank")
     sizes = _with_band(ranks, bands).groupBy("band").count()
     return sizes.selectExpr("band", "sum(count) OVER (ORDER BY band) - count AS start", "sum(count) OVER () AS total")

@@ -51,6 +51,30 @@ def test_rows_that_share_an_id_are_shuffled_like_any_others(spark):
     assert all(400 < unnamed[shard] < 600 for shard in range(4))
 
 
+def test_a_flood_of_copies_is_scattered_over_all_shards(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "'web' AS source")
+    placed = tuples(assign_shards(rows, 6), "doc_id", "shard", "slot")
+    assert [row[:1] for row in placed] == tuples(rows, "doc_id")
+    assert_even_and_gapless([row[1:] for row in placed], 6)
+    copies = Counter(shard for doc_id, shard, _ in placed if doc_id == -1)
+    assert all(400 < copies[shard] < 600 for shard in range(6))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert tuples(assign_shards(rows.repartition(5), 6), "doc_id", "shard", "slot") == placed
+
+
+def test_rows_that_share_a_key_or_a_hash_are_not_taken_for_copies(spark):
+    rows = spark.range(8).selectExpr(
+        "0 AS doc_id",
+        "'web' AS source",
+        "if(id % 2 = 0, 'x', NULL) AS title",
+        "if(id % 2 = 0, NULL, 'x') AS text",
+        "timestamp_micros(id div 4) AS seen_at",
+    )
+    for table in (rows, rows.selectExpr("*", "map(1, 2) AS extras")):
+        assigned = assign_shards(table, 2, key=["doc_id"])
+        assert Counter(assigned.select(rows.columns).collect()) == Counter(rows.collect())
+
+
 def test_with_a_key_the_other_columns_do_not_matter(mixed):
     plain, extended = (assign_shards(rows, 4, key=["doc_id"]) for rows in (mixed, mixed.selectExpr("*", "-doc_id")))
     assert tuples(plain) == tuples(extended, *plain.columns)
