@@ -18,6 +18,11 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def text_digest() -> Column:
+    """Stands for a row's text in joins."""
+    return F.unhex(F.sha2(text_of("text"), 256))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Inside an array function, Spark would otherwise repeat it for every element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -38,6 +43,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return extended.drop(*extended.schema[name].dataType.names).select("*", F.inline(F.array(name))).drop(name)
 
 
+def join_by_text(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the columns that were ``found`` for each ``digest``, in place of any with the same names; else nulls."""
+    name = unused_name()
+    keyed = rows.withColumn(name, text_digest()).drop(*found.drop("digest").columns)
+    return keyed.join(found.withColumnRenamed("digest", name), name, "left").drop(name)
+
+
 def map_texts(
     rows: DataFrame,
     fields: pa.StructType,

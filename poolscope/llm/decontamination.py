@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import takewhile
 
 import ahocorasick
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from poolscope.llm.arrays import DROP_PUNCTUATION, release_memory
-from poolscope.llm.columns import text_of, with_fields
+from poolscope.llm.columns import join_by_text, text_digest, text_of, with_fields
 from poolscope.session import stage
 
 # An automaton of this much benchmark text takes a task about 200 MB.
@@ -28,6 +29,7 @@ MAX_AUTOMATON_BYTES = 2_500_000
 
 # A word of the original text, before it is normalised.
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+_HITS = ("item_ids", "passages")
 _PASSAGE = pa.struct({name: pa.int64() for name in ("first_word", "end_word", "start", "end")})
 _FINDINGS = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string()), "passages": pa.list_(_PASSAGE)}
@@ -49,7 +51,8 @@ def with_contamination(
     counted in words and in code points of the original text, ends excluded.
 
     Repeated items count once. An item without words matches nothing, and one without an id hits but is not
-    listed. A benchmark of more than ``max_automaton_bytes`` is taken in parts of that size, with a scan for each.
+    listed. A benchmark of more than ``max_automaton_bytes`` is taken in parts of that size, with a scan for each;
+    only the hits are stored between the scans, never the texts.
     A null text has no words and is clean, as is every text if the benchmark is empty; long ones are scanned whole.
     Every row stays, repeated ones too, and input columns named like the results are replaced.
     """
@@ -58,12 +61,17 @@ def with_contamination(
     ).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     parts = -(-size // max_automaton_bytes)
-    earlier = [F.array().cast(from_arrow_type(_FINDINGS.field(name).type)) for name in ("item_ids", "passages")]
-    for part in range(parts):
+
+    def scan(rows: DataFrame, part: int, earlier: Sequence[Column]) -> DataFrame:
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        docs = with_fields(stage(docs, "scanned") if part else docs, _scan(list(map(tuple, held)), window, *earlier))
-        earlier = [F.col("item_ids"), F.col("passages")]
-    return docs.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
+        return with_fields(rows, _scan(list(map(tuple, held)), window, *earlier))
+
+    earlier = [F.array().cast(from_arrow_type(_FINDINGS.field(name).type)) for name in _HITS]
+    if parts > 1:
+        docs = join_by_text(docs, _hits_by_text(scan(docs.select("text"), part, earlier) for part in range(1, parts)))
+        earlier = [F.coalesce(name, nothing) for name, nothing in zip(_HITS, earlier)]
+    scanned = scan(docs, 0, earlier)
+    return scanned.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
 
 
 class BenchmarkMatcher:
@@ -97,6 +105,14 @@ class BenchmarkMatcher:
                     yield item_id, first - before, end + after
 
 
+def _hits_by_text(scans: Iterable[DataFrame]) -> DataFrame:
+    """What several scans found, for each ``digest`` of a text with any hit. A text has at most one row per scan."""
+    columns = text_digest().alias("digest"), *_HITS
+    found = (stage(scanned.where("n_hit > 0").select(*columns).distinct(), "hits") for scanned in scans)
+    merged = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+    return stage(reduce(DataFrame.union, found).groupBy("digest").agg(*merged), "hits")
+
+
 def _scan(items: list[tuple], window: int, item_ids: Column, passages: Column) -> Column:
     """The findings for ``items``, merged with the ids and passages that earlier parts of the benchmark gave."""
 

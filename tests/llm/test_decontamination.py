@@ -48,6 +48,13 @@ def test_passages_point_into_the_original_text(spark):
     assert [(passage["first_word"], passage["end_word"]) for passage in passages] == [(2, 5), (6, 8)]
 
 
+def test_a_benchmark_in_parts_keeps_repeated_rows_and_their_own_columns(spark):
+    odd = with_clashing_columns(frame(spark, DOCS, [(None, "a b c d e f")] * 2 + [(1, None)]), "item_ids", "digest")
+    found = with_contamination(odd, frame(spark, ITEMS, enumerate("abcde")), max_automaton_bytes=8)
+    expected = [(0, [], "mine"), *[(5, list("01234"), "mine")] * 2]
+    assert by_id(found, "n_hit", "item_ids", "digest") == expected
+
+
 def test_a_twentieth_is_enough(spark):
     texts = ["needle" + " hay" * 19, "needle" + " hay" * 20]
     found = with_contamination(docs(spark, texts), frame(spark, ITEMS, [(1, "needle")]))
