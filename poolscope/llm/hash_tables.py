@@ -9,7 +9,7 @@ keeps whole keys. Few combinations of counts occur, so an entry holds just the `
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from urllib.parse import quote
 
@@ -43,7 +43,7 @@ def shard_bytes(keys: np.ndarray, counts: Sequence[np.ndarray], whole_keys: bool
 
 def write_file(uri: str, content: bytes | pa.Buffer) -> None:
     """Inside a task: write under a name of its own, then rename. A repeated task puts the same bytes in place."""
-    file_system, path = FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+    file_system, path = _resolve(uri)
     folder, _, name = path.rpartition("/")
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream:
@@ -52,12 +52,27 @@ def write_file(uri: str, content: bytes | pa.Buffer) -> None:
 
 
 class MappedTable:
-    """A table in a folder of this machine's file system. Only the pages that lookups touch are ever read."""
+    """A table whose shards are opened when the first lookup needs them."""
 
-    def __init__(self, folder: str, shards: int, width: int):
-        self._folder, self._shards, self._width = folder, shards, width
+    def __init__(self, open_shard: Callable[[int], pa.NativeFile], shards: int, width: int):
+        self._open_shard, self._shards, self._width = open_shard, shards, width
         self._mapped: dict[int, list[np.ndarray]] = {}
 
+    @classmethod
+    def in_folder(cls, folder: str, shards: int, width: int) -> MappedTable:
+        """A table in this machine's file system. Only the pages that lookups touch are ever read."""
+        return cls(lambda shard: pa.memory_map(f"{folder}/{shard}.arrow"), shards, width)
+
+    @classmethod
+    def at_uri(cls, uri: str, shards: int, width: int) -> MappedTable:
+        """A table in a store that cannot be mapped. Each shard that lookups touch is read into memory."""
+
+        def open_shard(shard: int) -> pa.NativeFile:
+            file_system, path = _resolve(f"{uri}/{shard}.arrow")
+            return file_system.open_input_file(path)
+
+        return cls(open_shard, shards, width)
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         """A row of counts for each key; zeros if it is absent."""
         counts, shards = np.zeros((len(keys), self._width), np.int64), narrow(keys % self._shards)
@@ -72,12 +87,16 @@ class MappedTable:
 
     def _shard(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
-            with pa.memory_map(f"{self._folder}/{shard}.arrow") as source:
+            with self._open_shard(shard) as source:
                 row = pa.ipc.open_file(source).get_batch(0)
             self._mapped[shard] = [column.values.to_numpy() for column in row.columns]
         return self._mapped[shard]
 
 
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def _tags(keys: np.ndarray, prefix_bits: int, whole_keys: bool) -> np.ndarray:
     return keys if whole_keys else (keys >> (32 - prefix_bits)).astype(np.uint32)
 

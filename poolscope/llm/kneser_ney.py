@@ -8,18 +8,21 @@ the known tokens and one unknown token.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from poolscope.llm.columns import map_texts
+from poolscope.llm.excerpts import map_by_excerpts
 from poolscope.llm.ngram_counts import WORDS, NgramTables, Tokens, count_ngrams, open_tables
 from poolscope.session import scratch_folder
 
 # The discounts of counts of one, two and more, where the corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The largest model that every machine maps whole: what a page cache holds from a mount, or what is worth copying.
+MAX_MOUNTED_BYTES, MAX_COPIED_BYTES = 64 * 2**30, 4 * 2**30
 
 # Each chunk of text visits every shard, so chunks are larger than elsewhere.
 _CHUNK_BYTES = 2 * 2**20
@@ -49,6 +52,10 @@ class LanguageModel:
     def vocabulary_size(self) -> int:
         return self.summaries[WORDS]["entries"]
 
+    @property
+    def stored_bytes(self) -> int:
+        return sum(summary["bytes"] for summary in self.summaries.values())
+
     def discounts(self, length: int) -> tuple[float, ...]:
         """What is taken off a count of one, of two and of more, for n-grams of this length."""
         n = {count: self.summaries[str(length)][f"n{count}"] for count in (1, 2, 3, 4)}
@@ -96,13 +103,23 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(*open_tables(spark, folder))
 
 
-def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_perplexity(docs: DataFrame, model: LanguageModel, max_mapped_bytes: int | None = None) -> DataFrame:
     """Add each text's ``score``, its log10 probability, and its ``perplexity`` per token.
 
     ``n_tokens`` includes the end token, so it is at least 1, and ``n_known`` of them occur in the training texts.
     ``unigram_score`` is the baseline: the log10 probability by token counts alone, with a half added to each.
 
+    A model of up to ``max_mapped_bytes`` is mapped whole by every worker, and nothing is shuffled. With a larger
+    one, the n-grams travel to its shards instead; see ``excerpts``. The scores are the same either way.
+
     A null or empty text is just the end token, and a long one is scored whole.
     Every row stays, repeated ones too, and input columns named like the results are replaced.
     """
+    tables = model.tables
+    if max_mapped_bytes is None:
+        max_mapped_bytes = MAX_MOUNTED_BYTES if tables.is_mounted else MAX_COPIED_BYTES
+    if model.stored_bytes > max_mapped_bytes:
+        return map_by_excerpts(docs, tables, _SCORES, lambda known, texts: replace(model, tables=known).score(texts))
+    for name in tables.names:
+        tables.share(docs.sparkSession, name)
     return map_texts(docs, _SCORES, model.score, _CHUNK_BYTES)

@@ -14,6 +14,7 @@ completes a shard passes on what its n-grams add to the next shorter ones. Nothi
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from dataclasses import dataclass
@@ -34,12 +35,13 @@ from poolscope.llm.hash_tables import MappedTable, shard_bytes, write_file
 from poolscope.llm.parcels import Columns, Route, bucket_count, prompt_shuffle_cleanup
 
 WORDS = "words"
+# No entry has more figures than this: a count, and four for its use as a context.
+WIDEST = 5
 
-_SUMMARY_FIGURES = ("entries", "total", "n1", "n2", "n3", "n4")
+_SUMMARY_FIGURES = ("bytes", "entries", "total", "n1", "n2", "n3", "n4")
 # A token that the model has not seen looks up as id 0. No word holds a line break, so none is the end token.
 _START_ID, _FIRST_WORD_ID = 1, 2
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
-_CONTEXT_FIGURES = 4
 _BYTES_PER_TOKEN = 6
 # The larger a block, the more of its n-grams are merged before the shuffle.
 _BLOCK_BYTES = 6 * 2**20
@@ -71,21 +73,37 @@ class NgramTables:
         self._mount = _mount_of(uri)
         self._mapped: dict[str, MappedTable] = {}
 
+    @property
+    def is_mounted(self) -> bool:
+        return self._mount is not None
+
     def location(self, name: str) -> str:
         return f"{self.uri}/{name}-{self.suffix}"
 
     def share(self, spark: SparkSession, name: str) -> None:
         """Make a finished table available to tasks."""
-        if self._mount is None:
+        if not self.is_mounted:
             spark.sparkContext.addFile(self.location(name), recursive=True)
 
-    def width(self, length: int) -> int:
-        """The number of figures that an n-gram of this length has."""
-        return 1 if length == self.order else 1 + _CONTEXT_FIGURES
+    def width(self, name: str) -> int:
+        """The number of figures that each entry of a table has."""
+        return {WORDS: 2, str(self.order): 1}.get(name, WIDEST)
+
+    def in_place(self, name: str) -> MappedTable:
+        """A table where it was written, shared or not. Unless that is a mount, ask it only for keys of few shards."""
+        if self.is_mounted:
+            return self._local(name)
+        return MappedTable.at_uri(self.location(name), self.shards, self.width(name))
+
+    def using(self, opened: dict[str, MappedTable]) -> NgramTables:
+        """The same model, with lookups answered by other tables."""
+        tables = copy.copy(self)
+        tables._mapped = opened
+        return tables
 
     def tokens(self, texts: pa.Array) -> Tokens:
         hashes, codes, sizes = _coded_tokens(texts)
-        counts, ids = self._table(WORDS, 2).get(hashes).T
+        counts, ids = self._table(WORDS).get(hashes).T
         padding = self.order - 1
         places = np.arange(len(codes)) + np.repeat(padding * np.arange(1, len(texts) + 1), sizes)
         stream = np.full(len(codes) + padding * len(texts), _START_ID)
@@ -94,22 +112,40 @@ class NgramTables:
 
     def figures(self, stream: np.ndarray, length: int) -> np.ndarray:
         """A row for each place of the stream: the figures of the n-gram of this length that ends there."""
-        keys = hash_rows([np.roll(stream, back) for back in reversed(range(length))])
-        return self._table(str(length), self.width(length)).get(keys)
+        return self._table(str(length)).get(ngram_keys(stream, length))
 
     def write_shard(self, name: str, shard: int, keys: np.ndarray, figures: Columns) -> None:
-        write_file(f"{self.location(name)}/{shard}.arrow", shard_bytes(keys, figures, whole_keys=name == WORDS))
-        counts = figures[0]
+        content, counts = shard_bytes(keys, figures, whole_keys=name == WORDS), figures[0]
+        write_file(f"{self.location(name)}/{shard}.arrow", content)
         sums = [int(values.sum()) for values in (counts > 0, counts, *(counts == count for count in (1, 2, 3, 4)))]
-        summary = {"name": name, **dict(zip(_SUMMARY_FIGURES, sums, strict=True))}
+        summary = {"name": name, **dict(zip(_SUMMARY_FIGURES, [content.size, *sums], strict=True))}
         write_file(f"{self.uri}/summaries/{name}-{shard}.json", json.dumps(summary).encode())
 
-    def _table(self, name: str, width: int) -> MappedTable:
+    def _table(self, name: str) -> MappedTable:
         if name not in self._mapped:
-            folder = f"{self._mount or SparkFiles.getRootDirectory()}/{name}-{self.suffix}"
-            self._mapped[name] = MappedTable(folder, self.shards, width)
+            self._mapped[name] = self._local(name)
         return self._mapped[name]
 
+    def _local(self, name: str) -> MappedTable:
+        folder = f"{self._mount or SparkFiles.getRootDirectory()}/{name}-{self.suffix}"
+        return MappedTable.in_folder(folder, self.shards, self.width(name))
+
+
+def token_keys(texts: pa.Array) -> np.ndarray:
+    """The keys that some texts look up in the table of words."""
+    return _coded_tokens(texts)[0]
+
+
+def ngram_keys(stream: np.ndarray, length: int) -> np.ndarray:
+    """For each place of a stream of ids, the key of the n-gram of this length that ends there."""
+    return hash_rows([np.roll(stream, back) for back in reversed(range(length))])
+
+
+def token_buckets(texts: DataFrame) -> int:
+    """The number of buckets that it takes to hold an entry for each token of a column ``text``."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return bucket_count(texts.sparkSession, size // _BYTES_PER_TOKEN)
+
 
 def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:
     """Write the tables of all texts into a new folder on shared storage. Its settings come last, as a seal."""
@@ -118,7 +154,7 @@ def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:
         raise ValueError(f"An n-gram has at least one token, not {order}.")
     if files.glob(spark, f"{folder}/*"):
         raise FileExistsError(folder)
-    shards = bucket_count(spark, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_TOKEN)
+    shards = token_buckets(texts)
     tables = NgramTables(files.make_folder(spark, folder), uuid.uuid4().hex, order, shards)
     for location in [f"{tables.uri}/summaries", *map(tables.location, tables.names)]:
         files.make_folder(spark, location)
@@ -136,11 +172,9 @@ def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:
 
 
 def open_tables(spark: SparkSession, folder: str) -> tuple[NgramTables, dict[str, dict[str, int]]]:
-    """The tables in a folder, and for each its ``entries``, their ``total`` count and how many count 1 to 4."""
+    """The tables in a folder, each with its ``bytes``, ``entries``, their ``total`` count and how many count 1 to 4."""
     settings = spark.read.json(f"{folder}/settings.json").first()
     tables = NgramTables(files.make_folder(spark, folder), **settings.asDict())
-    for name in tables.names:
-        tables.share(spark, name)
     ddl = ", ".join(["name STRING", *(f"{figure} BIGINT" for figure in _SUMMARY_FIGURES)])
     sums = spark.read.schema(ddl).json(f"{tables.uri}/summaries").groupBy("name").sum(*_SUMMARY_FIGURES)
     return tables, {name: dict(zip(_SUMMARY_FIGURES, figures)) for name, *figures in sums.collect()}
@@ -178,7 +212,7 @@ def _finish_words(tables: NgramTables, shard: int, entries: Columns) -> list[pa.
 
 def _route(tables: NgramTables, length: int) -> Route:
     """An entry is the ids of an n-gram, followed by its figures."""
-    return Route(tables.shards, length + tables.width(length), lambda entries: hash_rows(entries[:length]))
+    return Route(tables.shards, length + tables.width(str(length)), lambda entries: hash_rows(entries[:length]))
 
 
 def _merged(entries: Columns, length: int) -> Columns:
@@ -203,7 +237,7 @@ def _finish_ngrams(tables: NgramTables, length: int, shard: int, entries: Column
         return []
     seen, once, twice, often = (flags.view(np.uint8) for flags in (counts > 0, counts == 1, counts == 2, counts > 2))
     zeros = np.zeros_like(seen)
-    endings = [*ids[1:], seen, *[zeros] * _CONTEXT_FIGURES]
+    endings = [*ids[1:], seen, *[zeros] * (WIDEST - 1)]
     contexts = [*ids[:-1], zeros, counts, once, twice, often]
     route = _route(tables, length - 1)
     return [parcels for shorter in (endings, contexts) for parcels in route.send(_merged(shorter, length - 1))]

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from poolscope.llm.arrays import narrow, offsets_of, release_memory, run_starts, text_chunks
 
 PARCEL_DDL = "address BIGINT, item_sizes BINARY, payload BINARY"
+PARCEL_SCHEMA = pa.schema({"address": pa.int64(), "item_sizes": pa.binary(), "payload": pa.binary()})
 # A bucket of this many entries, or a block of this much text, takes a task about 100 MB.
 BUCKET_ENTRIES = 1_000_000
 BLOCK_BYTES = 3 * 2**20
+MAX_TASKS = 2**17
 
-_MAX_TASKS = 2**17
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = list[np.ndarray]
@@ -105,7 +106,7 @@ class Route:
                 yield from consume(address, self._unpack(received))
             release_memory()
 
-        tasks = min(self.buckets, _MAX_TASKS)
+        tasks = min(self.buckets, MAX_TASKS)
         dealt = parcels.repartitionById(tasks, (F.col("address") % tasks).cast("int"))
         return dealt.sortWithinPartitions("address").mapInArrow(run, ddl)
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from poolscope.llm import ngram_counts
+from poolscope.llm import excerpts, ngram_counts
 from poolscope.llm.hash_tables import MappedTable, shard_bytes, write_file
 from poolscope.llm.kneser_ney import FALLBACK_DISCOUNTS, load_language_model, train_language_model, with_perplexity
 from poolscope.llm.queries import language_model_scores
@@ -71,7 +71,7 @@ def test_tables_return_what_was_stored(tmp_path, size, whole_keys):
         content = shard_bytes(keys[keys % 3 == shard], [column[keys % 3 == shard] for column in counts], whole_keys)
         for _ in range(2):
             write_file(f"file:{tmp_path}/{shard}.arrow", content)
-    table = MappedTable(str(tmp_path), shards=3, width=2)
+    table = MappedTable.in_folder(str(tmp_path), shards=3, width=2)
     assert table.get(keys).tolist() == np.column_stack(counts).tolist()
     assert not table.get(draw.integers(0, 2**64, 10_000, np.uint64)).any()
 
@@ -97,11 +97,25 @@ def test_a_stored_model_gives_probabilities_that_add_up_to_one(spark, tmp_path):
         train_language_model(docs(spark, training), folder)
 
 
-def test_tables_that_are_not_mounted_reach_tasks_through_spark(spark, monkeypatch):
+def test_a_model_too_large_to_map_gives_the_same_scores(spark):
+    model = train_language_model(docs(spark, [*ODD_TEXTS, *(prose(seed, 40, "a b c") for seed in range(40))]))
+    texts = [*ODD_TEXTS, *(prose(seed, 300, "a b c d") for seed in range(30, 50)), *["never seen words"] * 20]
+    odd = with_clashing_columns(docs(spark, texts), "score", "digest", "block")
+    mapped, excerpted = with_perplexity(odd, model), with_perplexity(odd, model, max_mapped_bytes=0)
+    columns = [f"`{name}`" for name in mapped.columns]
+    assert excerpted.dtypes == mapped.dtypes
+    assert by_id(excerpted, *columns) == by_id(mapped, *columns)
+    assert with_perplexity(docs(spark, []), model, max_mapped_bytes=0).isEmpty()
+
+
+def test_tables_that_are_not_mounted_are_copied_or_read_shard_by_shard(spark, monkeypatch):
     texts = [prose(seed, 30, "a b c") for seed in range(9)]
     monkeypatch.setattr(ngram_counts, "_mount_of", lambda uri: None)
-    scored = with_perplexity(docs(spark, texts), train_language_model(docs(spark, texts), order=2))
-    assert by_id(scored, "score") == pytest.approx([PlainModel(texts, 2).scores(text)[-1] for text in texts])
+    model, plain = train_language_model(docs(spark, texts), order=2), PlainModel(texts, 2)
+    monkeypatch.setattr(excerpts, "token_buckets", lambda texts: model.tables.shards + 1)
+    for max_mapped_bytes in (0, None):
+        scored = with_perplexity(docs(spark, texts), model, max_mapped_bytes)
+        assert by_id(scored, "score") == pytest.approx([plain.scores(text)[-1] for text in texts])
 
 
 def test_empty_tables(spark):
