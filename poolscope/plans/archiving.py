@@ -26,6 +26,7 @@ from poolscope.plans.ingest import (
     unreadable_pages,
 )
 from poolscope.plans.load import POLL_KEY, RECORD_RULES, load_snapshot, stored_rows_of
+from poolscope.plans.maintenance import with_thinning_flag
 from poolscope.schemas import PAIR_HISTORY, PAIRS
 from poolscope.session import checkpoint, side_by_side, stage
 from poolscope.sources.archive import Archive, file_day, of_days, parse_lines
@@ -64,14 +65,14 @@ def describe_lines(lines: DataFrame, days: Sequence[datetime.date] | None = None
 
 
 def replay(store: Store, lines: DataFrame, exact_polls: bool = False) -> DataFrame:
-    """Load archive lines into ``store``. Replaying the same lines again adds nothing.
+    """Load archive lines into ``store``. Replaying the same lines again adds nothing, even after thinning.
 
     All lines with one file and timestamp form a poll of that time. The polls are numbered in time order, and
     returned as ``id``, ``archived_at`` and ``file_name``. With ``exact_polls``, a line that names its poll keeps
     that id and its time to the second instead, which rebuilds the very store that the pages were loaded into.
     """
     snapshot, polls = _archived_snapshot(store.create(), lines, exact_polls)
-    load_snapshot(store, snapshot)
+    load_snapshot(store, with_thinning_flag(store, snapshot).where("NOT is_thinned").drop("is_thinned"))
     return polls
 
 
@@ -79,21 +80,23 @@ def repair(store: Store, lines: DataFrame) -> DataFrame:
     """Add the archived records of the minutes in which a created store has no row for their pair.
 
     Returns each archived pair and minute with its ``action``: ``added``, ``confirmed`` by a stored row with the
-    same measures, or ``differs``. Stored rows never change, and repairing again adds nothing.
+    same measures, ``differs``, or ``thinned`` if the store has given up that minute on purpose. Stored rows never
+    change, and repairing again adds nothing.
     """
     snapshot, polls = _archived_snapshot(store, lines, exact_polls=False)
     complete, incomplete = split_by_rules(checkpoint(snapshot), RECORD_RULES)
     store.quarantine.add(INCOMPLETE_RECORDS, incomplete)
     filed = complete.join(polls.selectExpr("id AS snapshot_id", "file_name"), "snapshot_id")
     records = first_per_key(filed, ["address", "created_at"], ["file_name"]).withColumn("price", F.col("current_price"))
-    compared = stage(_with_stored_polls(store, stage(records, "archived")), "compared")
+    compared = stage(with_thinning_flag(store, _with_stored_polls(store, stage(records, "archived"))), "compared")
 
-    missing = compared.where("stored_polls = 0").select(*snapshot.columns)
+    is_missing = F.expr("stored_polls = 0 AND NOT is_thinned")
+    missing = compared.where(is_missing).select(*snapshot.columns)
     load_snapshot(store, missing)
     keys = look_up_id(missing.select("snapshot_id", "address"), "address", store.read(PAIRS), "pair_address", "pair_id")
     added = stored_rows_of(store, missing).join(keys, list(POLL_KEY))
     shown = ["address AS pair_address", "created_at AS time", "action", "stored_polls", *MEASURES]
-    return compared.where("stored_polls > 0").selectExpr(*shown).union(
+    return compared.where(~is_missing).fillna("thinned", ["action"]).selectExpr(*shown).union(
         added.selectExpr("*", "'added' AS action", "0L AS stored_polls").selectExpr(*shown)
     )
 

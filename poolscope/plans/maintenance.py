@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from poolscope import files
 from poolscope.functions.times import DAY, HOUR, epoch_date, span_number, utc_day
+from poolscope.operators.joins import lookup
 from poolscope.plans.history import FEE_COUNTER, SERIES_ORDER, TRADE_COUNTER, last_known
 from poolscope.plans.horizon import newest_minute, since
-from poolscope.schemas import PAIR_HISTORY
+from poolscope.schemas import PAIR_HISTORY, PAIRS
 from poolscope.sources.store import Store
 
+# This folder of a store has an empty file for each thinning, named after the epoch second up to which it reached.
+_THINNINGS = "thinned_before"
+
 
 def compact_store(store: Store) -> list[datetime.date]:
     """Compact the days that have gained files since they were last compacted, and return them."""
@@ -32,9 +36,29 @@ def compact_store(store: Store) -> list[datetime.date]:
 
 def thin_store(store: Store, horizon: int = DAY) -> None:
     """Replace the days that reach back before the last ``horizon`` seconds with their ``thinned`` rows."""
-    last_old_day = epoch_date(newest_minute(store.history) - horizon)
-    old_days = [day for day in store.history.days() if day <= last_old_day]
-    store.replace_history(thinned(store.history.read(), horizon), old_days)
+    cutoff = newest_minute(store.history) - horizon
+    store.replace_history(thinned(store.history.read(), horizon), _days_until(store, cutoff))
+    files.mark(store.spark, f"{store.folder}/{_THINNINGS}/{cutoff}")
+
+
+def with_thinning_flag(store: Store, records: DataFrame) -> DataFrame:
+    """Add ``is_thinned``: whether a row that thinning kept already stands for the record's pair and time.
+
+    That is so up to the row that closes the record's hour. An hour without any row is a real gap, however old.
+    """
+    marks = files.glob(store.spark, f"{store.folder}/{_THINNINGS}/*")
+    if not marks:
+        return records.withColumn("is_thinned", F.lit(False))
+    cutoff, hour = max(int(mark.rpartition("/")[2]) for mark in marks), span_number("created_at", HOUR)
+    closings = (
+        store.history.read(_days_until(store, cutoff))
+        .where(~since(cutoff))
+        .join(store.read(PAIRS).selectExpr("id AS pair_id", "pair_address AS address"), "pair_id")
+        .groupBy("address", hour.alias("hour"))
+        .agg(F.max("created_at").alias("closed_at"))
+    )
+    closed = lookup(records.withColumn("hour", hour), closings, ["address", "hour"], "left")
+    return closed.selectExpr(*records.columns, "(created_at <= closed_at) IS TRUE AS is_thinned")
 
 
 def compacted(history: DataFrame) -> DataFrame:
@@ -85,3 +109,7 @@ def thinned(history: DataFrame, horizon: int = DAY) -> DataFrame:
     # Recent rows need no shuffle: the scan already packs their small files into tasks of a good size.
     day = utc_day("created_at")
     return recent.withColumn("day", day).unionByName(old.withColumn("day", day).hint("rebalance", "day"))
+
+
+def _days_until(store: Store, epoch_seconds: int) -> list[datetime.date]:
+    return [day for day in store.history.days() if day <= epoch_date(epoch_seconds)]

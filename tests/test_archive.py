@@ -9,7 +9,9 @@ from pathlib import Path
 
 import pytest
 
+from poolscope.functions.times import DAY, HOUR
 from poolscope.plans.archiving import archive_pages, describe_lines, repair, replay
+from poolscope.plans.maintenance import thin_store
 from poolscope.plans.queries import archive_replay
 from poolscope.plans.refresh import load_pages
 from poolscope.schemas import LISTING_PAGES, PAIR_HISTORY
@@ -103,6 +105,23 @@ def test_a_repair_adds_only_the_missing_minutes(spark, tmp_path, day_files):
     assert tuples(store.view(), "pair_address", "liquidity") == [("a", 7), ("b", 1.5), ("old", 1.5)]
 
 
+def test_thinned_minutes_stay_away_but_old_gaps_are_filled(spark, tmp_path):
+    store, archive = Store(spark, str(tmp_path / "store")).create(), Archive(spark, str(tmp_path / "archive"))
+    pages = [(second, 0, START + second, body(record())) for second in (0, 60, 3 * DAY, 120, HOUR)]
+    archive_pages(archive, frame(spark, LISTING_PAGES, pages))
+    load_pages(store, frame(spark, LISTING_PAGES, pages[:3]))
+    thin_store(store)
+    assert tuples(repair(store, archive.lines()), "time", "action") == [
+        (at(0), "thinned"),
+        (at(60), "confirmed"),
+        (at(120), "added"),
+        (at(HOUR), "added"),
+        (at(3 * DAY), "confirmed"),
+    ]
+    replay(store, archive.lines([NEW_YEAR]), exact_polls=True)
+    assert tuples(store.view(), "created_at") == [(at(second),) for second in (60, 120, HOUR, 3 * DAY)]
+
+
 def test_day_files_are_read_by_day_with_their_line_numbers(day_files):
     described = describe_lines(day_files.lines([NEW_YEAR]))
     assert set(tuples(described, "file_name", "day")) == {("poller/archive_2024_01_01.jsonl.gz", NEW_YEAR)}
