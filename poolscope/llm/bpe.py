@@ -21,6 +21,16 @@ from poolscope.llm.merge_tree import MergeTable
 # The pieces that GPT-2 style vocabularies merge within: contractions, words, numbers, marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has gained since version 16. The regex package knows them, but to tiktoken
+# 0.14 they are unassigned, and so part of the marks around them.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEW_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _AFTER_UNICODE_16) + "]"
 _TOKENS_PER_STEP = 2**19
 
 
@@ -45,7 +55,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, merges: MergeTable) -> pa.ListArray:
         """Each distinct piece is encoded once. One that is a token by itself is not merged at all."""
-        split = [regex.findall(self.pattern, text) for text in texts.to_pylist()]
+        split = self._split(texts)
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).cast(pa.binary()).dictionary_encode()
         whole = pc.index_in(pieces.dictionary, self.tokens)
         is_whole = whole.is_valid().to_numpy(zero_copy_only=False)
@@ -61,6 +71,15 @@ class Vocabulary:
         offsets = offsets_of(_lengths(ids))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(known), mask=ids.is_null()), b"")
 
+    def _split(self, texts: pa.Array) -> list[list[str]]:
+        """The pieces of each text. The pattern sees a mark in place of each character that is newer than Unicode 16."""
+        masked = pc.replace_substring_regex(texts, _NEW_CHARACTER, "\N{REPLACEMENT CHARACTER}")
+        split = [regex.findall(self.pattern, text) for text in masked.to_pylist()]
+        for index in pc.indices_nonzero(pc.not_equal(masked, texts)).to_pylist():
+            text = texts[index].as_py()
+            split[index] = [text[slice(*piece.span())] for piece in regex.finditer(self.pattern, masked[index].as_py())]
+        return split
+
 
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``. Of pairs with the same rank, the leftmost merges first.

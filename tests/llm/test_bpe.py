@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,7 +42,7 @@ def test_any_ranks_merge_lowest_and_leftmost_first(tokens, texts):
 
 
 def test_every_assigned_character_is_split_alike(vocabulary, encode):
-    characters = [chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co")]
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
     texts = [f"a{character}1 {character}'s  {character}" for character in characters]
     assert vocabulary.encode(pa.array(texts), vocabulary.merge_table()).to_pylist() == list(map(encode, texts))
 
