@@ -3,13 +3,16 @@
 The distinct texts are dealt to blocks. A block sends its keys to the shards that hold them, and gets back an
 *excerpt* of each table, with just its own entries. It asks twice: for its words, and then for the n-grams of their
 ids. So a task holds one shard or one block at a time, and no table is copied to all executors.
+
+Questions and answers take many times the space of their texts. So the texts go through in several waves, and the
+shuffle files of one are freed before the next starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from operator import itemgetter
 
 import numpy as np
@@ -25,18 +28,28 @@ from poolscope.llm.ngram_counts import WIDEST, WORDS, NgramTables, ngram_keys, t
 from poolscope.llm.parcels import MAX_TASKS, PARCEL_SCHEMA, Columns, Route, prompt_shuffle_cleanup
 from poolscope.session import stage
 
+WAVES = 8
+
 _EXCERPT_DDL = "block BIGINT, name STRING, content BINARY"
 
+_Compute = Callable[[NgramTables, pa.Array], list]
 # What a task does with a block: it gets the block's number, its rows and the tables as far as it has excerpts of them.
 _BlockStep = Callable[[int, pa.Table, NgramTables], Iterator[pa.RecordBatch]]
 
 
-def map_by_excerpts(
-    docs: DataFrame, tables: NgramTables, fields: pa.StructType, compute: Callable[[NgramTables, pa.Array], list]
-) -> DataFrame:
+def map_by_excerpts(docs: DataFrame, tables: NgramTables, fields: pa.StructType, compute: _Compute) -> DataFrame:
     """Like ``map_texts``, but ``compute`` also gets tables that hold everything its texts can look up."""
-    spark, texts = docs.sparkSession, docs.select(text_of("text").alias("text"))
-    exchange = _Exchange(tables, token_buckets(texts))
+    texts = docs.select(text_of("text").alias("text"))
+    exchange = _Exchange(tables, token_buckets(texts, share=1 / WAVES))
+    waves = (texts.where(F.pmod(F.hash("text"), F.lit(WAVES)) == wave) for wave in range(WAVES))
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        found = [stage(_computed(wave, exchange, fields, compute), "looked-up") for wave in waves]
+    return join_by_text(docs, reduce(DataFrame.union, found))
+
+
+def _computed(texts: DataFrame, exchange: _Exchange, fields: pa.StructType, compute: _Compute) -> DataFrame:
+    """The ``digest`` and the ``fields`` of each distinct text."""
+    spark, tables = texts.sparkSession, exchange.tables
     numbered = texts.distinct().withColumn("block", F.pmod(F.xxhash64("text"), F.lit(exchange.blocks)))
     blocks = numbered.repartition(min(exchange.blocks, MAX_TASKS), "block").withColumn("digest", text_digest())
     results = pa.schema([("digest", pa.binary()), *fields])
@@ -55,8 +68,7 @@ def map_by_excerpts(
 
     words = exchange.excerpts(per_block(spark.createDataFrame([], _EXCERPT_DDL), exchange.ask_words, PARCEL_SCHEMA))
     ngrams = exchange.excerpts(per_block(words, exchange.ask_ngrams, PARCEL_SCHEMA))
-    with prompt_shuffle_cleanup(spark):
-        return join_by_text(docs, stage(per_block(words.union(ngrams), finish, results), "looked-up"))
+    return per_block(words.union(ngrams), finish, results)
 
 
 @dataclass(frozen=True)

@@ -141,10 +141,10 @@ def ngram_keys(stream: np.ndarray, length: int) -> np.ndarray:
     return hash_rows([np.roll(stream, back) for back in reversed(range(length))])
 
 
-def token_buckets(texts: DataFrame) -> int:
-    """The number of buckets that it takes to hold an entry for each token of a column ``text``."""
+def token_buckets(texts: DataFrame, share: float = 1) -> int:
+    """The number of buckets that hold an entry for each token of a column ``text``, or for a ``share`` of them."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return bucket_count(texts.sparkSession, size // _BYTES_PER_TOKEN)
+    return bucket_count(texts.sparkSession, int(share * size) // _BYTES_PER_TOKEN)
 
 
 def count_ngrams(docs: DataFrame, folder: str, order: int) -> None:

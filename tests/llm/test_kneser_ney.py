@@ -97,7 +97,8 @@ def test_a_stored_model_gives_probabilities_that_add_up_to_one(spark, tmp_path):
         train_language_model(docs(spark, training), folder)
 
 
-def test_a_model_too_large_to_map_gives_the_same_scores(spark):
+def test_a_model_too_large_to_map_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(excerpts, "WAVES", 2)
     model = train_language_model(docs(spark, [*ODD_TEXTS, *(prose(seed, 40, "a b c") for seed in range(40))]))
     texts = [*ODD_TEXTS, *(prose(seed, 300, "a b c d") for seed in range(30, 50)), *["never seen words"] * 20]
     odd = with_clashing_columns(docs(spark, texts), "score", "digest", "block")
@@ -112,7 +113,8 @@ def test_tables_that_are_not_mounted_are_copied_or_read_shard_by_shard(spark, mo
     texts = [prose(seed, 30, "a b c") for seed in range(9)]
     monkeypatch.setattr(ngram_counts, "_mount_of", lambda uri: None)
     model, plain = train_language_model(docs(spark, texts), order=2), PlainModel(texts, 2)
-    monkeypatch.setattr(excerpts, "token_buckets", lambda texts: model.tables.shards + 1)
+    monkeypatch.setattr(excerpts, "WAVES", 1)
+    monkeypatch.setattr(excerpts, "token_buckets", lambda texts, share: model.tables.shards + 1)
     for max_mapped_bytes in (0, None):
         scored = with_perplexity(docs(spark, texts), model, max_mapped_bytes)
         assert by_id(scored, "score") == pytest.approx([plain.scores(text)[-1] for text in texts])
