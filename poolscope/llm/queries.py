@@ -90,13 +90,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with counts and a digest of those that patterns found."""
+    """The secrets in each document as ``kind:start:end``, with counts and a digest of those that patterns found.
+
+    A span covers the whole match, so that of an assignment starts at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def spelled(secrets: Column) -> Column:
-        return F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        spans = F.transform(secrets, lambda one, place: F.struct(one["opening"], place, one["kind"], one["end"]))
+        ordered = F.sort_array(spans.cast("array<struct<start: bigint, place: int, kind: string, end: bigint>>"))
+        return F.transform(ordered, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
 
     docs = read_text_table(spark, data_dir).select("doc_id", "text")
     return with_secrets(docs, corpus_formats(docs)).select(

@@ -29,9 +29,13 @@ _RUN = re.compile(f"[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}")
 # A run may hold several candidates, as a path does: those written in URL-safe characters and those in Base64.
 _CANDIDATES = [re.compile(f"[A-Za-z0-9{marks}]{{{MIN_LENGTH},}}") for marks in ("_-", "+/")]
 _WORD_OR_NUMBER = re.compile("[A-Z]?[a-z]+|[0-9]+")
-_SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()}))
+_SECRETS = pa.list_(
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "opening": pa.int64()}
+    )
+)
 
-_Secret = tuple[str, int, int, float | None]
+_Secret = tuple[str, int, int, float | None, int]
 
 
 def corpus_formats(docs: DataFrame) -> list[CredentialFormat]:
@@ -49,7 +53,10 @@ def corpus_formats(docs: DataFrame) -> list[CredentialFormat]:
 
 
 def with_secrets(docs: DataFrame, formats: Sequence[CredentialFormat], min_log_odds: float = MIN_LOG_ODDS) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start``, ``end`` and format ``log_odds`` of each one in the text.
+    """Add ``secrets``: the ``kind``, ``start``, ``end``, format ``log_odds`` and ``opening`` of each one in the text.
+
+    ``start`` is where the secret value begins, and ``opening`` where the whole match does. They differ only for an
+    assignment, which opens with its keyword.
 
     Offsets count code points and exclude the end. Secrets come by their start; on a tie the patterns come first,
     in their own order. They may overlap, but a candidate that a pattern found as well is listed only under the
@@ -79,21 +86,21 @@ def with_redacted_text(
 def find_secrets(text: str, formats: Sequence[CredentialFormat], min_log_odds: float = MIN_LOG_ODDS) -> list[_Secret]:
     """The secrets of one text, as ``with_secrets`` describes them."""
     matches = list(_pattern_matches(text))
-    matched = {(start, end) for _, start, end in matches}
+    matched = {span for _, span, _ in matches}
     fits = {span: best_format(formats, text[slice(*span)]) for span in sorted(matched | set(_candidates(text)))}
-    secrets = [(kind, start, end, fits[start, end] and fits[start, end][0]) for kind, start, end in matches]
+    secrets = [(kind, *span, fits[span] and fits[span][0], opening) for kind, span, opening in matches]
     for span, fit in fits.items():
         if fit and fit[0] >= min_log_odds and span not in matched:
-            secrets.append((fit[1], *span, fit[0]))
+            secrets.append((fit[1], *span, fit[0], span[0]))
     return sorted(secrets, key=lambda secret: secret[1])
 
 
-def _pattern_matches(text: str) -> Iterator[tuple[str, int, int]]:
+def _pattern_matches(text: str) -> Iterator[tuple[str, tuple[int, int], int]]:
     for kind, (pattern, shortest) in PATTERNS.items():
         for match in pattern.finditer(text):
             start, end = match.span(pattern.groups)
             if end - start >= shortest:
-                yield kind, start, end
+                yield kind, (start, end), match.start()
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -106,14 +113,14 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
 
 def _labelled_values(text: str) -> Iterator[tuple[str, str]]:
     """Only values with two separate runs of digits are examples: a pass phrase would teach ordinary words."""
-    for kind, start, end in _pattern_matches(text):
+    for kind, (start, end), _ in _pattern_matches(text):
         if re.search("[0-9][^0-9]+[0-9]", text[start:end]):
             yield f"like_{kind}", text[start:end]
 
 
 def _redact(text: str, secrets: list[_Secret]) -> str | None:
     parts, covered = [], 0
-    for _, start, end, _ in secrets:
+    for _, start, end, *_ in secrets:
         if start >= covered:
             parts += [text[covered:start], PLACEHOLDER]
         covered = max(covered, end)

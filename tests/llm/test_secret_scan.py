@@ -20,19 +20,19 @@ HEX = "0123456789abcdef0123456789abcdef"
 _EITHER_CASE = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in "password|passwd|secret|token|api_?key")
 
 
-def brute_force(text: str | None) -> list[str]:
+def brute_force(text: str | None, whole_matches: bool = False) -> list[str]:
     patterns = [
         ("assign", rf"""({_EITHER_CASE})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, shortest) in enumerate(patterns)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     ]
-    return [span for _, _, span in sorted(found)]
+    return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
 def random_keys(seed: int, count: int) -> list[str]:
@@ -114,10 +114,20 @@ def test_too_few_or_odd_examples_teach_nothing(spark):
     assert with_secrets(docs(spark, []), []).isEmpty()
 
 
+def test_a_reported_assignment_spans_its_keyword_too(spark, tmp_path):
+    texts = [f'😀 token = "{HEX}"', f"AKIA{'B' * 16}TOKEN=abcdef", "secret=short", None]
+    docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:43,hex:11:43", "access:0:25,assign:20:32", "", ""]
+    found = secret_findings(spark, str(tmp_path))
+    assert tuples(found, "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(expected)
+    ]
+
+
 def test_sample_findings(spark, sample_dir, sample_docs):
     found = by_id(secret_findings(spark, sample_dir), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
     for doc, (*counts, digest, spans) in zip(sample_docs, found, strict=True):
-        expected = brute_force(doc["text"])
+        expected = brute_force(doc["text"], whole_matches=True)
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert set(expected) <= set(spans.split(","))
