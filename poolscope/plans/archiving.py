@@ -21,9 +21,9 @@ from poolscope.plans.ingest import (
     RECORD_KEY,
     SNAPSHOT_FIELDS,
     clean_records,
-    distinct_pages,
     stamp,
     unreadable_pages,
+    without_page_copies,
 )
 from poolscope.plans.load import POLL_KEY, RECORD_RULES, load_snapshot, stored_rows_of
 from poolscope.plans.maintenance import with_thinning_flag
@@ -40,7 +40,7 @@ _POLL_OF_LINE = ["archived_at", "file_name"]
 
 def archive_pages(archive: Archive, pages: DataFrame) -> None:
     """Archive each readable page once, unfiltered, under its poll's time; set aside the unreadable ones."""
-    parsed = checkpoint(parse_pages(distinct_pages(pages), [DAILY_VOLUME]))
+    parsed = checkpoint(parse_pages(without_page_copies(pages), [DAILY_VOLUME]))
     side_by_side(
         archive.spark,
         partial(archive.append, stamp(parsed.where("records IS NOT NULL"), parsed)),

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope import files
-from poolscope.functions.times import utc_day
 from poolscope.operators.constraints import split_by_rules
-from poolscope.plans.history import poll_ends, span_ends, with_day_volumes
+from poolscope.plans.history import day_ends, span_ends, with_day_volumes
 from poolscope.plans.load import HISTORY_RULES, POLL_KEY, history_rows, not_yet_stored, of_polls
 from poolscope.schemas import PAIR_HISTORY
 from poolscope.session import checkpoint
@@ -43,7 +42,7 @@ class DailySummary:
 
     def build(self, history: DataFrame) -> DailySummary:
         """Summarise all of ``history``, unless the summary exists already."""
-        self._days.replace(with_day_volumes(_combine(_single_polls(history, is_new=False))), version=0)
+        self._days.replace(with_day_volumes(_summarise(history, is_new=False)), version=0)
         return self
 
     def merge(self, snapshot: DataFrame, pairs: DataFrame, history: DataFrame) -> DailySummary:
@@ -59,7 +58,7 @@ class DailySummary:
         unmerged = not_yet_stored(usable, of_polls(known, usable)).withColumn("version", F.lit(version))
         files.write_parquet(unmerged, self._log_folder, ["version"], append=True)
 
-        added = _single_polls(self._log().where(f"version = {version}"), is_new=True)
+        added = _summarise(self._log().where(f"version = {version}"), is_new=True)
         stored = summary.join(added.select("pair_id").distinct(), "pair_id", "left_semi")
         figures = F.struct("polls", *_VOLUMES)
         parts = stored.withColumn("before", figures).unionByName(added, allowMissingColumns=True)
@@ -71,11 +70,10 @@ class DailySummary:
         return self._spark.read.schema(f"{PAIR_HISTORY.ddl}, version int").parquet(self._log_folder)
 
 
-def _single_polls(history: DataFrame, is_new: bool) -> DataFrame:
-    """Each distinct row as a summary of its own."""
-    polls = history.select(*PAIR_HISTORY.columns).distinct().withColumn("day", utc_day("created_at"))
-    counts = ("1L AS polls", f"{int(is_new)}L AS new_polls", "liquidity AS liquidity_sum")
-    return polls.selectExpr(*DAY_KEY, *counts, *poll_ends())
+def _summarise(history: DataFrame, is_new: bool) -> DataFrame:
+    """The distinct rows as one summary per pair and day."""
+    counts = ("count(*) AS polls", f"{int(is_new)} * count(*) AS new_polls", "sum(liquidity) AS liquidity_sum")
+    return day_ends(history.select(*PAIR_HISTORY.columns).distinct(), *map(F.expr, counts))
 
 
 def _combine(parts: DataFrame, *extra: Column) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolscope.operators.joins import lookup
+from poolscope.operators.joins import MAX_BROADCAST_ROWS, lookup
 from poolscope.operators.ranking import first_per_key
-from poolscope.session import checkpoint
+from poolscope.session import checkpoint, checkpoint_and_count
 from poolscope.sources.records import DAILY_VOLUME, explode_records, parse_pages, typed_records
 
 # The record fields that the store keeps.
@@ -28,6 +28,16 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(list(PAGE_KEY))
 
 
+def without_page_copies(pages: DataFrame) -> DataFrame:
+    """Like ``distinct_pages``, for stored pages. Copies are found by key, so the other bodies are not shuffled."""
+    key = F.xxhash64(*PAGE_KEY)
+    repeated, count = checkpoint_and_count(pages.groupBy(key.alias("_key")).count().where("count > 1").drop("count"))
+    if count > MAX_BROADCAST_ROWS:
+        return distinct_pages(pages)
+    single, copied = (pages.join(F.broadcast(repeated), key == F.col("_key"), how) for how in ("anti", "semi"))
+    return single.union(distinct_pages(copied)) if count else pages
+
+
 def parse_once(pages: DataFrame, columns: Sequence[str] = LOAD_COLUMNS) -> DataFrame:
     """Parsed pages for a job with several outputs. Only unreadable pages keep their ``body``."""
     parsed = parse_pages(pages, columns)

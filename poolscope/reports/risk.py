@@ -40,17 +40,7 @@ def risk_profile(history: DataFrame) -> DataFrame:
         .distinct(earlier_price=highest("price"), earlier_liquidity=highest("liquidity"))
         .with_columns(price_drawdown=_drawdown("price"), liquidity_drawdown=_drawdown("liquidity"))
     )
-    deepest = [F.max(name).alias(name) for name in ("price_drawdown", "liquidity_drawdown")]
-    minutes = (
-        polls.rows()
-        .groupBy("pair_id", span_number("created_at", MINUTE).alias("minute"))
-        .agg(F.max_by("price", "ordinal").alias("price"), *deepest)
-    )
-    return _with_returns(minutes).groupBy("pair_id").agg(
-        F.expr("count(log_return) AS return_count"),
-        F.expr(f"sqrt({MINUTES_PER_DAY} * avg(log_return * log_return)) AS daily_volatility"),
-        *deepest,
-    )
+    return polls.summarise(_risk_per_pair)
 
 
 def trading_streaks(history: DataFrame, min_polls: int = 5) -> DataFrame:
@@ -101,6 +91,18 @@ def lead_correlation(history: DataFrame, min_minutes: int = 30) -> DataFrame:
     )
 
 
+def _risk_per_pair(polls: DataFrame) -> DataFrame:
+    deepest = [F.max(name).alias(name) for name in ("price_drawdown", "liquidity_drawdown")]
+    minutes = polls.groupBy("pair_id", span_number("created_at", MINUTE).alias("minute")).agg(
+        F.max_by("price", "ordinal").alias("price"), *deepest
+    )
+    return _with_returns(minutes).groupBy("pair_id").agg(
+        F.expr("count(log_return) AS return_count"),
+        F.expr(f"sqrt({MINUTES_PER_DAY} * avg(log_return * log_return)) AS daily_volatility"),
+        *deepest,
+    )
+
+
 def _drawdown(measure: str) -> str:
     peak = f"greatest(earlier_{measure}, {measure})"
     return f"if({peak} > 0, ({peak} - {measure}) / {peak}, NULL)"

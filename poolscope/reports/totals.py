@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poolscope.functions.times import HOUR, MINUTE, span_start, utc_day
 from poolscope.operators.ranking import last_per_key
-from poolscope.plans.history import closing_rows, poll_deltas, poll_ends, span_ends, with_day_volumes
+from poolscope.plans.history import closing_rows, day_ends, poll_deltas, with_day_volumes
 from poolscope.plans.horizon import newest_minute
 from poolscope.reports.bars import BY_HOUR, BY_MINUTE, pair_hours
 from poolscope.sources.records import DAILY_VOLUME, typed_records
@@ -15,8 +15,7 @@ from poolscope.sources.records import DAILY_VOLUME, typed_records
 
 def token_days(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Per token and day, the number, closing liquidity, volume and fees of the pools that hold it."""
-    polls = history.withColumn("day", utc_day("created_at")).selectExpr("pair_id", "day", *poll_ends())
-    days = polls.groupBy("pair_id", "day").agg(*span_ends()).selectExpr("*", "last_poll.liquidity")
+    days = day_ends(history).selectExpr("*", "last_poll.liquidity")
     holdings = pairs.selectExpr("id AS pair_id", "explode(array_distinct(array(mint_x_id, mint_y_id))) AS token_id")
     totals = with_day_volumes(days).join(holdings, "pair_id").groupBy("token_id", "day").agg(
         F.expr("count(*) AS pools"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolscope import files
 from poolscope.functions.times import utc_day
+from poolscope.operators.joins import hashed
 from poolscope.schemas import PAIR_HISTORY, PAIRS, TOKENS, StoredTable
 from poolscope.session import scratch_folder, side_by_side, stage
 from poolscope.sources.quarantine import Quarantine
@@ -21,7 +22,9 @@ from poolscope.sources.versioned import VersionedTable
 TABLES = (TOKENS, PAIRS, PAIR_HISTORY)
 HISTORY_VIEW = "v_pair_history"
 ANALYSIS = "pair_history_analysis"
-_HISTORY_LAYOUT = f"OPTIONS ('{files.DICTIONARY_OPTION}' = 'false') PARTITIONED BY (day date)"
+_HISTORY_LAYOUT = (
+    f"OPTIONS ('{files.DICTIONARY_OPTION}' = 'false', 'compression' = '{files.TABLE_CODEC}') PARTITIONED BY (day date)"
+)
 
 # Pairs meet their tokens first, so that history, by far the largest table, is joined only once.
 _DESCRIBED_PAIRS = """
@@ -42,11 +45,11 @@ _DESCRIBED_HISTORY = """
 def history_view(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataFrame:
     """History with each pair's attributes, and both tokens' mints and symbols in place of ids.
 
-    The described pairs are staged, so that Spark knows their size and can leave history unshuffled.
+    The described pairs are staged and hashed, so history is never sorted, and not shuffled unless they are many.
     """
     spark = history.sparkSession
     described = stage(spark.sql(_DESCRIBED_PAIRS, tokens=tokens, pairs=pairs), "described-pairs")
-    return spark.sql(_DESCRIBED_HISTORY, history=history, described=described)
+    return spark.sql(_DESCRIBED_HISTORY, history=history, described=hashed(described))
 
 
 class Store:
@@ -71,7 +74,8 @@ class Store:
         for table in TABLES:
             self._create_table(table)
         described = _DESCRIBED_PAIRS.format(tokens=self.qualified(TOKENS.name), pairs=self.qualified(PAIRS.name))
-        query = _DESCRIBED_HISTORY.format(history=self.qualified(PAIR_HISTORY.name), described=f"({described})")
+        hinted = f"(SELECT /*+ SHUFFLE_HASH(described) */ * FROM ({described}) AS described)"
+        query = _DESCRIBED_HISTORY.format(history=self.qualified(PAIR_HISTORY.name), described=hinted)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(HISTORY_VIEW)} AS {query}")
         self._publish_analysis()
         return self
@@ -109,7 +113,9 @@ class Store:
         rows = rows.selectExpr(*(f"{absent.get(name, name)} AS {name}" for name in table.columns))
         if table is PAIR_HISTORY:
             rows = rows.withColumn("day", utc_day("created_at"))
-            self.history.change(_days_of(rows), partial(rows.write.insertInto, self.qualified(table.name)))
+            # The write sorts by day anyway. Side by side, a pair's rows compress better, also in later shuffles.
+            clustered = rows.sortWithinPartitions("day", "pair_id", "created_at")
+            self.history.change(_days_of(rows), partial(clustered.write.insertInto, self.qualified(table.name)))
         else:
             rows.write.insertInto(self.qualified(table.name))
         # A stream's rows belong to a session of their own, whose writes this one would not notice.

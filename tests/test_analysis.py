@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 
 import pytest
 
@@ -89,3 +90,13 @@ def test_a_second_backfill_replaces_only_its_own_days(spark, tmp_path):
     stored = backfill(frame(spark, PAIR_HISTORY, [poll(DAY), poll(DAY + 60, trades=9)]), str(tmp_path), [2])
     assert tuples(stored, "day", "trade_volume") == [(datetime.date(2024, 1, 1), 1), (datetime.date(2024, 1, 2), 9)]
     assert tuples(spark.read.parquet(str(tmp_path))) == tuples(stored)
+
+
+def test_the_metrics_leave_the_window_step_complete(spark, capsys):
+    fees = {1: 2, 2: -2, 3: 0}
+    rows = [poll(60 * step, n, liquidity=-0.0, fees=step * fees[n]) for n in fees for step in range(3)]
+    analysis = analyse(in_single_precision(frame(spark, PAIR_HISTORY, rows)), [2])
+    analysis.explain()
+    assert "CASE WHEN" not in capsys.readouterr().out.partition("MapInArrow")[0]
+    yields = tuples(analysis.where("fees_2m_avg IS NOT NULL"), "pair_id", *metric_columns(2)[3:])
+    assert yields == [(1, math.inf, math.inf), (2, -math.inf, -math.inf), (3, None, None)]

@@ -14,7 +14,7 @@ from poolscope.operators.constraints import insert_violations
 from poolscope.operators.joins import lookup
 from poolscope.operators.ranking import number_rows, top_per_key
 from poolscope.operators.slicing import MIN_HOT_ROWS_SETTING
-from poolscope.plans.analysis import analyse
+from poolscope.plans.analysis import analyse, backfill
 from poolscope.plans.history import poll_deltas
 from poolscope.plans.ingest import LOAD_COLUMNS, PAGE_KEY, active_records
 from poolscope.plans.maintenance import compacted
@@ -75,6 +75,16 @@ def test_slicing_a_hot_pair_leaves_one_scan_of_history_beside_the_one_that_stage
     assert "hot-rows" in text and text.count("pair_history.parquet") == 1
 
 
+def test_a_long_backfill_gets_more_tasks_rather_than_larger_ones(spark, tmp_path, plan):
+    history = frame(spark, PAIR_HISTORY, [poll(60 * step, n) for n in range(ROWS // 3) for step in range(3)])
+    limit = ROWS // (3 * spark.sparkContext.defaultParallelism)
+    with mock.patch("poolscope.operators.slicing.ROWS_PER_TASK", limit):
+        assert plan(analyse(history, [2], horizon=None)).count("Exchange") == 1
+        stored = backfill(history, str(tmp_path), [2])
+    sizes = [size for _, size in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == ROWS // 3 * 2 and max(sizes) <= limit
+
+
 def test_compaction_shuffles_history_once(spark, plan):
     assert plan(compacted(frame(spark, PAIR_HISTORY, [poll(0), poll(1)]))).count("Exchange") == 1
 
