@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from poolscope import files
 from poolscope.functions.times import MINUTE, floor_time, utc_day
 from poolscope.operators.constraints import split_by_rules
+from poolscope.operators.joins import broadcast_if_small
 from poolscope.operators.keys import look_up_id, with_surrogate_ids
 from poolscope.operators.ranking import first_per_key
 from poolscope.plans.history import MEASURES
@@ -21,31 +22,41 @@ from poolscope.plans.ingest import (
     RECORD_KEY,
     SNAPSHOT_FIELDS,
     clean_records,
-    stamp,
+    parse_once,
+    poll_times,
     unreadable_pages,
     without_page_copies,
 )
 from poolscope.plans.load import POLL_KEY, RECORD_RULES, load_snapshot, stored_rows_of
 from poolscope.plans.maintenance import with_thinning_flag
 from poolscope.schemas import PAIR_HISTORY, PAIRS
-from poolscope.session import checkpoint, side_by_side, stage
+from poolscope.session import checkpoint, checkpoint_and_count, side_by_side, stage
 from poolscope.sources.archive import Archive, file_day, of_days, parse_lines
 from poolscope.sources.quarantine import INCOMPLETE_RECORDS, UNREADABLE_LINES, UNREADABLE_PAGES
-from poolscope.sources.records import DAILY_VOLUME, explode_records, parse_pages
+from poolscope.sources.records import DAILY_VOLUME, explode_records
 from poolscope.sources.store import Store
 
 _REPLAYED_POLLS = "id bigint, archived_at timestamp, file_name string"
 _POLL_OF_LINE = ["archived_at", "file_name"]
 
 
-def archive_pages(archive: Archive, pages: DataFrame) -> None:
-    """Archive each readable page once, unfiltered, under its poll's time; set aside the unreadable ones."""
-    parsed = checkpoint(parse_pages(without_page_copies(pages), [DAILY_VOLUME]))
-    side_by_side(
+def archive_pages(archive: Archive, pages: DataFrame, parsed: DataFrame | None = None) -> None:
+    """Archive each readable page once, unfiltered, under its poll's time; set aside the unreadable ones.
+
+    A job that has ``parse_once`` of the pages already passes it as ``parsed``. Poll times and the keys of unreadable
+    pages are brought to the bodies, so those go straight from their files to the archive.
+    """
+    parsed = parse_once(pages, [DAILY_VOLUME]) if parsed is None else parsed
+    unreadable, key = unreadable_pages(parsed), F.struct(*PAGE_KEY, F.xxhash64("body").alias("hash"))
+    single, times, left_out, _ = side_by_side(
         archive.spark,
-        partial(archive.append, stamp(parsed.where("records IS NOT NULL"), parsed)),
-        partial(archive.quarantine.add, UNREADABLE_PAGES, unreadable_pages(parsed)),
+        partial(without_page_copies, pages),
+        partial(checkpoint_and_count, poll_times(parsed)),
+        partial(checkpoint_and_count, unreadable.select(key.alias("_page"))),
+        partial(archive.quarantine.add, UNREADABLE_PAGES, unreadable.distinct()),
     )
+    readable = single.join(broadcast_if_small(*left_out), key == F.col("_page"), "left_anti")
+    archive.append(readable.join(broadcast_if_small(*times), "snapshot_id"))
 
 
 def describe_lines(lines: DataFrame, days: Sequence[datetime.date] | None = None) -> DataFrame:

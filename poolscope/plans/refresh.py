@@ -82,9 +82,9 @@ def _load_and_archive(
     store: Store, pages: DataFrame, archive: Archive | None, strict: bool
 ) -> tuple[DataFrame, list[Insertion]]:
     """The parsed pages, and the rows that they added."""
+    parsed = parse_once(pages)
 
-    def load() -> tuple[DataFrame, list[Insertion]]:
-        parsed = parse_once(pages)
+    def load() -> list[Insertion]:
         if strict:
             refuse_faults(store, snapshot_of_pages(parsed))
         insertions, *_ = side_by_side(
@@ -93,10 +93,10 @@ def _load_and_archive(
             partial(store.quarantine.add, UNREADABLE_PAGES, unreadable_pages(parsed)),
             partial(_report_reading, parsed),
         )
-        return parsed, insertions
+        return insertions
 
-    archiving = [] if archive is None else [partial(archive_pages, archive, pages)]
-    return side_by_side(store.spark, load, *archiving)[0]
+    archiving = [] if archive is None else [partial(archive_pages, archive, pages, parsed)]
+    return parsed, side_by_side(store.spark, load, *archiving)[0]
 
 
 def _report_reading(parsed: DataFrame) -> None:

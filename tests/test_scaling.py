@@ -12,24 +12,28 @@ from poolscope import files
 from poolscope.functions.times import DAY, utc_day
 from poolscope.operators.constraints import insert_violations
 from poolscope.operators.joins import lookup
+from poolscope.operators.json_documents import with_document
 from poolscope.operators.ranking import number_rows, top_per_key
 from poolscope.operators.slicing import MIN_HOT_ROWS_SETTING
 from poolscope.plans.analysis import analyse, backfill
 from poolscope.plans.history import poll_deltas
 from poolscope.plans.ingest import LOAD_COLUMNS, PAGE_KEY, active_records
 from poolscope.plans.maintenance import compacted
+from poolscope.plans.refresh import refresh
 from poolscope.quality import records
 from poolscope.quality.queries import history_gaps
 from poolscope.reports import rankings, sketches
 from poolscope.reports.risk import trading_streaks
 from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIRS
 from poolscope.session import scratch_folder, stage, temporary_scratch
+from poolscope.sources.archive import Archive
 from poolscope.sources.records import explode_records, parse_pages
 from poolscope.sources.store import Store
 from poolscope.sources.tables import read_table
-from tests.support import START, frame, listed, pair, poll, settings, tuples
+from tests.support import START, THREE_POLLS, frame, listed, pair, poll, settings, tuples
 
 ROWS = 60_000
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -85,6 +89,18 @@ def test_a_long_backfill_gets_more_tasks_rather_than_larger_ones(spark, tmp_path
     assert sum(sizes) == ROWS // 3 * 2 and max(sizes) <= limit
 
 
+def test_archiving_beside_a_load_neither_parses_nor_shuffles_the_pages_again(spark, tmp_path, plan):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    with (
+        settings(spark, AS_IF_LARGE),
+        mock.patch("poolscope.sources.records.with_document", wraps=with_document) as parse,
+        mock.patch.object(Archive, "append", wraps=archive.append) as append,
+    ):
+        refresh(Store(spark, str(tmp_path)), frame(spark, LISTING_PAGES, THREE_POLLS), archive)
+        assert "Exchange hashpartitioning" not in plan(*append.call_args.args)
+    assert parse.call_count == 1 and archive.entries().count() == 6
+
+
 def test_compaction_shuffles_history_once(spark, plan):
     assert plan(compacted(frame(spark, PAIR_HISTORY, [poll(0), poll(1)]))).count("Exchange") == 1
 
