@@ -19,17 +19,18 @@ from poolscope.plans.analysis import analyse, backfill
 from poolscope.plans.history import poll_deltas
 from poolscope.plans.ingest import LOAD_COLUMNS, PAGE_KEY, active_records
 from poolscope.plans.maintenance import compacted
+from poolscope.plans.queries import refresh_and_analyse
 from poolscope.plans.refresh import refresh
 from poolscope.quality import records
 from poolscope.quality.queries import history_gaps
 from poolscope.reports import rankings, sketches
 from poolscope.reports.risk import trading_streaks
-from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIRS
+from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.session import scratch_folder, stage, temporary_scratch
 from poolscope.sources.archive import Archive
 from poolscope.sources.records import explode_records, parse_pages
 from poolscope.sources.store import Store
-from poolscope.sources.tables import read_table
+from poolscope.sources.tables import read_table, table_location
 from tests.support import START, THREE_POLLS, frame, listed, pair, poll, settings, tuples
 
 ROWS = 60_000
@@ -101,6 +102,15 @@ def test_archiving_beside_a_load_neither_parses_nor_shuffles_the_pages_again(spa
     assert parse.call_count == 1 and archive.entries().count() == 6
 
 
+def test_the_analysis_gets_its_addresses_without_being_shuffled(spark, tmp_path, plan):
+    for table, rows in (TOKENS, []), (PAIRS, []), (PAIR_HISTORY, []), (LISTING_PAGES, THREE_POLLS):
+        files.write_parquet(frame(spark, table, rows), table_location(str(tmp_path), table))
+    with settings(spark, AS_IF_LARGE):
+        analysis = refresh_and_analyse(spark, str(tmp_path))
+        assert "Exchange hashpartitioning" not in plan(analysis)
+    assert tuples(analysis, "pair_address", "trade_volume") == [("ab", 0), ("ab", 7.5)]
+
+
 def test_compaction_shuffles_history_once(spark, plan):
     assert plan(compacted(frame(spark, PAIR_HISTORY, [poll(0), poll(1)]))).count("Exchange") == 1
 
