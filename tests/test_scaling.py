@@ -29,7 +29,7 @@ from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIR
 from poolscope.session import scratch_folder, stage, temporary_scratch
 from poolscope.sources.archive import Archive
 from poolscope.sources.records import explode_records, parse_pages
-from poolscope.sources.store import Store
+from poolscope.sources.store import Store, history_view
 from poolscope.sources.tables import read_table, table_location
 from tests.support import START, THREE_POLLS, frame, listed, pair, poll, settings, tuples
 
@@ -111,6 +111,21 @@ def test_the_analysis_gets_its_addresses_without_being_shuffled(spark, tmp_path,
     assert tuples(analysis, "pair_address", "trade_volume") == [("ab", 0), ("ab", 7.5)]
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_the_history_view_never_sorts_history(spark, plan, limit, join):
+    tokens, pairs = frame(spark, TOKENS, [(1, "a", "A"), (2, "b", None)]), frame(spark, PAIRS, [pair(1, 1, 2)])
+    with settings(spark, AS_IF_LARGE), mock.patch("poolscope.operators.joins.MAX_BROADCAST_BYTES", limit):
+        view = history_view(tokens, pairs, frame(spark, PAIR_HISTORY, [poll(0), poll(0), poll(0, pair_id=2)]))
+        text = plan(view)
+    assert join in text and "Sort" not in text
+    assert tuples(view, "pair_address", "symbol_x", "symbol_y") == [("pool1", "A", None)] * 2
+
+
+def test_the_stored_view_hashes_its_pairs_too(spark, loaded_store, plan):
+    with settings(spark, AS_IF_LARGE):
+        assert "ShuffledHashJoin [pair_id" in plan(loaded_store.view())
+
+
 def test_compaction_shuffles_history_once(spark, plan):
     assert plan(compacted(frame(spark, PAIR_HISTORY, [poll(0), poll(1)]))).count("Exchange") == 1
 
