@@ -24,7 +24,7 @@ from poolscope.plans.refresh import refresh
 from poolscope.quality import records
 from poolscope.quality.queries import history_gaps
 from poolscope.reports import rankings, sketches
-from poolscope.reports.risk import trading_streaks
+from poolscope.reports.risk import risk_profile, trading_streaks
 from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.session import scratch_folder, stage, temporary_scratch
 from poolscope.sources.archive import Archive
@@ -126,6 +126,15 @@ def test_the_stored_view_hashes_its_pairs_too(spark, loaded_store, plan):
         assert "ShuffledHashJoin [pair_id" in plan(loaded_store.view())
 
 
+def test_a_hot_pair_does_not_make_the_risk_profile_shuffle_the_others_again(spark, plan):
+    rows = [poll(60 * step, pair_id=int(step >= 290), price=2 - step % 2) for step in range(300)]
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "50"}):
+        profile = risk_profile(frame(spark, PAIR_HISTORY, rows))
+    above, union, _ = plan(profile).partition("Union")
+    assert union and "Exchange" not in above
+    assert tuples(profile, "pair_id", "return_count", "price_drawdown") == [(0, 289, 0.5), (1, 9, 0.5)]
+
+
 def test_compaction_shuffles_history_once(spark, plan):
     assert plan(compacted(frame(spark, PAIR_HISTORY, [poll(0), poll(1)]))).count("Exchange") == 1
 
