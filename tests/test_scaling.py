@@ -25,6 +25,7 @@ from poolscope.quality import records
 from poolscope.quality.queries import history_gaps
 from poolscope.reports import rankings, sketches
 from poolscope.reports.risk import risk_profile, trading_streaks
+from poolscope.reports.totals import token_days
 from poolscope.schemas import LISTING_PAGES, LISTING_RECORDS, PAIR_HISTORY, PAIRS, TOKENS
 from poolscope.session import scratch_folder, stage, temporary_scratch
 from poolscope.sources.archive import Archive
@@ -135,6 +136,18 @@ def test_a_hot_pair_does_not_make_the_risk_profile_shuffle_the_others_again(spar
     assert tuples(profile, "pair_id", "return_count", "price_drawdown") == [(0, 289, 0.5), (1, 9, 0.5)]
 
 
+def test_token_days_find_the_ends_of_a_day_without_sorting_history(spark, plan):
+    rows = [
+        poll(60, liquidity=7, trades=9, fees=None, snapshot_id=-1),
+        poll(60, liquidity=8, trades=5, fees=4, snapshot_id=-(2**63)),
+        poll(0, trades=1, fees=1, snapshot_id=2**63 - 1),
+    ]
+    tokens, pairs = frame(spark, TOKENS, [(1, "a", "A")]), frame(spark, PAIRS, [pair(1, 1, 1)])
+    days = token_days(tokens, pairs, frame(spark, PAIR_HISTORY, rows * 2))
+    assert "SortAggregate(key=[pair_id" not in plan(days)
+    assert tuples(days, "pools", "liquidity", "trade_volume", "fee_volume") == [(1, 7, 8, 3)]
+
+
 def test_compaction_shuffles_history_once(spark, plan):
     assert plan(compacted(frame(spark, PAIR_HISTORY, [poll(0), poll(1)]))).count("Exchange") == 1
 
