@@ -81,6 +81,12 @@ def test_slicing_a_hot_pair_leaves_one_scan_of_history_beside_the_one_that_stage
     assert "hot-rows" in text and text.count("pair_history.parquet") == 1
 
 
+def test_the_analysis_sends_no_counters_through_its_window_step(spark, plan):
+    text = plan(analyse(frame(spark, PAIR_HISTORY, [poll(0), poll(60)]), [2]))
+    [step] = [line for line in text.splitlines() if "MapInArrow" in line]
+    assert "cumulative" not in step and "snapshot_id" not in step
+
+
 def test_a_long_backfill_gets_more_tasks_rather_than_larger_ones(spark, tmp_path, plan):
     history = frame(spark, PAIR_HISTORY, [poll(60 * step, n) for n in range(ROWS // 3) for step in range(3)])
     limit = ROWS // (3 * spark.sparkContext.defaultParallelism)
