@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolscope import files
-from poolscope.functions.times import DAY, utc_day
+from poolscope.functions.times import DAY, epoch_date, utc_day
 from poolscope.operators.constraints import insert_violations
 from poolscope.operators.joins import lookup
 from poolscope.operators.json_documents import with_document
@@ -97,6 +97,30 @@ def test_a_long_backfill_gets_more_tasks_rather_than_larger_ones(spark, tmp_path
     assert sum(sizes) == ROWS // 3 * 2 and max(sizes) <= limit
 
 
+@pytest.mark.usefixtures("any_slicing")
+def test_no_step_copies_the_metrics_after_their_windows(spark, plan):
+    history = frame(spark, PAIR_HISTORY, [poll(60 * step, fees=step**2) for step in range(6)])
+    analysis = analyse(history, [2], horizon=None)
+    assert all("MapInArrow" in line for line in plan(analysis).splitlines() if "fees_2m_avg" in line)
+    assert tuples(analysis, "fee_volume", "fees_2m_avg") == [(1, None), (3, 4), (5, 8), (7, 12), (9, 16)]
+
+
+@pytest.mark.parametrize("chosen", [None, "2"])
+def test_a_backfill_writes_days_side_by_side_and_restores_the_session(spark, tmp_path, chosen):
+    setting, write_parquet, open_files = "spark.sql.maxConcurrentOutputFileWriters", files.write_parquet, []
+
+    def write(*arguments):
+        open_files.append(spark.conf.get(setting))
+        write_parquet(*arguments)
+
+    history = frame(spark, PAIR_HISTORY, [poll(DAY * day, trades=day) for day in range(41)])
+    with settings(spark, {setting: chosen} if chosen else {}), mock.patch.object(files, "write_parquet", write):
+        stored = backfill(history, str(tmp_path), [2])
+        assert spark.conf.get(setting, None) == chosen
+    assert open_files == [chosen or "32"]
+    assert tuples(stored, "day", "trade_volume") == [(epoch_date(START + DAY * day), 1) for day in range(1, 41)]
+
+
 def test_archiving_beside_a_load_neither_parses_nor_shuffles_the_pages_again(spark, tmp_path, plan):
     archive = Archive(spark, str(tmp_path / "archive"))
     with (
