@@ -32,7 +32,7 @@ from poolscope.schemas import (
     SOURCE_RESPONSES,
     TOKENS,
 )
-from poolscope.session import scratch_folder, side_by_side
+from poolscope.session import scratch_folder, side_by_side, stage
 from poolscope.sources import listing, records
 from poolscope.sources.archive import Archive
 from poolscope.sources.day_folders import DayFolders
@@ -157,7 +157,9 @@ def refresh_and_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job in one call: load and archive the landed pages, then rebuild the analysis."""
     store = scratch_store(spark, data_dir)
     analysed = refresh.refresh(store, read_table(spark, data_dir, LISTING_PAGES), archive_of(spark, store.folder))
-    addresses = hashed(store.read(PAIRS).selectExpr("id AS pair_id", "pair_address"))
+    # The store keeps every pair ever seen. Too many addresses to broadcast would have the wide analysis shuffled.
+    pairs = store.read(PAIRS).selectExpr("id AS pair_id", "pair_address")
+    addresses = hashed(stage(pairs.join(analysed.select("pair_id").distinct(), "pair_id", "left_semi"), "addresses"))
     return analysed.join(addresses, "pair_id", "left").selectExpr("pair_address", "* EXCEPT (pair_address)")
 
 

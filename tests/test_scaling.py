@@ -142,6 +142,16 @@ def test_the_analysis_gets_its_addresses_without_being_shuffled(spark, tmp_path,
     assert tuples(analysis, "pair_address", "trade_volume") == [("ab", 0), ("ab", 7.5)]
 
 
+def test_pairs_that_are_no_longer_listed_do_not_get_the_analysis_shuffled(spark, tmp_path, plan):
+    retired = [pair(number, 1, 2) for number in range(1, 50)]
+    for table, rows in (TOKENS, []), (PAIRS, retired), (PAIR_HISTORY, []), (LISTING_PAGES, THREE_POLLS):
+        files.write_parquet(frame(spark, table, rows), table_location(str(tmp_path), table))
+    with settings(spark, AS_IF_LARGE), mock.patch("poolscope.operators.joins.MAX_BROADCAST_BYTES", 200):
+        analysis = refresh_and_analyse(spark, str(tmp_path))
+        assert "Exchange hashpartitioning" not in plan(analysis)
+    assert tuples(analysis, "pair_address", "trade_volume") == [("ab", 0), ("ab", 7.5)]
+
+
 @pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
 def test_the_history_view_never_sorts_history(spark, plan, limit, join):
     tokens, pairs = frame(spark, TOKENS, [(1, "a", "A"), (2, "b", None)]), frame(spark, PAIRS, [pair(1, 1, 2)])
