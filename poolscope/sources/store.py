@@ -27,8 +27,11 @@ _HISTORY_LAYOUT = (
 )
 
 # Pairs meet their tokens first, so that history, by far the largest table, is joined only once.
+# Most pairs share a few tokens. Unless the tokens are the hashed side, one task sorts all pairs of such a token.
 _DESCRIBED_PAIRS = """
-    SELECT pair.*, x.mint AS mint_x, x.symbol AS symbol_x, y.mint AS mint_y, y.symbol AS symbol_y
+    SELECT /*+ SHUFFLE_HASH(x, y) */
+           pair.id, pair_address, name, bin_step, base_fee_percentage, hide, is_blacklisted,
+           x.mint AS mint_x, x.symbol AS symbol_x, y.mint AS mint_y, y.symbol AS symbol_y
     FROM {pairs} AS pair
     JOIN {tokens} AS x ON x.id = pair.mint_x_id
     JOIN {tokens} AS y ON y.id = pair.mint_y_id

@@ -167,6 +167,16 @@ def test_the_stored_view_hashes_its_pairs_too(spark, loaded_store, plan):
         assert "ShuffledHashJoin [pair_id" in plan(loaded_store.view())
 
 
+def test_neither_view_sorts_the_pairs_of_a_common_token(spark, loaded_store, plan):
+    tokens = frame(spark, TOKENS, [(1, "a", "A"), (2, "b", "B")])
+    pairs = frame(spark, PAIRS, [pair(number, number, 2) for number in (1, 2, 3)])
+    history = frame(spark, PAIR_HISTORY, [poll(0, number) for number in (1, 2, 3)])
+    with settings(spark, AS_IF_LARGE), mock.patch("poolscope.sources.store.stage", wraps=stage) as staging:
+        view = history_view(tokens, pairs, history)
+        assert "Sort" not in plan(staging.call_args.args[0]) + plan(loaded_store.view())
+    assert tuples(view, "pair_address", "symbol_x", "symbol_y") == [("pool1", "A", "B"), ("pool2", "B", "B")]
+
+
 def test_a_hot_pair_does_not_make_the_risk_profile_shuffle_the_others_again(spark, plan):
     rows = [poll(60 * step, pair_id=int(step >= 290), price=2 - step % 2) for step in range(300)]
     with settings(spark, {MIN_HOT_ROWS_SETTING: "50"}):
