@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from poolscope.files import TABLE_CODEC
 from poolscope.session import shuffle_partitions, stage
 
 # A key with at most this many rows is never worth slicing.
@@ -59,7 +60,7 @@ class Slicing:
         if not self.hot_hashes:
             return self._deal(rows), None
         is_hot, place = _hash_is_in(self.key, self.hot_hashes), [*self.key, *self.order]
-        hot = stage(_with_slice(rows.where(is_hot), place, self.cuts), "hot-rows")
+        hot = stage(_with_slice(rows.where(is_hot), place, self.cuts), "hot-rows", TABLE_CODEC)
         return self._deal(rows.where(~is_hot)), _fold_heavy_copies(hot, place, self.cuts)
 
     def _deal(self, ordinary: DataFrame) -> DataFrame:

@@ -104,11 +104,11 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, rows.count()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can prune columns, and joins know the true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, codec=codec)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -186,6 +186,15 @@ def test_a_hot_pair_does_not_make_the_risk_profile_shuffle_the_others_again(spar
     assert tuples(profile, "pair_id", "return_count", "price_drawdown") == [(0, 289, 0.5), (1, 9, 0.5)]
 
 
+def test_the_risk_profile_stages_a_hot_pair_densely(spark):
+    history = frame(spark, PAIR_HISTORY, [poll(60 * step, price=2 - step % 2) for step in range(100)])
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "50"}):
+        profile = risk_profile(history)
+    staged = [file for file in profile.inputFiles() if "hot-rows" in file]
+    assert staged and all(file.endswith(".zstd.parquet") for file in staged)
+    assert tuples(profile, "return_count", "price_drawdown") == [(99, 0.5)]
+
+
 def test_token_days_find_the_ends_of_a_day_without_sorting_history(spark, plan):
     rows = [
         poll(60, liquidity=7, trades=9, fees=None, snapshot_id=-1),
