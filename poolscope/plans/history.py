@@ -69,17 +69,24 @@ def last_known(measure: str) -> Column:
     return F.expr(f"max_by({measure}, nvl2({measure}, struct({', '.join(SERIES_ORDER)}), NULL))")
 
 
-def day_ends(history: DataFrame, *aggregates: Column) -> DataFrame:
+def day_ends(
+    history: DataFrame, *aggregates: Column, gauges: Sequence[str] = ("price", "liquidity"), mergeable: bool = True
+) -> DataFrame:
     """Per ``pair_id`` and ``day``: any ``aggregates``, ``first_poll``, ``first_fee``, ``last_poll`` and ``last_fee``.
 
-    Each end starts with the series order, so ``span_ends`` can merge parts of a day. While the ends are picked, that
-    order is one number. Comparing structs would make each task sort all its rows instead of keeping one per group.
+    Each end has its ``counter``, and the last poll the ``gauges`` too. A ``mergeable`` end starts with the series
+    order, so ``span_ends`` can merge parts of a day. Tasks hold every field per group, whether it is read or not.
+
+    While the ends are picked, the order is one number. Comparing structs would make each task sort all its rows
+    instead of keeping one per group.
     """
 
-    def end(pick: str, counter: str, *gauges: str, among: str = "true") -> Column:
-        fields = {"snapshot_id": "snapshot_id", "counter": counter} | {name: name for name in gauges}
-        picked = (f"{pick}_by({value}, if({among}, _place, NULL)) AS {name}" for name, value in fields.items())
-        return F.expr(f"struct({pick}(if({among}, created_at, NULL)) AS created_at, {', '.join(picked)})")
+    def end(pick: str, counter: str, *others: str, among: str = "true") -> Column:
+        def picked(name: str) -> Column:
+            return F.expr(f"{pick}_by({name}, if({among}, _place, NULL)) AS {name}")
+
+        order = [F.expr(f"{pick}(if({among}, created_at, NULL)) AS created_at"), picked("snapshot_id")]
+        return F.struct(*(order if mergeable else []), picked(counter).alias("counter"), *map(picked, others))
 
     has_fee = f"{FEE_COUNTER} IS NOT NULL"
     place = F.expr(f"coalesce(unix_micros(created_at), 0) * {2**64}BD + coalesce(snapshot_id, {-(2**63)}L)")
@@ -87,7 +94,7 @@ def day_ends(history: DataFrame, *aggregates: Column) -> DataFrame:
         *aggregates,
         end("min", TRADE_COUNTER).alias("first_poll"),
         end("min", FEE_COUNTER, among=has_fee).alias("first_fee"),
-        end("max", TRADE_COUNTER, "price", "liquidity").alias("last_poll"),
+        end("max", TRADE_COUNTER, *gauges).alias("last_poll"),
         end("max", FEE_COUNTER, among=has_fee).alias("last_fee"),
     )
 

@@ -15,7 +15,7 @@ from poolscope.sources.records import DAILY_VOLUME, typed_records
 
 def token_days(tokens: DataFrame, pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Per token and day, the number, closing liquidity, volume and fees of the pools that hold it."""
-    days = day_ends(history).selectExpr("*", "last_poll.liquidity")
+    days = day_ends(history, gauges=["liquidity"], mergeable=False).selectExpr("*", "last_poll.liquidity")
     holdings = pairs.selectExpr("id AS pair_id", "explode(array_distinct(array(mint_x_id, mint_y_id))) AS token_id")
     totals = with_day_volumes(days).join(holdings, "pair_id").groupBy("token_id", "day").agg(
         F.expr("count(*) AS pools"),

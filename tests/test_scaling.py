@@ -207,6 +207,13 @@ def test_token_days_find_the_ends_of_a_day_without_sorting_history(spark, plan):
     assert tuples(days, "pools", "liquidity", "trade_volume", "fee_volume") == [(1, 7, 8, 3)]
 
 
+def test_token_days_hold_only_the_values_they_report_per_pair_and_day(spark, plan):
+    tokens, pairs = frame(spark, TOKENS, [(1, "a", "A")]), frame(spark, PAIRS, [pair(1, 1, 1)])
+    text = plan(token_days(tokens, pairs, frame(spark, PAIR_HISTORY, [poll(0), poll(60)])))
+    [step] = [line for line in text.splitlines() if "keys=[pair_id" in line and "partial_" in line]
+    assert step.count("partial_") == 5 and "price" not in step
+
+
 def test_compaction_shuffles_history_once(spark, plan):
     assert plan(compacted(frame(spark, PAIR_HISTORY, [poll(0), poll(1)]))).count("Exchange") == 1
 
